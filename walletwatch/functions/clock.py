@@ -40,11 +40,14 @@ def hour_start(timestamp: str) -> Column:
     return F.timestamp_add("HOUR", F.hour(timestamp), period_start(timestamp, "day").cast("timestamp_ntz"))
 
 
-def plus_seconds(timestamp: Column, seconds: Column) -> Column:
+def plus_seconds(timestamp: Column, seconds: Column | int) -> Column:
     """`timestamp` moved on by a whole number of seconds."""
-    return timestamp + seconds.cast("interval second")
+    return timestamp + F.lit(seconds).cast("interval second")
 
 
 def microseconds(timestamp: str) -> Column:
     """Microseconds since the start of 1970, the unit of SECOND, HOUR and DAY."""
-    return ((F.col(timestamp) - moment("1970-01-01")).cast("decimal(19,6)") * SECOND).cast("bigint")
+    elapsed = F.col(timestamp) - moment("1970-01-01")
+    # An interval cast to an integer gives its whole seconds.
+    seconds = elapsed.cast("bigint")
+    return seconds * SECOND + ((elapsed - seconds.cast("interval second")) * SECOND).cast("bigint")

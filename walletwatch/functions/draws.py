@@ -50,6 +50,6 @@ class Draws:
             raise ValueError("weights must not be negative, and at least one must be positive")
         possible = {value: weight for value, weight in weights.items() if weight}
         *edges, total = accumulate(possible.values())
-        *values, last = possible
         point = self.uniform(purpose) * total
-        return F.coalesce(*(F.when(point < edge, value) for value, edge in zip(values, edges)), F.lit(last))
+        edges_passed = sum(((point >= edge).cast("int") for edge in edges), F.lit(0))
+        return F.get(F.lit(list(possible)), edges_passed)

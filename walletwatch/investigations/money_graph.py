@@ -7,7 +7,8 @@ from walletwatch.functions.arithmetic import total_count, total_money
 from walletwatch.operators.graph import connected_components, nearest_origins, personalized_pagerank
 from walletwatch.operators.joins import lookup
 from walletwatch.plans.frames import labelled_transactions
-from walletwatch.session import checkpoint_counted
+from walletwatch.registry import job
+from walletwatch.session import materialize
 from walletwatch.sources.schemas import TRANSACTIONS
 from walletwatch.sources.store import Store
 
@@ -22,22 +23,21 @@ def _frauds(warehouse: Store) -> DataFrame:
     return labelled_transactions(warehouse).where("is_fraud")
 
 
+@job
 def fraud_rings(spark: SparkSession, location: str) -> DataFrame:
     """Group wallets into rings joined by confirmed fraud transfers, each named after its lowest id."""
-    links, _ = checkpoint_counted(_links(_frauds(Store(spark, location))))
+    links = materialize(_links(_frauds(Store(spark, location))))
     received = links.groupBy(F.col("target").alias("vertex")).agg(
         F.count("*").alias("fraud_received"), F.sum("amount").alias("amount")
     )
-    members, _ = checkpoint_counted(connected_components(links).join(received, "vertex", "left"))
-    rings, ring_count = checkpoint_counted(
-        members.groupBy("component").agg(
-            F.min("vertex").alias("ring_id"),
-            F.count("*").alias("ring_accounts"),
-            total_count("fraud_received").alias("ring_transactions"),
-            total_money("amount").alias("ring_amount"),
-        )
+    members = materialize(connected_components(links).join(received, "vertex", "left"))
+    rings = members.groupBy("component").agg(
+        F.min("vertex").alias("ring_id"),
+        F.count("*").alias("ring_accounts"),
+        total_count("fraud_received").alias("ring_transactions"),
+        total_money("amount").alias("ring_amount"),
     )
-    return lookup(members, rings, "component", spread_by="vertex", dimension_rows=ring_count).select(
+    return lookup(members, rings, "component", spread_by="vertex").select(
         F.col("vertex").alias("account_id"),
         "ring_id",
         "ring_accounts",
@@ -47,6 +47,7 @@ def fraud_rings(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+@job
 def fraud_exposure_hops(spark: SparkSession, location: str) -> DataFrame:
     """Find how many transfers downstream each wallet is from a wallet that received fraud money."""
     warehouse = Store(spark, location)
@@ -55,6 +56,7 @@ def fraud_exposure_hops(spark: SparkSession, location: str) -> DataFrame:
     return reached.withColumnsRenamed({"vertex": "account_id", "origin": "origin_account_id"})
 
 
+@job
 def account_risk_rank(spark: SparkSession, location: str) -> DataFrame:
     """Spread risk along the money flow from the wallets that received fraud; all risks add up to 1."""
     warehouse = Store(spark, location)

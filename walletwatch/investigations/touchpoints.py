@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from walletwatch.functions.arithmetic import total_count
 from walletwatch.operators.joins import lookup
 from walletwatch.plans.frames import enrich, flagged_transactions, labelled_transactions
+from walletwatch.registry import job
 from walletwatch.reports.rates import fraud_counts, fraud_rate
 from walletwatch.session import materialize
 from walletwatch.sources.schemas import ACCOUNTS, AGENTS, DEVICES, TRANSACTIONS
 from walletwatch.sources.store import Store
 
 
+@job
 def shared_devices(spark: SparkSession, location: str) -> DataFrame:
     """Find handsets from which several customers' accounts send money, a sign of account takeover.
 
@@ -45,6 +48,7 @@ def shared_devices(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+@job
 def agent_fraud_ranking(spark: SparkSession, location: str) -> DataFrame:
     """Rank all cash agents by the fraud cases that pass through them; ties share a rank."""
     warehouse = Store(spark, location)
@@ -66,3 +70,24 @@ def agent_fraud_ranking(spark: SparkSession, location: str) -> DataFrame:
     return agents.join(F.broadcast(ranks), "fraud_cases").select(
         "agent_id", "total_transactions", "fraud_cases", "victim_count", fraud_rate(), "fraud_rank"
     )
+
+
+@job
+def cloned_imeis(spark: SparkSession, location: str) -> DataFrame:
+    """Find hardware identities registered to several customers, with the traffic and fraud they carry."""
+    warehouse = Store(spark, location)
+    traffic = fraud_counts(flagged_transactions(warehouse), "device_id")
+    return (
+        warehouse.read(DEVICES)
+        .where(F.col("imei") != "")
+        .join(traffic, "device_id", "left")
+        .groupBy("imei")
+        .agg(
+            F.count("*").alias("device_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.count_if("is_flagged").alias("flagged_devices"),
+            total_count("total_transactions").alias("total_transactions"),
+            total_count("fraud_cases").alias("fraud_cases"),
+        )
+        .where(F.col("customer_count") > 1)
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from walletwatch.functions.arithmetic import MONEY_TOTAL, total_money
 from walletwatch.plans.frames import enrich, flagged_transactions, read_analysable
+from walletwatch.registry import job
 from walletwatch.sources.schemas import ACCOUNTS, LABELS, TRANSACTIONS
 from walletwatch.sources.store import Store, read_table
 
@@ -18,6 +19,7 @@ HEAVY_SHARE = 0.0045
 MOST_HEAVY_WALLETS = 250
 
 
+@job
 def account_profile(spark: SparkSession, location: str) -> DataFrame:
     """Give one row per wallet with its activity, counterparties and part in fraud.
 
@@ -66,6 +68,7 @@ def account_profile(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+@job
 def approx_heavy_accounts(spark: SparkSession, location: str) -> DataFrame:
     """Find the wallets that send or receive about 0.5% of all transactions or more, in one scan."""
     summaries = (
@@ -88,6 +91,7 @@ def approx_heavy_accounts(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+@job
 def top_fraud_receivers(spark: SparkSession, location: str, top: int = TOP_RECEIVERS) -> DataFrame:
     """List, for each province, the wallets that received most fraud from its residents.
 
@@ -112,6 +116,7 @@ def top_fraud_receivers(spark: SparkSession, location: str, top: int = TOP_RECEI
     )
 
 
+@job
 def network_flow_matrix(spark: SparkSession, location: str) -> DataFrame:
     """Show the volume and fraud that flow between each pair of mobile networks."""
     warehouse = Store(spark, location)

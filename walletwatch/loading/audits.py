@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from walletwatch.functions.arithmetic import total_count
 from walletwatch.functions.literals import small_table
 from walletwatch.loading.feed import has_reference, latest
+from walletwatch.registry import job
 from walletwatch.sources.schemas import (
     ACCOUNTS,
     AGENTS,
@@ -37,6 +38,7 @@ LINKS = (
 RECONCILED_FIELDS = ("amount", "channel", "currency", "timestamp", "transaction_type")
 
 
+@job
 def table_counts(spark: SparkSession, location: str) -> DataFrame:
     """Count the rows and show the key range of every warehouse table."""
     warehouse = Store(spark, location)
@@ -49,6 +51,7 @@ def table_counts(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+@job
 def integrity_audit(spark: SparkSession, location: str) -> DataFrame:
     """Count the null and dangling keys on every link, which reports and models would silently lose.
 
@@ -110,6 +113,7 @@ def reconcile(feed: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+@job
 def feed_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Find feed transactions that are missing from the warehouse, stored twice or stored differently."""
     warehouse = Store(spark, location)

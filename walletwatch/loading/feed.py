@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from walletwatch.functions.arithmetic import rounded_percentage
 from walletwatch.functions.literals import small_table
 from walletwatch.operators.ranking import position
+from walletwatch.registry import job
 from walletwatch.sources import files
 from walletwatch.sources.csv_files import read_csv, write_csv
 from walletwatch.sources.schemas import FEED
@@ -63,11 +64,13 @@ def summarise_feed(feed: DataFrame) -> DataFrame:
     )
 
 
+@job
 def feed_summary(spark: SparkSession, location: str) -> DataFrame:
     """Summarise the feed before loading: its size, fraud rate, fraud types and networks."""
     return summarise_feed(read_table(spark, location, FEED))
 
 
+@job
 def export_feed_csv(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Export the feed as headed CSV files, and return the rows read back from them.
 

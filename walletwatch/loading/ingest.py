@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletwatch.functions.balances import LEDGER_NUMBERS
-from walletwatch.functions.csv_fields import parse, split_fields, unquote
+from walletwatch.functions.csv_fields import parse, split_fields
 from walletwatch.operators.joins import lookup
 from walletwatch.operators.ranking import number_rows
+from walletwatch.registry import job
 from walletwatch.session import materialize
 from walletwatch.sources.csv_files import read_lines
 from walletwatch.sources.schemas import COLUMNS, FEED, FEED_LINES, LEDGER, LEDGER_LINES
@@ -47,7 +48,7 @@ def parse_ledger_lines(lines: DataFrame) -> DataFrame:
 def _parse_by_header(lines: DataFrame, columns: Mapping[str, str], ignore_case: bool) -> DataFrame:
     """The non-empty lines after each header, with the text and the typed value of every wanted column."""
     header = F.ltrim("line", F.lit(BYTE_ORDER_MARK))
-    names = F.transform(split_fields(F.lower(header) if ignore_case else header), unquote)
+    names = split_fields(F.lower(header) if ignore_case else header)
     layouts = materialize(
         lines.where(F.col("line_no") == 1)
         .select("file_name", names.alias("names"))
@@ -61,7 +62,7 @@ def _parse_by_header(lines: DataFrame, columns: Mapping[str, str], ignore_case:
     return (
         lookup(data, layouts, "file_name", "left", spread_by="line_no")
         .withColumn("fields", split_fields(F.col("line")))
-        .withColumns({f"{name}_text": unquote(F.get("fields", f"{name}_at")) for name in columns})
+        .withColumns({f"{name}_text": F.nullif(F.get("fields", f"{name}_at"), F.lit("")) for name in columns})
         .withColumns({name: parse(_text(name), data_type) for name, data_type in columns.items()})
     )
 
@@ -96,6 +97,7 @@ def _every_line(spark: SparkSession, accepted: Table, rejected: Table) -> DataFr
     return rejected.read(spark).drop("line").unionByName(accepted.read(spark), allowMissingColumns=True)
 
 
+@job
 def ingest_feed_csv(
     spark: SparkSession, location: str, output: str | None = None, csv_files: str | None = None
 ) -> DataFrame:
@@ -110,6 +112,7 @@ def ingest_feed_csv(
     return _every_line(spark, tables[FEED], tables[REJECTED_FEED_LINES])
 
 
+@job
 def ingest_ledger_csv(
     spark: SparkSession, location: str, output: str | None = None, csv_files: str | None = None
 ) -> DataFrame:

@@ -123,9 +123,7 @@ def _fill_slots(rows: DataFrame, slots: dict[str, tuple[Numbered, str, Column]],
     drawn = filled = rows.withColumns({f"{name}_slot": slot for name, (_, _, slot) in slots.items()})
     for name, (pool, key, _) in slots.items():
         members = pool.rows.select(F.col("slot").alias(f"{name}_slot"), F.col(key).alias(name))
-        filled = lookup(
-            filled, members, f"{name}_slot", "left", spread_by=row_key, keys_like=drawn, dimension_rows=pool.size
-        )
+        filled = lookup(filled, members, f"{name}_slot", "left", spread_by=row_key, keys_like=drawn)
     return filled
 
 

@@ -21,6 +21,7 @@ from walletwatch.loading.linking import (
 )
 from walletwatch.operators.joins import lookup
 from walletwatch.operators.ranking import Numbered, number_rows
+from walletwatch.registry import job
 from walletwatch.session import materialize, run_concurrently
 from walletwatch.sources.csv_files import read_delivery
 from walletwatch.sources.schemas import ACCOUNTS, CUSTOMERS, DEVICES, FEED, LABELS, TRANSACTIONS
@@ -118,6 +119,7 @@ def read_feed(spark: SparkSession, location: str, feed: str | None = None, feed_
     return read_delivery(spark, feed, FEED, feed_format) if feed else read_table(spark, location, FEED)
 
 
+@job
 def load_warehouse(
     spark: SparkSession,
     location: str,
@@ -131,6 +133,7 @@ def load_warehouse(
     return load_all(open_copy(spark, location, output), read_feed(spark, location, feed, feed_format), load_id, seed)
 
 
+@job
 def incremental_load(
     spark: SparkSession,
     location: str,
@@ -143,6 +146,7 @@ def incremental_load(
     return load_new(open_copy(spark, location, output), read_feed(spark, location, feed, feed_format), seed)
 
 
+@job
 def device_fanout(spark: SparkSession, location: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Register one or two new handsets for every customer, and return them."""
     warehouse = open_copy(spark, location, output)
@@ -150,6 +154,7 @@ def device_fanout(spark: SparkSession, location: str, output: str | None = None,
     return warehouse.publish(append={DEVICES: devices.rows})[DEVICES].read(spark)
 
 
+@job
 def active_accounts(spark: SparkSession, location: str) -> DataFrame:
     """List the accounts that a load may link to, with the size of each network's pool."""
     accounts = active(read_table(spark, location, ACCOUNTS))

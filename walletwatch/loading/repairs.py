@@ -11,6 +11,7 @@ from walletwatch.functions.draws import DEFAULT_SEED, Draws
 from walletwatch.loading.feed import has_reference, latest
 from walletwatch.loading.linking import FEED_LABEL_SOURCE
 from walletwatch.operators.joins import lookup
+from walletwatch.registry import job
 from walletwatch.session import materialize
 from walletwatch.sources.schemas import FEED, LABELS, TRANSACTIONS
 from walletwatch.sources.store import open_copy, read_table
@@ -24,6 +25,7 @@ MERGE_ACTIONS = ("inserted", "updated", "kept")
 COPY_IDENTITY = ("reference_number", "amount", "currency", "transaction_timestamp")
 
 
+@job
 def backfill_created_at(
     spark: SparkSession,
     location: str,
@@ -62,6 +64,7 @@ def merge_verdicts(labels: DataFrame, transactions: DataFrame, feed: DataFrame)
     )
 
 
+@job
 def label_upsert(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Merge the feed's latest verdicts into the labels: fill in lost ones and apply corrections."""
     warehouse = open_copy(spark, location, output)
@@ -102,6 +105,7 @@ def find_reloaded(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+@job
 def remove_reloaded_transactions(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Delete the copies that repeated loads left behind, keeping labels consistent; return the copies."""
     warehouse = open_copy(spark, location, output)

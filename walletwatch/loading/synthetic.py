@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from walletwatch.functions.arithmetic import MONEY, holds
 from walletwatch.functions.clock import PEAK_HOURS, moment, plus_seconds
 from walletwatch.functions.draws import DEFAULT_SEED, Draws
+from walletwatch.registry import job
 from walletwatch.session import map_concurrently
 from walletwatch.sources.schemas import COLUMNS, FEED, TRANSACTIONS
 from walletwatch.sources.store import open_output, read_table
@@ -187,24 +188,28 @@ def calibrate(feed: DataFrame, profile: FeedProfile = DEFAULT_PROFILE) -> FeedPr
     return replace(profile, **{name: change for name, change in changes.items() if change})
 
 
+@job
 def generate_feed(spark: SparkSession, rows: int, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Publish a labelled feed of any size in the default market profile, and return it."""
     feed = synthesize(spark.range(1, rows + 1).toDF("transaction_index"), seed=seed)
     return open_output(spark, output).publish(replace={FEED: feed})[FEED].read(spark)
 
 
+@job
 def synthetic_feed(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Make a shareable stand-in for the feed: the same size, repeats and mix, but no real record."""
     feed = read_table(spark, location, FEED)
     return synthesize(feed, calibrate(feed), seed)
 
 
+@job
 def weighted_assign(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give each transaction a channel at random, in the market's proportions and repeatably."""
     channel = Draws("transaction_id", seed).weighted("channel", DEFAULT_PROFILE.channels)
     return read_table(spark, location, TRANSACTIONS).select("transaction_id", channel.alias("assigned_channel"))
 
 
+@job
 def inject_labels(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Mark transactions as fraud at calibrated rates per type, for trials where no verdicts exist."""
     transactions = read_table(spark, location, TRANSACTIONS).select("transaction_id", "transaction_type")

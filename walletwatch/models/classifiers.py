@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +32,7 @@ def predicted_fraud(probability: str = "probability") -> Column:
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
 
 
 def _weighted_examples(rows: DataFrame, features: Sequence[str], sizes: ClassSizes) -> DataFrame:
@@ -74,6 +73,10 @@ class LogisticModel:
         terms = {INTERCEPT: self.intercept, **self.coefficients}
         return small_table(spark, terms.items(), {"term": "string", "coefficient": "double"})
 
+    def unweighted(self, train_sizes: ClassSizes) -> "LogisticModel":
+        """The model with class balancing undone, whose probabilities reflect how rare fraud is."""
+        return LogisticModel(self.intercept + math.log(train_sizes.fraud / train_sizes.legitimate), self.coefficients)
+
     def log_odds(self) -> Column:
         """The log odds of fraud; null where a feature is null."""
         return sum((F.col(name) * weight for name, weight in self.coefficients.items()), F.lit(self.intercept))

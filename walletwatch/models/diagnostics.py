@@ -10,7 +10,8 @@ from walletwatch.functions.literals import small_table
 from walletwatch.models.features import WAREHOUSE_CATEGORIES
 from walletwatch.operators.metrics import classification_report, confusion_counts, roc_auc, threshold_curve
 from walletwatch.plans.frames import labelled_transactions, read_analysable
-from walletwatch.session import checkpoint_counted
+from walletwatch.registry import job
+from walletwatch.session import materialize
 from walletwatch.sources.schemas import LEDGER
 from walletwatch.sources.store import Store, read_table
 
@@ -23,6 +24,7 @@ def _label() -> Column:
     return indicator(F.col("is_fraud")).alias("label")
 
 
+@job
 def feature_auc(spark: SparkSession, location: str) -> DataFrame:
     """Measure by exact ROC area how well each numeric attribute alone ranks fraud first."""
     values = (
@@ -36,11 +38,13 @@ def feature_auc(spark: SparkSession, location: str) -> DataFrame:
     return areas.fillna(0, ["n_fraud", "n_legit"])
 
 
+@job
 def amount_threshold_curve(spark: SparkSession, location: str) -> DataFrame:
     """Trace the exact ROC and precision-recall curve of an amount limit, to choose an alert threshold."""
     return threshold_curve(labelled_transactions(Store(spark, location)).select("amount", _label()), "amount")
 
 
+@job
 def ledger_rule_report(spark: SparkSession, location: str) -> DataFrame:
     """Give the classification report of two simple ledger rules, the baselines that models must beat."""
     rules = {"drained": sender_drained(), "source_flag": F.col("isflaggedfraud") == 1}
@@ -53,9 +57,10 @@ def ledger_rule_report(spark: SparkSession, location: str) -> DataFrame:
     return classification_report(confusion_counts(verdicts, F.col("prediction"), by=["rule_name"]), by=["rule_name"])
 
 
+@job
 def feature_drift(spark: SparkSession, location: str) -> DataFrame:
     """Measure how far each categorical input moves from month to month, by population stability index."""
-    counts, _ = checkpoint_counted(
+    counts = materialize(
         read_analysable(spark, location)
         .withColumn("month_start", period_start("transaction_timestamp", "month"))
         .dropna(subset="month_start")

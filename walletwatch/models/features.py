@@ -16,6 +16,7 @@ from walletwatch.functions.clock import WEEKEND_DAYS, time_parts
 from walletwatch.operators.encoding import apply_codes, fit_codes
 from walletwatch.operators.ranking import number_rows
 from walletwatch.plans.frames import analysable_transactions, with_device_flag, with_sender
+from walletwatch.registry import job
 from walletwatch.reports.ledger import large_amount_threshold
 from walletwatch.session import materialize, run_concurrently
 from walletwatch.sources.schemas import LEDGER
@@ -144,6 +145,7 @@ def ledger_matrix(ledger: DataFrame) -> FeatureMatrix:
     return FeatureMatrix(ledger_features(ledger, codes, large_amount), LEDGER_FEATURES, codes, large_amount=large_amount)
 
 
+@job
 def category_codes(spark: SparkSession, location: str) -> DataFrame:
     """Build the code tables that turn warehouse and ledger categories into model inputs."""
     warehouse = Store(spark, location)
@@ -151,11 +153,13 @@ def category_codes(spark: SparkSession, location: str) -> DataFrame:
     return warehouse_codes.unionByName(fit_codes(warehouse.read(LEDGER), LEDGER_CATEGORIES))
 
 
+@job
 def warehouse_feature_matrix(spark: SparkSession, location: str) -> DataFrame:
     """Build the 15 model features and the label of every analysable transaction."""
     return warehouse_matrix(Store(spark, location)).rows.select("transaction_id", *WAREHOUSE_FEATURES, "label")
 
 
+@job
 def ledger_feature_matrix(spark: SparkSession, location: str) -> DataFrame:
     """Build the 13 balance and timing features and the label of every ledger row."""
     return ledger_matrix(read_table(spark, location, LEDGER)).rows.select(*LEDGER_FEATURES, "label")

@@ -12,6 +12,7 @@ from walletwatch.models.classifiers import Forest, ForestSettings, LogisticModel
 from walletwatch.models.features import FeatureMatrix, ledger_matrix, warehouse_matrix
 from walletwatch.operators.metrics import classification_report, confusion_counts, roc_auc
 from walletwatch.operators.sampling import Split, split_by_class
+from walletwatch.registry import job
 from walletwatch.session import materialize, run_concurrently
 from walletwatch.sources.csv_files import read_csv
 from walletwatch.sources.schemas import LEDGER
@@ -125,6 +126,7 @@ def _comparison(scores: DataFrame, sizes: dict[str, int]) -> DataFrame:
     )
 
 
+@job
 def warehouse_model_job(
     spark: SparkSession, location: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -132,6 +134,7 @@ def warehouse_model_job(
     return compare_models(warehouse_experiment(Store(spark, location), seed), open_output(spark, output))
 
 
+@job
 def ledger_model_job(
     spark: SparkSession,
     location: str,
@@ -148,6 +151,7 @@ def ledger_model_job(
     return compare_models(ledger_experiment(ledger, seed), open_output(spark, output))
 
 
+@job
 def stratified_split(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split the complete transactions 80 to 20 in exact class proportion, and weight the training rows."""
     joined = warehouse_matrix(Store(spark, location))
@@ -157,22 +161,26 @@ def stratified_split(spark: SparkSession, location: str, seed: int = DEFAULT_SEE
     return split.rows.select(F.col("row_id").alias("transaction_id"), "label", "split", weight.alias("weight"))
 
 
+@job
 def warehouse_forest_scores(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Score held-out warehouse transactions with the random forest."""
     scores = warehouse_experiment(Store(spark, location), seed).forest_scores()
     return scores.select(F.col("row_id").alias("transaction_id"), "label", "split", "probability", "prediction")
 
 
+@job
 def ledger_forest_scores(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Score held-out ledger rows with the depth-limited random forest."""
     return ledger_experiment(read_table(spark, location, LEDGER), seed).forest_scores().drop("row_id")
 
 
+@job
 def warehouse_feature_importance(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rank the warehouse features by their importance in the random forest."""
     return warehouse_experiment(Store(spark, location), seed).forest_importances()
 
 
+@job
 def ledger_feature_importance(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rank the ledger features by their importance in the random forest."""
     return ledger_experiment(read_table(spark, location, LEDGER), seed).forest_importances()

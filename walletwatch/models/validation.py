@@ -18,6 +18,7 @@ from walletwatch.models.classifiers import LogisticModel
 from walletwatch.models.features import WAREHOUSE_FEATURES, warehouse_matrix
 from walletwatch.operators.metrics import roc_auc
 from walletwatch.operators.sampling import ClassSizes, with_folds
+from walletwatch.registry import job
 from walletwatch.session import map_concurrently, materialize
 from walletwatch.sources.store import Store
 
@@ -67,6 +68,7 @@ def _class_sizes_by(rows: DataFrame, *keys: str) -> dict[tuple, ClassSizes]:
     return {tuple(group): ClassSizes(legitimate, fraud) for *group, legitimate, fraud in counts.collect()}
 
 
+@job
 def out_of_time_backtest(spark: SparkSession, location: str) -> DataFrame:
     """Check how the model holds up on the future: train on all earlier quarters and test on the next."""
     quarter = period_start("transaction_timestamp", "quarter").alias("quarter")
@@ -88,6 +90,7 @@ def out_of_time_backtest(spark: SparkSession, location: str) -> DataFrame:
     return small_table(spark, results, {"quarter_start": "date", **_SIZE_COLUMNS, "auc": "double"})
 
 
+@job
 def cross_validated_tuning(spark: SparkSession, location: str, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Choose the penalty strength `c` by stratified cross-validation; on a tie the smallest wins."""
     rows = with_folds(warehouse_matrix(Store(spark, location)).examples(), "row_id", folds, seed)
@@ -120,6 +123,7 @@ def cross_validated_tuning(spark: SparkSession, location: str, folds: int = FOLD
     return small_table(spark, results, columns)
 
 
+@job
 def per_network_models(spark: SparkSession, location: str, test_start: str = NETWORK_TEST_START) -> DataFrame:
     """Compare each network's own model with the shared one on that network's later transactions.
 

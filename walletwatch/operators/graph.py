@@ -1,6 +1,6 @@
 """Iterative graph algorithms over a DataFrame of edges with the columns `source` and `target`.
 
-Every step is checkpointed to shared storage, so a lost executor costs at most one step. Vertices
+Every step is written to shared storage, so a lost executor costs at most one step. Vertices
 with very many edges are salted in joins and pre-aggregated before shuffles.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from walletwatch.functions.draws import Draws
 from walletwatch.operators.joins import SALT, HotKeys, fits_broadcast, lookup
-from walletwatch.session import checkpoint_counted, checkpoint_measured, shuffle_partitions
+from walletwatch.session import materialize, materialize_counted, materialize_measured, shuffle_partitions
 
 DAMPING = 0.85
 MAX_UNION_INPUTS = 16
@@ -22,7 +22,7 @@ class _Adjacency:
     """Edges kept ready to be joined to a new set of vertices at every step."""
 
     def __init__(self, edges: DataFrame):
-        self.edges, _ = checkpoint_counted(edges)
+        self.edges = materialize(edges)
         self._hubs = HotKeys(self.edges, "source")
         self._by_source: DataFrame | None = None
 
@@ -33,10 +33,10 @@ class _Adjacency:
         if self._by_source is not None:
             self._by_source.unpersist()
 
-    def leaving(self, vertices: DataFrame, vertex_count: int) -> DataFrame:
+    def leaving(self, vertices: DataFrame) -> DataFrame:
         """The edges that leave `vertices`, each with the other columns of its vertex."""
         sources = vertices.withColumnRenamed("vertex", "source")
-        if fits_broadcast(sources, vertex_count):
+        if fits_broadcast(sources):
             return self.edges.join(F.broadcast(sources), "source")
         if self._by_source is None:
             # Partitioned and sorted once, so that later steps shuffle only the vertices.
@@ -57,26 +57,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbourhood's first member in a fresh random order. The graph shrinks geometrically, so the
     number of steps is logarithmic in its size, however long its chains are.
     """
-    remaining, edge_count = checkpoint_counted(_undirected(edges, "source", "target"))
+    remaining, edge_count = materialize_counted(_undirected(edges, "source", "target"))
     if not edge_count:
         return remaining.toDF("vertex", "component")
 
     merges = []
     while edge_count:
-        merged, vertex_count = checkpoint_counted(_first_in_neighbourhood(remaining, seed=len(merges)))
-        merges.append((merged, vertex_count))
+        merged = materialize(_first_in_neighbourhood(remaining, seed=len(merges)))
+        merges.append(merged)
         renamed = remaining
         for end, other_end in (("source", "target"), ("target", "source")):
             names = merged.toDF(end, f"new_{end}")
-            renamed = lookup(renamed, names, end, spread_by=other_end, keys_like=remaining, dimension_rows=vertex_count)
-        remaining, edge_count = checkpoint_counted(_undirected(renamed, "new_source", "new_target"))
+            renamed = lookup(renamed, names, end, spread_by=other_end, keys_like=remaining)
+        remaining, edge_count = materialize_counted(_undirected(renamed, "new_source", "new_target"))
 
-    components, vertex_count = merges.pop()
-    for merged, merged_count in reversed(merges):
-        later = components.toDF("component", "final")
-        followed = lookup(merged, later, "component", "left", spread_by="vertex", dimension_rows=vertex_count)
+    components = merges.pop()
+    for merged in reversed(merges):
+        followed = lookup(merged, components.toDF("component", "final"), "component", "left", spread_by="vertex")
         components = followed.select("vertex", F.coalesce("final", "component").alias("component"))
-        vertex_count = merged_count
     return components
 
 
@@ -104,24 +102,22 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     One row per reachable `vertex`, with its distance `hops` and the lowest `origin` at that distance.
     """
     start = origins.select("vertex").distinct().select("vertex", F.lit(0).alias("hops"), F.col("vertex").alias("origin"))
-    frontier, frontier_size = checkpoint_counted(start)
-    levels, reached_size = [frontier], frontier_size
+    frontier, frontier_size = materialize_counted(start)
+    levels = [frontier]
     with _Adjacency(edges.select("source", "target").distinct()) as adjacency:
         while frontier_size:
             reached = reduce(DataFrame.unionByName, levels)
             if len(levels) >= MAX_UNION_INPUTS:
-                reached, _ = checkpoint_counted(reached)
+                reached = materialize(reached)
                 levels = [reached]
-            known = reached.select("vertex")
             neighbours = (
-                adjacency.leaving(frontier, frontier_size)
+                adjacency.leaving(frontier)
                 .groupBy(F.col("target").alias("vertex"))
                 .agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
-                .join(F.broadcast(known) if fits_broadcast(known, reached_size) else known, "vertex", "left_anti")
+                .join(reached, "vertex", "left_anti")
             )
-            frontier, frontier_size = checkpoint_counted(neighbours)
+            frontier, frontier_size = materialize_counted(neighbours)
             levels.append(frontier)
-            reached_size += frontier_size
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -135,9 +131,8 @@ def personalized_pagerank(
     `vertex`, `is_origin` and `rank`, whose absolute errors add up to at most `tolerance`.
     """
     with _Adjacency(edges.groupBy("source", "target").agg(F.count("*").alias("weight"))) as adjacency:
-        vertices, totals = checkpoint_measured(
+        vertices, totals = materialize_measured(
             _walk_vertices(adjacency.edges, origins),
-            vertices=F.count("*"),
             origins=F.count_if("is_origin"),
             origins_with_exit=F.count_if(F.col("is_origin") & F.col("degree").isNotNull()),
         )
@@ -145,10 +140,10 @@ def personalized_pagerank(
         ranks = vertices.withColumn("rank", origin_share)
         movable = totals["origins_with_exit"] / max(1, totals["origins"])
         for steps in count(1):
-            next_ranks = _inflow(adjacency, ranks, totals["vertices"]).withColumn(
+            next_ranks = _inflow(adjacency, ranks).withColumn(
                 "rank", damping * F.col("inflow") + (1 - damping * movable) * origin_share
             )
-            ranks, measured = checkpoint_measured(
+            ranks, measured = materialize_measured(
                 next_ranks.drop("inflow"),
                 change=F.zeroifnull(F.sum(F.abs(F.col("rank") - F.col("previous")))),
                 movable=F.zeroifnull(F.sum(F.when(F.col("degree").isNotNull(), F.col("rank")))),
@@ -169,10 +164,10 @@ def _walk_vertices(weighted_edges: DataFrame, origins: DataFrame) -> DataFrame:
     return mentions.groupBy("vertex").agg((F.count("is_origin") > 0).alias("is_origin"), F.sum("weight").alias("degree"))
 
 
-def _inflow(adjacency: _Adjacency, ranks: DataFrame, vertex_count: int) -> DataFrame:
+def _inflow(adjacency: _Adjacency, ranks: DataFrame) -> DataFrame:
     """Every vertex with its `previous` rank and the rank that flows in along its edges."""
     per_edge = ranks.where(F.col("rank") > 0).select("vertex", (F.col("rank") / F.col("degree")).alias("share"))
-    arriving = adjacency.leaving(per_edge, vertex_count).select(
+    arriving = adjacency.leaving(per_edge).select(
         F.col("target").alias("vertex"), (F.col("share") * F.col("weight")).alias("inflow")
     )
     return (

@@ -1,70 +1,75 @@
 """Many-to-one joins that stay balanced when a few keys hold much of the many side."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletwatch.functions.literals import array_literal
 from walletwatch.session import shuffle_partitions
 
 SALT = "_salt"
 SAMPLE_SHARE = 0.01
-SMALLEST_HOT_SHARE = 0.001
-_BYTES_PER_FIELD = 16
+# A hot key is split into pieces of at most a quarter of an average shuffle partition.
+PIECES_PER_PARTITION = 4
+# A key seen less often than this in the sample is too small to matter, whatever its share.
+MIN_SAMPLED_ROWS = 5
+MAX_HOT_KEYS = 5_000
 
 
-def _plan_bytes(plan: JavaObject) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
-def fits_broadcast(dimension: DataFrame, row_count: int | None = None) -> bool:
-    """Whether `dimension` is within the session's broadcast threshold.
+def fits_broadcast(dimension: DataFrame) -> bool:
+    """Whether the files behind `dimension` are together within the session's broadcast threshold.
 
     Spark sizes a join as the product of its inputs, so it never broadcasts a dimension assembled
-    from several tables. Joins on unique keys only put inputs side by side, and their sum is the
-    bound used here. For fixed-width rows that have been counted, pass `row_count` instead.
+    from several tables. Joins on unique keys only put their inputs side by side, hence the sum.
     """
-    threshold = dimension.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if row_count is not None:
-        return row_count * len(dimension.columns) * _BYTES_PER_FIELD <= threshold
     inputs = dimension._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_plan_bytes(inputs.apply(index)) for index in range(inputs.size())) <= threshold
+    total_bytes = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    return total_bytes <= dimension.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 class HotKeys:
-    """The key values that alone would overfill a shuffle partition, and how to spread them.
+    """The key values that would unbalance a shuffle, and how to spread them.
 
-    They are found in a sample of `rows` when first needed; there are at most 1,000. The sample only
-    steers the layout: a key that it misses is still joined in full.
+    They are found in a sample of `rows` when first needed. The sample only steers the layout of the
+    work: the rows of a key that it misses are still processed in full.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
         self._rows = rows
-        self._keys = keys
+        self._key_hash = F.xxhash64(*keys)
 
-    @cached_property
-    def _ways(self) -> int:
-        return shuffle_partitions(self._rows.sparkSession)
+    def __bool__(self) -> bool:
+        return bool(self._pieces_by_hash)
 
     @cached_property
-    def _is_hot(self) -> Column:
-        if self._rows.isStreaming:
-            return F.lit(False)
-        key_hash = F.xxhash64(*self._keys)
-        sample = self._rows.select(key_hash.alias("key_hash")).sample(SAMPLE_SHARE, seed=0)
-        frequent = sample.freqItems(["key_hash"], max(SMALLEST_HOT_SHARE, 0.25 / self._ways)).first()[0]
-        return key_hash.isin(frequent)
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of the hot ones."""
+        return self._key_hash.isin(list(self._pieces_by_hash))
 
     def spread(self, facts: DataFrame, by: str) -> DataFrame:
-        """Add a salt that deals the rows of each hot key over all partitions, by the column `by`."""
-        return facts.withColumn(SALT, F.when(self._is_hot, F.pmod(F.hash(by), F.lit(self._ways))).otherwise(0))
+        """Add a salt that deals the rows of each hot key into pieces, going by the column `by`."""
+        return facts.withColumn(SALT, F.pmod(F.hash(by), self._pieces))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
-        """Repeat the row of each hot key once for every salt."""
-        last_salt = F.when(self._is_hot, self._ways - 1).otherwise(0)
-        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        """Repeat the row of each hot key once for each of its salts."""
+        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces - 1)))
+
+    @cached_property
+    def _pieces_by_hash(self) -> dict[int, int]:
+        if self._rows.isStreaming:
+            return {}
+        sample = self._rows.select(self._key_hash.alias("key_hash")).sample(SAMPLE_SHARE, seed=0)
+        counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        piece = counts.pop(None, 0) / (PIECES_PER_PARTITION * shuffle_partitions(self._rows.sparkSession))
+        return {key: math.ceil(rows / piece) for key, rows in counts.items() if rows > max(piece, MIN_SAMPLED_ROWS)}
+
+    @cached_property
+    def _pieces(self) -> Column:
+        hashes, pieces = array_literal(self._pieces_by_hash, "bigint"), array_literal(self._pieces_by_hash.values(), "int")
+        return F.when(self.is_hot, F.map_from_arrays(hashes, pieces)[self._key_hash]).otherwise(1)
 
 
 def lookup(
@@ -75,7 +80,6 @@ def lookup(
     *,
     spread_by: str,
     keys_like: DataFrame | None = None,
-    dimension_rows: int | None = None,
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has one row per key.
 
@@ -84,7 +88,9 @@ def lookup(
     `keys_like` if given, which helps when `facts` is a stream or is costly to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension, dimension_rows):
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     hot = HotKeys(facts if keys_like is None else keys_like, *keys)
+    if not hot:
+        return facts.join(dimension, keys, how)
     return hot.spread(facts, spread_by).join(hot.replicate(dimension), [*keys, SALT], how).drop(SALT)

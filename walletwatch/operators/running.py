@@ -5,18 +5,21 @@ is large enough to contain a cut becomes several slices. Each slice runs its own
 receives the totals of the slices before it from a table with at most two rows per cut.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from walletwatch.functions.arithmetic import indicator
 from walletwatch.functions.literals import array_from_json
 from walletwatch.session import shuffle_partitions
 
-CUTS_PER_PARTITION = 4
-MAX_CUTS = 8_192
+CUTS_PER_PARTITION = 8
+MAX_CUTS = 16_384
 SAMPLES_PER_CUT = 8
 
+Aggregates = Mapping[str, tuple[Callable[[str], Column], str]]
+
 
 def with_running(
     rows: DataFrame,
@@ -33,58 +36,60 @@ def with_running(
     `sums` and `maxima` map new column names to the columns they accumulate. A sum over no values is
     0 and a maximum null. Rows that tie in `order` are taken in any order and are never split up.
 
-    `rows` is shuffled once but scanned up to four times, so checkpoint it if it is costly. A known
-    `row_count` saves one of the scans.
+    `rows` is shuffled once but scanned up to four times, so materialize it if it is costly. Giving its
+    `row_count`, even roughly, saves one of the scans.
     """
     sums, maxima = sums or {}, maxima or {}
     aggregates = {name: (F.sum, source) for name, source in sums.items()}
     aggregates |= {name: (F.max, source) for name, source in maxima.items()}
 
-    sliced = rows.withColumn("_slice", _slice_number(rows, within, order, row_count))
     group = F.struct(F.lit(0).alias("_all"), *within)
-    earlier_slices = Window.partitionBy("_group").orderBy("_carry_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(group.alias("_group"), F.col("_slice").alias("_carry_slice"))
-        .agg(*(aggregate(source).alias(name) for name, (aggregate, source) in aggregates.items()))
-        .select(
-            "_group",
-            "_carry_slice",
-            F.struct(
-                *(aggregate(name).over(earlier_slices).alias(name) for name, (aggregate, _) in aggregates.items())
-            ).alias("_carry"),
-        )
-    )
+    sort_key, group_hash = F.struct(*within, *order), F.xxhash64(F.lit(0), *within)
+    cuts = _sample_cuts(rows, sort_key, group_hash, rows.count() if row_count is None else row_count)
+    in_cut_group = group_hash.isin({cut.group_hash for cut in cuts})
+    sliced = _with_slice(rows, F.when(in_cut_group, sort_key), [cut.key for cut in cuts])
+    carried = _totals_of_earlier_slices(sliced.where(in_cut_group), group, aggregates)
 
     last_row = Window.currentRow if include_current else -1
     so_far = Window.partitionBy(*within, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
-    local = sliced.withColumns(
-        {name: aggregate(source).over(so_far) for name, (aggregate, source) in aggregates.items()}
-    )
-    same_slice = (F.col("_slice") == F.col("_carry_slice")) & (group == F.col("_group"))
     combined = {name: F.zeroifnull(name) + F.zeroifnull(F.col("_carry")[name]) for name in sums}
     combined |= {name: F.greatest(name, F.col("_carry")[name]) for name in maxima}
     return (
-        local.join(F.broadcast(carried), same_slice, "left")
+        sliced.select("*", *_over(so_far, aggregates))
+        .join(F.broadcast(carried), (F.col("_slice") == F.col("_carry_slice")) & (group == F.col("_group")), "left")
         .withColumns(combined)
-        .drop("_slice", "_group", "_carry_slice", "_carry")
+        .drop("_slice", *carried.columns)
     )
 
 
-def _slice_number(rows: DataFrame, within: Sequence[str], order: Sequence[str], row_count: int | None) -> Column:
-    """How many cuts lie at or before a row; null for the rows of a group that no cut touches."""
-    sort_key = F.struct(*within, *order)
-    group_hash = F.xxhash64(F.lit(0), *within)
-    keys = rows.select(sort_key.alias("sort_key"), group_hash.alias("group_hash"))
+def _over(window: WindowSpec, aggregates: Aggregates) -> list[Column]:
+    return [aggregate(source).over(window).alias(name) for name, (aggregate, source) in aggregates.items()]
 
-    wanted = SAMPLES_PER_CUT * min(MAX_CUTS, CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    share = wanted / max(wanted, rows.count() if row_count is None else row_count)
-    sample = keys.sample(share, seed=0).orderBy("sort_key").limit(2 * wanted)
-    cuts = sample.select(F.to_json("sort_key").alias("text"), "group_hash").collect()[::SAMPLES_PER_CUT]
-    cut_keys = array_from_json((cut.text for cut in cuts), dict(keys.dtypes)["sort_key"])
 
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cut_keys, passed + stride - 1) <= sort_key, passed + stride).otherwise(passed)
-
-    strides = F.lit([1 << power for power in range(max(1, len(cuts)).bit_length() - 1, -1, -1)])
-    return F.when(group_hash.isin({cut.group_hash for cut in cuts}), F.aggregate(strides, F.lit(0), bisect))
+def _sample_cuts(rows: DataFrame, sort_key: Column, group_hash: Column, row_count: int) -> list[Row]:
+    """Evenly spaced sort keys, as JSON and in order, each with the hash of its group."""
+    wanted = SAMPLES_PER_CUT * min(MAX_CUTS, CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    keys = rows.select(sort_key.alias("_key"), group_hash.alias("group_hash"))
+    sample = keys.sample(wanted / max(wanted, row_count), seed=0).orderBy("_key").limit(2 * wanted)
+    as_text = F.to_json("_key", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    return sample.select(as_text.alias("key"), "group_hash").collect()[::SAMPLES_PER_CUT]
+
+
+def _with_slice(rows: DataFrame, sort_key: Column, cuts: Sequence[str]) -> DataFrame:
+    """Add `_slice`, the number of cuts at or before `sort_key`, by a binary search with one step per bit."""
+    ((_, key_type),) = rows.select(sort_key).dtypes
+    sliced = rows.withColumns({"_key": sort_key.cast(key_type), "_slice": F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = array_from_json(cuts[2**bit - 1 :: 2 ** (bit + 1)], key_type)
+        in_upper_half = indicator(F.get(midpoints, "_slice") <= F.col("_key"))
+        sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + in_upper_half)
+    return sliced.drop("_key")
+
+
+def _totals_of_earlier_slices(sliced: DataFrame, group: Column, aggregates: Aggregates) -> DataFrame:
+    totals = sliced.groupBy(group.alias("_group"), F.col("_slice").alias("_carry_slice")).agg(
+        *(aggregate(source).alias(name) for name, (aggregate, source) in aggregates.items())
+    )
+    earlier = Window.partitionBy("_group").orderBy("_carry_slice").rowsBetween(Window.unboundedPreceding, -1)
+    of_totals = {name: (aggregate, name) for name, (aggregate, _) in aggregates.items()}
+    return totals.select("_group", "_carry_slice", F.struct(*_over(earlier, of_totals)).alias("_carry"))

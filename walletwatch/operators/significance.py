@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from walletwatch.functions.arithmetic import total_count
 from walletwatch.functions.distributions import chi_square_upper_tail, f_upper_tail, t_critical, t_two_sided
-from walletwatch.session import checkpoint_counted
+from walletwatch.session import materialize_counted
 
 ALPHA = 0.05
 SMALLEST_P_VALUE = 1e-12
@@ -46,7 +46,7 @@ def pairwise_welch_tests(rows: DataFrame, value: str, group: str, alpha: float =
     The data is reduced to one summary per category first; only those summaries are paired. The result
     has group_a, group_b, the test columns of `welch_test` and p_holm, on which reject_null rests.
     """
-    summaries, categories = checkpoint_counted(
+    summaries, categories = materialize_counted(
         _group_moments(rows, value, group)
         .where(F.col("moments.variance") > 0)
         .withColumn("place", F.row_number().over(Window.orderBy(group)))

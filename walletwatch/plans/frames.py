@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from walletwatch.functions.clock import time_parts
 from walletwatch.operators.joins import lookup
+from walletwatch.registry import job
 from walletwatch.sources.schemas import ACCOUNTS, CUSTOMERS, DEVICES, LABELS, LOCATIONS, TRANSACTIONS
 from walletwatch.sources.store import Store
 
@@ -53,6 +54,7 @@ def read_analysable(spark: SparkSession, location: str) -> DataFrame:
     return analysable_transactions(Store(spark, location))
 
 
+@job
 def analysis_frame(spark: SparkSession, location: str) -> DataFrame:
     """List the transactions behind all reports and tests, with their sender's details and verdict."""
     return read_analysable(spark, location).select(
@@ -75,6 +77,7 @@ def analysis_frame(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+@job
 def model_frame(spark: SparkSession, location: str) -> DataFrame:
     """List the transactions that models learn from, with sender, device flag and verdict."""
     warehouse = Store(spark, location)

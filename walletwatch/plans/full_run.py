@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from walletwatch.loading.loads import load_warehouse
 from walletwatch.loading.repairs import backfill_created_at
 from walletwatch.models.training import ledger_model_job, warehouse_model_job
+from walletwatch.registry import job
 from walletwatch.reports.statistical import statistical_report
 from walletwatch.sources import files
 from walletwatch.sources.schemas import FEED, LABELS, LEDGER, TRANSACTIONS
@@ -81,6 +82,7 @@ def run_stages(run: Store, location: str, stages: tuple[Stage, ...] = STAGES) ->
     return run.read(RUN_RECORD).orderBy("stage_no")
 
 
+@job
 def end_to_end_run(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Run load, backfill, both model jobs and the report. Give the same `output` again to resume."""
     return run_stages(open_output(spark, output), location)

@@ -12,6 +12,7 @@ from walletwatch.functions.literals import small_table
 from walletwatch.operators.quantiles import exact_quantile
 from walletwatch.operators.sampling import exact_sample
 from walletwatch.plans.frames import read_analysable
+from walletwatch.registry import job
 from walletwatch.session import map_concurrently, materialize
 
 HISTOGRAM_BINS = 50
@@ -53,16 +54,19 @@ def bin_amounts(rows: DataFrame, bins: int = HISTOGRAM_BINS, limit: int = HISTOG
     )
 
 
+@job
 def amount_summary(spark: SparkSession, location: str) -> DataFrame:
     """Compare count, mean, exact median and maximum amount between fraud and legitimate transactions."""
     return summarise_amounts(materialize(read_analysable(spark, location).select("is_fraud", "amount")))
 
 
+@job
 def amount_histogram(spark: SparkSession, location: str) -> DataFrame:
     """Count fraud and legitimate transactions in 50 amount bins from 0 to 500."""
     return bin_amounts(read_analysable(spark, location))
 
 
+@job
 def sample_exact(spark: SparkSession, location: str, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a repeatable random sample of analysable transactions for plotting and inspection."""
     rows = read_analysable(spark, location).select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from walletwatch.functions.arithmetic import mean_money, percentage, total_money
 from walletwatch.functions.clock import moment, period_start
 from walletwatch.plans.frames import enrich, labelled_transactions, read_analysable
+from walletwatch.registry import job
 from walletwatch.reports.rates import fraud_counts, fraud_rate
 from walletwatch.sources.schemas import ACCOUNTS, TRANSACTIONS
 from walletwatch.sources.store import Store, Table, open_output, part_of, schema_of
@@ -36,6 +37,7 @@ def monthly_aggregate(rows: DataFrame) -> DataFrame:
     )
 
 
+@job
 def dashboard_refresh(
     spark: SparkSession, location: str, output: str | None = None, month: str | None = None
 ) -> DataFrame:
@@ -76,6 +78,7 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(timestamp).isNotNull()).withColumn("day", period_start(timestamp, "day"))
 
 
+@job
 def volume_trend(spark: SparkSession, location: str) -> DataFrame:
     """Track the count, value and fraud rate of labelled transactions per day, month and currency."""
     rows = _dated(labelled_transactions(Store(spark, location)))
@@ -92,6 +95,7 @@ def volume_trend(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+@job
 def fraud_vector_summary(spark: SparkSession, location: str) -> DataFrame:
     """Show the cases, share and value of each fraud type per currency."""
     share = percentage(F.col("cases"), F.sum("cases").over(Window.partitionBy()))
@@ -108,6 +112,7 @@ def fraud_vector_summary(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+@job
 def daily_fraud_spikes(spark: SparkSession, location: str) -> DataFrame:
     """Find days on which a province's fraud share is over twice that of its previous 28 days."""
     daily = fraud_counts(_dated(read_analysable(spark, location)), "province", F.col("day").alias("tx_date"))
@@ -123,6 +128,7 @@ def daily_fraud_spikes(spark: SparkSession, location: str) -> DataFrame:
     ).withColumn("is_spike", (cases >= SPIKE_MIN_CASES) & above_baseline)
 
 
+@job
 def approx_active_senders(spark: SparkSession, location: str) -> DataFrame:
     """Estimate the distinct sending wallets per network by day, month and year.
 

@@ -9,6 +9,7 @@ from walletwatch.functions.clock import PEAK_HOURS
 from walletwatch.functions.literals import small_table
 from walletwatch.operators.significance import anova, chi_square, pairwise_welch_tests, welch_test
 from walletwatch.plans.frames import read_analysable
+from walletwatch.registry import job
 
 SCREENED_ATTRIBUTES = (
     "currency",
@@ -71,26 +72,31 @@ def compare_fraud_types(rows: DataFrame) -> DataFrame:
     return anova(rows.where("is_fraud"), "amount", "fraud_type")
 
 
+@job
 def peak_contingency(spark: SparkSession, location: str) -> DataFrame:
     """Cross-tabulate peak hours against fraud, with expected counts."""
     return peak_table(read_analysable(spark, location))
 
 
+@job
 def welch_t_test(spark: SparkSession, location: str) -> DataFrame:
     """Test whether fraud and legitimate amounts differ in mean, with a 95% interval for the gap."""
     return compare_class_amounts(read_analysable(spark, location))
 
 
+@job
 def chi_square_test(spark: SparkSession, location: str) -> DataFrame:
     """Test whether fraud is independent of peak hours."""
     return compare_peak_hours(read_analysable(spark, location))
 
 
+@job
 def anova_one_way(spark: SparkSession, location: str) -> DataFrame:
     """Test whether mean amounts differ between fraud types."""
     return compare_fraud_types(read_analysable(spark, location))
 
 
+@job
 def welch_by_segment(spark: SparkSession, location: str) -> DataFrame:
     """Repeat the amount test in every province and currency, where pooling cannot mislead."""
     segment = ["province", "currency"]
@@ -99,6 +105,7 @@ def welch_by_segment(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+@job
 def chi_square_screen(spark: SparkSession, location: str) -> DataFrame:
     """Test every categorical attribute for association with fraud, all in one scan."""
     levels = (
@@ -111,6 +118,7 @@ def chi_square_screen(spark: SparkSession, location: str) -> DataFrame:
     return tests.drop("min_expected")
 
 
+@job
 def fraud_type_pairwise_tests(spark: SparkSession, location: str) -> DataFrame:
     """Find which pairs of fraud types differ in mean amount, allowing for the number of tests."""
     return pairwise_welch_tests(read_analysable(spark, location).where("is_fraud"), "amount", "fraud_type").select(

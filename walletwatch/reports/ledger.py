@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from walletwatch.functions.arithmetic import finite
 from walletwatch.functions.balances import LEDGER_NUMBERS, receiver_gap, receiver_was_empty, sender_drained, sender_gap
 from walletwatch.operators.quantiles import exact_quantile
+from walletwatch.registry import job
 from walletwatch.sources.schemas import LEDGER
 from walletwatch.sources.store import read_table
 
@@ -23,6 +24,7 @@ def large_amount_threshold(ledger: DataFrame) -> float | None:
     return exact_quantile(ledger, "amount", LARGE_AMOUNT_QUANTILE)
 
 
+@job
 def ledger_amount_quantile(spark: SparkSession, location: str) -> DataFrame:
     """Find the exact 95th percentile of ledger amounts, and count the rows and fraud above it."""
     ledger = read_table(spark, location, LEDGER)
@@ -36,6 +38,7 @@ def ledger_amount_quantile(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+@job
 def approx_amount_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Estimate the median and upper percentiles of ledger amounts, overall and per type, in one scan."""
     shares = [percentile / 100 for percentile in ESTIMATED_PERCENTILES]
@@ -54,6 +57,7 @@ def approx_amount_quantiles(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+@job
 def ledger_balance_audit(spark: SparkSession, location: str) -> DataFrame:
     """Count bookkeeping gaps, drained senders and empty receivers per ledger type and label.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from walletwatch.functions.arithmetic import finite, holds, mean_money, percentage, rounded_percentage
 from walletwatch.operators.ranking import position
 from walletwatch.plans.frames import analysable_transactions, read_analysable, with_device_flag
+from walletwatch.registry import job
 from walletwatch.sources.schemas import TRANSACTIONS
 from walletwatch.sources.store import Store
 
@@ -50,6 +51,7 @@ def hourly_rates(rows: DataFrame) -> DataFrame:
     return fraud_counts(rows, "hour").select("*", fraud_rate())
 
 
+@job
 def fraud_overview(spark: SparkSession, location: str) -> DataFrame:
     """Count the analysable transactions, the fraud among them, and the transactions left out."""
     warehouse = Store(spark, location)
@@ -59,27 +61,32 @@ def fraud_overview(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+@job
 def fraud_by_province(spark: SparkSession, location: str) -> DataFrame:
     """Rank the senders' provinces by fraud rate, with volume and mean fraud amount."""
     return province_rates(read_analysable(spark, location))
 
 
+@job
 def fraud_by_network(spark: SparkSession, location: str) -> DataFrame:
     """Rank mobile networks by the fraud rate of what their accounts send."""
     return network_rates(read_analysable(spark, location))
 
 
+@job
 def fraud_by_hour(spark: SparkSession, location: str) -> DataFrame:
     """Give the fraud rate for each hour of the day."""
     return hourly_rates(read_analysable(spark, location))
 
 
+@job
 def geographic_hotspots(spark: SparkSession, location: str) -> DataFrame:
     """Rank the urban and rural parts of each province by fraud rate, beside their prior risk."""
     rows = read_analysable(spark, location)
     return rank_by_fraud_rate(rows, "province", "urban_rural", avg_risk_score=F.avg(finite("risk_score")))
 
 
+@job
 def sim_swap_kyc_risk(spark: SparkSession, location: str) -> DataFrame:
     """Show how identity checks, SIM swaps and flagged handsets combine to raise the fraud rate.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletwatch.plans.frames import read_analysable
+from walletwatch.registry import job
 from walletwatch.reports.amounts import bin_amounts, summarise_amounts
 from walletwatch.reports.hypotheses import compare_class_amounts, compare_fraud_types, compare_peak_hours, peak_table
 from walletwatch.reports.rates import hourly_rates, network_rates, province_rates
@@ -31,6 +32,7 @@ SECTIONS = {
 }
 
 
+@job
 def statistical_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Publish the summaries, chart data and three hypothesis tests, and return the tests' verdicts.
 

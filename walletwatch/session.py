@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile larger methods; beyond this size Spark falls back to smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -69,17 +71,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Cut the lineage of one step of an iteration, and take aggregates of it in the same pass."""
-    _shared_folder(rows.sparkSession)
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize `rows`, and take aggregates of them in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return observed.checkpoint(), observation.get
+    return materialize(observed), observation.get
 
 
-def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint `rows` and count them in the same pass."""
-    settled, measures = checkpoint_measured(rows, row_count=F.count("*"))
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize `rows`, and count them in the same pass."""
+    settled, measures = materialize_measured(rows, row_count=F.count("*"))
     return settled, measures["row_count"]
 
 

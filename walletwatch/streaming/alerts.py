@@ -7,8 +7,9 @@ from walletwatch.functions.arithmetic import finite, holds
 from walletwatch.functions.balances import at_night, sender_drained
 from walletwatch.operators.running import with_running
 from walletwatch.plans.frames import with_device_flag
+from walletwatch.registry import job
 from walletwatch.reports.ledger import large_amount_threshold
-from walletwatch.session import checkpoint_counted
+from walletwatch.session import materialize_counted
 from walletwatch.sources.schemas import LEDGER, TRANSACTIONS
 from walletwatch.sources.store import Store, Table, open_output, read_table
 from walletwatch.streaming.keyed_table import KeyedTable
@@ -34,6 +35,7 @@ def drain_alerts(ledger: DataFrame, threshold: float | None) -> DataFrame:
     )
 
 
+@job
 def stream_ledger_alerts(
     spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -51,7 +53,7 @@ def stream_ledger_alerts(
 def chain_first_uses(uses: DataFrame) -> DataFrame:
     """Each sender's first use of each device, with the device that they took up just before it."""
     earliest = F.min(F.struct("first_used", "transaction_id", "device_id"))
-    firsts, row_count = checkpoint_counted(uses.groupBy("sender_account_id", "device_id").agg(earliest.alias("use")))
+    firsts, row_count = materialize_counted(uses.groupBy("sender_account_id", "device_id").agg(earliest.alias("use")))
     chained = with_running(
         firsts.select("*", "use.first_used", "use.transaction_id"),
         within=["sender_account_id"],
@@ -63,6 +65,7 @@ def chain_first_uses(uses: DataFrame) -> DataFrame:
     return chained.select(*_USE_COLUMNS, F.col("previous.device_id").alias("previous_device_id"))
 
 
+@job
 def stream_new_device_alerts(
     spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

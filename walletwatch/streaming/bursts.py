@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from walletwatch.functions.arithmetic import MONEY_TOTAL
 from walletwatch.functions.clock import SECOND, microseconds, plus_seconds
 from walletwatch.operators.joins import lookup
+from walletwatch.registry import job
 from walletwatch.session import materialize
 from walletwatch.sources.schemas import TRANSACTIONS
 from walletwatch.sources.store import Store, Table, open_output, schema_of
@@ -66,6 +67,7 @@ def find_bursts(transactions: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_sender_bursts(
     spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -91,7 +93,7 @@ def _update_bursts(store: Store, batch: DataFrame) -> dict[str, Table]:
     arrived = written.read(store.spark)
 
     # A new row can reach a run that is too short to be a burst, and with it all of that run's rows.
-    reach = F.lit((MIN_BURST_ROWS - 1) * MAX_GAP_SECONDS)
+    reach = (MIN_BURST_ROWS - 1) * MAX_GAP_SECONDS
     spans = arrived.groupBy(SENDER).agg(
         plus_seconds(F.min("transaction_timestamp"), -reach).alias("since"),
         plus_seconds(F.max("transaction_timestamp"), reach).alias("until"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from walletwatch.functions.arithmetic import percentage
 from walletwatch.functions.clock import hour_start
 from walletwatch.loading.feed import reject_reason
+from walletwatch.registry import job
 from walletwatch.session import run_concurrently
 from walletwatch.sources.schemas import FEED, ddl
 from walletwatch.sources.store import Store, Table, open_output
@@ -25,6 +26,7 @@ HOURLY_RATES = KeyedTable(
 )
 
 
+@job
 def stream_feed_upsert(spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the latest version of every feed transaction while repeats and corrections stream in.
 
@@ -77,6 +79,7 @@ def _without_neighbouring_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
+@job
 def stream_hourly_fraud_rate(
     spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from walletwatch.functions.arithmetic import indicator, total_money
 from walletwatch.functions.clock import period_start
 from walletwatch.models.serving import transaction_model
 from walletwatch.plans.frames import with_sender
+from walletwatch.registry import job
 from walletwatch.sources.schemas import COLUMNS, LABELS, TRANSACTIONS
 from walletwatch.sources.store import Store, Table, open_output, schema_of
 from walletwatch.streaming.runtime import CATCH_UP, Pace, append_stream, apply_batches, arrivals, declare_tables
@@ -31,6 +32,7 @@ _PAIRING_TABLES = {
 SCORES = "scores"
 
 
+@job
 def stream_province_totals(
     spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -68,6 +70,7 @@ def _add_to_totals(totals: DataFrame, batch: DataFrame, warehouse: Store) -> Dat
     )
 
 
+@job
 def stream_label_join(spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Pair transactions with their verdicts as both arrive, however long either takes.
 
@@ -93,6 +96,7 @@ def _pair_up(store: Store, batch: DataFrame) -> dict[str, Table]:
     return {**tables, LABELLED: store.tables[LABELLED].plus(tables[LABELLED])}
 
 
+@job
 def stream_scoring(
     spark: SparkSession, location: str, output: str | None = None, model: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
