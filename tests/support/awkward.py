@@ -20,7 +20,7 @@ FRAUD_TYPES = ["sim_swap", "SIM_SWAP", "agent_fraud", "pin_phishing", "none"]
 AMOUNTS = ["-3.01", "0", "0.01", "5.10", "5.11", "79.99", "80", "100", "100", "250", "500", "500.01", "999999999999.99"]
 
 # The first start lies in the hour that New York's clocks skip; the others lie before month and year ends.
-STARTS = [datetime(2024, 3, 10, 2, 30), datetime(2024, 1, 31, 23, 50), datetime(2024, 2, 28, 12), datetime(2024, 12, 31, 23)]
+STARTS = ["2024-03-10 02:30", "2024-01-31 23:50", "2024-02-28 12:00", "2024-12-31 23:00"]
 OFFSET_SECONDS = [0, 0, 1, 600, 1200, 1200.000001, 1801, 3600, 3600.000001, 7200, 86_400, 86_401, 28 * 86_400]
 
 
@@ -37,7 +37,7 @@ class _Maker:
 
     def moment(self):
         start = self.pick(STARTS)
-        return start and start + timedelta(seconds=self.random.choice(OFFSET_SECONDS))
+        return start and datetime.fromisoformat(start) + timedelta(seconds=self.random.choice(OFFSET_SECONDS))
 
     def reference(self):
         return self.pick(["", 'long,"quoted"' * 50, *(f"R{number}" for number in range(150))])

@@ -9,15 +9,20 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.compare import assert_same_rows, dicts
+from tests.support.compare import assert_same_rows, dicts, keyed
 from tests.support.tables import read_rows, write_tables
 from walletwatch.loading.feed import EXPORT_MARK, export_feed_csv, read_export
-from walletwatch.loading.ingest import REJECTED_FEED_LINES, ingest_feed_csv, ingest_ledger_csv
+from walletwatch.loading.ingest import KEYED_LEDGER, REJECTED_FEED_LINES, ingest_feed_csv, ingest_ledger_csv
 from walletwatch.sources.csv_files import read_csv, read_delivery, read_lines
 from walletwatch.sources.schemas import COLUMNS, FEED, LEDGER
 from walletwatch.sources.store import Store
 
-TRICKY_TEXTS = ["007", " both ", "none", "null", 'a,"b"', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#x", "é\t", " "]
+TRICKY_TEXTS = [
+    *("007", "none", "null", "#x"),
+    *(" both ", " ", "é\t"),
+    *('a,"b"', '"', '""', "\\", '\\"'),
+    *("a\nb", "a\r\nb", "\r"),
+]
 
 
 def numbered(file_name: str, *lines: str, first: int = 1) -> list[dict]:
@@ -111,14 +116,15 @@ def test_feed_ingest_matches_a_line_by_line_reading(spark, medium_dir, tmp_path,
     assert store.read(FEED).count() == len(expected) - len(quarantined)
 
 
-def test_ledger_ingest_matches_a_line_by_line_reading(spark, medium_dir, tmp_path, as_if_large):
+def test_ledger_ingest_matches_a_line_by_line_reading(spark, medium_dir, tmp_path, output, as_if_large):
     lines = read_rows(medium_dir, "ledger_lines")
     lines += numbered("Z.csv", "ISFRAUD,Amount,step,type", "1,NaN,-3, x ", "2,1,1,", "0,Infinity,1,", "0,1,3000000000,")
     expected = [{**row, "ledger_id": None} for row in read_one_by_one(lines, LEDGER_READERS, str.lower)]
     for key, row in enumerate((row for row in expected if not row["reject_reason"]), 1):
         row["ledger_id"] = key
     assert len({row["reject_reason"] for row in expected}) == 5
-    assert_same_rows(ingest_ledger_csv(spark, write_tables(tmp_path, ledger_lines=lines)), expected)
+    assert_same_rows(ingest_ledger_csv(spark, write_tables(tmp_path, ledger_lines=lines), output), expected)
+    assert keyed(Store(spark, output).read(KEYED_LEDGER), "ledger_id").keys() == set(range(1, key + 1))
 
 
 def test_ingest_of_nothing_publishes_empty_tables(spark, empty_dir):

@@ -99,7 +99,7 @@ def test_welch_by_segment_matches_numpy(spark, warehouse):
         test = brute_force.welch(fraud, legit)
         sizes = {"n_fraud": len(fraud), "n_legit": len(legit)}
         means = {"mean_fraud": fmean(fraud) if fraud else None, "mean_legit": fmean(legit) if legit else None}
-        expected.append({"province": province, "currency": currency, **sizes, **means, **test, **verdict(test["p_value"])})
+        expected.append({"province": province, "currency": currency} | sizes | means | test | verdict(test["p_value"]))
     assert_same_rows(hypotheses.welch_by_segment(spark, location), expected, rel=1e-4)
 
 

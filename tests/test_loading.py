@@ -27,7 +27,7 @@ def stored(spark, location: str, table: str) -> dict[int, dict]:
 
 def assert_linked(transaction: dict, source: dict, tables: dict, devices) -> None:
     active = [account for account in tables[ACCOUNTS] if account["account_status"] == "active"]
-    own_network = [account for account in active if source["network"] is not None and account["network"] == source["network"]]
+    own_network = [row for row in active if row["network"] is not None and row["network"] == source["network"]]
     pool = {account["account_id"] for account in own_network or active}
     parties = {transaction["sender_account_id"], transaction["receiver_account_id"]}
     assert parties <= pool and len(parties) == min(2, len(pool))
@@ -97,7 +97,9 @@ def test_a_csv_feed_loads_again_under_a_new_load_id(spark, tmp_path):
         assert row.transaction_timestamp == datetime(2024, 3, 10, 2, 30)
 
 
-@pytest.mark.parametrize(("table", "missing"), [(ACCOUNTS, "active account"), (CUSTOMERS, "customer"), (AGENTS, "agent")])
+@pytest.mark.parametrize(
+    ("table", "missing"), [(ACCOUNTS, "active account"), (CUSTOMERS, "customer"), (AGENTS, "agent")]
+)
 def test_load_stops_when_there_is_nothing_to_link_to(spark, tmp_path, output, table, missing):
     with pytest.raises(MissingDimensionError, match=f"no {missing}"):
         load_warehouse(spark, write_tables(tmp_path, **{**TINY_WAREHOUSE, table: []}), output)

@@ -44,7 +44,8 @@ def train_size_of(rows: list[dict]) -> tuple[int, int]:
 @pytest.fixture(scope="module")
 def warehouse_matrix(medium_dir) -> list[dict]:
     times = {row["transaction_id"]: row["transaction_timestamp"] for row in read_rows(medium_dir, TRANSACTIONS)}
-    return [{**row, "at": times[row["transaction_id"]]} for row in run_sql(medium_dir, sql_of(warehouse_feature_matrix))]
+    rows = run_sql(medium_dir, sql_of(warehouse_feature_matrix))
+    return [{**row, "at": times[row["transaction_id"]]} for row in rows]
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +83,8 @@ def assert_optimal(terms: dict, rows: list[dict], features) -> None:
     assert list(terms) == ["intercept", *features]
     reached = exact.objective(np.array([term["coefficient"] for term in terms.values()]))
     assert reached == pytest.approx(exact.objective(exact.terms), rel=1e-4)
-    assert all((term["train_rows"], term["objective"]) == (len(rows), pytest.approx(reached)) for term in terms.values())
+    for term in terms.values():
+        assert (term["train_rows"], term["objective"]) == (len(rows), pytest.approx(reached))
 
 
 def assert_comparison(comparison, results: Store, matrix: list[dict], least_auc: float) -> None:
@@ -122,7 +124,8 @@ def assert_only_test_rows_are_scored(rows: list[dict], least_auc: float) -> None
 
 
 def test_split_covers_the_complete_rows_with_balanced_weights(split, examples):
-    assert {key: row["label"] for key, row in split.items()} == {row["transaction_id"]: row["label"] for row in examples}
+    labels = {row["transaction_id"]: row["label"] for row in examples}
+    assert {key: row["label"] for key, row in split.items()} == labels
     train, frauds = train_size_of(examples)
     assert size_of([row for row in split.values() if row["split"] == "train"]) == (train, frauds)
     assert {(row["split"], row["label"], row["weight"]) for row in split.values()} == {
@@ -144,7 +147,8 @@ def test_coefficients_are_optimal_despite_huge_amounts(spark, awkward_dir):
 
 def test_saved_ledger_model_is_optimal_and_scores_like_the_exact_one(spark, medium_dir, ledger_matrix, output):
     rows = complete(ledger_matrix)
-    assert_optimal(keyed(serving.ledger_logistic_coefficients(spark, medium_dir, output), "term"), rows, LEDGER_FEATURES)
+    terms = keyed(serving.ledger_logistic_coefficients(spark, medium_dir, output), "term")
+    assert_optimal(terms, rows, LEDGER_FEATURES)
     scored = serving.SavedModel.load(Store(spark, output)).score_ledger(read_table(spark, medium_dir, LEDGER))
     probabilities = sorted(row.probability for row in scored.dropna(subset=["probability", "isfraud"]).collect())
     assert np.abs(probabilities - np.sort(ExactLogistic(rows, LEDGER_FEATURES).probabilities(rows))).mean() < 0.001
@@ -173,8 +177,10 @@ def test_unlabelled_transactions_are_queued_by_the_saved_model(spark, medium_dir
     transactions.append({**transactions[0], "transaction_id": -9})
     tables |= {TRANSACTIONS: transactions, LABELS: [{"transaction_id": -9, "is_fraud": False}]}
 
-    queue = keyed(serving.score_unlabelled(spark, write_tables(tmp_path, **tables), model=saved_model[0]), "transaction_id")
-    assert [tuple(queue.pop(key).values()) for key in (-1, -2, -3)] == [(key, False, None, None) for key in (-1, -2, -3)]
+    location = write_tables(tmp_path, **tables)
+    queue = keyed(serving.score_unlabelled(spark, location, model=saved_model[0]), "transaction_id")
+    for key in (-1, -2, -3):
+        assert tuple(queue.pop(key).values()) == (key, False, None, None)
     exact = ExactLogistic(examples, WAREHOUSE_FEATURES).probabilities(list(forgotten.values()))
     assert [queue[key]["probability"] for key in forgotten] == pytest.approx(exact, abs=0.001)
     in_order = sorted(queue.values(), key=lambda row: (-row["probability"], row["transaction_id"]))
@@ -195,7 +201,8 @@ def test_ledger_models_find_fraud_in_held_out_csv_rows(spark, medium_dir, empty_
     without_empty_types = ledger.withColumn("type", F.nullif("type", F.lit("")))
     matrix = run_sql(write_tables(tmp_path, balance_ledger=dicts(without_empty_types)), sql_of(ledger_feature_matrix))
     assert_comparison(comparison, Store(spark, output), matrix, least_auc=0.75)
-    assert "orig_account_drained" in ranked_features(Store(spark, output).read("feature_importance"), LEDGER_FEATURES)[:6]
+    ranked = ranked_features(Store(spark, output).read("feature_importance"), LEDGER_FEATURES)
+    assert "orig_account_drained" in ranked[:6]
 
 
 def test_warehouse_forest_scores_use_the_same_split(spark, medium_dir, split):
@@ -206,7 +213,8 @@ def test_warehouse_forest_scores_use_the_same_split(spark, medium_dir, split):
 
 def test_ledger_forest_scores_keep_repeated_rows(spark, medium_dir, ledger_matrix):
     scores = dicts(training.ledger_forest_scores(spark, medium_dir))
-    assert_same_rows([{name: row[name] for name in (*LEDGER_FEATURES, "label")} for row in scores], complete(ledger_matrix))
+    inputs = [{name: row[name] for name in (*LEDGER_FEATURES, "label")} for row in scores]
+    assert_same_rows(inputs, complete(ledger_matrix))
     assert_only_test_rows_are_scored(scores, least_auc=0.75)
 
 
@@ -217,10 +225,10 @@ def test_forests_do_not_depend_on_row_order(spark, awkward_dir, reordered_dir, j
 
 def test_trees_on_large_inputs_have_a_bounded_size(spark, noisy_rows):
     features = ["signal", "noise", "other", "constant"]
-    settings = ForestSettings(trees=5, full_growth_rows=1_000, max_leaves=8)
+    settings = ForestSettings(trees=7, full_growth_rows=1_000, max_leaves=8)
     forest = Forest.fit(noisy_rows, features, ClassSizes.of(noisy_rows), settings, seed=1)
-    leaves = Counter(row.tree for row in explanations.leaf_credits(spark, forest).collect())
-    assert len(leaves) == 5 and max(leaves.values()) <= 8
+    leaves = [(tree.numNodes + 1) // 2 for grove in forest.groves for tree in grove.trees]
+    assert len(leaves) == 7 and max(leaves) <= 8
     importances = forest.importances(spark).collect()
     assert importances[0].feature == "signal" and importances[-1].importance == 0
 
@@ -283,7 +291,8 @@ def test_cross_validation_shares_its_folds_and_picks_the_best_mean(spark, medium
 
 def test_validation_of_an_empty_warehouse(spark, empty_dir):
     assert validation.out_of_time_backtest(spark, empty_dir).collect() == []
-    assert {row[2:] for row in validation.cross_validated_tuning(spark, empty_dir).collect()} == {(0, 0, 0, None, None, False)}
+    folds = validation.cross_validated_tuning(spark, empty_dir).collect()
+    assert [row[2:] for row in folds] == [(0, 0, 0, None, None, False)] * 15
 
 
 def test_calibrated_scores_expect_about_as_much_fraud_as_there_is(spark, medium_dir, split):

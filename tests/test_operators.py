@@ -86,7 +86,8 @@ def test_quantiles_are_exact_after_repeated_narrowing(spark, share):
     chance = random.Random(5)
     values = [chance.lognormvariate(0, 3) for _ in range(6_001)] + [1.0] * 3_001
     rows = small_table(spark, zip([*values, None, float("nan"), float("inf")]), {"x": "double"}).repartition(4)
-    assert exact_quantile(rows, "x", share, max_candidates=1) == pytest.approx(np.quantile(values, float(share)), rel=1e-12)
+    expected = np.quantile(values, float(share))
+    assert exact_quantile(rows, "x", share, max_candidates=1) == pytest.approx(expected, rel=1e-12)
 
 
 @pytest.mark.parametrize(
@@ -103,7 +104,8 @@ def test_medians_of_few_decimals_keep_every_digit(spark, values, median):
 
 
 def test_codes_follow_code_point_order_and_leave_new_values_null(spark):
-    codes = fit_codes(small_table(spark, zip(["app", "app", "USSD", "agent", None]), {"channel": "string"}), ["channel"])
+    known_rows = small_table(spark, zip(["app", "app", "USSD", "agent", None]), {"channel": "string"})
+    codes = fit_codes(known_rows, ["channel"])
     new_rows = small_table(spark, zip(["app", "USSD", "agent", "web", None]), {"channel": "string"})
     encoded = dict(apply_codes(new_rows, codes, ["channel"], spread_by="channel").collect())
     assert encoded == {"USSD": 0, "agent": 1, "app": 2, "web": None, None: None}

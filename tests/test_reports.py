@@ -77,7 +77,8 @@ def test_sample_has_5000_unchanged_rows_in_proportion(spark, medium_dir):
 def test_estimated_percentiles_keep_their_rank_error(spark, location):
     groups = run_sql(
         location,
-        """SELECT 'type' AS scope, type, list(amount) AS amounts FROM balance_ledger WHERE isfinite(amount) GROUP BY type
+        """SELECT 'type' AS scope, type, list(amount) AS amounts
+           FROM balance_ledger WHERE isfinite(amount) GROUP BY type
            UNION ALL SELECT 'all', NULL, list(amount) FROM balance_ledger WHERE isfinite(amount) HAVING count(*) > 0""",
     )
     amounts = {(group["scope"], group["type"]): np.array(group["amounts"]) for group in groups}
@@ -123,7 +124,8 @@ def test_heavy_accounts_are_found_and_light_ones_are_not(spark, location):
 
 
 def test_reports_read_only_the_columns_they_need(spark, small_dir):
-    assert "ReadSchema: struct<transaction_id:bigint,sender_account_id:bigint>" in plan_of(fraud_by_network(spark, small_dir))
+    plan = plan_of(fraud_by_network(spark, small_dir))
+    assert "ReadSchema: struct<transaction_id:bigint,sender_account_id:bigint>" in plan
 
 
 def test_fraud_filter_and_rank_limit_come_before_the_shuffles(spark, small_dir, as_if_large):

@@ -22,6 +22,7 @@ def test_written_rows_are_invisible_until_committed(spark, output):
     after = Store(spark, output)
     assert (ids(before, "a"), ids(before, "b"), before.marks) == ([0, 1], [0], {})
     assert (ids(after, "a"), ids(after, "b"), after.marks) == ([5], [0, 7], {"done": True})
+    assert after.unused_folders() == list(before.tables["a"].folders)
 
 
 def test_the_second_of_two_competing_commits_fails(spark, output):
@@ -53,6 +54,7 @@ def test_rows_are_routed_to_several_tables(spark, output):
     route = F.when(F.col("id") < 2, "low").otherwise("high")
     store.commit(store.write_routed(spark.range(3), route, dict.fromkeys(("low", "high", "unused"), ["id"])))
     assert [ids(store, name) for name in ("low", "high", "unused")] == [[0, 1], [2], []]
+    assert store.unused_folders() == []
 
 
 def test_a_missing_table_is_named(spark, output):

@@ -74,7 +74,7 @@ def test_shuffled_batches_and_two_stops_change_nothing(spark, awkward, tmp_path,
 
 def test_unusable_feed_rows_are_quarantined_once(spark, awkward, awkward_dir, output):
     stream_feed_upsert(spark, awkward_dir, output, ONE_FILE_AT_A_TIME)
-    unusable = (row for row in awkward[FEED] if not row["reference_number"] or None in (row["amount"], row["timestamp"]))
+    unusable = (row for row in awkward[FEED] if {None, ""} & {row["reference_number"], row["amount"], row["timestamp"]})
     quarantined = keyed(REJECTED_FEED.read(Store(spark, output)), "transaction_index")
     assert quarantined.keys() == {row["transaction_index"] for row in unusable}
 
@@ -132,7 +132,8 @@ def test_scoring_goes_on_with_the_same_model_after_a_restart(spark, small_dir, t
     assert np.abs([scores[row["transaction_id"]]["probability"] for row in examples] - exact).mean() < 0.001
 
     # A model trained again on these all-fraud twins would score them differently.
-    add_file(tmp_path, TRANSACTIONS, [{**row, "transaction_id": -row["transaction_id"]} for row in tables[TRANSACTIONS]])
+    arriving = [{**row, "transaction_id": -row["transaction_id"]} for row in tables[TRANSACTIONS]]
+    add_file(tmp_path, TRANSACTIONS, arriving)
     add_file(tmp_path, LABELS, [{"transaction_id": -key, "is_fraud": True} for key in scores])
     twins = [{**row, "transaction_id": -key} for key, row in scores.items()]
     assert_same_rows(stream_scoring(spark, location, output), [*scores.values(), *twins])

@@ -47,7 +47,8 @@ def test_categories_follow_the_profile(feed):
     ],
 )
 def test_each_type_has_its_own_fraud_and_amounts(feed, name, rate, mean, fraud_range):
-    fraud, legitimate = ([row for row in feed if (row.transaction_type, row.is_fraud) == (name, flag)] for flag in (True, False))
+    rows = [row for row in feed if row.transaction_type == name]
+    fraud, legitimate = [row for row in rows if row.is_fraud], [row for row in rows if not row.is_fraud]
     assert_binomial(len(fraud), len(fraud) + len(legitimate), rate)
     assert_mix([row.fraud_type for row in fraud], dict.fromkeys(PROFILE.types[name].fraud_types, 1))
     assert all(fraud_range[0] <= row.amount <= fraud_range[1] for row in fraud)

@@ -30,7 +30,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, function in all_jobs().items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter)

@@ -5,7 +5,8 @@ WITH transfers AS (
       AND sender_account_id <> receiver_account_id
 ), receipts AS (
     SELECT * FROM transfers
-    QUALIFY transaction_id = max(transaction_id) OVER (PARTITION BY receiver_account_id, currency, transaction_timestamp)
+    QUALIFY transaction_id
+        = max(transaction_id) OVER (PARTITION BY receiver_account_id, currency, transaction_timestamp)
 )
 SELECT o.transaction_id AS out_transaction_id, i.transaction_id AS in_transaction_id, o.sender_account_id AS account_id,
        i.amount AS in_amount, o.amount AS out_amount,

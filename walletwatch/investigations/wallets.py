@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from walletwatch.functions.arithmetic import MONEY_TOTAL, total_money
 from walletwatch.plans.frames import enrich, flagged_transactions, read_analysable
 from walletwatch.registry import job
+from walletwatch.session import for_sketching
 from walletwatch.sources.schemas import ACCOUNTS, LABELS, TRANSACTIONS
 from walletwatch.sources.store import Store, read_table
 
@@ -82,7 +83,7 @@ def approx_heavy_accounts(spark: SparkSession, location: str) -> DataFrame:
         for side in SIDES
     )
     return (
-        read_table(spark, location, TRANSACTIONS)
+        for_sketching(read_table(spark, location, TRANSACTIONS))
         .agg(F.array(*summaries).alias("sides"))
         .select(F.inline("sides"))
         .select("side", "side_rows", F.inline("busiest").alias("account_id", "estimated_count"))
@@ -121,9 +122,10 @@ def network_flow_matrix(spark: SparkSession, location: str) -> DataFrame:
     """Show the volume and fraud that flow between each pair of mobile networks."""
     warehouse = Store(spark, location)
     rows = warehouse.read(TRANSACTIONS).join(warehouse.read(LABELS), "transaction_id", "left")
+    networks = warehouse.read(ACCOUNTS).select("account_id", "network")
     for side in SIDES:
-        networks = warehouse.read(ACCOUNTS).select("account_id", "network").toDF(f"{side}_account_id", f"{side}_network")
-        rows = enrich(rows, warehouse, networks, f"{side}_account_id", "left")
+        key = f"{side}_account_id"
+        rows = enrich(rows, warehouse, networks.toDF(key, f"{side}_network"), key, "left")
     return rows.groupBy("sender_network", "receiver_network", "currency").agg(
         F.count("*").alias("total_transactions"),
         F.count("is_fraud").alias("labelled_transactions"),

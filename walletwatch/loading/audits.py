@@ -42,13 +42,16 @@ RECONCILED_FIELDS = ("amount", "channel", "currency", "timestamp", "transaction_
 def table_counts(spark: SparkSession, location: str) -> DataFrame:
     """Count the rows and show the key range of every warehouse table."""
     warehouse = Store(spark, location)
-    keys = [warehouse.read(table).select(F.lit(table), key_of(table)) for table in WAREHOUSE_TABLES]
-    every_table = small_table(spark, ((table, None) for table in WAREHOUSE_TABLES), {"table_name": "string", "id": "bigint"})
-    return (
-        reduce(DataFrame.union, keys, every_table)
-        .groupBy("table_name")
-        .agg((F.count("*") - 1).alias("row_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+    counts = (
+        warehouse.read(table).agg(
+            F.lit(table).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.min(key_of(table)).alias("min_id"),
+            F.max(key_of(table)).alias("max_id"),
+        )
+        for table in WAREHOUSE_TABLES
     )
+    return reduce(DataFrame.union, counts)
 
 
 @job
@@ -101,7 +104,7 @@ def reconcile(feed: DataFrame, transactions: DataFrame) -> DataFrame:
             F.min_by(F.struct(*RECONCILED_FIELDS), "transaction_id").alias("stored"),
         )
     )
-    differing = (F.when(~F.col("delivered")[name].eqNullSafe(F.col("stored")[name]), name) for name in RECONCILED_FIELDS)
+    differing = (F.when(~F.equal_null(f"delivered.{name}", f"stored.{name}"), name) for name in RECONCILED_FIELDS)
     differs = F.col("delivered") != F.col("stored")
     return delivered.join(stored, "reference_number", "left").select(
         "reference_number",

@@ -21,6 +21,8 @@ from walletwatch.sources.store import Store, Table, open_output, read_table
 
 REJECTED_FEED_LINES = "rejected_feed_lines"
 REJECTED_LEDGER_LINES = "rejected_ledger_lines"
+# The same files as the ingested ledger table, with each row's key and origin showing.
+KEYED_LEDGER = "keyed_ledger"
 LINE_KEY = ("file_name", "line_no")
 BYTE_ORDER_MARK = "\ufeff"
 LEDGER_FIELDS = {name: COLUMNS[LEDGER][name] for name in ("step", "type", *LEDGER_NUMBERS, "isfraud")}
@@ -127,5 +129,5 @@ def ingest_ledger_csv(
     keyed = number_rows(parse_ledger_lines(lines), order, "ledger_id").rows
     arranged = keyed.select(*LINE_KEY, "reject_reason", "line", "ledger_id", *LEDGER_FIELDS)
     tables = _sort_out(store, arranged, LEDGER, REJECTED_LEDGER_LINES)
-    store.commit(replace=tables)
+    store.commit(replace={**tables, KEYED_LEDGER: tables[LEDGER]})
     return _every_line(spark, tables[LEDGER], tables[REJECTED_LEDGER_LINES])

@@ -81,9 +81,8 @@ class Parties:
         )
         if not self._accounts.size:
             raise MissingDimensionError("the warehouse has no active account to link transactions to")
-        self._pools = materialize(
-            self._accounts.rows.groupBy("network").agg(F.min("slot").alias("pool_start"), F.count("*").alias("pool_size"))
-        )
+        by_network = self._accounts.rows.groupBy("network")
+        self._pools = materialize(by_network.agg(F.min("slot").alias("pool_start"), F.count("*").alias("pool_size")))
 
     def link(self, rows: DataFrame, draws: Draws) -> DataFrame:
         """Add sender_account_id, receiver_account_id and agent_id to feed rows.
@@ -98,10 +97,11 @@ class Parties:
         start, size = F.zeroifnull("pool_start"), F.coalesce("pool_size", F.lit(self._accounts.size))
         sender = draws.below("sender", size)
         receiver = (sender + 1 + draws.below("receiver", F.greatest(size - 1, F.lit(1)))) % size
+        agent = draws.below("agent", max(1, self._agents.size))
         slots = {
             "sender_account_id": (self._accounts, "account_id", start + sender),
             "receiver_account_id": (self._accounts, "account_id", start + receiver),
-            "agent_id": (self._agents, "agent_id", F.when(needs_agent, draws.below("agent", max(1, self._agents.size)))),
+            "agent_id": (self._agents, "agent_id", F.when(needs_agent, agent)),
         }
         return _fill_slots(lookup(rows, self._pools, "network", "left", spread_by=draws.key), slots, draws.key)
 

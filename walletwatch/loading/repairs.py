@@ -83,7 +83,8 @@ def find_reloaded(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     `label_moved` marks the copy whose label goes to a survivor that has none: the first labelled one.
     """
     # As a struct, the identity compares null equal to null.
-    identified = transactions.where(has_reference()).select("transaction_id", F.struct(*COPY_IDENTITY).alias("identity"))
+    identity = F.struct(*COPY_IDENTITY).alias("identity")
+    identified = transactions.where(has_reference()).select("transaction_id", identity)
     repeated = materialize(
         identified.groupBy("identity")
         .agg(F.min("transaction_id").alias("kept_transaction_id"), F.count("*").alias("copies"))

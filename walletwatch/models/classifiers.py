@@ -1,8 +1,10 @@
 """The two class-weighted fraud classifiers, trained with MLlib."""
 
 import math
+import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,15 +13,17 @@ from pyspark.sql import functions as F
 
 from walletwatch.functions.literals import small_table
 from walletwatch.operators.sampling import ClassSizes
+from walletwatch.session import cached, map_concurrently, materialize
 
 DECISION_THRESHOLD = 0.5
 MAX_ITERATIONS = 1_000
 INTERCEPT = "intercept"
 
-# Every task of a forest fit keeps statistics for all open nodes, so tasks should not be tiny.
-MIN_ROWS_PER_TASK = 2_000
-MAX_ROWS_PER_TASK = 500_000
-NODE_STATISTICS_MB = 512
+GROVES = 5
+# Every task of a forest fit sends on statistics for all open nodes, so tasks should be large.
+MIN_TASKS = 2
+MIN_ROWS_PER_TASK = 250_000
+MAX_ROWS_PER_TASK = 2_000_000
 
 
 class MissingClassError(ValueError):
@@ -31,14 +35,14 @@ def predicted_fraud(probability: str = "probability") -> Column:
     return (F.col(probability) > DECISION_THRESHOLD).cast("int")
 
 
-def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
+def _vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
 
 
 def _weighted_examples(rows: DataFrame, features: Sequence[str], sizes: ClassSizes) -> DataFrame:
     # Declaring two classes spares MLlib a scan, and keeps a fraud probability when one class is absent.
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})
-    return _with_vector(rows, features).select("features", label, sizes.balancing_weight().alias("weight"))
+    return rows.select(_vector(features), label, sizes.balancing_weight().alias("weight"))
 
 
 @dataclass(frozen=True)
@@ -109,12 +113,36 @@ class ForestSettings:
     full_growth_rows: int = 250_000
     max_leaves: int = 10_000
 
+    def estimators(self, feature_count: int, train_rows: int, seed: int) -> list[RandomForestClassifier]:
+        """One estimator per grove, each with its share of the trees and a seed of its own."""
+        seeds = random.Random(seed)
+        return [
+            RandomForestClassifier(
+                weightCol="weight",
+                numTrees=len(range(grove, self.trees, GROVES)),
+                maxDepth=self.max_depth,
+                minInstancesPerNode=self.min_leaf_rows,
+                minWeightFractionPerNode=1 / self.max_leaves if train_rows > self.full_growth_rows else 0.0,
+                featureSubsetStrategy=str(math.isqrt(feature_count)),
+                impurity="gini",
+                seed=seeds.getrandbits(31),
+                # Without this, every row walks each tree from its root again at every level.
+                cacheNodeIds=True,
+            )
+            for grove in range(min(GROVES, self.trees))
+        ]
+
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted random forest and the names of its features."""
+    """A fitted random forest, held as a few `groves` of trees, and the names of its features.
 
-    model: RandomForestClassificationModel
+    MLlib serializes all trees of a model in one thread, for every level grown and again for scoring.
+    Trees are independent, so growing and scoring several smaller models side by side gives the same
+    kind of forest in a fraction of the time.
+    """
+
+    groves: Sequence[RandomForestClassificationModel]
     features: Sequence[str]
 
     @classmethod
@@ -124,34 +152,40 @@ class Forest:
         """Grow class-balanced bootstrap trees on rows that have a unique `row_id`."""
         if not sizes.total:
             raise MissingClassError("there are no complete rows to train on")
-        estimator = RandomForestClassifier(
-            weightCol="weight",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            minWeightFractionPerNode=1 / settings.max_leaves if sizes.total > settings.full_growth_rows else 0.0,
-            featureSubsetStrategy=str(math.isqrt(len(features))),
-            impurity="gini",
-            seed=seed,
-            # Without this, all trees grown so far are shipped to the tasks again for every level.
-            cacheNodeIds=True,
-            maxMemoryInMB=NODE_STATISTICS_MB,
-        )
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, sizes.total // MIN_ROWS_PER_TASK), sizes.total // MAX_ROWS_PER_TASK)
+        spark = rows.sparkSession
+        affordable = min(spark.sparkContext.defaultParallelism, sizes.total // MIN_ROWS_PER_TASK)
+        tasks = max(MIN_TASKS, affordable, sizes.total // MAX_ROWS_PER_TASK)
         # Bootstrap draws follow the order of rows in each task, so that order is fixed here.
         arranged = rows.repartition(tasks, "row_id").sortWithinPartitions("row_id")
-        return cls(estimator.fit(_weighted_examples(arranged, features, sizes)), features)
+        with cached(_weighted_examples(arranged, features, sizes)) as examples:
+            estimators = settings.estimators(len(features), sizes.total, seed)
+            return cls(map_concurrently(spark, lambda estimator: estimator.fit(examples), estimators), features)
+
+    @property
+    def tree_count(self) -> int:
+        return sum(grove.getNumTrees for grove in self.groves)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the fraud `probability` to stored rows that have a unique `row_id`."""
+
+        def votes_of(grove: RandomForestClassificationModel) -> DataFrame:
+            voted = grove.transform(rows.select("row_id", _vector(self.features)), {grove.rawPredictionCol: "votes"})
+            return materialize(voted.select("row_id", vector_to_array("votes")[1].alias("votes")))
+
+        votes = reduce(DataFrame.union, map_concurrently(rows.sparkSession, votes_of, self.groves))
+        # Adding in a fixed order gives rows with equal features exactly equal probabilities.
+        total = F.aggregate(F.sort_array(F.collect_list("votes")), F.lit(0.0), lambda so_far, more: so_far + more)
+        return rows.join(votes.groupBy("row_id").agg((total / self.tree_count).alias("probability")), "row_id")
 
-    def score(self, rows: DataFrame, leaves: str = "") -> DataFrame:
-        """Add the fraud `probability` and, in the column named by `leaves`, each tree's leaf number."""
-        outputs = {self.model.predictionCol: "", self.model.rawPredictionCol: "", self.model.leafCol: leaves}
-        scored = self.model.transform(_with_vector(rows, self.features), outputs)
-        return scored.withColumn("probability", vector_to_array("probability")[1]).drop("features")
+    def leaves_reached(self, grove: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
+        """One row per `row_id` and `tree` of a grove, with the `leaf` it ends in, counted from the left."""
+        placed = grove.transform(rows.select("row_id", _vector(self.features)), {grove.leafCol: "leaves"})
+        return placed.select("row_id", F.posexplode(vector_to_array("leaves").cast("array<int>")).alias("tree", "leaf"))
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the impurity decrease, with its `position`, largest first."""
-        shares = zip(self.features, self.model.featureImportances.toArray().tolist())
+        """Each feature's mean share of the trees' impurity decrease, with its `position`, largest first."""
+        summed = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
+        shares = zip(self.features, (summed / (summed.sum() or 1)).tolist())
         ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
         columns = {"feature": "string", "importance": "double", "position": "int"}
         return small_table(spark, ((*share, place) for place, share in enumerate(ranked, 1)), columns)

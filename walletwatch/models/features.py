@@ -142,7 +142,8 @@ def ledger_matrix(ledger: DataFrame) -> FeatureMatrix:
         lambda: materialize(fit_codes(ledger, LEDGER_CATEGORIES)),
         lambda: large_amount_threshold(ledger),
     )
-    return FeatureMatrix(ledger_features(ledger, codes, large_amount), LEDGER_FEATURES, codes, large_amount=large_amount)
+    rows = ledger_features(ledger, codes, large_amount)
+    return FeatureMatrix(rows, LEDGER_FEATURES, codes, large_amount=large_amount)
 
 
 @job

@@ -38,20 +38,14 @@ class Experiment:
 
     @classmethod
     def of(cls, matrix: FeatureMatrix, forest_settings: ForestSettings, seed: int = DEFAULT_SEED) -> "Experiment":
-        split = split_by_class(matrix.examples(), "row_id", seed=seed)
-        logger.info(
-            "%d training rows; %d test rows, of which %d are fraud",
-            split.train_sizes.total,
-            split.test_sizes.total,
-            split.test_sizes.fraud,
-        )
-        return cls(matrix, split, forest_settings, seed)
+        return cls(matrix, split_by_class(matrix.examples(), "row_id", seed=seed), forest_settings, seed)
 
     def fit_logistic(self) -> LogisticModel:
         return LogisticModel.fit(self.split.train, self.matrix.features, self.split.train_sizes)
 
     def fit_forest(self) -> Forest:
-        return Forest.fit(self.split.train, self.matrix.features, self.split.train_sizes, self.forest_settings, self.seed)
+        rows, sizes = self.split.train, self.split.train_sizes
+        return Forest.fit(rows, self.matrix.features, sizes, self.forest_settings, self.seed)
 
     def forest_scores(self) -> DataFrame:
         """All rows of the split, those of the test set with the forest's probability and prediction."""
@@ -154,11 +148,9 @@ def ledger_model_job(
 @job
 def stratified_split(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split the complete transactions 80 to 20 in exact class proportion, and weight the training rows."""
-    joined = warehouse_matrix(Store(spark, location))
-    keys_only = FeatureMatrix(joined.complete(), (), joined.codes, joined.key)
-    split = Experiment.of(keys_only, WAREHOUSE_FOREST, seed).split
-    weight = F.when(F.col("split") == "train", split.train_sizes.balancing_weight())
-    return split.rows.select(F.col("row_id").alias("transaction_id"), "label", "split", weight.alias("weight"))
+    labels = warehouse_matrix(Store(spark, location)).complete().select("transaction_id", "label")
+    split = split_by_class(labels, "transaction_id", seed=seed)
+    return split.rows.withColumn("weight", F.when(F.col("split") == "train", split.train_sizes.balancing_weight()))
 
 
 @job

@@ -72,7 +72,8 @@ def _class_sizes_by(rows: DataFrame, *keys: str) -> dict[tuple, ClassSizes]:
 def out_of_time_backtest(spark: SparkSession, location: str) -> DataFrame:
     """Check how the model holds up on the future: train on all earlier quarters and test on the next."""
     quarter = period_start("transaction_timestamp", "quarter").alias("quarter")
-    rows = materialize(warehouse_matrix(Store(spark, location)).complete().select(*WAREHOUSE_FEATURES, "label", quarter))
+    complete = warehouse_matrix(Store(spark, location)).complete()
+    rows = materialize(complete.select(*WAREHOUSE_FEATURES, "label", quarter))
     sizes = {start: size for (start,), size in sorted(_class_sizes_by(rows, "quarter").items())}
     trials = {
         start: Trial(
@@ -91,7 +92,9 @@ def out_of_time_backtest(spark: SparkSession, location: str) -> DataFrame:
 
 
 @job
-def cross_validated_tuning(spark: SparkSession, location: str, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
+def cross_validated_tuning(
+    spark: SparkSession, location: str, folds: int = FOLDS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Choose the penalty strength `c` by stratified cross-validation; on a tie the smallest wins."""
     rows = with_folds(warehouse_matrix(Store(spark, location)).examples(), "row_id", folds, seed)
     found = _class_sizes_by(rows, "fold")
@@ -147,7 +150,8 @@ def per_network_models(spark: SparkSession, location: str, test_start: str = NET
         (name, *_size_cells(train_sizes[name], test_sizes[name]), areas.get((name, name)), areas.get((shared, name)))
         for name in networks
     ]
-    return small_table(spark, results, {"network": "string", **_SIZE_COLUMNS, "own_auc": "double", "shared_auc": "double"})
+    columns = {"network": "string", **_SIZE_COLUMNS, "own_auc": "double", "shared_auc": "double"}
+    return small_table(spark, results, columns)
 
 
 def _size_cells(train: ClassSizes, test: ClassSizes) -> tuple[int, int, int, int]:

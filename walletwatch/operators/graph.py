@@ -101,7 +101,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     One row per reachable `vertex`, with its distance `hops` and the lowest `origin` at that distance.
     """
-    start = origins.select("vertex").distinct().select("vertex", F.lit(0).alias("hops"), F.col("vertex").alias("origin"))
+    start = origins.select("vertex").distinct().withColumns({"hops": F.lit(0), "origin": F.col("vertex")})
     frontier, frontier_size = materialize_counted(start)
     levels = [frontier]
     with _Adjacency(edges.select("source", "target").distinct()) as adjacency:
@@ -161,7 +161,8 @@ def _walk_vertices(weighted_edges: DataFrame, origins: DataFrame) -> DataFrame:
         .unionByName(weighted_edges.select(F.col("target").alias("vertex")), allowMissingColumns=True)
         .unionByName(origins.select("vertex", F.lit(True).alias("is_origin")), allowMissingColumns=True)
     )
-    return mentions.groupBy("vertex").agg((F.count("is_origin") > 0).alias("is_origin"), F.sum("weight").alias("degree"))
+    is_origin = F.count("is_origin") > 0
+    return mentions.groupBy("vertex").agg(is_origin.alias("is_origin"), F.sum("weight").alias("degree"))
 
 
 def _inflow(adjacency: _Adjacency, ranks: DataFrame) -> DataFrame:

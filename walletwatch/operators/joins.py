@@ -68,7 +68,8 @@ class HotKeys:
 
     @cached_property
     def _pieces(self) -> Column:
-        hashes, pieces = array_literal(self._pieces_by_hash, "bigint"), array_literal(self._pieces_by_hash.values(), "int")
+        hashes = array_literal(self._pieces_by_hash.keys(), "bigint")
+        pieces = array_literal(self._pieces_by_hash.values(), "int")
         return F.when(self.is_hot, F.map_from_arrays(hashes, pieces)[self._key_hash]).otherwise(1)
 
 

@@ -1,5 +1,6 @@
 """Samples, train/test splits and folds of exact sizes that do not depend on row order."""
 
+import logging
 import math
 from dataclasses import dataclass
 from fractions import Fraction
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from walletwatch.functions.draws import DEFAULT_SEED, Draws
 from walletwatch.operators.ranking import number_rows
 
+logger = logging.getLogger(__name__)
+
 TRAIN_SHARE = Fraction(4, 5)
 
 
@@ -81,10 +84,12 @@ def split_by_class(rows: DataFrame, key: str, train_share: Fraction = TRAIN_SHAR
     train_total = math.floor(sizes.total * train_share)
     train_fraud = math.floor(Fraction(sizes.fraud * train_total, sizes.total or 1) + Fraction(1, 2))
     train_sizes = ClassSizes(train_total - train_fraud, train_fraud)
+    test_sizes = sizes - train_sizes
+    logger.info("%d training rows; %d test rows with %d fraud cases", train_total, test_sizes.total, test_sizes.fraud)
 
     train_end = F.when(F.col("label") == 1, sizes.legitimate + train_fraud).otherwise(train_sizes.legitimate)
     marked = dealt.withColumn("split", F.when(F.col("_place") < train_end, "train").otherwise("test"))
-    return Split(marked.drop("_place"), train_sizes, sizes - train_sizes)
+    return Split(marked.drop("_place"), train_sizes, test_sizes)
 
 
 def with_folds(rows: DataFrame, key: str, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:

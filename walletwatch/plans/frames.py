@@ -14,23 +14,31 @@ from walletwatch.sources.schemas import ACCOUNTS, CUSTOMERS, DEVICES, LABELS, LO
 from walletwatch.sources.store import Store
 
 
+def senders(warehouse: Store) -> DataFrame:
+    """Each sender_account_id with its network, customer and home. One that lacks a link is left out."""
+    customers = lookup(warehouse.read(CUSTOMERS), warehouse.read(LOCATIONS), "location_id", spread_by="customer_id")
+    accounts = warehouse.read(ACCOUNTS).select(F.col("account_id").alias("sender_account_id"), "customer_id", "network")
+    return lookup(accounts, customers, "customer_id", spread_by="sender_account_id")
+
+
+def device_flags(warehouse: Store) -> DataFrame:
+    """Each device_id with `device_flagged`."""
+    return warehouse.read(DEVICES).select("device_id", F.col("is_flagged").alias("device_flagged"))
+
+
 def enrich(rows: DataFrame, warehouse: Store, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join transaction rows to a dimension on `key`, judging hot keys by the stored transactions."""
     return lookup(rows, dimension, key, how, spread_by="transaction_id", keys_like=warehouse.read(TRANSACTIONS))
 
 
 def with_sender(rows: DataFrame, warehouse: Store, how: str = "inner") -> DataFrame:
-    """Add the sender's network, customer and home. A sender that lacks one of the links is unknown."""
-    customers = lookup(warehouse.read(CUSTOMERS), warehouse.read(LOCATIONS), "location_id", spread_by="customer_id")
-    accounts = warehouse.read(ACCOUNTS).select(F.col("account_id").alias("sender_account_id"), "customer_id", "network")
-    senders = lookup(accounts, customers, "customer_id", spread_by="sender_account_id")
-    return enrich(rows, warehouse, senders, "sender_account_id", how)
+    """Add the sender's network, customer and home."""
+    return enrich(rows, warehouse, senders(warehouse), "sender_account_id", how)
 
 
 def with_device_flag(rows: DataFrame, warehouse: Store) -> DataFrame:
     """Add `device_flagged`, which is null when the device is null or unknown."""
-    flags = warehouse.read(DEVICES).select("device_id", F.col("is_flagged").alias("device_flagged"))
-    return enrich(rows, warehouse, flags, "device_id", "left")
+    return enrich(rows, warehouse, device_flags(warehouse), "device_id", "left")
 
 
 def labelled_transactions(warehouse: Store) -> DataFrame:
@@ -38,6 +46,11 @@ def labelled_transactions(warehouse: Store) -> DataFrame:
     return warehouse.read(TRANSACTIONS).join(warehouse.read(LABELS), "transaction_id")
 
 
+def unlabelled_transactions(warehouse: Store) -> DataFrame:
+    """The transactions that have no verdict yet."""
+    return warehouse.read(TRANSACTIONS).join(warehouse.read(LABELS), "transaction_id", "left_anti")
+
+
 def flagged_transactions(warehouse: Store) -> DataFrame:
     """All transactions with `is_fraud`, false when unlabelled. Only the fraud labels are joined."""
     frauds = warehouse.read(LABELS).where("is_fraud").select("transaction_id", "is_fraud")

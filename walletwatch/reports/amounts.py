@@ -46,7 +46,8 @@ def bin_amounts(rows: DataFrame, bins: int = HISTOGRAM_BINS, limit: int = HISTOG
     binned = rows.where(F.col("amount").between(0, limit)).select(
         "is_fraud", nearest_centre.cast("int").alias("bin"), "amount"
     )
-    all_bins = small_table(rows.sparkSession, product((False, True), range(bins)), {"is_fraud": "boolean", "bin": "int"})
+    cells = product((False, True), range(bins))
+    all_bins = small_table(rows.sparkSession, cells, {"is_fraud": "boolean", "bin": "int"})
     return (
         binned.unionByName(all_bins, allowMissingColumns=True)
         .groupBy("is_fraud", "bin")

@@ -43,7 +43,7 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish the dashboard's aggregate table, or refresh one `month` of it, written like 2024-03.
 
-    Each month has its own folder. Refreshing a month reads only that month's transactions and leaves
+    Each month has its own folder. Refreshing a month joins only that month's transactions and leaves
     the other months' files as they are.
     """
     dashboard = open_output(spark, output)
@@ -69,8 +69,8 @@ def _in_month(first_day: date) -> Column:
 
 def _into_periods(daily: DataFrame, *grains: str) -> DataFrame:
     """Repeat each row of a daily aggregate once per grain, with the start of its period."""
-    periods = (F.struct(F.lit(grain).alias("grain"), period_start("day", grain).alias("period_start")) for grain in grains)
-    return daily.select(F.inline(F.array(*periods)), "*")
+    starts = [period_start("day", grain).alias(grain) for grain in grains]
+    return daily.unpivot(daily.drop("day").columns, starts, "grain", "period_start")
 
 
 def _dated(rows: DataFrame) -> DataFrame:
@@ -119,7 +119,8 @@ def daily_fraud_spikes(spark: SparkSession, location: str) -> DataFrame:
     baseline = Window.partitionBy("province").orderBy(F.unix_date("tx_date")).rangeBetween(-BASELINE_DAYS, -1)
     # The shares are compared by cross-multiplying, in decimals because the products outgrow 64 bits.
     cases, baseline_cases = (F.col(name).cast("decimal(18,0)") for name in ("fraud_cases", "baseline_fraud"))
-    above_baseline = cases * F.col("baseline_transactions") > SPIKE_FACTOR * baseline_cases * F.col("total_transactions")
+    rows, baseline_rows = F.col("total_transactions"), F.col("baseline_transactions")
+    above_baseline = cases * baseline_rows > SPIKE_FACTOR * baseline_cases * rows
     return daily.withColumns(
         {
             "baseline_transactions": F.zeroifnull(F.sum("total_transactions").over(baseline)),

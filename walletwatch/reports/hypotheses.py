@@ -114,8 +114,8 @@ def chi_square_screen(spark: SparkSession, location: str) -> DataFrame:
         .unpivot("is_fraud", list(SCREENED_ATTRIBUTES), "attribute", "level")
     )
     every_attribute = small_table(spark, zip(SCREENED_ATTRIBUTES), {"attribute": "string"})
-    tests = chi_square(levels.unionByName(every_attribute, allowMissingColumns=True), "level", "is_fraud", ["attribute"])
-    return tests.drop("min_expected")
+    levels = levels.unionByName(every_attribute, allowMissingColumns=True)
+    return chi_square(levels, "level", "is_fraud", by=["attribute"]).drop("min_expected")
 
 
 @job

@@ -43,7 +43,8 @@ def province_rates(rows: DataFrame) -> DataFrame:
 
 def network_rates(rows: DataFrame) -> DataFrame:
     """Networks by fraud rate."""
-    return rank_by_fraud_rate(rows, "network").withColumnsRenamed({"total_transactions": "total", "fraud_cases": "fraud"})
+    ranked = rank_by_fraud_rate(rows, "network")
+    return ranked.withColumnsRenamed({"total_transactions": "total", "fraud_cases": "fraud"})
 
 
 def hourly_rates(rows: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from walletwatch.sources import files, schemas
 logger = logging.getLogger(__name__)
 
 VERSIONS_FOLDER = "_versions"
+DATA_PREFIX = "data-"
 PART = "part"
 _URI_SCHEME = re.compile(r"[^/]+:")
 
@@ -141,6 +142,19 @@ class Store:
         self.commit({name: written[name] for name in replace}, {name: written[name] for name in append}, marks)
         return written
 
+    def unused_folders(self) -> list[str]:
+        """The folders written here that this version does not use: replaced data, or that of stopped jobs.
+
+        Copies of this store, and jobs that are still running, may need them all the same.
+        """
+        used = {folder.partition(f"/{PART}=")[0] for table in self.tables.values() for folder in table.folders}
+        written = (
+            files.join(self.location, name, folder)
+            for name in self.tables
+            for folder in files.list_names(self.spark, files.join(self.location, name), f"{DATA_PREFIX}*")
+        )
+        return [folder for folder in written if folder not in used]
+
     def describe(self, table: Table) -> dict[str, Any]:
         """A JSON form of `table`. The store's own folders are relative, so that it can be moved."""
         return {"schema": table.schema, "folders": [path.removeprefix(f"{self.location}/") for path in table.folders]}
@@ -153,7 +167,7 @@ class Store:
         return Table(description["schema"], tuple(folders))
 
     def _fresh_folder(self, name: str) -> str:
-        return files.join(self.location, name, uuid.uuid4().hex)
+        return files.join(self.location, name, DATA_PREFIX + uuid.uuid4().hex)
 
     def _version_file(self, version: int) -> str:
         return files.join(self.location, VERSIONS_FOLDER, f"{version:010d}.json")

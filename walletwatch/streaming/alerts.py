@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletwatch.functions.arithmetic import finite, holds
+from walletwatch.functions.arithmetic import finite
 from walletwatch.functions.balances import at_night, sender_drained
+from walletwatch.operators.joins import lookup
 from walletwatch.operators.running import with_running
-from walletwatch.plans.frames import with_device_flag
+from walletwatch.plans.frames import device_flags
 from walletwatch.registry import job
 from walletwatch.reports.ledger import large_amount_threshold
-from walletwatch.session import materialize_counted
+from walletwatch.session import materialize, materialize_counted
 from walletwatch.sources.schemas import LEDGER, TRANSACTIONS
 from walletwatch.sources.store import Store, Table, open_output, read_table
 from walletwatch.streaming.keyed_table import KeyedTable
@@ -78,13 +79,15 @@ def stream_new_device_alerts(
     declare_tables(store, FIRST_USES.declaration)
     transactions = arrivals(spark, location, TRANSACTIONS, pace)
     uses = transactions.withColumnRenamed("transaction_timestamp", "first_used").select(*_USE_COLUMNS).dropna()
+    apply_batches(uses, store, lambda alerts, batch: _update_chains(alerts, batch, Store(spark, location)), pace)
+    return FIRST_USES.read(store).where(F.col("previous_device_id").isNotNull())
 
-    def update_chains(alerts: Store, batch: DataFrame) -> dict[str, Table]:
-        known = FIRST_USES.read(alerts).drop("device_flagged")
-        affected = known.join(batch.select("sender_account_id").distinct(), "sender_account_id", "left_semi")
-        chains = chain_first_uses(affected.select(*_USE_COLUMNS).union(batch))
-        changes = with_device_flag(chains.subtract(affected), Store(spark, location))
-        return FIRST_USES.upsert(alerts, changes.withColumn("device_flagged", holds(F.col("device_flagged"))))
 
-    apply_batches(uses, store, update_chains, pace)
-    return FIRST_USES.read(store).where(F.col("previous_device_id").isNotNull())
+def _update_chains(store: Store, batch: DataFrame, warehouse: Store) -> dict[str, Table]:
+    def of_batch_senders(stored: DataFrame) -> DataFrame:
+        return stored.join(batch.select("sender_account_id").distinct(), "sender_account_id", "left_semi")
+
+    known = FIRST_USES.read(store, of_batch_senders).drop("device_flagged")
+    changes = materialize(chain_first_uses(known.select(*_USE_COLUMNS).union(batch)).subtract(known))
+    flagged = lookup(changes, device_flags(warehouse), "device_id", "left", spread_by="transaction_id")
+    return FIRST_USES.upsert(store, flagged.fillna({"device_flagged": False}))

@@ -5,11 +5,11 @@ rows into one task. This job keeps a narrow copy of the rows instead, and for ea
 only the stretch of each sender's timeline that the batch can change.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletwatch.functions.arithmetic import MONEY_TOTAL
-from walletwatch.functions.clock import SECOND, microseconds, plus_seconds
+from walletwatch.functions.clock import SECOND, microseconds, period_start, plus_seconds
 from walletwatch.operators.joins import lookup
 from walletwatch.registry import job
 from walletwatch.session import materialize
@@ -77,40 +77,43 @@ def stream_sender_bursts(
         arrivals(spark, location, TRANSACTIONS, pace)
         .select("transaction_id", SENDER, "receiver_account_id", "amount", "transaction_timestamp")
         .dropna(subset=[SENDER, "transaction_timestamp"])
+        .withColumn("day", period_start("transaction_timestamp", "day"))
     )
     declare_tables(store, {ACTIVITY: schema_of(rows), **BURSTS.declaration})
     apply_batches(rows, store, _update_bursts, pace)
-    return current_bursts(store)
+    return BURSTS.read(store).where(_is_current())
 
 
-def current_bursts(store: Store) -> DataFrame:
-    """The stored bursts, without those that have since become part of another."""
-    return BURSTS.read(store).where(F.col("total_transactions").isNotNull())
+def _is_current() -> Column:
+    """Whether a stored burst still stands. One that became part of another has only its key left."""
+    return F.col("total_transactions").isNotNull()
 
 
 def _update_bursts(store: Store, batch: DataFrame) -> dict[str, Table]:
-    written = store.write(ACTIVITY, batch)
+    history, written = store.tables[ACTIVITY], store.write(ACTIVITY, batch)
     arrived = written.read(store.spark)
+    changes = _revise_bursts(store, arrived) if history.folders else find_bursts(arrived)
+    return {ACTIVITY: history.plus(written), **BURSTS.upsert(store, changes)}
 
+
+def _revise_bursts(store: Store, arrived: DataFrame) -> DataFrame:
+    """The bursts around newly arrived rows, and the bare keys of the stored bursts that they replace."""
+    timestamp, since, until = map(F.col, ("transaction_timestamp", "since", "until"))
     # A new row can reach a run that is too short to be a burst, and with it all of that run's rows.
     reach = (MIN_BURST_ROWS - 1) * MAX_GAP_SECONDS
-    spans = arrived.groupBy(SENDER).agg(
-        plus_seconds(F.min("transaction_timestamp"), -reach).alias("since"),
-        plus_seconds(F.max("transaction_timestamp"), reach).alias("until"),
-    )
-    touched = lookup(current_bursts(store), spans, SENDER, spread_by="first_timestamp", keys_like=arrived).where(
-        (F.col("last_timestamp") >= F.col("since")) & (F.col("first_timestamp") <= F.col("until"))
-    )
-    stretches = (
-        spans.union(touched.select(SENDER, "first_timestamp", "last_timestamp"))
-        .groupBy(SENDER)
-        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-    )
-    earlier = lookup(store.read(ACTIVITY), stretches, SENDER, spread_by="transaction_id", keys_like=arrived).where(
-        F.col("transaction_timestamp").between(F.col("since"), F.col("until"))
+    spans = materialize(
+        arrived.groupBy(SENDER).agg(
+            plus_seconds(F.min(timestamp), -reach).alias("since"), plus_seconds(F.max(timestamp), reach).alias("until")
+        )
     )
-
-    # A touched burst that is not found again stays empty in this join, which withdraws it.
-    bursts = find_bursts(arrived.union(earlier.select(*arrived.columns)))
-    changes = bursts.join(touched.select(*BURSTS.keys), list(BURSTS.keys), "full")
-    return {ACTIVITY: store.tables[ACTIVITY].plus(written), **BURSTS.upsert(store, changes)}
+    stored = BURSTS.read(store, lambda bursts: lookup(bursts, spans, SENDER, spread_by="first_timestamp"))
+    overlaps = (F.col("last_timestamp") >= since) & (F.col("first_timestamp") <= until)
+    touched = materialize(stored.where(_is_current() & overlaps).select(SENDER, "first_timestamp", "last_timestamp"))
+    stretches = spans.union(touched).groupBy(SENDER).agg(F.min(since).alias("since"), F.max(until).alias("until"))
+
+    # The filter on the day lets the scan skip older files.
+    first_day = stretches.agg(F.min(since).cast("date")).first()[0]
+    recent = store.read(ACTIVITY).where(F.col("day") >= F.lit(first_day))
+    nearby = lookup(recent, stretches, SENDER, spread_by="transaction_id").where(timestamp.between(since, until))
+    bursts = find_bursts(arrived.union(nearby.select(*arrived.columns)))
+    return bursts.join(touched.select(*BURSTS.keys), list(BURSTS.keys), "full")

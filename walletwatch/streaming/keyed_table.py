@@ -1,5 +1,6 @@
 """Upserts whose cost follows the size of the batch rather than that of the table."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,24 +32,26 @@ class KeyedTable:
         """The table's name and stored schema."""
         return {self.name: f"{self.columns}, {VERSION} bigint"}
 
-    def read(self, store: Store) -> DataFrame:
-        """The current row of every key."""
-        return self._current(store, store.tables[self.name]).drop(VERSION)
+    def read(self, store: Store, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current row of every key.
+
+        `narrow` keeps the stored rows of only some keys. It runs first, so that only those are merged.
+        """
+        table = store.tables[self.name]
+        rows = table.read(store.spark)
+        rows = narrow(rows) if narrow else rows
+        return (self.latest_per_key(rows) if len(table.folders) > 1 else rows).drop(VERSION)
 
     def upsert(self, store: Store, changes: DataFrame) -> dict[str, Table]:
         """Write `changes`, which hold each key at most once, and return the table to commit."""
         stamped = changes.withColumn(VERSION, F.lit(store.version + 1).cast("bigint"))
         table = store.tables[self.name].plus(store.write(self.name, stamped))
         if len(table.folders) > self.max_folders:
-            table = Table(table.schema, store.write(self.name, self._current(store, table)).folders)
+            table = store.write(self.name, self.latest_per_key(table.read(store.spark)))
         return {self.name: table}
 
     def latest_per_key(self, rows: DataFrame) -> DataFrame:
         """The row of highest precedence for each key in `rows`."""
-        return rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), self.precedence).alias("winner")).select(
-            *(name if name in self.keys else f"winner.{name}" for name in rows.columns)
-        )
-
-    def _current(self, store: Store, table: Table) -> DataFrame:
-        rows = table.read(store.spark)
-        return self.latest_per_key(rows) if len(table.folders) > 1 else rows
+        values = F.struct(*(name for name in rows.columns if name not in self.keys))
+        winners = rows.groupBy(*self.keys).agg(F.max_by(values, self.precedence).alias("winner"))
+        return winners.select(*self.keys, "winner.*").select(*rows.columns)

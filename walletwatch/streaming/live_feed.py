@@ -27,7 +27,9 @@ HOURLY_RATES = KeyedTable(
 
 
 @job
-def stream_feed_upsert(spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_feed_upsert(
+    spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the latest version of every feed transaction while repeats and corrections stream in.
 
     The highest transaction_index wins whenever it arrives, so the stream itself needs no state.

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from walletwatch.functions.arithmetic import indicator, total_money
 from walletwatch.functions.clock import period_start
 from walletwatch.models.serving import transaction_model
-from walletwatch.plans.frames import with_sender
+from walletwatch.operators.joins import lookup
+from walletwatch.plans.frames import senders
 from walletwatch.registry import job
 from walletwatch.sources.schemas import COLUMNS, LABELS, TRANSACTIONS
 from walletwatch.sources.store import Store, Table, open_output, schema_of
@@ -53,7 +54,8 @@ def _add_to_totals(totals: DataFrame, batch: DataFrame, warehouse: Store) -> Dat
     # Ids are serial, so their range lets the scan skip nearly all of the label table.
     lowest, highest = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
     labels = warehouse.read(LABELS).where(F.col("transaction_id").between(F.lit(lowest), F.lit(highest)))
-    increments = with_sender(batch.join(labels, "transaction_id", "left"), warehouse).select(
+    placed = lookup(batch, senders(warehouse), "sender_account_id", spread_by="transaction_id")
+    increments = placed.join(labels, "transaction_id", "left").select(
         period_start("transaction_timestamp", "day").alias("tx_date"),
         "province",
         "currency",
@@ -71,7 +73,9 @@ def _add_to_totals(totals: DataFrame, batch: DataFrame, warehouse: Store) -> Dat
 
 
 @job
-def stream_label_join(spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_label_join(
+    spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Pair transactions with their verdicts as both arrive, however long either takes.
 
     Without a time limit, Spark's stream-stream join would hold every row of both sides for ever. Each

@@ -31,6 +31,16 @@ class Pace:
     bytes_per_batch: int = 256 << 30
     interval: str | None = None
 
+    @property
+    def source_options(self) -> dict[str, int]:
+        if self.files_per_batch:
+            return {"maxFilesPerTrigger": self.files_per_batch}
+        return {"maxBytesPerTrigger": self.bytes_per_batch}
+
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
 
 CATCH_UP = Pace()
 
@@ -41,8 +51,7 @@ def arrivals(spark: SparkSession, location: str, table: str, pace: Pace) -> Data
     if files.is_file(spark, path):
         # A file source takes a folder or a pattern, but not the path of a single file.
         path = files.join(location, f"{{{table}}}.parquet")
-    limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {"maxBytesPerTrigger": pace.bytes_per_batch}
-    return spark.readStream.schema(schemas.ddl(table)).options(**limit).parquet(path)
+    return spark.readStream.schema(schemas.ddl(table)).options(**pace.source_options).parquet(path)
 
 
 def append_stream(stream: DataFrame, store: Store, name: str, pace: Pace) -> DataFrame:
@@ -80,9 +89,8 @@ def apply_batches(
 
 
 def _run(writer: DataStreamWriter, store: Store, pace: Pace) -> None:
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with _state_off_heap(store.spark):
-        query = writer.trigger(**trigger).start(checkpointLocation=files.join(store.location, CHECKPOINT_FOLDER))
+        query = writer.trigger(**pace.trigger).start(checkpointLocation=files.join(store.location, CHECKPOINT_FOLDER))
     try:
         query.awaitTermination()
     finally:
