@@ -20,6 +20,7 @@ from walletwatch.models.features import (
     ledger_feature_matrix,
     warehouse_feature_matrix,
 )
+from walletwatch.operators.logistic_fit import fit_together
 from walletwatch.operators.sampling import ClassSizes
 from walletwatch.sources.csv_files import write_csv
 from walletwatch.sources.schemas import COLUMNS, LABELS, LEDGER, TRANSACTIONS
@@ -160,6 +161,20 @@ def test_a_strong_penalty_is_scaled_as_documented(noisy_rows):
     assert [model.intercept, *model.coefficients.values()] == pytest.approx(exact.terms, abs=1e-4)
 
 
+def test_models_fitted_together_equal_those_fitted_alone(noisy_rows):
+    features = ["signal", "noise", "constant"]
+    outlier = F.when(F.col("row_id") == 1, 10**9).otherwise(F.col("signal"))
+    rows = noisy_rows.withColumn("signal", outlier)
+    subsets = [(F.col("row_id") >= 0, 1.0), (F.col("row_id") % 2 == 0, 0.001), (F.col("row_id") < 40, 100.0)]
+    trials = [validation.Trial(train, ClassSizes.of(rows.where(train)), ~train, c) for train, c in subsets]
+    for trial, terms in zip(trials, fit_together(rows, features, [trial.weight() for trial in trials])):
+        exact = ExactLogistic(dicts(rows.where(trial.train)), features, trial.c)
+        alone = LogisticModel.fit(rows.where(trial.train), features, trial.train_sizes, trial.c)
+        reached = exact.objective(np.array(terms))
+        assert reached == pytest.approx(exact.objective(exact.terms), rel=1e-9)
+        assert reached == pytest.approx(exact.objective(np.array([alone.intercept, *alone.coefficients.values()])))
+
+
 def test_one_class_gives_no_coefficients_and_stops_the_comparison(spark, awkward, tmp_path):
     location = write_tables(tmp_path, balance_ledger=[{**row, "isfraud": 0} for row in awkward[LEDGER]])
     assert serving.ledger_logistic_coefficients(spark, location).collect() == []

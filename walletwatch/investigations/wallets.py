@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from walletwatch.functions.arithmetic import MONEY_TOTAL, total_money
 from walletwatch.plans.frames import enrich, flagged_transactions, read_analysable
 from walletwatch.registry import job
-from walletwatch.session import for_sketching
+from walletwatch.session import for_summarising
 from walletwatch.sources.schemas import ACCOUNTS, LABELS, TRANSACTIONS
 from walletwatch.sources.store import Store, read_table
 
@@ -83,7 +83,7 @@ def approx_heavy_accounts(spark: SparkSession, location: str) -> DataFrame:
         for side in SIDES
     )
     return (
-        for_sketching(read_table(spark, location, TRANSACTIONS))
+        for_summarising(read_table(spark, location, TRANSACTIONS))
         .agg(F.array(*summaries).alias("sides"))
         .select(F.inline("sides"))
         .select("side", "side_rows", F.inline("busiest").alias("account_id", "estimated_count"))

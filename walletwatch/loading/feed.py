@@ -1,5 +1,6 @@
 """The transaction feed: reading it, judging its rows, summarising it and exporting it."""
 
+import logging
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,8 @@ from walletwatch.sources.csv_files import read_csv, write_csv
 from walletwatch.sources.schemas import FEED
 from walletwatch.sources.store import Store, open_output, read_table
 
+logger = logging.getLogger(__name__)
+
 EXPORT_MARK = "feed_export"
 
 
@@ -80,6 +83,7 @@ def export_feed_csv(spark: SparkSession, location: str, output: str | None = Non
     folder = f"csv-{uuid.uuid4().hex}"
     write_csv(read_table(spark, location, FEED), files.join(exports.location, folder))
     exports.commit(marks={EXPORT_MARK: folder})
+    logger.info("the current export is %s", files.join(exports.location, folder))
     return read_export(exports)
 
 

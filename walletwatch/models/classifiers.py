@@ -30,6 +30,14 @@ class MissingClassError(ValueError):
     """The training rows do not hold both fraud and legitimate examples."""
 
 
+def require_both_classes(sizes: ClassSizes) -> None:
+    """Raise MissingClassError unless a training set of these sizes can teach the difference."""
+    if not sizes.smallest:
+        raise MissingClassError(
+            f"training needs both classes, but has {sizes.fraud} fraud and {sizes.legitimate} legitimate rows"
+        )
+
+
 def predicted_fraud(probability: str = "probability") -> Column:
     """1 where a probability exceeds the decision threshold, 0 where not, null where it is null."""
     return (F.col(probability) > DECISION_THRESHOLD).cast("int")
@@ -55,10 +63,7 @@ class LogisticModel:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], sizes: ClassSizes, c: float = 1.0) -> "LogisticModel":
         """Minimise `c` times the class-balanced log loss plus half the squared coefficients."""
-        if not sizes.smallest:
-            raise MissingClassError(
-                f"training needs both classes, but has {sizes.fraud} fraud and {sizes.legitimate} legitimate rows"
-            )
+        require_both_classes(sizes)
         # MLlib averages the loss over the weights, which add up to the number of rows.
         estimator = LogisticRegression(
             weightCol="weight", regParam=1 / (c * sizes.total), standardization=False, maxIter=MAX_ITERATIONS

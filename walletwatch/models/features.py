@@ -4,8 +4,10 @@ Whatever is fitted to the data, category codes and the large-amount threshold, i
 step that applies it. New rows can then be given exactly the features that a model was trained on.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +82,12 @@ class FeatureMatrix:
         """The rows that a model can learn from: those with every feature and a label."""
         return self.rows.dropna(subset=[*self.features, "label"])
 
+    def incomplete(self) -> DataFrame:
+        """The key, features and label of all other rows."""
+        columns = [*self.features, "label"]
+        lacking = reduce(operator.or_, map(F.isnull, columns))
+        return self.rows.where(lacking).select(*([self.key] if self.key else []), *columns)
+
     def examples(self) -> DataFrame:
         """The features and label of the complete rows, with a unique `row_id`.
 

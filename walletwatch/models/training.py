@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from walletwatch.functions.arithmetic import rounded_percentage
 from walletwatch.functions.draws import DEFAULT_SEED
-from walletwatch.models.classifiers import Forest, ForestSettings, LogisticModel, predicted_fraud
+from walletwatch.models.classifiers import Forest, ForestSettings, LogisticModel, predicted_fraud, require_both_classes
 from walletwatch.models.features import FeatureMatrix, ledger_matrix, warehouse_matrix
 from walletwatch.operators.metrics import classification_report, confusion_counts, roc_auc
 from walletwatch.operators.sampling import Split, split_by_class
@@ -23,9 +23,15 @@ logger = logging.getLogger(__name__)
 WAREHOUSE_FOREST = ForestSettings()
 LEDGER_FOREST = ForestSettings(max_depth=10, min_leaf_rows=10)
 MODEL_NAMES = ("logistic_regression", "random_forest")
-COMPARISON = "model_comparison"
 PREVIEW_ROWS = 2
 
+INPUT_SUMMARY = "input_summary"
+REJECTED_ROWS = "rejected_rows"
+TEST_SCORES = "test_scores"
+COMPARISON = "model_comparison"
+CLASS_REPORT = "classification_report"
+IMPORTANCES = "feature_importance"
+
 
 @dataclass(frozen=True)
 class Experiment:
@@ -71,35 +77,31 @@ def ledger_experiment(ledger: DataFrame, seed: int = DEFAULT_SEED) -> Experiment
 def compare_models(experiment: Experiment, results: Store) -> DataFrame:
     """Train both classifiers, publish how they do on the test set, and return the comparison.
 
-    `results` receives the tables input_summary, test_scores, model_comparison, classification_report
-    and feature_importance in one commit.
+    `results` receives the tables input_summary, rejected_rows, test_scores, model_comparison,
+    classification_report and feature_importance in one commit.
     """
-    spark, split = results.spark, experiment.split
-    logistic, forest, summary = run_concurrently(
+    spark, matrix, split = results.spark, experiment.matrix, experiment.split
+    require_both_classes(split.train_sizes)
+    logistic, forest, tables = run_concurrently(
         spark,
         experiment.fit_logistic,
         experiment.fit_forest,
-        lambda: results.write("input_summary", _input_summary(experiment.matrix)),
+        lambda: results.write_all({INPUT_SUMMARY: _input_summary(matrix), REJECTED_ROWS: matrix.incomplete()}),
     )
-    loaded = summary.read(spark).first()
-    logger.info("loaded %d rows with %d fraud cases (%s%%)", *loaded)
+    logger.info("loaded %d rows with %d fraud cases (%s%%)", *tables[INPUT_SUMMARY].read(spark).first())
 
     scored = forest.score(split.test).select("row_id", "label", logistic.probability(), "probability")
-    scores = results.write("test_scores", scored.toDF("row_id", "label", *MODEL_NAMES))
+    tables[TEST_SCORES] = results.write(TEST_SCORES, scored.toDF("row_id", "label", *MODEL_NAMES))
     sizes = {
-        "rejected_rows": loaded.loaded_rows - (split.train_sizes + split.test_sizes).total,
+        "rejected_rows": tables[REJECTED_ROWS].row_count,
         "train_rows": split.train_sizes.total,
         "test_rows": split.test_sizes.total,
         "test_fraud": split.test_sizes.fraud,
     }
-    comparison = results.write(COMPARISON, _comparison(scores.read(spark), sizes))
-    details = results.write_all(
-        {
-            "classification_report": classification_report(comparison.read(spark), by=["model"]),
-            "feature_importance": forest.importances(spark),
-        }
-    )
-    results.commit(replace={"input_summary": summary, "test_scores": scores, COMPARISON: comparison, **details})
+    tables[COMPARISON] = results.write(COMPARISON, _comparison(tables[TEST_SCORES].read(spark), sizes))
+    report = classification_report(tables[COMPARISON].read(spark), by=["model"])
+    tables |= results.write_all({CLASS_REPORT: report, IMPORTANCES: forest.importances(spark)})
+    results.commit(replace=tables)
     return results.read(COMPARISON)
 
 

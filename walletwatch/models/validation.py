@@ -1,6 +1,6 @@
 """Checks of the logistic model across time, folds and networks.
 
-Each job fits several models side by side from one stored matrix. All of them are then scored in a
+Each job fits several models in the same scans of one stored matrix. All of them are then scored in a
 single pass, and their ROC areas come from a single grouped computation.
 """
 
@@ -16,18 +16,17 @@ from walletwatch.functions.draws import DEFAULT_SEED
 from walletwatch.functions.literals import small_table
 from walletwatch.models.classifiers import LogisticModel
 from walletwatch.models.features import WAREHOUSE_FEATURES, warehouse_matrix
+from walletwatch.operators.logistic_fit import fit_together
 from walletwatch.operators.metrics import roc_auc
 from walletwatch.operators.sampling import ClassSizes, with_folds
 from walletwatch.registry import job
-from walletwatch.session import map_concurrently, materialize
+from walletwatch.session import materialize
 from walletwatch.sources.store import Store
 
 FOLDS = 5
 PENALTY_GRID = (0.0001, 0.01, 1.0)
 NETWORK_TEST_START = "2024-10-01"
 MIN_CLASS_ROWS_FOR_OWN_MODEL = 30
-# Every running fit caches its own copy of its training rows.
-CONCURRENT_FITS = 5
 
 NO_ROWS = ClassSizes(0, 0)
 _SIZE_COLUMNS = dict.fromkeys(("train_rows", "train_fraud", "test_rows", "test_fraud"), "bigint")
@@ -41,6 +40,10 @@ class Trial(NamedTuple):
     test: Column
     c: float = 1.0
 
+    def weight(self) -> Column:
+        """How much a row's loss counts: `c` times its class weight, or nothing outside the training rows."""
+        return F.when(self.train, self.c * self.train_sizes.balancing_weight()).otherwise(0.0)
+
 
 def run_trials(
     rows: DataFrame, features: Sequence[str], trials: Mapping[Any, Trial], by: Sequence[str] = ()
@@ -52,12 +55,11 @@ def run_trials(
     names = [name for name, trial in trials.items() if trial.train_sizes.smallest]
     if not names:
         return {}
-
-    def test_score(trial: Trial) -> Column:
-        model = LogisticModel.fit(rows.where(trial.train), features, trial.train_sizes, trial.c)
-        return F.when(trial.test, model.log_odds())
-
-    scores = map_concurrently(rows.sparkSession, test_score, [trials[name] for name in names], CONCURRENT_FITS)
+    fitted = fit_together(rows, features, [trials[name].weight() for name in names])
+    scores = [
+        F.when(trials[name].test, LogisticModel(intercept, dict(zip(features, coefficients))).log_odds())
+        for name, (intercept, *coefficients) in zip(names, fitted)
+    ]
     scored = rows.select("label", *by, F.posexplode(F.array(*scores)).alias("trial", "score"))
     areas = roc_auc(scored, "score", by=["trial", *by]).select("trial", *by, "auc").collect()
     return {(names[trial], *group): auc for trial, *group, auc in areas}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletwatch.functions.literals import array_literal
-from walletwatch.session import for_sketching
+from walletwatch.session import for_summarising
 
 GRID_STEPS = 500
 SKETCH_ACCURACY = 4 * GRID_STEPS
@@ -32,7 +32,7 @@ def exact_quantile(
     Null when there are none. At most `max_candidates` distinct values ever leave the executors.
     """
     values = rows.select(F.col(column).alias("exact"), F.col(column).cast("double").alias("value"))
-    values = for_sketching(values.where(F.abs("value") < math.inf))
+    values = for_summarising(values.where(F.abs("value") < math.inf))
     size, low, high = _narrow(values, share, max_candidates)
     if not size:
         return None

@@ -9,7 +9,7 @@ from walletwatch.functions.arithmetic import finite
 from walletwatch.functions.balances import LEDGER_NUMBERS, receiver_gap, receiver_was_empty, sender_drained, sender_gap
 from walletwatch.operators.quantiles import exact_quantile
 from walletwatch.registry import job
-from walletwatch.session import for_sketching
+from walletwatch.session import for_summarising
 from walletwatch.sources.schemas import LEDGER
 from walletwatch.sources.store import read_table
 
@@ -45,7 +45,7 @@ def approx_amount_quantiles(spark: SparkSession, location: str) -> DataFrame:
     shares = [percentile / 100 for percentile in ESTIMATED_PERCENTILES]
     estimates = F.map_from_arrays(F.lit(list(ESTIMATED_PERCENTILES)), "estimates")
     return (
-        for_sketching(read_table(spark, location, LEDGER))
+        for_summarising(read_table(spark, location, LEDGER))
         .where(finite("amount").isNotNull())
         .rollup("type")
         .agg(

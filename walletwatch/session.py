@@ -84,11 +84,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return settled, measures["row_count"]
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
+def for_summarising(rows: DataFrame) -> DataFrame:
     """`rows` in at most two partitions per core.
 
-    Every partition sends a sketch to the one task that merges them, so their number has to follow the
-    size of the cluster rather than that of the data.
+    Where every partition yields a sizeable summary, such as a sketch, the number of summaries to merge
+    should follow the size of the cluster rather than that of the data.
     """
     spark = rows.sparkSession
     return rows.coalesce(2 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))

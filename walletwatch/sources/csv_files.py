@@ -1,5 +1,7 @@
 """Headed CSV files: lossless writing, reading by column name, and reading as numbered lines."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from walletwatch.operators.joins import lookup
 from walletwatch.session import materialize
 from walletwatch.sources import schemas
 
+logger = logging.getLogger(__name__)
+
 # Inner quotes are doubled, as in RFC 4180, and spaces around a value belong to it.
 _DIALECT = {
     "header": True,
@@ -38,6 +42,7 @@ def read_csv(spark: SparkSession, path: str, table: str, multi_line: bool | None
     declared = schemas.COLUMNS[table]
     settings = {**_DIALECT, "mode": "FAILFAST", "multiLine": multi_line}
     header = [name.lower() for name in spark.read.options(**settings).csv(path).columns]
+    logger.info("columns found in %s: %s", path, header)
     layout = ", ".join(f"`{name}` {declared.get(name, 'string')}" for name in header)
     rows = spark.read.options(**settings).csv(path, schema=layout, enforceSchema=False)
     return rows.select(
