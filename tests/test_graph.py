@@ -4,7 +4,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tests.support.compare import keyed
+from tests.support.compare import keyed, plan_of
 from tests.support.tables import run_sql
 from walletwatch.functions.literals import small_table
 from walletwatch.investigations.money_graph import account_risk_rank
@@ -64,6 +64,14 @@ def test_ranks_survive_salting_of_a_hub(spark, as_if_large):
     assert ranks[5_000]["rank"] == 0
 
 
+def test_large_edge_tables_are_shuffled_only_for_the_first_step(spark, as_if_large):
+    with graph.Adjacency(edge_table(spark, [(1, 2), (2, 3)])) as adjacency:
+        assert [edge.target for edge in adjacency.leaving(vertex_table(spark, [1])).collect()] == [2]
+        plan = plan_of(adjacency.leaving(vertex_table(spark, [2])))
+    above_cached_edges = plan.partition("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above_cached_edges and "Exchange" not in above_cached_edges
+
+
 def test_without_origins_every_rank_is_zero(spark):
     ranks = graph.personalized_pagerank(edge_table(spark, [(1, 2)]), vertex_table(spark, []))
     assert sorted(ranks.collect()) == [(1, False, 0), (2, False, 0)]

@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 
 from tests.support.compare import assert_binomial, assert_same_rows, dicts, keyed, plan_of
-from tests.support.tables import run_sql, write_tables
+from tests.support.tables import add_file, run_sql, write_tables
 from walletwatch.investigations.wallets import approx_heavy_accounts, top_fraud_receivers
-from walletwatch.plans.frames import analysis_frame
+from walletwatch.loading.repairs import backfill_created_at
+from walletwatch.plans.frames import analysis_frame, prejoin_warehouse
 from walletwatch.registry import all_jobs
 from walletwatch.reports.amounts import sample_exact
-from walletwatch.reports.dashboard import DASHBOARD, approx_active_senders, dashboard_refresh
+from walletwatch.reports.dashboard import DASHBOARD, approx_active_senders, dashboard_refresh, volume_trend
 from walletwatch.reports.ledger import approx_amount_quantiles
 from walletwatch.reports.rates import fraud_by_network
 from walletwatch.reports.statistical import SECTIONS, statistical_report
@@ -123,6 +124,25 @@ def test_heavy_accounts_are_found_and_light_ones_are_not(spark, location):
     assert not reported
 
 
+def test_a_stored_join_is_used_until_its_tables_change(spark, awkward, tmp_path, output):
+    location = write_tables(tmp_path / "source", **awkward)
+
+    def joins_anew(job) -> bool:
+        result = job(spark, output)
+        assert_same_rows(result, run_sql(location, sql_of(job)))
+        return "Join" in plan_of(result)
+
+    prejoin_warehouse(spark, location, output)
+    assert not joins_anew(analysis_frame) and not joins_anew(volume_trend)
+    backfill_created_at(spark, output, output)
+    assert joins_anew(volume_trend)
+
+    prejoin_warehouse(spark, output, output)
+    assert not joins_anew(volume_trend)
+    add_file(tmp_path / "source", "accounts", [{"account_id": 41, "customer_id": 1}])
+    assert joins_anew(analysis_frame)
+
+
 def test_reports_read_only_the_columns_they_need(spark, small_dir):
     plan = plan_of(fraud_by_network(spark, small_dir))
     assert "ReadSchema: struct<transaction_id:bigint,sender_account_id:bigint>" in plan

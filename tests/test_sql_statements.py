@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns what the statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_same_rows, plan_of
@@ -12,7 +14,7 @@ JOBS = {name: job for name, job in all_jobs().items() if has_sql(job) and name !
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check(spark, name, location) -> list[dict]:
+def compare(spark, name: str, location: str) -> list[dict]:
     result, expected = JOBS[name](spark, location), run_sql(location, sql_of(JOBS[name]))
     assert_same_rows(result, expected)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan_of(result)]
@@ -20,23 +22,25 @@ def check(spark, name, location) -> list[dict]:
     return expected
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert check(spark, name, awkward_dir), "the awkward tables should give every job something to find"
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started four at a time: on small tables one alone leaves most cores idle."""
+    selected = (item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames)
+    cases = [(parameters["name"], parameters["tables"]) for parameters in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(compare, spark, name, request.getfixturevalue(tables)) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(
     "name", ["warehouse_feature_matrix", "label_upsert", "remove_reloaded_transactions", "shared_devices"]
 )
-def test_without_broadcasts(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+def test_job_matches_its_statement_without_broadcasts(spark, awkward_dir, as_if_large, name):
+    compare(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_statement(comparisons, name, tables):
+    rows = comparisons[name, tables].result()
+    assert rows or tables != "awkward_dir", "the awkward tables should give every job something to find"

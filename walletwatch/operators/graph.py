@@ -18,7 +18,7 @@ DAMPING = 0.85
 MAX_UNION_INPUTS = 16
 
 
-class _Adjacency:
+class Adjacency:
     """Edges kept ready to be joined to a new set of vertices at every step."""
 
     def __init__(self, edges: DataFrame):
@@ -26,7 +26,7 @@ class _Adjacency:
         self._hubs = HotKeys(self.edges, "source")
         self._by_source: DataFrame | None = None
 
-    def __enter__(self) -> "_Adjacency":
+    def __enter__(self) -> "Adjacency":
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -53,9 +53,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """One row per `vertex` on an edge between two different vertices, with its `component`.
 
     Direction is ignored, and a component is named after an arbitrary member. This is randomised
-    contraction (Bögeholz, Brand and Todor, 2020): at each step every vertex merges into its
-    neighbourhood's first member in a fresh random order. The graph shrinks geometrically, so the
-    number of steps is logarithmic in its size, however long its chains are.
+    contraction (Bögeholz, Brand and Todor, 2020): at each step every vertex takes the name of its
+    neighbourhood's first member in a fresh random order, and equal names merge. The graph shrinks
+    geometrically, so the number of steps is logarithmic in its size, however long its chains are.
+    Every other step leaves a vertex out of its own neighbourhood, which merges all spokes of a hub.
     """
     remaining, edge_count = materialize_counted(_undirected(edges, "source", "target"))
     if not edge_count:
@@ -63,7 +64,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     merges = []
     while edge_count:
-        merged = materialize(_first_in_neighbourhood(remaining, seed=len(merges)))
+        step = len(merges)
+        merged = materialize(_first_in_neighbourhood(remaining, seed=step, include_self=step % 2 == 1))
         merges.append(merged)
         renamed = remaining
         for end, other_end in (("source", "target"), ("target", "source")):
@@ -86,14 +88,13 @@ def _undirected(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     )
 
 
-def _first_in_neighbourhood(edges: DataFrame, seed: int) -> DataFrame:
-    source_rank, target_rank = (Draws(end, seed).bits("contraction") for end in ("source", "target"))
-    offers = edges.select(
-        F.explode(F.array("source", "target")).alias("vertex"),
-        F.when(source_rank < target_rank, F.col("source")).otherwise(F.col("target")).alias("candidate"),
-        F.least(source_rank, target_rank).alias("rank"),
-    )
-    return offers.groupBy("vertex").agg(F.min_by("candidate", "rank").alias("component"))
+def _first_in_neighbourhood(edges: DataFrame, seed: int, include_self: bool) -> DataFrame:
+    own_rank, neighbour_rank = (Draws(name, seed).bits("contraction") for name in ("vertex", "neighbour"))
+    both_ways = edges.select(F.stack(F.lit(2), "source", "target", "target", "source").alias("vertex", "neighbour"))
+    first = F.min_by("neighbour", neighbour_rank)
+    if include_self:
+        first = F.when(own_rank < F.min(neighbour_rank), F.col("vertex")).otherwise(first)
+    return both_ways.groupBy("vertex").agg(first.alias("component"))
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     start = origins.select("vertex").distinct().withColumns({"hops": F.lit(0), "origin": F.col("vertex")})
     frontier, frontier_size = materialize_counted(start)
     levels = [frontier]
-    with _Adjacency(edges.select("source", "target").distinct()) as adjacency:
+    with Adjacency(edges.select("source", "target").distinct()) as adjacency:
         while frontier_size:
             reached = reduce(DataFrame.unionByName, levels)
             if len(levels) >= MAX_UNION_INPUTS:
@@ -130,7 +131,7 @@ def personalized_pagerank(
     Otherwise, and at a dead end, it jumps to a uniformly chosen vertex of `origins`. The result has
     `vertex`, `is_origin` and `rank`, whose absolute errors add up to at most `tolerance`.
     """
-    with _Adjacency(edges.groupBy("source", "target").agg(F.count("*").alias("weight"))) as adjacency:
+    with Adjacency(edges.groupBy("source", "target").agg(F.count("*").alias("weight"))) as adjacency:
         vertices, totals = materialize_measured(
             _walk_vertices(adjacency.edges, origins),
             origins=F.count_if("is_origin"),
@@ -165,7 +166,7 @@ def _walk_vertices(weighted_edges: DataFrame, origins: DataFrame) -> DataFrame:
     return mentions.groupBy("vertex").agg(is_origin.alias("is_origin"), F.sum("weight").alias("degree"))
 
 
-def _inflow(adjacency: _Adjacency, ranks: DataFrame) -> DataFrame:
+def _inflow(adjacency: Adjacency, ranks: DataFrame) -> DataFrame:
     """Every vertex with its `previous` rank and the rank that flows in along its edges."""
     per_edge = ranks.where(F.col("rank") > 0).select("vertex", (F.col("rank") / F.col("degree")).alias("share"))
     arriving = adjacency.leaving(per_edge).select(

@@ -19,15 +19,19 @@ MIN_SAMPLED_ROWS = 5
 MAX_HOT_KEYS = 5_000
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of the files that `rows` is computed from."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
 def fits_broadcast(dimension: DataFrame) -> bool:
     """Whether the files behind `dimension` are together within the session's broadcast threshold.
 
     Spark sizes a join as the product of its inputs, so it never broadcasts a dimension assembled
     from several tables. Joins on unique keys only put their inputs side by side, hence the sum.
     """
-    inputs = dimension._jdf.queryExecution().analyzed().collectLeaves()
-    total_bytes = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    return total_bytes <= dimension.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return input_bytes(dimension) <= dimension.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 class HotKeys:

@@ -1,17 +1,21 @@
 """The warehouse joins that reports, models and investigations start from.
 
 Accounts, customers and locations are joined to each other first, so the transactions meet them in
-a single lookup and are shuffled by sender at most once.
+a single lookup and are shuffled by sender at most once. Where many jobs read the same version of a
+warehouse, `prejoin_warehouse` stores that join so that none of them has to repeat it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletwatch.functions.clock import time_parts
-from walletwatch.operators.joins import lookup
+from walletwatch.operators.joins import input_bytes, lookup
 from walletwatch.registry import job
-from walletwatch.sources.schemas import ACCOUNTS, CUSTOMERS, DEVICES, LABELS, LOCATIONS, TRANSACTIONS
-from walletwatch.sources.store import Store
+from walletwatch.sources.schemas import ACCOUNTS, COLUMNS, CUSTOMERS, DEVICES, LABELS, LOCATIONS, TRANSACTIONS
+from walletwatch.sources.store import Store, open_copy
+
+PREJOINED = "prejoined_transactions"
+_PREJOINED_TABLES = (TRANSACTIONS, LABELS, ACCOUNTS, CUSTOMERS, LOCATIONS)
 
 
 def senders(warehouse: Store) -> DataFrame:
@@ -43,6 +47,8 @@ def with_device_flag(rows: DataFrame, warehouse: Store) -> DataFrame:
 
 def labelled_transactions(warehouse: Store) -> DataFrame:
     """The transactions that have a verdict, with it."""
+    if _is_prejoined(warehouse):
+        return warehouse.read(PREJOINED).select(*(COLUMNS[TRANSACTIONS] | COLUMNS[LABELS]))
     return warehouse.read(TRANSACTIONS).join(warehouse.read(LABELS), "transaction_id")
 
 
@@ -59,7 +65,11 @@ def flagged_transactions(warehouse: Store) -> DataFrame:
 
 def analysable_transactions(warehouse: Store) -> DataFrame:
     """The transactions with a verdict and a known sender, with all their columns and time parts."""
-    return with_sender(labelled_transactions(warehouse), warehouse).withColumns(time_parts("transaction_timestamp"))
+    if _is_prejoined(warehouse):
+        rows = warehouse.read(PREJOINED).where(F.col("customer_id").isNotNull())
+    else:
+        rows = with_sender(labelled_transactions(warehouse), warehouse)
+    return rows.withColumns(time_parts("transaction_timestamp"))
 
 
 def read_analysable(spark: SparkSession, location: str) -> DataFrame:
@@ -67,6 +77,34 @@ def read_analysable(spark: SparkSession, location: str) -> DataFrame:
     return analysable_transactions(Store(spark, location))
 
 
+def _prejoin_inputs(warehouse: Store) -> list[dict]:
+    """The folders and size of each joined table, which change whenever the table does."""
+    return [
+        {"bytes": input_bytes(warehouse.read(name)), **warehouse.describe(warehouse.tables[name])}
+        for name in _PREJOINED_TABLES
+    ]
+
+
+def _is_prejoined(warehouse: Store) -> bool:
+    return PREJOINED in warehouse.marks and warehouse.marks[PREJOINED] == _prejoin_inputs(warehouse)
+
+
+@job
+def prejoin_warehouse(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Store the labelled transactions with their senders' details, so that later jobs skip those joins.
+
+    Jobs that are given `output` as their location use the stored join until one of its tables changes.
+    Fraud rows are kept together, which lets fraud-only jobs skip most of each file.
+    """
+    warehouse = open_copy(spark, location, output)
+    inputs = _prejoin_inputs(warehouse)
+    joined = with_sender(labelled_transactions(warehouse), warehouse, "left").select(
+        *(COLUMNS[TRANSACTIONS] | COLUMNS[LABELS]), "network", *(COLUMNS[CUSTOMERS] | COLUMNS[LOCATIONS])
+    )
+    warehouse.publish(replace={PREJOINED: joined.sortWithinPartitions("is_fraud")}, marks={PREJOINED: inputs})
+    return warehouse.read(PREJOINED)
+
+
 @job
 def analysis_frame(spark: SparkSession, location: str) -> DataFrame:
     """List the transactions behind all reports and tests, with their sender's details and verdict."""

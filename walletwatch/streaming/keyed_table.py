@@ -23,14 +23,14 @@ class KeyedTable:
 
     name: str
     keys: tuple[str, ...]
-    columns: str
+    schema: str
     precedence: str = VERSION
     max_folders: int = MAX_FOLDERS
 
     @property
     def declaration(self) -> dict[str, str]:
         """The table's name and stored schema."""
-        return {self.name: f"{self.columns}, {VERSION} bigint"}
+        return {self.name: f"{self.schema}, {VERSION} bigint"}
 
     def read(self, store: Store, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current row of every key.
