@@ -18,7 +18,7 @@ from walletwatch.sources.schemas import COLUMNS, FEED, LEDGER
 from walletwatch.sources.store import Store
 
 TRICKY_TEXTS = [
-    *("007", "none", "null", "#x"),
+    *("007", "none", "null", "#x", "a\0b", "\ufeff"),
     *(" both ", " ", "é\t"),
     *('a,"b"', '"', '""', "\\", '\\"'),
     *("a\nb", "a\r\nb", "\r"),

@@ -34,6 +34,11 @@ def reject_reason() -> Column:
     )
 
 
+def unusable_records(feed: DataFrame) -> DataFrame:
+    """The records that a keyed load has to set aside, once each, with their `reject_reason`."""
+    return feed.withColumn("reject_reason", reject_reason()).dropna(subset="reject_reason").distinct()
+
+
 def latest(*columns: str) -> Column:
     """Aggregate: a struct of `columns` from the group's last correction, its highest transaction_index."""
     return F.max_by(F.struct(*columns), "transaction_index")

@@ -51,8 +51,9 @@ def _parse_by_header(lines: DataFrame, columns: Mapping[str, str], ignore_case:
     """The non-empty lines after each header, with the text and the typed value of every wanted column."""
     header = F.ltrim("line", F.lit(BYTE_ORDER_MARK))
     names = split_fields(F.lower(header) if ignore_case else header)
+    filled, is_header = lines.where(F.col("line") != ""), F.col("line_no") == 1
     layouts = materialize(
-        lines.where(F.col("line_no") == 1)
+        filled.where(is_header)
         .select("file_name", names.alias("names"))
         .select(
             "file_name",
@@ -60,9 +61,8 @@ def _parse_by_header(lines: DataFrame, columns: Mapping[str, str], ignore_case:
             *((F.array_position("names", name) - 1).cast("int").alias(f"{name}_at") for name in columns),
         )
     )
-    data = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
     return (
-        lookup(data, layouts, "file_name", "left", spread_by="line_no")
+        lookup(filled.where(~is_header), layouts, "file_name", "left", spread_by="line_no")
         .withColumn("fields", split_fields(F.col("line")))
         .withColumns({f"{name}_text": F.nullif(F.get("fields", f"{name}_at"), F.lit("")) for name in columns})
         .withColumns({name: parse(_text(name), data_type) for name, data_type in columns.items()})

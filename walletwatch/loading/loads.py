@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletwatch.functions.draws import DEFAULT_SEED, Draws
-from walletwatch.loading.feed import reject_reason
+from walletwatch.loading.feed import reject_reason, unusable_records
 from walletwatch.loading.linking import (
     MissingDimensionError,
     Parties,
@@ -79,7 +79,7 @@ def load_new(warehouse: Store, feed: DataFrame, seed: int = DEFAULT_SEED) -> Dat
 
     Returns what became of every transaction_index: 'rejected', 'superseded', 'known' or 'inserted'.
     """
-    records = feed.distinct()
+    records = feed.dropDuplicates(["transaction_index"])
     # Both sides are reduced to one row per reference before they meet, so no reference is hot.
     last_versions = (
         feed.where(reject_reason().isNull())
@@ -91,7 +91,7 @@ def load_new(warehouse: Store, feed: DataFrame, seed: int = DEFAULT_SEED) -> Dat
 
     unknown = current.where(F.col("stored_id").isNull())
     inserted = _with_transaction_ids(warehouse, records.join(unknown, "transaction_index", "left_semi"))
-    additions = {FEED_QUARANTINE: _newly_rejected(warehouse, records)}
+    additions = {FEED_QUARANTINE: _newly_rejected(warehouse, feed)}
     if inserted.size:
         parties, devices = run_concurrently(
             warehouse.spark, lambda: Parties(warehouse), lambda: into_slots(warehouse.read(DEVICES), "device_id")
@@ -109,8 +109,8 @@ def load_new(warehouse: Store, feed: DataFrame, seed: int = DEFAULT_SEED) -> Dat
     )
 
 
-def _newly_rejected(warehouse: Store, records: DataFrame) -> DataFrame:
-    rejected = records.withColumn("reject_reason", reject_reason()).dropna(subset="reject_reason")
+def _newly_rejected(warehouse: Store, feed: DataFrame) -> DataFrame:
+    rejected = unusable_records(feed)
     return rejected.subtract(warehouse.read(FEED_QUARANTINE)) if FEED_QUARANTINE in warehouse.tables else rejected
 
 

@@ -16,6 +16,7 @@ from walletwatch.session import shuffle_partitions
 
 CUTS_PER_PARTITION = 8
 MAX_CUTS = 16_384
+MIN_SLICE_ROWS = 200
 SAMPLES_PER_CUT = 8
 
 Aggregates = Mapping[str, tuple[Callable[[str], Column], str]]
@@ -68,7 +69,8 @@ def _over(window: WindowSpec, aggregates: Aggregates) -> list[Column]:
 
 def _sample_cuts(rows: DataFrame, sort_key: Column, group_hash: Column, row_count: int) -> list[Row]:
     """Evenly spaced sort keys, as JSON and in order, each with the hash of its group."""
-    wanted = SAMPLES_PER_CUT * min(MAX_CUTS, CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    cuts = min(MAX_CUTS, CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), 1 + row_count // MIN_SLICE_ROWS)
+    wanted = SAMPLES_PER_CUT * cuts
     keys = rows.select(sort_key.alias("_key"), group_hash.alias("group_hash"))
     sample = keys.sample(wanted / max(wanted, row_count), seed=0).orderBy("_key").limit(2 * wanted)
     as_text = F.to_json("_key", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})

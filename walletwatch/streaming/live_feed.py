@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from walletwatch.functions.arithmetic import percentage
 from walletwatch.functions.clock import hour_start
-from walletwatch.loading.feed import reject_reason
+from walletwatch.loading.feed import reject_reason, unusable_records
 from walletwatch.registry import job
 from walletwatch.session import run_concurrently
 from walletwatch.sources.schemas import FEED, ddl
@@ -42,7 +42,7 @@ def stream_feed_upsert(
 
 def _upsert_feed(store: Store, batch: DataFrame) -> dict[str, Table]:
     usable = LATEST_FEED.latest_per_key(batch.where(reject_reason().isNull()))
-    unusable = batch.withColumn("reject_reason", reject_reason()).dropna(subset="reject_reason").distinct()
+    unusable = unusable_records(batch)
     latest, rejected = run_concurrently(
         store.spark, lambda: LATEST_FEED.upsert(store, usable), lambda: REJECTED_FEED.upsert(store, unusable)
     )
