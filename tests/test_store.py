@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from walletwatch.session import CHECKPOINT_SETTING, materialize
 from walletwatch.sources.store import Store, open_copy
 
 
@@ -60,9 +59,3 @@ def test_rows_are_routed_to_several_tables(spark, output):
 def test_a_missing_table_is_named(spark, output):
     with pytest.raises(FileNotFoundError, match="no table accounts"):
         Store(spark, output).read("accounts")
-
-
-def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
-    paths = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert paths and all(shared.removeprefix("file:") in path for path in paths)

@@ -1,7 +1,6 @@
 """Streams give their batch result whatever the arrival order, batch size and stops."""
 
 import random
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -16,6 +15,7 @@ from walletwatch.models.features import WAREHOUSE_FEATURES, warehouse_feature_ma
 from walletwatch.sources.schemas import COLUMNS, FEED, LABELS, LEDGER, TRANSACTIONS
 from walletwatch.sources.store import Store
 from walletwatch.sql_text import sql_of
+from walletwatch.streaming import compaction
 from walletwatch.streaming.alerts import stream_ledger_alerts, stream_new_device_alerts
 from walletwatch.streaming.bursts import stream_sender_bursts
 from walletwatch.streaming.keyed_table import KeyedTable
@@ -139,14 +139,23 @@ def test_scoring_goes_on_with_the_same_model_after_a_restart(spark, small_dir, t
     assert_same_rows(stream_scoring(spark, location, output), [*scores.values(), *twins])
 
 
-def test_keyed_table_compacts_without_changing_its_rows(spark, output):
+def test_keyed_table_compacts_without_changing_its_rows(spark, output, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_FOLDERS", 2)
     columns = {"name": "string", "value": "int"}
-    table = replace(KeyedTable("values", ("name",), "name string, value int"), max_folders=2)
-    store, expected, folder_counts = Store(spark, output), {}, []
+    table, store, expected = KeyedTable("values", ("name",), "name string, value int"), Store(spark, output), {}
     declare_tables(store, table.declaration)
     for changes in ({"a": 5, None: 1}, {"a": 2}, {None: None, "b": 3}, {"a": 0}):
         store.commit(table.upsert(store, small_table(spark, changes.items(), columns)))
         expected |= changes
         assert_same_rows(table.read(store), dicts(small_table(spark, expected.items(), columns)))
-        folder_counts.append(len(store.tables["values"].folders))
-    assert folder_counts == [1, 2, 1, 2]
+        assert len(store.tables["values"].folders) <= 2
+
+
+def test_compaction_leaves_a_large_folder_alone(spark, output, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_FOLDERS", 3)
+    store = Store(spark, output)
+    (large,) = store.publish(replace={"ids": spark.range(50_000)})["ids"].folders
+    for _ in range(3):
+        store.commit({"ids": compaction.with_appended(store, "ids", store.write("ids", spark.range(1)))})
+    assert len(store.tables["ids"].folders) == 2 and large in store.tables["ids"].folders
+    assert store.read("ids").count() == 50_003

@@ -12,6 +12,7 @@ from walletwatch.loading.repairs import backfill_created_at
 from walletwatch.models.training import ledger_model_job, warehouse_model_job
 from walletwatch.registry import job
 from walletwatch.reports.statistical import statistical_report
+from walletwatch.session import discarding_intermediates
 from walletwatch.sources import files
 from walletwatch.sources.schemas import FEED, LABELS, LEDGER, TRANSACTIONS
 from walletwatch.sources.store import Store, open_output
@@ -77,7 +78,8 @@ def run_stages(run: Store, location: str, stages: tuple[Stage, ...] = STAGES) ->
             F.count("is_fraud").alias("labelled_rows"),
             F.count_if("is_fraud").alias("fraud_rows"),
         )
-        stage.job(spark, source, files.join(run.location, stage.writes))
+        with discarding_intermediates(spark):
+            stage.job(spark, source, files.join(run.location, stage.writes))
         run.publish(append={RUN_RECORD: entry})
     return run.read(RUN_RECORD).orderBy("stage_no")
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_intermediates_of_block: ContextVar[list[str] | None] = ContextVar("intermediates_of_block", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
@@ -58,16 +61,38 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return files.join(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def intermediate_location(spark: SparkSession) -> str:
+    """A new scratch path that is removed when the `discarding_intermediates` block, or the application, ends."""
+    folder, of_block = scratch_location(spark, "intermediate"), _intermediates_of_block.get()
+    if of_block is None:
+        files.create_until_exit(spark, folder)
+    else:
+        of_block.append(folder)
+    return files.join(folder, "content")
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space used inside a `with` block, whose results must all be published by its end."""
+    folders: list[str] = []
+    outer = _intermediates_of_block.set(folders)
+    try:
+        yield
+    finally:
+        _intermediates_of_block.reset(outer)
+        for folder in folders:
+            files.remove(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table that lasts until the application ends.
+    """Compute `rows` once into an intermediate table.
 
     The table survives the loss of executors, lets later scans prune columns, and has a real size
     by which joins can decide whether to broadcast it.
     """
     spark = rows.sparkSession
-    folder = scratch_location(spark, "intermediate")
+    folder = intermediate_location(spark)
     rows.write.parquet(folder)
-    files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -104,12 +129,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_once: int = MAX_CONCURRENT_JOBS
-) -> list[R]:
+def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit one independent Spark action per item side by side, so short jobs share the cluster."""
-    with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 

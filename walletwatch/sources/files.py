@@ -57,7 +57,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run in the meantime")
 
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a scratch folder that this application created removed when it ends."""
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this application created."""
     file_system, hadoop_path = _locate(spark, own_folder)
+    file_system.delete(hadoop_path, True)
+
+
+def create_until_exit(spark: SparkSession, new_folder: str) -> None:
+    """Create a scratch folder that is removed when the application ends."""
+    file_system, hadoop_path = _locate(spark, new_folder)
+    file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)

@@ -36,6 +36,7 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         rows = spark.read.schema(self.schema).parquet(*self.folders)
+        # The limit tells the optimizer that an empty table is empty, so it drops the work on it.
         return rows if self.folders else rows.limit(0)
 
     def plus(self, added: "Table") -> "Table":

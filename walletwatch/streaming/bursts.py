@@ -15,6 +15,7 @@ from walletwatch.registry import job
 from walletwatch.session import materialize
 from walletwatch.sources.schemas import TRANSACTIONS
 from walletwatch.sources.store import Store, Table, open_output, schema_of
+from walletwatch.streaming.compaction import with_appended
 from walletwatch.streaming.keyed_table import KeyedTable
 from walletwatch.streaming.runtime import CATCH_UP, Pace, apply_batches, arrivals, declare_tables
 
@@ -90,10 +91,10 @@ def _is_current() -> Column:
 
 
 def _update_bursts(store: Store, batch: DataFrame) -> dict[str, Table]:
-    history, written = store.tables[ACTIVITY], store.write(ACTIVITY, batch)
+    written = store.write(ACTIVITY, batch)
     arrived = written.read(store.spark)
-    changes = _revise_bursts(store, arrived) if history.folders else find_bursts(arrived)
-    return {ACTIVITY: history.plus(written), **BURSTS.upsert(store, changes)}
+    changes = _revise_bursts(store, arrived) if store.tables[ACTIVITY].folders else find_bursts(arrived)
+    return {ACTIVITY: with_appended(store, ACTIVITY, written), **BURSTS.upsert(store, changes)}
 
 
 def _revise_bursts(store: Store, arrived: DataFrame) -> DataFrame:

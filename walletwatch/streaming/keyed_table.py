@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletwatch.sources.store import Store, Table
+from walletwatch.streaming.compaction import with_appended
 
 VERSION = "written_in_version"
-MAX_FOLDERS = 64
 
 
 @dataclass(frozen=True)
@@ -17,15 +17,13 @@ class KeyedTable:
     """A stored table with one current row per `keys`.
 
     An upsert only adds a folder of changed rows, and reading keeps each key's row with the highest
-    `precedence`; by default that is the one written last. Every `max_folders` upserts, the current
-    rows are written out as one folder again.
+    `precedence`; by default that is the one written last.
     """
 
     name: str
     keys: tuple[str, ...]
     schema: str
     precedence: str = VERSION
-    max_folders: int = MAX_FOLDERS
 
     @property
     def declaration(self) -> dict[str, str]:
@@ -45,10 +43,7 @@ class KeyedTable:
     def upsert(self, store: Store, changes: DataFrame) -> dict[str, Table]:
         """Write `changes`, which hold each key at most once, and return the table to commit."""
         stamped = changes.withColumn(VERSION, F.lit(store.version + 1).cast("bigint"))
-        table = store.tables[self.name].plus(store.write(self.name, stamped))
-        if len(table.folders) > self.max_folders:
-            table = store.write(self.name, self.latest_per_key(table.read(store.spark)))
-        return {self.name: table}
+        return {self.name: with_appended(store, self.name, store.write(self.name, stamped), self.latest_per_key)}
 
     def latest_per_key(self, rows: DataFrame) -> DataFrame:
         """The row of highest precedence for each key in `rows`."""

@@ -11,6 +11,7 @@ from walletwatch.plans.frames import senders
 from walletwatch.registry import job
 from walletwatch.sources.schemas import COLUMNS, LABELS, TRANSACTIONS
 from walletwatch.sources.store import Store, Table, open_output, schema_of
+from walletwatch.streaming.compaction import with_appended
 from walletwatch.streaming.runtime import CATCH_UP, Pace, append_stream, apply_batches, arrivals, declare_tables
 
 PROVINCE_TOTALS = "province_totals"
@@ -97,7 +98,7 @@ def _pair_up(store: Store, batch: DataFrame) -> dict[str, Table]:
     met = transactions.withColumn("has_transaction", F.lit(True)).join(labels, "transaction_id", "full")
     route = F.when(~has_label, WAITING_TRANSACTIONS).when(F.col("has_transaction"), LABELLED).otherwise(WAITING_LABELS)
     tables = store.write_routed(met, route, _PAIRING_TABLES)
-    return {**tables, LABELLED: store.tables[LABELLED].plus(tables[LABELLED])}
+    return {**tables, LABELLED: with_appended(store, LABELLED, tables[LABELLED])}
 
 
 @job

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from walletwatch.session import discarding_intermediates
 from walletwatch.sources import files, schemas
 from walletwatch.sources.store import Store, Table, schema_of
 
@@ -80,7 +81,8 @@ def apply_batches(
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.marks.get(LAST_BATCH, -1):
-            store.commit(replace=apply(store, batch), marks={LAST_BATCH: batch_id})
+            with discarding_intermediates(store.spark):
+                store.commit(replace=apply(store, batch), marks={LAST_BATCH: batch_id})
         else:
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
