@@ -1,12 +1,14 @@
 """Checks to run after a load: table sizes, broken links, and differences from the feed."""
 
+from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletwatch.functions.arithmetic import total_count
-from walletwatch.functions.literals import small_table
 from walletwatch.loading.feed import has_reference, latest
 from walletwatch.registry import job
 from walletwatch.sources.schemas import (
@@ -23,17 +25,33 @@ from walletwatch.sources.schemas import (
 )
 from walletwatch.sources.store import Store
 
-# Each referring table and column, and the table whose key it should hold.
+
+class Link(NamedTuple):
+    """A column of a table that should hold keys of the `target` table."""
+
+    table: str
+    column: str
+    target: str
+
+    @property
+    def referring(self) -> tuple[str, str]:
+        return self.table, self.column
+
+    @property
+    def referred(self) -> tuple[str, str]:
+        return self.target, key_of(self.target)
+
+
 LINKS = (
-    (TRANSACTIONS, "sender_account_id", ACCOUNTS),
-    (TRANSACTIONS, "receiver_account_id", ACCOUNTS),
-    (TRANSACTIONS, "device_id", DEVICES),
-    (TRANSACTIONS, "agent_id", AGENTS),
-    (TRANSACTIONS, "transaction_id", LABELS),
-    (LABELS, "transaction_id", TRANSACTIONS),
-    (ACCOUNTS, "customer_id", CUSTOMERS),
-    (DEVICES, "customer_id", CUSTOMERS),
-    (CUSTOMERS, "location_id", LOCATIONS),
+    Link(TRANSACTIONS, "sender_account_id", ACCOUNTS),
+    Link(TRANSACTIONS, "receiver_account_id", ACCOUNTS),
+    Link(TRANSACTIONS, "device_id", DEVICES),
+    Link(TRANSACTIONS, "agent_id", AGENTS),
+    Link(TRANSACTIONS, "transaction_id", LABELS),
+    Link(LABELS, "transaction_id", TRANSACTIONS),
+    Link(ACCOUNTS, "customer_id", CUSTOMERS),
+    Link(DEVICES, "customer_id", CUSTOMERS),
+    Link(CUSTOMERS, "location_id", LOCATIONS),
 )
 RECONCILED_FIELDS = ("amount", "channel", "currency", "timestamp", "transaction_type")
 
@@ -58,32 +76,35 @@ def table_counts(spark: SparkSession, location: str) -> DataFrame:
 def integrity_audit(spark: SparkSession, location: str) -> DataFrame:
     """Count the null and dangling keys on every link, which reports and models would silently lose.
 
-    References and the keys they should match are counted in one grouping instead of being joined, so
-    a key that is used a billion times shrinks to one row before the shuffle.
+    All columns that hold the same kind of key are counted in one grouping instead of being joined, so a
+    key that is used a billion times shrinks to one row before the shuffle.
     """
     warehouse = Store(spark, location)
-    mentions = small_table(
-        spark,
-        ((number, None, 0, False) for number in range(len(LINKS))),
-        {"link_number": "int", "key": "bigint", "uses": "int", "exists": "boolean"},
+    by_kind_of_key = groupby(LINKS, key=lambda link: key_of(link.target))
+    return reduce(DataFrame.union, (_audit_links(warehouse, list(links)) for _, links in by_kind_of_key))
+
+
+def _audit_links(warehouse: Store, links: Sequence[Link]) -> DataFrame:
+    columns = sorted({column for link in links for column in (link.referring, link.referred)})
+    mentions = (
+        warehouse.read(table).select(F.col(column).alias("key"), F.lit(place).alias("place"))
+        for place, (table, column) in enumerate(columns)
     )
-    for number, (table, column, target) in enumerate(LINKS):
-        mentions = mentions.union(warehouse.read(table).select(F.lit(number), column, F.lit(1), F.lit(False)))
-        mentions = mentions.union(warehouse.read(target).select(F.lit(number), key_of(target), F.lit(0), F.lit(True)))
-
-    link_name = F.get(F.lit([f"{table}.{column}" for table, column, _ in LINKS]), "link_number")
-    uses, is_orphan = F.col("uses"), F.col("key").isNotNull() & ~F.col("exists")
-    return (
-        mentions.groupBy("link_number", "key")
-        .agg(F.sum("uses").alias("uses"), F.max("exists").alias("exists"))
-        .groupBy(link_name.alias("link"))
-        .agg(
+    uses_by_column = F.array(*(F.count_if(F.col("place") == place) for place in range(len(columns))))
+    keys = reduce(DataFrame.union, mentions).groupBy("key").agg(uses_by_column.alias("uses"))
+
+    def findings(link: Link) -> Column:
+        uses, listings = (F.col("uses")[columns.index(column)] for column in (link.referring, link.referred))
+        is_orphan = F.col("key").isNotNull() & (uses > 0) & (listings == 0)
+        return F.struct(
+            F.lit(f"{link.table}.{link.column}").alias("link"),
             total_count(uses).alias("total_rows"),
             total_count(F.when(F.col("key").isNull(), uses)).alias("null_rows"),
             total_count(F.when(is_orphan, uses)).alias("orphan_rows"),
             F.count_if(is_orphan).alias("orphan_keys"),
         )
-    )
+
+    return keys.agg(F.array(*map(findings, links)).alias("links")).select(F.inline("links"))
 
 
 def reconcile(feed: DataFrame, transactions: DataFrame) -> DataFrame:

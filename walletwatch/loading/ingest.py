@@ -17,13 +17,14 @@ from walletwatch.registry import job
 from walletwatch.session import materialize
 from walletwatch.sources.csv_files import read_lines
 from walletwatch.sources.schemas import COLUMNS, FEED, FEED_LINES, LEDGER, LEDGER_LINES
-from walletwatch.sources.store import Store, Table, open_output, read_table
+from walletwatch.sources.store import Table, open_output, read_table
 
 REJECTED_FEED_LINES = "rejected_feed_lines"
 REJECTED_LEDGER_LINES = "rejected_ledger_lines"
 # The same files as the ingested ledger table, with each row's key and origin showing.
 KEYED_LEDGER = "keyed_ledger"
 LINE_KEY = ("file_name", "line_no")
+QUARANTINE_COLUMNS = (*LINE_KEY, "reject_reason", "line")
 BYTE_ORDER_MARK = "\ufeff"
 LEDGER_FIELDS = {name: COLUMNS[LEDGER][name] for name in ("step", "type", *LEDGER_NUMBERS, "isfraud")}
 
@@ -82,17 +83,12 @@ def _judge(rows: DataFrame, faults: Sequence[tuple[str, Column]], columns: Mappi
     reason = F.when(~F.array_size("fields").eqNullSafe(F.col("header_fields")), "field_count")
     for name, is_faulty in faults:
         reason = reason.when(is_faulty, name)
-    faulty_line = F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line")
+    faulty_line = F.when(~_is_accepted(), F.col("line")).alias("line")
     return rows.withColumn("reject_reason", reason).select(*LINE_KEY, "reject_reason", faulty_line, *columns)
 
 
-def _sort_out(store: Store, parsed: DataFrame, table: str, quarantine: str) -> dict[str, Table]:
-    """Write accepted rows as `table` and rejected lines as `quarantine`, from a single parse."""
-    return store.write_routed(
-        parsed,
-        F.when(F.col("reject_reason").isNull(), table).otherwise(quarantine),
-        {table: parsed.drop("reject_reason", "line").columns, quarantine: [*LINE_KEY, "reject_reason", "line"]},
-    )
+def _is_accepted() -> Column:
+    return F.col("reject_reason").isNull()
 
 
 def _every_line(spark: SparkSession, accepted: Table, rejected: Table) -> DataFrame:
@@ -109,7 +105,11 @@ def ingest_feed_csv(
     """
     lines = read_lines(spark, csv_files) if csv_files else read_table(spark, location, FEED_LINES)
     store = open_output(spark, output)
-    tables = _sort_out(store, parse_feed_lines(lines), FEED, REJECTED_FEED_LINES)
+    tables = store.write_routed(
+        parse_feed_lines(lines),
+        F.when(_is_accepted(), FEED).otherwise(REJECTED_FEED_LINES),
+        {FEED: [*LINE_KEY, *COLUMNS[FEED]], REJECTED_FEED_LINES: QUARANTINE_COLUMNS},
+    )
     store.commit(replace=tables)
     return _every_line(spark, tables[FEED], tables[REJECTED_FEED_LINES])
 
@@ -124,10 +124,13 @@ def ingest_ledger_csv(
     """
     lines = read_lines(spark, csv_files) if csv_files else read_table(spark, location, LEDGER_LINES)
     store = open_output(spark, output)
-    # Rejected lines sort last, so the accepted ones are numbered without gaps.
-    order = [F.col("reject_reason").isNotNull(), *LINE_KEY]
-    keyed = number_rows(parse_ledger_lines(lines), order, "ledger_id").rows
-    arranged = keyed.select(*LINE_KEY, "reject_reason", "line", "ledger_id", *LEDGER_FIELDS)
-    tables = _sort_out(store, arranged, LEDGER, REJECTED_LEDGER_LINES)
+    parsed = materialize(parse_ledger_lines(lines))
+    keyed = number_rows(parsed.where(_is_accepted()), LINE_KEY, "ledger_id").rows
+    tables = store.write_all(
+        {
+            LEDGER: keyed.select(*LINE_KEY, "ledger_id", *LEDGER_FIELDS),
+            REJECTED_LEDGER_LINES: parsed.where(~_is_accepted()).select(*QUARANTINE_COLUMNS),
+        }
+    )
     store.commit(replace={**tables, KEYED_LEDGER: tables[LEDGER]})
     return _every_line(spark, tables[LEDGER], tables[REJECTED_LEDGER_LINES])

@@ -7,7 +7,7 @@ from walletwatch.functions.arithmetic import finite, indicator
 from walletwatch.functions.balances import sender_drained
 from walletwatch.functions.clock import period_start
 from walletwatch.functions.literals import small_table
-from walletwatch.models.features import WAREHOUSE_CATEGORIES
+from walletwatch.models.features import WAREHOUSE_CATEGORIES, fraud_label
 from walletwatch.operators.metrics import classification_report, confusion_counts, roc_auc, threshold_curve
 from walletwatch.plans.frames import labelled_transactions, read_analysable
 from walletwatch.registry import job
@@ -20,16 +20,12 @@ NUMERIC_ATTRIBUTES = ("amount", "hour", "day_of_week", "month", "kyc_level", "si
 SMALLEST_SHARE = 0.0001
 
 
-def _label() -> Column:
-    return indicator(F.col("is_fraud")).alias("label")
-
-
 @job
 def feature_auc(spark: SparkSession, location: str) -> DataFrame:
     """Measure by exact ROC area how well each numeric attribute alone ranks fraud first."""
     values = (
         read_analysable(spark, location)
-        .select(_label(), *(F.col(name).cast("double") for name in NUMERIC_ATTRIBUTES))
+        .select(fraud_label(), *(F.col(name).cast("double") for name in NUMERIC_ATTRIBUTES))
         .unpivot("label", list(NUMERIC_ATTRIBUTES), "feature", "value")
         .withColumn("value", finite("value"))
     )
@@ -41,7 +37,7 @@ def feature_auc(spark: SparkSession, location: str) -> DataFrame:
 @job
 def amount_threshold_curve(spark: SparkSession, location: str) -> DataFrame:
     """Trace the exact ROC and precision-recall curve of an amount limit, to choose an alert threshold."""
-    return threshold_curve(labelled_transactions(Store(spark, location)).select("amount", _label()), "amount")
+    return threshold_curve(labelled_transactions(Store(spark, location)).select("amount", fraud_label()), "amount")
 
 
 @job

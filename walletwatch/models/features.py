@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletwatch.functions import balances
@@ -56,16 +56,8 @@ LEDGER_FEATURES = (
     "type_encoded",
 )
 
-_WAREHOUSE_INPUTS = (
-    "transaction_id",
-    "transaction_timestamp",
-    "amount",
-    "kyc_level",
-    "sim_swap_count",
-    "risk_score",
-    "device_flagged",
-    *WAREHOUSE_CATEGORIES,
-)
+# A transaction that lacks one of these has a null feature.
+_NEEDED_INPUTS = ("transaction_timestamp", "amount", "kyc_level", "sim_swap_count", "risk_score", *WAREHOUSE_CATEGORIES)
 
 
 @dataclass(frozen=True)
@@ -99,6 +91,11 @@ class FeatureMatrix:
         return number_rows(self.complete().select(*columns), [F.xxhash64(*columns)], "row_id").rows
 
 
+def fraud_label() -> Column:
+    """A transaction's verdict as the 0/1 column `label`."""
+    return indicator(F.col("is_fraud")).alias("label")
+
+
 def warehouse_features(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Add WAREHOUSE_FEATURES to transactions that carry their sender's details and device flag."""
     encoded = apply_codes(rows, codes, WAREHOUSE_CATEGORIES, spread_by="transaction_id")
@@ -138,11 +135,17 @@ def ledger_features(ledger: DataFrame, codes: DataFrame, large_amount: float | N
 def warehouse_matrix(warehouse: Store) -> FeatureMatrix:
     """The feature matrix of all analysable transactions. The warehouse is joined once."""
     joined = with_device_flag(analysable_transactions(warehouse), warehouse)
-    rows = materialize(joined.select(*_WAREHOUSE_INPUTS, indicator(F.col("is_fraud")).alias("label")))
+    rows = materialize(joined.select("transaction_id", *_NEEDED_INPUTS, "device_flagged", fraud_label()))
     codes = materialize(fit_codes(rows, WAREHOUSE_CATEGORIES))
     return FeatureMatrix(warehouse_features(rows, codes), WAREHOUSE_FEATURES, codes, key="transaction_id")
 
 
+def complete_transactions(warehouse: Store) -> DataFrame:
+    """The transaction_id and label of the complete rows of `warehouse_matrix`, without building it."""
+    rows = analysable_transactions(warehouse).withColumn("risk_score", finite("risk_score"))
+    return rows.dropna(subset=_NEEDED_INPUTS).select("transaction_id", fraud_label())
+
+
 def ledger_matrix(ledger: DataFrame) -> FeatureMatrix:
     """The feature matrix of all ledger rows."""
     codes, large_amount = run_concurrently(

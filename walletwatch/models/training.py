@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from walletwatch.functions.arithmetic import rounded_percentage
 from walletwatch.functions.draws import DEFAULT_SEED
 from walletwatch.models.classifiers import Forest, ForestSettings, LogisticModel, predicted_fraud, require_both_classes
-from walletwatch.models.features import FeatureMatrix, ledger_matrix, warehouse_matrix
+from walletwatch.models.features import FeatureMatrix, complete_transactions, ledger_matrix, warehouse_matrix
 from walletwatch.operators.metrics import classification_report, confusion_counts, roc_auc
 from walletwatch.operators.sampling import Split, split_by_class
 from walletwatch.registry import job
@@ -150,8 +150,7 @@ def ledger_model_job(
 @job
 def stratified_split(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split the complete transactions 80 to 20 in exact class proportion, and weight the training rows."""
-    labels = warehouse_matrix(Store(spark, location)).complete().select("transaction_id", "label")
-    split = split_by_class(labels, "transaction_id", seed=seed)
+    split = split_by_class(materialize(complete_transactions(Store(spark, location))), "transaction_id", seed=seed)
     return split.rows.withColumn("weight", F.when(F.col("split") == "train", split.train_sizes.balancing_weight()))
 
 
