@@ -140,6 +140,11 @@ def test_split_is_unrelated_to_id_order_and_to_partitioning(spark, as_if_large):
         assert_binomial(count, 2_000, 0.2)
 
 
+def test_many_copies_of_one_row_are_split_in_proportion(spark):
+    rows = one_hot_key(spark, 1_000).withColumn("label", F.lit(0))
+    assert split_by_class(rows, "key").test.where("key = 0").count() == 100
+
+
 def test_folds_are_even_within_each_class(spark):
     sizes = Counter((row.label, row.fold) for row in with_folds(labelled(spark, 103, 12), "id", 5).collect())
     assert sorted(sizes[1, fold] for fold in range(1, 6)) == [2, 2, 2, 3, 3]

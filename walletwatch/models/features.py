@@ -16,7 +16,6 @@ from walletwatch.functions import balances
 from walletwatch.functions.arithmetic import finite, indicator
 from walletwatch.functions.clock import WEEKEND_DAYS, time_parts
 from walletwatch.operators.encoding import apply_codes, fit_codes
-from walletwatch.operators.ranking import number_rows
 from walletwatch.plans.frames import analysable_transactions, with_device_flag, with_sender
 from walletwatch.registry import job
 from walletwatch.reports.ledger import large_amount_threshold
@@ -81,14 +80,10 @@ class FeatureMatrix:
         return self.rows.where(lacking).select(*([self.key] if self.key else []), *columns)
 
     def examples(self) -> DataFrame:
-        """The features and label of the complete rows, with a unique `row_id`.
-
-        Rows without a key of their own are numbered by content, so ids do not depend on file layout.
-        """
+        """The features and label of the complete rows, with their key, or else a hash of them, as `row_id`."""
         columns = [*self.features, "label"]
-        if self.key:
-            return self.complete().select(*columns, F.col(self.key).alias("row_id"))
-        return number_rows(self.complete().select(*columns), [F.xxhash64(*columns)], "row_id").rows
+        row_id = F.col(self.key) if self.key else F.xxhash64(*columns)
+        return self.complete().select(*columns, row_id.alias("row_id"))
 
 
 def fraud_label() -> Column:

@@ -1,7 +1,7 @@
 """Training both classifiers on a hold-out split, and what can be read off the forests."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,10 @@ class Experiment:
 
     @classmethod
     def of(cls, matrix: FeatureMatrix, forest_settings: ForestSettings, seed: int = DEFAULT_SEED) -> "Experiment":
-        return cls(matrix, split_by_class(matrix.examples(), "row_id", seed=seed), forest_settings, seed)
+        split = split_by_class(matrix.examples(), "row_id", seed=seed)
+        # Copies among rows without a key share their hash, but not their place in the split.
+        rows = split.rows if matrix.key else split.rows.withColumn("row_id", F.col("place"))
+        return cls(matrix, replace(split, rows=rows.drop("place")), forest_settings, seed)
 
     def fit_logistic(self) -> LogisticModel:
         return LogisticModel.fit(self.split.train, self.matrix.features, self.split.train_sizes)
@@ -151,7 +154,8 @@ def ledger_model_job(
 def stratified_split(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split the complete transactions 80 to 20 in exact class proportion, and weight the training rows."""
     split = split_by_class(materialize(complete_transactions(Store(spark, location))), "transaction_id", seed=seed)
-    return split.rows.withColumn("weight", F.when(F.col("split") == "train", split.train_sizes.balancing_weight()))
+    weight = F.when(F.col("split") == "train", split.train_sizes.balancing_weight())
+    return split.rows.select("transaction_id", "label", "split", weight.alias("weight"))
 
 
 @job

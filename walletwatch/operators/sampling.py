@@ -41,12 +41,14 @@ class ClassSizes:
     def smallest(self) -> int:
         return min(self.legitimate, self.fraud)
 
+    def of_own_class(self) -> Column:
+        """The size of the class that a row belongs to."""
+        return F.when(F.col("label") == 1, self.fraud).otherwise(self.legitimate)
+
     def balancing_weight(self) -> Column:
         """A row weight that averages 1 and gives every class that is present the same total."""
-        sizes = (self.legitimate, self.fraud)
-        present = sum(size > 0 for size in sizes)
-        legitimate, fraud = (self.total / (present * size) if size else 0.0 for size in sizes)
-        return F.when(F.col("label") == 1, fraud).otherwise(legitimate)
+        classes = 2 if self.smallest else 1
+        return F.try_divide(F.lit(self.total / classes), self.of_own_class())
 
 
 @dataclass(frozen=True)
@@ -75,9 +77,11 @@ def exact_sample(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED)
 
 
 def split_by_class(rows: DataFrame, key: str, train_share: Fraction = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> Split:
-    """Split rows that have a unique `key` and a 0/1 `label`, keeping the class proportions.
+    """Split rows with a 0/1 `label` at random, keeping the class proportions.
 
-    The training size is rounded down, and its share of the fraud rows half up.
+    The training size is rounded down, and its share of the fraud rows half up. Each class is put into a
+    random order of `key`, which gives every row a unique `place`, and test rows are taken from it at
+    even intervals. Copies that share a key are therefore split in proportion too.
     """
     dealt = _shuffle_within_class(rows, key, seed, "split")
     sizes = ClassSizes.of(dealt)
@@ -87,16 +91,17 @@ def split_by_class(rows: DataFrame, key: str, train_share: Fraction = TRAIN_SHAR
     test_sizes = sizes - train_sizes
     logger.info("%d training rows; %d test rows with %d fraud cases", train_total, test_sizes.total, test_sizes.fraud)
 
-    train_end = F.when(F.col("label") == 1, sizes.legitimate + train_fraud).otherwise(train_sizes.legitimate)
-    marked = dealt.withColumn("split", F.when(F.col("_place") < train_end, "train").otherwise("test"))
-    return Split(marked.drop("_place"), train_sizes, test_sizes)
+    # Of any n consecutive places p, exactly k have p * k mod n below k.
+    n, k = sizes.of_own_class(), test_sizes.of_own_class()
+    is_test = F.col("place").cast("decimal(18,0)") * k % n < k
+    return Split(dealt.withColumn("split", F.when(is_test, "test").otherwise("train")), train_sizes, test_sizes)
 
 
 def with_folds(rows: DataFrame, key: str, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a random `fold` from 1 to `folds`. Within a class, fold sizes differ by at most one."""
     dealt = _shuffle_within_class(rows, key, seed, "fold")
-    return dealt.withColumn("fold", (F.col("_place") % folds + 1).cast("int")).drop("_place")
+    return dealt.withColumn("fold", (F.col("place") % folds + 1).cast("int")).drop("place")
 
 
 def _shuffle_within_class(rows: DataFrame, key: str, seed: int, purpose: str) -> DataFrame:
-    return number_rows(rows, ["label", Draws(key, seed).bits(purpose), key], "_place", first=0).rows
+    return number_rows(rows, ["label", Draws(key, seed).bits(purpose), key], "place", first=0).rows
