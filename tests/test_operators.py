@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_binomial, assert_same_rows, dicts, plan_of
 from walletwatch.functions.literals import small_table
 from walletwatch.operators.encoding import apply_codes, fit_codes
-from walletwatch.operators.joins import lookup
+from walletwatch.operators.joins import lookup, prefilter
 from walletwatch.operators.quantiles import exact_quantile
 from walletwatch.operators.ranking import number_rows, position
 from walletwatch.operators.running import with_running
@@ -47,6 +47,12 @@ def test_lookup_broadcasts_a_small_dimension(spark):
     assert "BroadcastHashJoin" in plan_of(lookup(spark.range(10**9), spark.range(10), "id", spread_by="id"))
 
 
+def test_prefilter_uses_only_partners_of_a_checked_size(spark):
+    facts = spark.range(100)
+    assert prefilter(facts, spark.range(10), "id").count() == 10
+    assert prefilter(facts, spark.range(50, 10**9), "id") is facts
+
+
 def test_numbers_are_gapless_and_ordered_despite_a_huge_tie(spark, as_if_large):
     numbered = number_rows(one_hot_key(spark, 5_000).dropna(), [F.desc("key")], "number", first=2**40)
     rows = sorted(numbered.rows.collect(), key=lambda row: row.number)

@@ -11,6 +11,13 @@ from walletwatch.sql_text import has_sql, sql_of
 
 # The full run trains four models, so its own tests compare it with its statement, once.
 JOBS = {name: job for name, job in all_jobs().items() if has_sql(job) and name != "end_to_end_run"}
+JOBS_WITH_SIZE_CHECKS = (
+    "warehouse_feature_matrix",
+    "feed_reconciliation",
+    "label_upsert",
+    "remove_reloaded_transactions",
+    "shared_devices",
+)
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -32,9 +39,7 @@ def comparisons(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name", ["warehouse_feature_matrix", "label_upsert", "remove_reloaded_transactions", "shared_devices"]
-)
+@pytest.mark.parametrize("name", JOBS_WITH_SIZE_CHECKS)
 def test_job_matches_its_statement_without_broadcasts(spark, awkward_dir, as_if_large, name):
     compare(spark, name, awkward_dir)
 

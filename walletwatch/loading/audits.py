@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from walletwatch.functions.arithmetic import total_count
 from walletwatch.loading.feed import has_reference, latest
+from walletwatch.operators.joins import prefilter
 from walletwatch.registry import job
 from walletwatch.sources.schemas import (
     ACCOUNTS,
@@ -117,7 +118,8 @@ def reconcile(feed: DataFrame, transactions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("feed_versions"), latest(*RECONCILED_FIELDS).alias("delivered"))
     )
     stored = (
-        transactions.withColumnRenamed("transaction_timestamp", "timestamp")
+        prefilter(transactions, feed, "reference_number")
+        .withColumnRenamed("transaction_timestamp", "timestamp")
         .groupBy("reference_number")
         .agg(
             F.count("*").alias("stored_rows"),

@@ -19,7 +19,7 @@ from walletwatch.loading.linking import (
     next_key,
     with_stored_device,
 )
-from walletwatch.operators.joins import lookup
+from walletwatch.operators.joins import lookup, prefilter
 from walletwatch.operators.ranking import Numbered, number_rows
 from walletwatch.registry import job
 from walletwatch.session import materialize, run_concurrently
@@ -86,7 +86,11 @@ def load_new(warehouse: Store, feed: DataFrame, seed: int = DEFAULT_SEED) -> Dat
         .groupBy("reference_number")
         .agg(F.max("transaction_index").alias("transaction_index"))
     )
-    stored = warehouse.read(TRANSACTIONS).groupBy("reference_number").agg(F.min("transaction_id").alias("stored_id"))
+    stored = (
+        prefilter(warehouse.read(TRANSACTIONS), feed, "reference_number")
+        .groupBy("reference_number")
+        .agg(F.min("transaction_id").alias("stored_id"))
+    )
     current = materialize(last_versions.join(stored, "reference_number", "left").drop("reference_number"))
 
     unknown = current.where(F.col("stored_id").isNull())

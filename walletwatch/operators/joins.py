@@ -99,3 +99,11 @@ def lookup(
     if not hot:
         return facts.join(dimension, keys, how)
     return hot.spread(facts, spread_by).join(hot.replicate(dimension), [*keys, SALT], how).drop(SALT)
+
+
+def prefilter(facts: DataFrame, partners: DataFrame, on: str) -> DataFrame:
+    """`facts` without the rows that `partners` lacks a key for, where a broadcast can tell; else all of them.
+
+    Ahead of a shuffle, this spares a large table from being moved for the sake of a small one.
+    """
+    return facts.join(F.broadcast(partners.select(on)), on, "left_semi") if fits_broadcast(partners) else facts

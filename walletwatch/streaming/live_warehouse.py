@@ -38,7 +38,11 @@ SCORES = "scores"
 def stream_province_totals(
     spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep daily totals per sender's province and currency for the dashboard's map."""
+    """Keep daily totals per sender's province and currency for the dashboard's map.
+
+    A stream-static join would read all labels for every batch. Here a batch reads only the labels in its
+    own id range, and adds its counts to the small table of totals.
+    """
     store = open_output(spark, output)
     declare_tables(store, {PROVINCE_TOTALS: PROVINCE_TOTALS_SCHEMA})
     transactions = arrivals(spark, location, TRANSACTIONS, pace).select(*_TRANSACTION_SIDE)
