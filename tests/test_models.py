@@ -208,6 +208,11 @@ def test_warehouse_models_find_fraud_in_held_out_rows(spark, medium_dir, warehou
     ranked = ranked_features(Store(spark, output).read("feature_importance"), WAREHOUSE_FEATURES)
     assert "amount" in ranked[:2] and ranked.index("hour") < ranked.index("is_weekend")
 
+    warehouse, saved = Store(spark, medium_dir), serving.SavedModel.load(Store(spark, output))
+    rescored = keyed(saved.score_transactions(warehouse.read(TRANSACTIONS), warehouse), "transaction_id")
+    for row in Store(spark, output).read("test_scores").collect():
+        assert rescored[row.row_id]["probability"] == pytest.approx(row.logistic_regression)
+
 
 def test_ledger_models_find_fraud_in_held_out_csv_rows(spark, medium_dir, empty_dir, ledger_matrix, output, tmp_path):
     ledger = read_table(spark, medium_dir, LEDGER)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_binomial, assert_same_rows, dicts, plan_of
 from walletwatch.functions.literals import small_table
 from walletwatch.operators.encoding import apply_codes, fit_codes
-from walletwatch.operators.joins import lookup, prefilter
+from walletwatch.operators.joins import SALT, HotKeys, lookup, prefilter
 from walletwatch.operators.quantiles import exact_quantile
 from walletwatch.operators.ranking import number_rows, position
 from walletwatch.operators.running import with_running
@@ -43,6 +43,12 @@ def test_lookup_spreads_a_hot_key_and_loses_nothing(spark, as_if_large):
     assert largest_task_share(joined) < 0.3
 
 
+def test_hot_keys_are_salted_the_same_way_on_every_run(spark):
+    facts = one_hot_key(spark, 4_000)
+    layouts = {tuple(HotKeys(facts, "key").spread(facts, "id").select(SALT).collect()) for _ in range(4)}
+    assert len(layouts) == 1 and len(set(*layouts)) > 1
+
+
 def test_lookup_broadcasts_a_small_dimension(spark):
     assert "BroadcastHashJoin" in plan_of(lookup(spark.range(10**9), spark.range(10), "id", spread_by="id"))
 

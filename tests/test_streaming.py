@@ -1,7 +1,9 @@
 """Streams give their batch result whatever the arrival order, batch size and stops."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -72,6 +74,33 @@ def test_shuffled_batches_and_two_stops_change_nothing(spark, awkward, tmp_path,
     assert Store(spark, output).marks[LAST_BATCH] == 2
 
 
+@pytest.mark.parametrize("job", [stream_feed_upsert, stream_ledger_alerts])
+def test_a_stream_to_which_nothing_has_come_has_an_empty_table(spark, tmp_path, job):
+    for table in (FEED, LEDGER):
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stream_with_an_interval_keeps_taking_files(spark, awkward, tmp_path, output):
+    location = write_tables(tmp_path / "arrivals")
+    add_file(tmp_path, FEED, awkward[FEED])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_feed_upsert, spark, location, output, Pace(interval="1 second"))
+        while not (spark.streams.active or running.done()):
+            wait([running], timeout=0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            # A link makes the file appear whole, as a file source expects.
+            Path(location, f"{FEED}.parquet", "late.parquet").hardlink_to(tmp_path / f"{FEED}.parquet/part-0.parquet")
+            # The first wait may end on a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), run_sql(location, sql_of(stream_feed_upsert)))
+
+
 def test_unusable_feed_rows_are_quarantined_once(spark, awkward, awkward_dir, output):
     stream_feed_upsert(spark, awkward_dir, output, ONE_FILE_AT_A_TIME)
     unusable = (row for row in awkward[FEED] if {None, ""} & {row["reference_number"], row["amount"], row["timestamp"]})

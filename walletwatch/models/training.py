@@ -10,6 +10,7 @@ from walletwatch.functions.arithmetic import rounded_percentage
 from walletwatch.functions.draws import DEFAULT_SEED
 from walletwatch.models.classifiers import Forest, ForestSettings, LogisticModel, predicted_fraud, require_both_classes
 from walletwatch.models.features import FeatureMatrix, complete_transactions, ledger_matrix, warehouse_matrix
+from walletwatch.models.serving import SavedModel
 from walletwatch.operators.metrics import classification_report, confusion_counts, roc_auc
 from walletwatch.operators.sampling import Split, split_by_class
 from walletwatch.registry import job
@@ -81,7 +82,7 @@ def compare_models(experiment: Experiment, results: Store) -> DataFrame:
     """Train both classifiers, publish how they do on the test set, and return the comparison.
 
     `results` receives the tables input_summary, rejected_rows, test_scores, model_comparison,
-    classification_report and feature_importance in one commit.
+    classification_report and feature_importance in one commit, along with the logistic model.
     """
     spark, matrix, split = results.spark, experiment.matrix, experiment.split
     require_both_classes(split.train_sizes)
@@ -103,8 +104,9 @@ def compare_models(experiment: Experiment, results: Store) -> DataFrame:
     }
     tables[COMPARISON] = results.write(COMPARISON, _comparison(tables[TEST_SCORES].read(spark), sizes))
     report = classification_report(tables[COMPARISON].read(spark), by=["model"])
-    tables |= results.write_all({CLASS_REPORT: report, IMPORTANCES: forest.importances(spark)})
-    results.commit(replace=tables)
+    saved = SavedModel(logistic, matrix.codes, matrix.large_amount)
+    tables |= results.write_all({CLASS_REPORT: report, IMPORTANCES: forest.importances(spark), **saved.tables})
+    results.commit(replace=tables, marks=saved.marks)
     return results.read(COMPARISON)
 
 

@@ -65,7 +65,8 @@ class HotKeys:
     def _pieces_by_hash(self) -> dict[int, int]:
         if self._rows.isStreaming:
             return {}
-        sample = self._rows.select(self._key_hash.alias("key_hash")).sample(SAMPLE_SHARE, seed=0)
+        # PySpark ignores the seed unless the fraction is passed by name too.
+        sample = self._rows.select(self._key_hash.alias("key_hash")).sample(fraction=SAMPLE_SHARE, seed=0)
         counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         piece = counts.pop(None, 0) / (PIECES_PER_PARTITION * shuffle_partitions(self._rows.sparkSession))
         return {key: math.ceil(rows / piece) for key, rows in counts.items() if rows > max(piece, MIN_SAMPLED_ROWS)}

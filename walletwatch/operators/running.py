@@ -72,7 +72,7 @@ def _sample_cuts(rows: DataFrame, sort_key: Column, group_hash: Column, row_coun
     cuts = min(MAX_CUTS, CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), 1 + row_count // MIN_SLICE_ROWS)
     wanted = SAMPLES_PER_CUT * cuts
     keys = rows.select(sort_key.alias("_key"), group_hash.alias("group_hash"))
-    sample = keys.sample(wanted / max(wanted, row_count), seed=0).orderBy("_key").limit(2 * wanted)
+    sample = keys.sample(fraction=wanted / max(wanted, row_count), seed=0).orderBy("_key").limit(2 * wanted)
     as_text = F.to_json("_key", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     return sample.select(as_text.alias("key"), "group_hash").collect()[::SAMPLES_PER_CUT]
 
