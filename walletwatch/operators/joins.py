@@ -103,8 +103,9 @@ def lookup(
 
 
 def prefilter(facts: DataFrame, partners: DataFrame, on: str) -> DataFrame:
-    """`facts` without the rows that `partners` lacks a key for, where a broadcast can tell; else all of them.
+    """Drop the `facts` whose key is not among `partners`, provided that those are few enough to broadcast.
 
-    Ahead of a shuffle, this spares a large table from being moved for the sake of a small one.
+    Ahead of a join, this spares a large table from being shuffled for the sake of a small one.
     """
-    return facts.join(F.broadcast(partners.select(on)), on, "left_semi") if fits_broadcast(partners) else facts
+    keys = partners.select(on).distinct()
+    return facts.join(F.broadcast(keys), on, "left_semi") if fits_broadcast(keys) else facts

@@ -93,7 +93,8 @@ def split_by_class(rows: DataFrame, key: str, train_share: Fraction = TRAIN_SHAR
 
     # Of any n consecutive places p, exactly k have p * k mod n below k.
     n, k = sizes.of_own_class(), test_sizes.of_own_class()
-    is_test = F.col("place").cast("decimal(18,0)") * k % n < k
+    wide_enough = "bigint" if sizes.total * test_sizes.total < 2**63 else "decimal(18,0)"
+    is_test = F.col("place").cast(wide_enough) * k % n < k
     return Split(dealt.withColumn("split", F.when(is_test, "test").otherwise("train")), train_sizes, test_sizes)
 
 
