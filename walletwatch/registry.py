@@ -7,7 +7,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-import walletwatch
+JOB_PACKAGES = ("investigations", "loading", "models", "plans", "reports", "streaming")
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
@@ -21,8 +21,9 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job of the library by name, grouped by module."""
-    for module in pkgutil.walk_packages(walletwatch.__path__, f"{walletwatch.__name__}."):
-        if not module.name.endswith("__main__"):
+    """Every fraud analytics job by name, grouped by module."""
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"walletwatch.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
     return dict(sorted(_jobs.items(), key=lambda item: item[1].__module__))
