@@ -1,6 +1,7 @@
 """What all corpus operators agree on: what a word is, and which rows count as one record."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +32,22 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often it is referred to inside lambdas."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Only `doc_id` as a long and a `text` that is never null."""
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
+def corpus_size(texts: DataFrame) -> tuple[int, int]:
+    """The number of rows and the bytes of their texts, from which operators derive their layout."""
+    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return rows, size or 0
+
+
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """The rows that operators which compare records with each other work on.
 

@@ -3,13 +3,13 @@
 Each document is measured and judged where it is read. Nothing is shuffled and no Python runs on executors.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletwatch.llm.corpus import WORD, text_or_empty
+from walletwatch.llm.corpus import WORD, given, text_or_empty
 
 MEASURES = (
     "n_words",
@@ -91,7 +91,7 @@ def judge_quality(
         broken = F.array_compact(names)
         return measures.withField("broken_rules", broken).withField("kept", F.size(broken) == 0)
 
-    verdict = _given(_measures(text_or_empty(), stop_words), judged)
+    verdict = given(_measures(text_or_empty(), stop_words), judged)
     # Unpacking by `inline` keeps a later filter on `kept` from measuring every text a second time.
     return documents.drop(*MEASURES, "broken_rules", "kept").select("*", F.inline(F.array(verdict)))
 
@@ -102,11 +102,6 @@ def keep_good_documents(documents: DataFrame, rules: Sequence[Rule] = PROSE_RULE
     return judge_quality(packed, rules).where("kept").select("record.*")
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often it is referred to inside lambdas."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _measures(text: Column, stop_words: Collection[str]) -> Column:
     def counted(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
@@ -115,7 +110,7 @@ def _measures(text: Column, stop_words: Collection[str]) -> Column:
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _given(words, _repeated_words)).otherwise(0),
+            "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, given(words, _repeated_words)).otherwise(0),
             "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(sorted(stop_words)))),
             "n_lines": F.size(lines),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(BULLET_LINE))),
@@ -125,7 +120,7 @@ def _measures(text: Column, stop_words: Collection[str]) -> Column:
 
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _given(F.struct(words.alias("words"), lines.alias("lines")), counted)
+    return given(F.struct(words.alias("words"), lines.alias("lines")), counted)
 
 
 def _ends_in_ellipsis(line: Column) -> Column:
@@ -164,6 +159,6 @@ def _repeated_words(words: Column) -> Column:
 
         starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
         keys = F.transform(starts, lambda start: shifted(F.xxhash64(*window(start))) + start)
-        return _given(F.sort_array(keys), covered)
+        return given(F.sort_array(keys), covered)
 
-    return _given(F.length(F.bin(F.coalesce(F.size(words), F.lit(0)))), with_start_bits)
+    return given(F.length(F.bin(F.coalesce(F.size(words), F.lit(0)))), with_start_bits)

@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from walletwatch.llm import mixing, quality, sentence_pieces, sharding, url_filter
-from walletwatch.llm.corpus import read_corpus_table, text_or_empty
+from walletwatch.llm import language_model, mixing, quality, sentence_pieces, sharding, token_files, url_filter
+from walletwatch.llm.corpus import WORD, read_corpus_table, text_or_empty
+from walletwatch.llm.embedding_dedup import embedding_groups
+from walletwatch.llm.jaccard_join import jaccard_groups
+from walletwatch.llm.substring_dedup import remove_repeated_passages
 from walletwatch.llm.tasks import tokenizer_file
 from walletwatch.llm.url_filter import ALLOW, BLOCK, UrlRule
 from walletwatch.session import intermediate_location
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
 PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 24
 URL_RULES = (
@@ -25,6 +30,32 @@ URL_RULES = (
 MIX = {"weights": (3, 1, 2), "budget_share": 1.5, "max_repeats": 2}
 
 
+def language_model_scores(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Train a trigram model on six sevenths of the documents, and score all of them with it."""
+    documents = read_corpus_table(spark, location, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = language_model.train_language_model(documents.where(~held_out), output)
+    return language_model.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def token_file_round_trip(
+    spark: SparkSession, location: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the token ids of all documents to range-coded files, and give each one's place and checksum as read back."""
+    output, tokenizer = output or intermediate_location(spark), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    token_files.write_token_files(read_corpus_table(spark, location, "documents"), output, tokenizer, END_ID)
+    stored = token_files.read_token_files(spark, output)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 @F.arrow_udf(StringType())
 def _sha256_of_ids(lists: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
@@ -70,6 +101,11 @@ def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
+def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return jaccard_groups(read_corpus_table(spark, location, "documents"), shingle_words=4, threshold=0.85)
+
+
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
     """Show how many words of each document a mix of one and a half times the corpus takes."""
     plan = mixing.plan_mix(read_corpus_table(spark, location, "documents"), **MIX)
@@ -77,9 +113,21 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def repeated_passage_removal(spark: SparkSession, location: str) -> DataFrame:
+    """Remove every run of 20 words that also starts earlier; count what goes and give a digest of what stays."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, location, "documents").select("doc_id", "text"))
+    kept_words = F.array_join(F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0), " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Measure every document and judge it by the rules for prose."""
     judged = quality.judge_quality(read_corpus_table(spark, location, "documents"))
     base_failed = F.arrays_overlap("broken_rules", F.lit([rule.name for rule in quality.BASE_RULES]))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
+
+
+def embedding_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Group the embeddings whose cosine is 0.9 or more, and keep the first of each group."""
+    return embedding_groups(read_corpus_table(spark, location, "embeddings"), threshold=0.9)

@@ -46,6 +46,35 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(is_first))
 
 
+def sort_keys(*columns: np.ndarray) -> np.ndarray:
+    """One integer per row that orders the rows as their `columns` do; far quicker to sort than the columns."""
+    keys, used = _narrowed(columns[0], 63)
+    for column in columns[1:]:
+        values, needed = _narrowed(column, 31)
+        if used + needed > 63:
+            keys, used = _narrowed(keys, 63 - needed)
+        keys, used = keys << needed | values, used + needed
+    return keys
+
+
+def _narrowed(values: np.ndarray, most_bits: int) -> tuple[np.ndarray, int]:
+    """Non-negative numbers in the same order, and their bits: offsets from the least value, or else ranks."""
+    least = int(values.min()) if len(values) else 0
+    bits = (int(values.max(initial=least)) - least).bit_length()
+    if bits <= most_bits:
+        return values - least, bits
+    distinct, ranks = np.unique(values, return_inverse=True)
+    return ranks, len(distinct).bit_length()
+
+
+def distinct_rows(*columns: np.ndarray) -> list[np.ndarray]:
+    """The `columns` of the distinct rows in ascending order."""
+    keys = sort_keys(*columns)
+    order = np.argsort(keys)
+    kept = order[runs(keys[order])[0]]
+    return [column[kept] for column in columns]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all `texts` in a row, and the offsets of the texts in them."""
     large = texts.cast(pa.large_binary())
@@ -60,9 +89,10 @@ def is_space(content: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """The byte range of every word of some texts, and how many words each text has."""
+    """The bytes and offsets of some texts, the byte range of every word, and how many words each text has."""
 
     content: np.ndarray
+    offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     counts: np.ndarray
@@ -75,7 +105,7 @@ class Words(NamedTuple):
         np.logical_and(in_word[:-1], in_word[1:], out=joined[1:-1])
         joined[offsets] = False
         starts, ends = np.flatnonzero(in_word > joined[:-1]), np.flatnonzero(in_word > joined[1:]) + 1
-        return cls(content, starts, ends, np.diff(np.searchsorted(starts, offsets)))
+        return cls(content, offsets, starts, ends, np.diff(np.searchsorted(starts, offsets)))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""
