@@ -1,23 +1,11 @@
-import re
 from collections import Counter
-from datetime import datetime
-from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_binomial, assert_same_rows, dicts
-from tests.support.tables import read_rows
+from walletwatch.functions.draws import Draws
 from walletwatch.loading import synthetic
-from walletwatch.sources.schemas import COLUMNS, FEED
-
-PROFILE = synthetic.DEFAULT_PROFILE
-
-
-@pytest.fixture(scope="module")
-def feed(spark) -> list:
-    generated = synthetic.generate_feed(spark, 30_000)
-    assert generated.dtypes == list(COLUMNS[FEED].items())
-    return generated.collect()
 
 
 def assert_mix(values: list, weights: dict) -> None:
@@ -27,51 +15,17 @@ def assert_mix(values: list, weights: dict) -> None:
         assert_binomial(counts[value], len(values), weight / sum(weights.values()))
 
 
-def test_categories_follow_the_profile(feed):
-    assert_mix([row.transaction_type for row in feed], {name: kind.share for name, kind in PROFILE.types.items()})
-    assert_mix([row.network for row in feed], PROFILE.networks)
-    assert_mix([row.currency for row in feed], PROFILE.currencies)
-    assert_mix([row.channel for row in feed], PROFILE.channels)
-    assert_mix([(row.province, row.urban_rural) for row in feed], PROFILE.places)
-    assert_mix([row.sender_phone[:3] for row in feed], PROFILE.phone_prefixes)
-
-
 @pytest.mark.parametrize(
-    ("name", "rate", "mean", "fraud_range"),
-    [
-        ("send_money", 0.03, 45, (200, 999)),
-        ("cash_out", 0.04, 60, (300, 1500)),
-        ("cash_in", 0.01, 80, (50, 500)),
-        ("bill_payment", 0.005, 77.5, (50, 500)),
-        ("merchant_payment", 0.008, 25, (50, 500)),
-    ],
+    ("name", "rate"),
+    [("send_money", 0.03), ("cash_out", 0.04), ("cash_in", 0.01), ("bill_payment", 0.005), ("merchant_payment", 0.008)],
 )
-def test_each_type_has_its_own_fraud_and_amounts(feed, name, rate, mean, fraud_range):
-    rows = [row for row in feed if row.transaction_type == name]
-    fraud, legitimate = [row for row in rows if row.is_fraud], [row for row in rows if not row.is_fraud]
-    assert_binomial(len(fraud), len(fraud) + len(legitimate), rate)
-    assert_mix([row.fraud_type for row in fraud], dict.fromkeys(PROFILE.types[name].fraud_types, 1))
-    assert all(fraud_range[0] <= row.amount <= fraud_range[1] for row in fraud)
-    assert {row.fraud_type for row in legitimate} == {"none"}
-    assert fmean(row.amount for row in legitimate) == pytest.approx(mean, rel=0.08)
-
-
-def test_times_phones_and_references_are_well_formed(feed):
-    for row in feed:
-        assert datetime(2024, 1, 1) <= row.timestamp < datetime(2024, 12, 31)
-        assert row.timestamp.hour in (PROFILE.fraud_hours if row.is_fraud else PROFILE.legitimate_hours)
-        assert re.fullmatch(r"07\d[1-9]\d{6}", row.receiver_phone)
-        assert row.reference_number == f"SYN2024{row.transaction_index:08d}"
-
-
-def test_stand_in_feed_keeps_size_repeats_and_mix(spark, medium_dir):
-    real, stand_in = read_rows(medium_dir, FEED), synthetic.synthetic_feed(spark, medium_dir).collect()
-    assert Counter(row.transaction_index for row in stand_in) == Counter(row["transaction_index"] for row in real)
-    assert len(set(stand_in)) == len({row["transaction_index"] for row in real})
-    assert not {row.reference_number for row in stand_in} & {row["reference_number"] for row in real}
-    networks = Counter(row["network"] for row in real if row["network"] is not None)
-    assert_mix([row.network for row in stand_in], {name: n for name, n in networks.items() if n >= 0.005 * len(real)})
-    assert_binomial(sum(row.is_fraud for row in stand_in), len(real), fmean(bool(row["is_fraud"]) for row in real))
+def test_each_type_has_its_own_fraud(spark, name, rate):
+    typed = spark.range(20_000).withColumn("transaction_type", F.lit(name))
+    rows = synthetic.with_random_labels(typed, Draws("id")).collect()
+    fraud_types = [row.fraud_type for row in rows if row.is_fraud]
+    assert_binomial(len(fraud_types), len(rows), rate)
+    assert_mix(fraud_types, dict.fromkeys(synthetic.FRAUD_RISKS[name].fraud_types, 1))
+    assert {row.fraud_type for row in rows if not row.is_fraud} == {"none"}
 
 
 def test_channels_are_assigned_in_proportion_throughout_the_ids(spark, medium_dir):
@@ -84,5 +38,5 @@ def test_channels_are_assigned_in_proportion_throughout_the_ids(spark, medium_di
 def test_injected_labels_repeat_and_spare_unknown_types(spark, awkward_dir, reordered_dir):
     labels = dicts(synthetic.inject_labels(spark, awkward_dir))
     assert_same_rows(synthetic.inject_labels(spark, reordered_dir), labels)
-    unknown = {(row["is_fraud"], row["fraud_type"]) for row in labels if row["transaction_type"] not in PROFILE.types}
-    assert unknown == {(False, "none")}
+    unknown = [row for row in labels if row["transaction_type"] not in synthetic.FRAUD_RISKS]
+    assert {(row["is_fraud"], row["fraud_type"]) for row in unknown} == {(False, "none")}

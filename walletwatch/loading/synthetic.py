@@ -1,211 +1,54 @@
-"""Calibrated stand-in data for exercising loads, reports and models. No step shuffles."""
+"""Random categories and verdicts for stored transactions, to exercise reports and models. No step shuffles."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletwatch.functions.arithmetic import MONEY, holds
-from walletwatch.functions.clock import PEAK_HOURS, moment, plus_seconds
+from walletwatch.functions.arithmetic import holds
 from walletwatch.functions.draws import DEFAULT_SEED, Draws
 from walletwatch.registry import job
-from walletwatch.session import map_concurrently
-from walletwatch.sources.schemas import COLUMNS, FEED, TRANSACTIONS
-from walletwatch.sources.store import open_output, read_table
-
-NO_FRAUD = "none"
-DAYS_COVERED = 365
-# Calibration keeps values with at least this share of the rows, so at most 200 per column.
-COMMON_SHARE = 0.005
-
-
-@dataclass(frozen=True)
-class Uniform:
-    """Amounts spread evenly between two bounds."""
-
-    low: float
-    high: float
-
-    def at(self, quantile: Column) -> Column:
-        return self.low + (self.high - self.low) * quantile
+from walletwatch.sources.schemas import TRANSACTIONS
+from walletwatch.sources.store import read_table
 
 
-@dataclass(frozen=True)
-class Exponential:
-    """Mostly small amounts with a long tail."""
+class FraudRisk(NamedTuple):
+    """How often one transaction type is abused, and in which ways."""
 
-    mean: float
-
-    def at(self, quantile: Column) -> Column:
-        return -self.mean * F.log1p(-quantile)
-
-
-@dataclass(frozen=True)
-class TypeProfile:
-    """How common one transaction type is, what it is worth, and how it is abused."""
-
-    share: float
-    fraud_rate: float
-    legitimate_amount: Uniform | Exponential
-    fraud_amount: Uniform | Exponential
+    rate: float
     fraud_types: Sequence[str]
 
 
-@dataclass(frozen=True)
-class FeedProfile:
-    """The mix of a feed. Every mapping holds relative weights; places are (province, urban_rural)."""
-
-    types: Mapping[str, TypeProfile]
-    networks: Mapping[str, float]
-    currencies: Mapping[str, float]
-    channels: Mapping[str, float]
-    places: Mapping[tuple[str, str], float]
-    phone_prefixes: Mapping[str, float]
-    fraud_hours: Sequence[int]
-    legitimate_hours: Sequence[int]
-    year: int
-    reference_prefix: str
-
-
-# The Zimbabwean mobile-money market: transaction mix, fraud rates, market shares and regional risk.
-# Its fraud and legitimate hours do not overlap, so widen them before judging a model on such data.
-DEFAULT_PROFILE = FeedProfile(
-    types={
-        "send_money": TypeProfile(
-            0.35, 0.03, Exponential(45), Uniform(200, 999), ("wrong_number_scam", "account_takeover")
-        ),
-        "cash_out": TypeProfile(
-            0.25, 0.04, Exponential(60), Uniform(300, 1500), ("sim_swap", "account_takeover", "pin_phishing")
-        ),
-        "cash_in": TypeProfile(0.15, 0.01, Exponential(80), Uniform(50, 500), ("agent_fraud",)),
-        "bill_payment": TypeProfile(
-            0.15, 0.005, Uniform(5, 150), Uniform(50, 500), ("pin_phishing", "account_takeover")
-        ),
-        "merchant_payment": TypeProfile(
-            0.10, 0.008, Exponential(25), Uniform(50, 500), ("account_takeover", "pin_phishing")
-        ),
-    },
-    networks={"EcoCash": 0.7323, "OneMoney": 0.2478, "Telecel": 0.0199},
-    currencies={"USD": 0.8, "ZiG": 0.2},
-    channels={"USSD": 0.55, "app": 0.30, "agent": 0.15},
-    places={
-        ("Harare", "urban"): 7.8,
-        ("Bulawayo", "urban"): 6.2,
-        ("Manicaland", "urban"): 5.4,
-        ("Mashonaland East", "urban"): 4.9,
-        ("Mashonaland West", "urban"): 4.7,
-        ("Midlands", "urban"): 5.1,
-        ("Masvingo", "urban"): 4.3,
-        ("Matabeleland North", "rural"): 3.8,
-        ("Matabeleland South", "rural"): 5.6,
-        ("Mashonaland Central", "rural"): 3.5,
-    },
-    phone_prefixes={"077": 0.45, "078": 0.30, "071": 0.15, "073": 0.05, "072": 0.05},
-    fraud_hours=PEAK_HOURS,
-    legitimate_hours=(7, 8, 9, 10, 11, 14, 15, 16, 17),
-    year=2024,
-    reference_prefix="SYN",
-)
-
-
-def _by_type(types: Mapping[str, TypeProfile], value: Callable[[TypeProfile], Column | float]) -> Column:
-    """`value` of the row's transaction type; null for a type that has no profile."""
-    return F.coalesce(*(F.when(F.col("transaction_type") == name, value(kind)) for name, kind in types.items()))
-
-
-def with_random_labels(
-    rows: DataFrame, draws: Draws, types: Mapping[str, TypeProfile] = DEFAULT_PROFILE.types
-) -> DataFrame:
+NO_FRAUD = "none"
+# The market's channel shares, and its fraud rates and kinds of fraud by transaction type.
+CHANNEL_SHARES = {"USSD": 0.55, "app": 0.30, "agent": 0.15}
+FRAUD_RISKS = {
+    "send_money": FraudRisk(0.03, ("wrong_number_scam", "account_takeover")),
+    "cash_out": FraudRisk(0.04, ("sim_swap", "account_takeover", "pin_phishing")),
+    "cash_in": FraudRisk(0.01, ("agent_fraud",)),
+    "bill_payment": FraudRisk(0.005, ("pin_phishing", "account_takeover")),
+    "merchant_payment": FraudRisk(0.008, ("account_takeover", "pin_phishing")),
+}
+
+
+def with_random_labels(rows: DataFrame, draws: Draws, risks: Mapping[str, FraudRisk] = FRAUD_RISKS) -> DataFrame:
     """Add is_fraud at each transaction type's rate, and a fraud_type from that type's list."""
-    is_fraud = holds(draws.uniform("fraud") < _by_type(types, lambda kind: kind.fraud_rate))
-    fraud_type = _by_type(types, lambda kind: draws.pick("fraud_type", kind.fraud_types))
+
+    def by_type(value: Callable[[FraudRisk], Column | float]) -> Column:
+        return F.coalesce(*(F.when(F.col("transaction_type") == name, value(risk)) for name, risk in risks.items()))
+
+    is_fraud = holds(draws.uniform("fraud") < by_type(lambda risk: risk.rate))
+    fraud_type = by_type(lambda risk: draws.pick("fraud_type", risk.fraud_types))
     return rows.withColumn("is_fraud", is_fraud).withColumn(
         "fraud_type", F.when(F.col("is_fraud"), fraud_type).otherwise(NO_FRAUD)
     )
 
 
-def synthesize(indexes: DataFrame, profile: FeedProfile = DEFAULT_PROFILE, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A labelled feed row for every transaction_index in `indexes`."""
-    draws = Draws("transaction_index", seed)
-    shares = {name: kind.share for name, kind in profile.types.items()}
-    typed = indexes.select("transaction_index", draws.weighted("type", shares).alias("transaction_type"))
-
-    is_fraud, quantile = F.col("is_fraud"), draws.uniform("amount")
-    fraud_amount = _by_type(profile.types, lambda kind: kind.fraud_amount.at(quantile))
-    legitimate_amount = _by_type(profile.types, lambda kind: kind.legitimate_amount.at(quantile))
-    hours = F.when(is_fraud, F.lit(list(profile.fraud_hours))).otherwise(F.lit(list(profile.legitimate_hours)))
-    second = (draws.below("day", DAYS_COVERED) * 24 + draws.pick("hour", hours)) * 3_600 + draws.below("second", 3_600)
-    place = draws.weighted("place", dict(enumerate(profile.places.values())))
-    provinces, settlements = map(list, zip(*profile.places))
-
-    def phone(side: str) -> Column:
-        subscriber = draws.between(f"{side}_number", 1_000_000, 9_999_999)
-        return F.concat(draws.weighted(f"{side}_prefix", profile.phone_prefixes), subscriber.cast("string"))
-
-    details = {
-        "network": draws.weighted("network", profile.networks),
-        "currency": draws.weighted("currency", profile.currencies),
-        "amount": F.when(is_fraud, fraud_amount).otherwise(legitimate_amount).cast(MONEY),
-        "timestamp": plus_seconds(moment(f"{profile.year}-01-01"), second),
-        "province": F.get(F.lit(provinces), place),
-        "urban_rural": F.get(F.lit(settlements), place),
-        "channel": draws.weighted("channel", profile.channels),
-        "sender_phone": phone("sender"),
-        "receiver_phone": phone("receiver"),
-        "reference_number": F.format_string(f"{profile.reference_prefix}{profile.year}%08d", "transaction_index"),
-    }
-    return with_random_labels(typed, draws, profile.types).withColumns(details).select(*COLUMNS[FEED])
-
-
-def calibrate(feed: DataFrame, profile: FeedProfile = DEFAULT_PROFILE) -> FeedProfile:
-    """`profile` with the type shares, fraud rates and category mixes measured in a real feed.
-
-    Rare values are left out: they are mostly misspellings, and could give away a real record.
-    Whatever the feed says nothing about stays as in `profile`.
-    """
-    least_rows = COMMON_SHARE * feed.count()
-
-    def measure(columns: Sequence[str]) -> dict:
-        groups = feed.dropna(subset=list(columns)).groupBy(*columns)
-        common = groups.agg(F.count("*").alias("rows"), F.avg(F.col("is_fraud").cast("int")).alias("fraud_rate"))
-        found = sorted(common.where(F.col("rows") >= least_rows).collect())
-        return {row[0] if len(columns) == 1 else row[: len(columns)]: row for row in found}
-
-    mixes = {
-        "networks": ["network"],
-        "currencies": ["currency"],
-        "channels": ["channel"],
-        "places": ["province", "urban_rural"],
-    }
-    seen_types, *seen = map_concurrently(feed.sparkSession, measure, [["transaction_type"], *mixes.values()])
-    changes = {mix: {value: row.rows for value, row in found.items()} for mix, found in zip(mixes, seen)}
-    changes["types"] = {
-        name: replace(kind, share=seen_types[name].rows, fraud_rate=seen_types[name].fraud_rate or 0.0)
-        for name, kind in profile.types.items()
-        if name in seen_types
-    }
-    return replace(profile, **{name: change for name, change in changes.items() if change})
-
-
-@job
-def generate_feed(spark: SparkSession, rows: int, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Publish a labelled feed of any size in the default market profile, and return it."""
-    feed = synthesize(spark.range(1, rows + 1).toDF("transaction_index"), seed=seed)
-    return open_output(spark, output).publish(replace={FEED: feed})[FEED].read(spark)
-
-
-@job
-def synthetic_feed(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Make a shareable stand-in for the feed: the same size, repeats and mix, but no real record."""
-    feed = read_table(spark, location, FEED)
-    return synthesize(feed, calibrate(feed), seed)
-
-
 @job
 def weighted_assign(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give each transaction a channel at random, in the market's proportions and repeatably."""
-    channel = Draws("transaction_id", seed).weighted("channel", DEFAULT_PROFILE.channels)
+    channel = Draws("transaction_id", seed).weighted("channel", CHANNEL_SHARES)
     return read_table(spark, location, TRANSACTIONS).select("transaction_id", channel.alias("assigned_channel"))
 
 
