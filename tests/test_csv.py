@@ -11,9 +11,9 @@ import pytest
 
 from tests.support.compare import assert_same_rows, dicts, keyed
 from tests.support.tables import read_rows, write_tables
-from walletwatch.loading.feed import EXPORT_MARK, export_feed_csv, read_export
+from walletwatch.loading.feed import EXPORT, export_feed_csv, read_feed
 from walletwatch.loading.ingest import KEYED_LEDGER, REJECTED_FEED_LINES, ingest_feed_csv, ingest_ledger_csv
-from walletwatch.sources.csv_files import read_csv, read_delivery, read_lines
+from walletwatch.sources.csv_files import read_csv, read_lines
 from walletwatch.sources.schemas import COLUMNS, FEED, LEDGER
 from walletwatch.sources.store import Store
 
@@ -160,10 +160,10 @@ def test_export_round_trips_and_a_rerun_replaces_it(spark, awkward, small_dir, t
     assert_same_rows(export_feed_csv(spark, write_tables(tmp_path, files=2, transactions_raw=feed), output), expected)
 
     exports = Store(spark, output)
-    folder = Path(output) / exports.marks[EXPORT_MARK]
-    assert read_export(exports).count() == len(feed)
+    folder = Path(exports.attachments[EXPORT].removeprefix("file:"))
+    assert read_feed(spark, small_dir, output).rows.count() == len(feed) and len(exports.unused_folders()) == 1
     assert {path.read_text().partition("\n")[0] for path in folder.glob("*.csv")} == {",".join(COLUMNS[FEED])}
-    assert_same_rows(read_delivery(spark, str(folder), FEED, "csv"), expected)
+    assert_same_rows(read_feed(spark, small_dir, str(folder), "csv").rows, expected)
 
 
 def test_an_empty_feed_is_exported(spark, empty_dir):
@@ -182,3 +182,16 @@ def test_csv_that_does_not_fit_fails_instead_of_being_misread(spark, tmp_path, s
     (tmp_path / "b.csv").write_text(second_file)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path), LEDGER).collect()
+
+
+def test_only_files_with_line_breaks_in_values_are_read_whole(spark, tmp_path):
+    header = "transaction_index,reference_number\n"
+    (tmp_path / "broken line.csv").write_text(f'{header}0,"two\nlines"\n')
+    (tmp_path / "plain.csv").write_text(header + "".join(f"{index},one line\n" for index in range(1, 400)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = read_csv(spark, str(tmp_path), FEED).selectExpr("*", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [row.reference_number for row in sorted(rows)] == ["two\nlines"] + ["one line"] * 399
+    assert len({row.task for row in rows if row.transaction_index}) > 1

@@ -5,6 +5,8 @@ import pytest
 
 from tests.support.compare import assert_binomial, assert_same_rows, dicts, keyed
 from tests.support.tables import read_rows, write_tables
+from walletwatch.loading.feed import export_feed_csv
+from walletwatch.loading.ingest import ingest_feed_csv
 from walletwatch.loading.linking import DEVICE_MODELS, MissingDimensionError
 from walletwatch.loading.loads import FEED_QUARANTINE, device_fanout, incremental_load, load_warehouse
 from walletwatch.loading.repairs import backfill_created_at, label_upsert, remove_reloaded_transactions
@@ -76,6 +78,23 @@ def test_load_is_the_same_after_stops_reruns_and_reordering(
     assert len(stored(spark, output, TRANSACTIONS)) == len(awkward[TRANSACTIONS]) + len(awkward[FEED])
 
 
+def test_a_loaded_warehouse_takes_the_same_feed_again_in_a_new_output(spark, awkward, first_load, output):
+    loaded_once, first_rows = first_load
+    first_id, size = first_rows[-1]["transaction_id"] + 1, len(first_rows)
+    for _ in range(2):
+        again = keyed(load_warehouse(spark, loaded_once, output), "transaction_id")
+        assert sorted(again) == list(range(first_id, first_id + size))
+    assert len(stored(spark, output, TRANSACTIONS)) == len(awkward[TRANSACTIONS]) + 2 * size
+
+
+@pytest.mark.parametrize("deliver", [export_feed_csv, ingest_feed_csv])
+def test_a_delivery_made_twice_loads_each_row_once(spark, small_dir, output, deliver):
+    deliver(spark, small_dir, output)
+    sound = [row for row in dicts(deliver(spark, small_dir, output)) if not row.get("reject_reason")]
+    loaded = dicts(load_warehouse(spark, small_dir, feed=output))
+    assert Counter(row["transaction_index"] for row in loaded) == Counter(row["transaction_index"] for row in sound)
+
+
 def test_picks_are_uniform_even_for_identical_rows(spark, tmp_path, output):
     loaded = load_warehouse(spark, write_tables(tmp_path, files=3, **TINY_WAREHOUSE), output).collect()
     assert sorted(row.transaction_id for row in loaded) == list(range(1, 6_001))

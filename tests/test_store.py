@@ -1,5 +1,7 @@
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +34,21 @@ def test_the_second_of_two_competing_commits_fails(spark, output):
     assert Store(spark, output).marks == {"winner": "first"}
 
 
+def test_of_many_racing_commits_exactly_one_succeeds(spark, output):
+    racers = 8
+    start = Barrier(racers)
+
+    def race(store: Store, name: int) -> None:
+        start.wait()
+        store.commit(marks={"winner": name})
+
+    for _ in range(20):
+        with ThreadPoolExecutor(racers) as pool:
+            attempts = [pool.submit(race, Store(spark, output), name) for name in range(racers)]
+        winners = [name for name, attempt in enumerate(attempts) if not isinstance(attempt.exception(), FileExistsError)]
+        assert winners == [Store(spark, output).marks["winner"]]
+
+
 def test_a_copy_shares_the_files_of_its_source_and_leaves_it_alone(spark, awkward_dir, output):
     files_before = sorted(Path(awkward_dir).rglob("*"))
     open_copy(spark, awkward_dir, output).publish(append={"agents": spark.range(100, 101).toDF("agent_id")})

@@ -1,7 +1,7 @@
 """The transaction feed: reading it, judging its rows, summarising it and exporting it."""
 
 import logging
-import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,14 +10,36 @@ from walletwatch.functions.arithmetic import rounded_percentage
 from walletwatch.functions.literals import small_table
 from walletwatch.operators.ranking import position
 from walletwatch.registry import job
-from walletwatch.sources import files
 from walletwatch.sources.csv_files import read_csv, write_csv
-from walletwatch.sources.schemas import FEED
+from walletwatch.sources.schemas import FEED, ddl
 from walletwatch.sources.store import Store, open_output, read_table
 
 logger = logging.getLogger(__name__)
 
-EXPORT_MARK = "feed_export"
+EXPORT = "feed_export"
+
+
+class Delivery(NamedTuple):
+    """The rows of a delivered feed, and whether reading them means parsing text."""
+
+    rows: DataFrame
+    is_csv: bool = False
+
+
+def read_feed(spark: SparkSession, location: str, feed: str | None = None, feed_format: str = "parquet") -> Delivery:
+    """What lies at `feed`, or by default the feed table at `location`.
+
+    `feed` is a path of 'parquet' or headed 'csv' files, or the output of an export or ingest job, of which
+    the latest version counts.
+    """
+    store = Store(spark, feed or location)
+    if feed and not store.version:
+        if feed_format == "csv":
+            return Delivery(read_csv(spark, feed, FEED), is_csv=True)
+        return Delivery(spark.read.load(feed, feed_format, ddl(FEED)))
+    if EXPORT in store.attachments and (feed_format == "csv" or FEED not in store.tables):
+        return Delivery(read_csv(spark, store.attachments[EXPORT], FEED, multi_line=True), is_csv=True)
+    return Delivery(store.read(FEED))
 
 
 def has_reference() -> Column:
@@ -83,16 +105,11 @@ def export_feed_csv(spark: SparkSession, location: str, output: str | None = Non
     """Export the feed as headed CSV files, and return the rows read back from them.
 
     The files go to a new folder under `output`, which replaces the earlier export once it is complete.
+    Loads that are given `output` as their feed read the current export only.
     """
     exports = open_output(spark, output)
-    folder = f"csv-{uuid.uuid4().hex}"
-    write_csv(read_table(spark, location, FEED), files.join(exports.location, folder))
-    exports.commit(marks={EXPORT_MARK: folder})
-    logger.info("the current export is %s", files.join(exports.location, folder))
-    return read_export(exports)
-
-
-def read_export(exports: Store) -> DataFrame:
-    """The rows of the current CSV export."""
-    folder = files.join(exports.location, exports.marks[EXPORT_MARK])
-    return read_csv(exports.spark, folder, FEED, multi_line=True)
+    folder = exports.fresh_folder(EXPORT)
+    write_csv(read_table(spark, location, FEED), folder)
+    exports.commit(attach={EXPORT: folder})
+    logger.info("the current export is %s", folder)
+    return read_csv(spark, folder, FEED, multi_line=True)

@@ -3,11 +3,13 @@
 Each load is one commit: devices, transactions and labels appear together or not at all.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletwatch.functions.draws import DEFAULT_SEED, Draws
-from walletwatch.loading.feed import reject_reason, unusable_records
+from walletwatch.loading.feed import Delivery, read_feed, reject_reason, unusable_records
 from walletwatch.loading.linking import (
     MissingDimensionError,
     Parties,
@@ -22,23 +24,24 @@ from walletwatch.loading.linking import (
 from walletwatch.operators.joins import lookup, prefilter
 from walletwatch.operators.ranking import Numbered, number_rows
 from walletwatch.registry import job
-from walletwatch.session import materialize, run_concurrently
-from walletwatch.sources.csv_files import read_delivery
+from walletwatch.session import materialize, materialize_measured, run_concurrently
 from walletwatch.sources.schemas import ACCOUNTS, CUSTOMERS, DEVICES, FEED, LABELS, TRANSACTIONS
-from walletwatch.sources.store import Store, open_copy, read_table
+from walletwatch.sources.store import RECEIPT_PREFIX, Store, open_copy, read_table
 
 FEED_QUARANTINE = "feed_quarantine"
 # The warehouse takes places from the sender's customer and does not keep phone numbers.
 UNSTORED_FEED_COLUMNS = ("province", "urban_rural", "sender_phone", "receiver_phone")
 
 
-def load_all(warehouse: Store, feed: DataFrame, load_id: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def load_all(warehouse: Store, delivery: Delivery, load_id: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Append every feed row with its label, after registering new devices; return the rows as stored.
 
-    A load whose `load_id` the warehouse has seen is not done again. The default id is a digest of the
-    feed's content, so give an id of your own to load the same delivery twice on purpose.
+    A load whose `load_id` has been committed at this very location is a restart, and is not done again.
+    The default id is a digest of the feed's content. To load the same delivery twice on purpose, load into
+    a new output or give an id of your own.
     """
-    mark = f"load:{load_id or _digest(feed)}"
+    feed, digest = _with_digest(delivery)
+    mark = f"{RECEIPT_PREFIX}load:{load_id or digest()}"
     if mark not in warehouse.marks:
         written = warehouse.write_all(_full_load_tables(warehouse, feed, seed))
         receipt = {name: {**warehouse.describe(part), "rows_added": part.row_count} for name, part in written.items()}
@@ -49,9 +52,14 @@ def load_all(warehouse: Store, feed: DataFrame, load_id: str | None = None, seed
     return transactions.drop("created_at").join(labels, "transaction_id", "left")
 
 
-def _digest(feed: DataFrame) -> str:
-    rows, hash_total = feed.agg(F.count("*"), F.sum(F.xxhash64(*feed.columns).cast("decimal(20,0)"))).first()
-    return f"{rows}:{hash_total}"
+def _with_digest(delivery: Delivery) -> tuple[DataFrame, Callable[[], str]]:
+    """The rows, and a way to get their digest. CSV is parsed only once, and its digest taken in that pass."""
+    hash_total = F.sum(F.xxhash64(*delivery.rows.columns).cast("decimal(20,0)"))
+    digest = F.concat_ws(":", F.count("*"), hash_total)
+    if not delivery.is_csv:
+        return delivery.rows, lambda: delivery.rows.agg(digest).first()[0]
+    parsed, measures = materialize_measured(delivery.rows, digest=digest)
+    return parsed, lambda: measures["digest"]
 
 
 def _with_transaction_ids(warehouse: Store, feed: DataFrame) -> Numbered:
@@ -118,11 +126,6 @@ def _newly_rejected(warehouse: Store, feed: DataFrame) -> DataFrame:
     return rejected.subtract(warehouse.read(FEED_QUARANTINE)) if FEED_QUARANTINE in warehouse.tables else rejected
 
 
-def read_feed(spark: SparkSession, location: str, feed: str | None = None, feed_format: str = "parquet") -> DataFrame:
-    """The 'parquet' or 'csv' files at `feed`, or by default the feed table at `location`."""
-    return read_delivery(spark, feed, FEED, feed_format) if feed else read_table(spark, location, FEED)
-
-
 @job
 def load_warehouse(
     spark: SparkSession,
@@ -147,7 +150,8 @@ def incremental_load(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Load only the feed transactions that the warehouse lacks, so that reruns add nothing twice."""
-    return load_new(open_copy(spark, location, output), read_feed(spark, location, feed, feed_format), seed)
+    rows, is_csv = read_feed(spark, location, feed, feed_format)
+    return load_new(open_copy(spark, location, output), materialize(rows) if is_csv else rows, seed)
 
 
 @job

@@ -28,35 +28,34 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.select(*as_text).write.options(**_DIALECT).csv(folder, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, table: str, multi_line: bool | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
     """Read CSV files of one layout into the declared schema of `table`.
 
     Columns are bound by name, in any order and case; unknown ones are ignored and absent ones are
     null. A value that does not fit, or a file with another header, fails the read.
 
-    Files with line breaks inside values cannot be split between tasks. Unless `multi_line` says so, a
-    quick scan for unbalanced quotes finds out whether there are any.
+    A file with line breaks inside values cannot be split between tasks. Unless `multi_line` says that
+    all may have them, a quick scan for unbalanced quotes finds those that do, and only they are read whole.
     """
-    if multi_line is None:
-        multi_line = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-    declared = schemas.COLUMNS[table]
-    settings = {**_DIALECT, "mode": "FAILFAST", "multiLine": multi_line}
-    header = [name.lower() for name in spark.read.options(**settings).csv(path).columns]
+    declared, file_path = schemas.COLUMNS[table], F.col("_metadata.file_path")
+    header = [name.lower() for name in spark.read.options(**_DIALECT).csv(path).columns]
     logger.info("columns found in %s: %s", path, header)
     layout = ", ".join(f"`{name}` {declared.get(name, 'string')}" for name in header)
-    rows = spark.read.options(**settings).csv(path, schema=layout, enforceSchema=False)
+
+    def read(whole_files: bool) -> DataFrame:
+        reader = spark.read.options(**_DIALECT)
+        return reader.csv(path, schema=layout, enforceSchema=False, mode="FAILFAST", multiLine=whole_files)
+
+    rows = read(whole_files=multi_line)
+    if not multi_line:
+        unbalanced = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+        if names := [name for (name,) in unbalanced.select(file_path).distinct().collect()]:
+            rows = rows.where(~file_path.isin(names)).union(read(whole_files=True).where(file_path.isin(names)))
     return rows.select(
         *(name if name in header else F.lit(None).cast(data_type).alias(name) for name, data_type in declared.items())
     )
 
 
-def read_delivery(spark: SparkSession, path: str, table: str, file_format: str) -> DataFrame:
-    """Read the 'parquet' or headed 'csv' files at `path` into the declared schema of `table`."""
-    if file_format == "csv":
-        return read_csv(spark, path, table)
-    return spark.read.load(path, file_format, schemas.ddl(table))
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as the columns file_name, line_no (from 1) and line. Large files are read in parallel."""
     lines = materialize(

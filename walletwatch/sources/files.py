@@ -1,10 +1,15 @@
 """Small-file operations on any file system that Spark can reach."""
 
+import errno
+import os
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The errors by which a mount says that it has no hard links.
+NO_HARD_LINKS = (errno.EPERM, errno.ENOSYS, errno.EOPNOTSUPP)
+
 
 def join(folder: str, *names: str) -> str:
     """Append `names` to a path or URI."""
@@ -58,10 +63,26 @@ def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
+    is_placed = _place_unless_taken(file_system, draft, target)
+    file_system.delete(draft, False)
+    if not is_placed:
         raise FileExistsError(f"{path} was written by another run in the meantime")
 
 
+def _place_unless_taken(file_system: JavaObject, draft: JavaObject, target: JavaObject) -> bool:
+    """A rename on HDFS refuses to overwrite. On a mounted file system it does not, but a hard link does."""
+    if file_system.getUri().getScheme() == "file":
+        try:
+            os.link(*(file_system.makeQualified(path).toUri().getPath() for path in (draft, target)))
+            return True
+        except FileExistsError:
+            return False
+        except OSError as error:
+            if error.errno not in NO_HARD_LINKS:
+                raise
+    return not file_system.exists(target) and file_system.rename(draft, target)
+
+
 def remove(spark: SparkSession, own_folder: str) -> None:
     """Remove a scratch folder that this application created."""
     file_system, hadoop_path = _locate(spark, own_folder)

@@ -24,6 +24,7 @@ logger = logging.getLogger(__name__)
 VERSIONS_FOLDER = "_versions"
 DATA_PREFIX = "data-"
 PART = "part"
+RECEIPT_PREFIX = "receipt:"
 _URI_SCHEME = re.compile(r"[^/]+:")
 
 
@@ -58,7 +59,9 @@ class Store:
     starts out with the tables of `base`, sharing their files rather than copying them.
 
     `marks` are small JSON values committed together with the data. Jobs record there what they have
-    done, which is how a restart knows not to do it again.
+    done, which is how a restart knows not to do it again. Marks named with RECEIPT_PREFIX guard restarts
+    into this location only, so a copy does not inherit them. `attachments` are folders that are not
+    tables, such as a CSV export or a saved forest.
     """
 
     def __init__(self, spark: SparkSession, location: str, base: "Store | None" = None):
@@ -66,12 +69,14 @@ class Store:
         self.location = files.absolute(spark, location)
         self.version = 0
         self.tables: dict[str, Table] = {}
+        self.attachments: dict[str, str] = {}
         self.marks: dict[str, Any] = {}
         versions = files.list_names(spark, files.join(self.location, VERSIONS_FOLDER), "*.json")
         if versions:
             self._open_version(int(versions[-1].removesuffix(".json")))
         elif base:
-            self.tables, self.marks = dict(base.tables), dict(base.marks)
+            self.tables, self.attachments = dict(base.tables), dict(base.attachments)
+            self.marks = {name: mark for name, mark in base.marks.items() if not name.startswith(RECEIPT_PREFIX)}
         else:
             self._open_plain_folder()
 
@@ -83,7 +88,7 @@ class Store:
 
     def write(self, name: str, rows: DataFrame) -> Written:
         """Write `rows` to a fresh folder. Nobody sees them until they are committed."""
-        folder = self._fresh_folder(name)
+        folder = self.fresh_folder(name)
         observation = Observation()
         rows.observe(observation, F.count("*").alias("rows")).write.parquet(folder)
         row_count = observation.get["rows"]
@@ -96,7 +101,7 @@ class Store:
 
     def write_parts(self, name: str, rows: DataFrame, part: Column) -> dict[str, str]:
         """Write `rows` to one fresh folder per value of `part`, and return the folders by value."""
-        folder = self._fresh_folder(name)
+        folder = self.fresh_folder(name)
         rows.withColumn(PART, part).write.parquet(folder, partitionBy=PART)
         names = files.list_names(self.spark, folder, f"{PART}=*")
         return {part_of(name): files.join(folder, name) for name in names}
@@ -114,6 +119,7 @@ class Store:
         replace: Mapping[str, Table] | None = None,
         append: Mapping[str, Table] | None = None,
         marks: Mapping[str, Any] | None = None,
+        attach: Mapping[str, str] | None = None,
     ) -> None:
         """Make written folders and marks visible as one new version.
 
@@ -125,10 +131,14 @@ class Store:
         tables = dict(self.tables)
         for name, table in changed.items():
             tables[name] = Table(schemas.ddl(name) if name in schemas.COLUMNS else table.schema, table.folders)
-        all_marks = {**self.marks, **(marks or {})}
-        content = {"tables": {name: self.describe(table) for name, table in tables.items()}, "marks": all_marks}
+        all_marks, attachments = {**self.marks, **(marks or {})}, {**self.attachments, **(attach or {})}
+        content = {
+            "tables": {name: self.describe(table) for name, table in tables.items()},
+            "attachments": {name: self._relative(folder) for name, folder in attachments.items()},
+            "marks": all_marks,
+        }
         files.create_text(self.spark, self._version_file(self.version + 1), json.dumps(content, indent=1))
-        self.version, self.tables, self.marks = self.version + 1, tables, all_marks
+        self.version, self.tables, self.attachments, self.marks = self.version + 1, tables, attachments, all_marks
         logger.info("published version %d of %s", self.version, self.location)
 
     def publish(
@@ -149,27 +159,32 @@ class Store:
         Copies of this store, and jobs that are still running, may need them all the same.
         """
         used = {folder.partition(f"/{PART}=")[0] for table in self.tables.values() for folder in table.folders}
+        used |= set(self.attachments.values())
         written = (
             files.join(self.location, name, folder)
-            for name in self.tables
+            for name in (*self.tables, *self.attachments)
             for folder in files.list_names(self.spark, files.join(self.location, name), f"{DATA_PREFIX}*")
         )
         return [folder for folder in written if folder not in used]
 
     def describe(self, table: Table) -> dict[str, Any]:
         """A JSON form of `table`. The store's own folders are relative, so that it can be moved."""
-        return {"schema": table.schema, "folders": [path.removeprefix(f"{self.location}/") for path in table.folders]}
+        return {"schema": table.schema, "folders": list(map(self._relative, table.folders))}
 
     def resolve(self, description: Mapping[str, Any]) -> Table:
         """The inverse of `describe`."""
-        folders = (
-            path if _URI_SCHEME.match(path) else files.join(self.location, path) for path in description["folders"]
-        )
-        return Table(description["schema"], tuple(folders))
+        return Table(description["schema"], tuple(map(self._absolute, description["folders"])))
 
-    def _fresh_folder(self, name: str) -> str:
+    def fresh_folder(self, name: str) -> str:
+        """An unused path for new content of the table or attachment `name`."""
         return files.join(self.location, name, DATA_PREFIX + uuid.uuid4().hex)
 
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(f"{self.location}/")
+
+    def _absolute(self, path: str) -> str:
+        return path if _URI_SCHEME.match(path) else files.join(self.location, path)
+
     def _version_file(self, version: int) -> str:
         return files.join(self.location, VERSIONS_FOLDER, f"{version:010d}.json")
 
@@ -177,6 +192,7 @@ class Store:
         content = json.loads(files.read_text(self.spark, self._version_file(version)))
         self.version, self.marks = version, content["marks"]
         self.tables = {name: self.resolve(description) for name, description in content["tables"].items()}
+        self.attachments = {name: self._absolute(path) for name, path in content.get("attachments", {}).items()}
 
     def _open_plain_folder(self) -> None:
         for entry in files.list_names(self.spark, self.location, "{" + ",".join(schemas.COLUMNS) + "}.parquet"):
