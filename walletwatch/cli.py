@@ -19,13 +19,15 @@ OPTION_HELP = {
     "location": "folder of the input tables, or the output of an earlier job",
     "output": "where the job publishes its tables; a new scratch folder if left out",
     "database": "JSON file with the url and optional properties, connections and text_type of a database",
-    "feed": "path of a delivered feed, instead of the feed table at the location",
+    "feed": "delivered files, or the output of an export or ingest job, instead of the feed table at the location",
     "feed_format": "parquet or csv",
     "load_id": "name under which this load is done only once; a digest of the feed if left out",
     "csv_files": "path of headed CSV files, instead of the table at the location",
     "model": "where the trained model is saved",
     "month": "the one month to refresh, such as 2024-03",
     "query": "SQL whose result is extracted instead of the table",
+    "statement": "SQL for the database to run; by default it lists the analysable transactions",
+    "max_fit_rows": "most training rows, drawn in class proportion, that the deep forest is grown on",
     "key": "integer column on which the read is split",
     "seed": "seed of the random choices",
 }
