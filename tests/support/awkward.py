@@ -5,7 +5,7 @@ null sometimes is, references dangle, and one sender holds a third of all transa
 """
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 BIG_ID = 2**40
@@ -158,4 +158,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "agents": [{"agent_id": key} for key in [*range(1, 8), 50, 51]],
         "transactions_raw": make.with_repeats([make.feed_row(2 * number) for number in range(240)]),
         "balance_ledger": make.with_repeats([make.ledger_row() for _ in range(500)]),
+        "exchange_rates": [
+            {
+                "rate_id": key,
+                "currency": pick(["KvR", "KvR", "USD", "kvr", ""]),
+                "rate_date": pick([date(2024, 2, 1), date(2024, 2, 29), date(2024, 3, 10), date(2025, 1, 1)]),
+                "usd_per_unit": pick([Decimal(rate) for rate in ("0.5", "0.333333", "1.000001", "0", "-0.7")]),
+            }
+            for key in range(60)
+        ],
     }

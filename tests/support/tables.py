@@ -18,6 +18,7 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(18,2)": pa.decimal128(18, 2),
+    "decimal(18,6)": pa.decimal128(18, 6),
 }
 
 

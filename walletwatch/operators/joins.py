@@ -17,6 +17,10 @@ PIECES_PER_PARTITION = 4
 # A key seen less often than this in the sample is too small to matter, whatever its share.
 MIN_SAMPLED_ROWS = 5
 MAX_HOT_KEYS = 5_000
+REMEMBERED_SAMPLES = 64
+MAX_LISTED_KEYS = 1_000
+
+_remembered_pieces: dict[tuple[int, int, int], dict[int, int]] = {}
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -38,7 +42,8 @@ class HotKeys:
     """The key values that would unbalance a shuffle, and how to spread them.
 
     They are found in a sample of `rows` when first needed. The sample only steers the layout of the
-    work: the rows of a key that it misses are still processed in full.
+    work: the rows of a key that it misses are still processed in full. Its outcome is remembered for as
+    long as the files behind `rows` keep their size, so one version of a table is sampled once per key.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
@@ -65,11 +70,14 @@ class HotKeys:
     def _pieces_by_hash(self) -> dict[int, int]:
         if self._rows.isStreaming:
             return {}
-        # PySpark ignores the seed unless the fraction is passed by name too.
-        sample = self._rows.select(self._key_hash.alias("key_hash")).sample(fraction=SAMPLE_SHARE, seed=0)
-        counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        piece = counts.pop(None, 0) / (PIECES_PER_PARTITION * shuffle_partitions(self._rows.sparkSession))
-        return {key: math.ceil(rows / piece) for key, rows in counts.items() if rows > max(piece, MIN_SAMPLED_ROWS)}
+        hashes = self._rows.select(self._key_hash.alias("key_hash"))
+        partitions = shuffle_partitions(hashes.sparkSession)
+        version = hashes.semanticHash(), input_bytes(hashes), partitions
+        if (pieces := _remembered_pieces.get(version)) is None:
+            if len(_remembered_pieces) >= REMEMBERED_SAMPLES:
+                _remembered_pieces.clear()
+            pieces = _remembered_pieces[version] = _sample_pieces(hashes, partitions)
+        return pieces
 
     @cached_property
     def _pieces(self) -> Column:
@@ -78,6 +86,14 @@ class HotKeys:
         return F.when(self.is_hot, F.map_from_arrays(hashes, pieces)[self._key_hash]).otherwise(1)
 
 
+def _sample_pieces(hashes: DataFrame, partitions: int) -> dict[int, int]:
+    # PySpark ignores the seed unless the fraction is passed by name too.
+    sample = hashes.sample(fraction=SAMPLE_SHARE, seed=0)
+    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    piece = counts.pop(None, 0) / (PIECES_PER_PARTITION * partitions)
+    return {key: math.ceil(rows / piece) for key, rows in counts.items() if rows > max(piece, MIN_SAMPLED_ROWS)}
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -109,3 +125,18 @@ def prefilter(facts: DataFrame, partners: DataFrame, on: str) -> DataFrame:
     """
     keys = partners.select(on).distinct()
     return facts.join(F.broadcast(keys), on, "left_semi") if fits_broadcast(keys) else facts
+
+
+def in_range_of(rows: DataFrame, key: str) -> Column:
+    """Whether `key` lies between its lowest and highest value in `rows`: a filter that scans can skip files by."""
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(F.lit(lowest), F.lit(highest))
+
+
+def with_keys_of(stored: DataFrame, partners: DataFrame, on: str) -> DataFrame:
+    """The `stored` rows whose key is among `partners`. A list or range of these keys is pushed into the scan."""
+    keys = partners.select(on).dropna().distinct()
+    listed = [key for (key,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return stored.where(F.col(on).isin(listed))
+    return stored.where(in_range_of(partners, on)).join(keys, on, "left_semi").select(*stored.columns)

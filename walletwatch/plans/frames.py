@@ -5,11 +5,13 @@ a single lookup and are shuffled by sender at most once. Where many jobs read th
 warehouse, `prejoin_warehouse` stores that join so that none of them has to repeat it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletwatch.functions.clock import time_parts
-from walletwatch.operators.joins import input_bytes, lookup
+from walletwatch.operators.joins import fits_broadcast, input_bytes, lookup
 from walletwatch.registry import job
 from walletwatch.sources.schemas import ACCOUNTS, COLUMNS, CUSTOMERS, DEVICES, LABELS, LOCATIONS, TRANSACTIONS
 from walletwatch.sources.store import Store, open_copy
@@ -72,6 +74,21 @@ def analysable_transactions(warehouse: Store) -> DataFrame:
     return rows.withColumns(time_parts("transaction_timestamp"))
 
 
+def analysable_totals(warehouse: Store, keys: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
+    """Additive aggregates of the analysable transactions by `keys`, which are details of their senders.
+
+    Transactions are summed per sender before they meet these details. That spares a second shuffle of all
+    of them, and leaves no sender hot.
+    """
+    measures = [measure.alias(name) for name, measure in sums.items()]
+    if _is_prejoined(warehouse):
+        return analysable_transactions(warehouse).groupBy(*keys).agg(*measures)
+    per_sender = labelled_transactions(warehouse).groupBy("sender_account_id").agg(*measures)
+    details = senders(warehouse)
+    described = per_sender.join(F.broadcast(details) if fits_broadcast(details) else details, "sender_account_id")
+    return described.groupBy(*keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sums))
+
+
 def read_analysable(spark: SparkSession, location: str) -> DataFrame:
     """`analysable_transactions` of the warehouse at `location`."""
     return analysable_transactions(Store(spark, location))

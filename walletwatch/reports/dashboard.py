@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from walletwatch.functions.arithmetic import mean_money, percentage, total_money
 from walletwatch.functions.clock import moment, period_start
+from walletwatch.operators.joins import in_range_of
 from walletwatch.plans.frames import enrich, labelled_transactions, read_analysable
 from walletwatch.registry import job
 from walletwatch.reports.rates import fraud_counts, fraud_rate
 from walletwatch.sources.schemas import ACCOUNTS, TRANSACTIONS
-from walletwatch.sources.store import Store, Table, open_output, part_of, schema_of
+from walletwatch.sources.store import Store, Table, open_output, part_of, read_table, schema_of
 
 DASHBOARD = "dashboard"
 
@@ -51,7 +52,9 @@ def dashboard_refresh(
     kept = []
     if month:
         first_day = date.fromisoformat(f"{month}-01")
-        rows = rows.where(_in_month(first_day))
+        # Ids are serial, so the month's range of them lets the scan skip most of the label table.
+        of_month = read_table(spark, location, TRANSACTIONS).where(_in_month(first_day))
+        rows = rows.where(_in_month(first_day) & in_range_of(of_month, "transaction_id"))
         stored = dashboard.tables[DASHBOARD].folders if DASHBOARD in dashboard.tables else ()
         kept = [folder for folder in stored if part_of(folder) != first_day.isoformat()]
 

@@ -3,21 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from walletwatch.functions.arithmetic import finite, holds, mean_money, percentage, rounded_percentage
+from walletwatch.functions.arithmetic import MONEY, finite, holds, percentage, rounded_percentage, rounded_ratio
 from walletwatch.operators.ranking import position
-from walletwatch.plans.frames import analysable_transactions, read_analysable, with_device_flag
+from walletwatch.plans.frames import analysable_totals, analysable_transactions, read_analysable, with_device_flag
 from walletwatch.registry import job
 from walletwatch.sources.schemas import TRANSACTIONS
 from walletwatch.sources.store import Store
 
 
+def _counts() -> dict[str, Column]:
+    return {"total_transactions": F.count("*"), "fraud_cases": F.count_if("is_fraud")}
+
+
+def _fraud_amounts() -> dict[str, Column]:
+    amount = F.when(F.col("is_fraud"), F.col("amount"))
+    return {"fraud_amount": F.sum(amount), "fraud_cases_with_amount": F.count(amount)}
+
+
 def fraud_counts(rows: DataFrame, *keys: Column | str, **measures: Column) -> DataFrame:
     """total_transactions, fraud_cases and any further aggregates per group of `keys`."""
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("total_transactions"),
-        F.count_if("is_fraud").alias("fraud_cases"),
-        *(measure.alias(name) for name, measure in measures.items()),
-    )
+    return rows.groupBy(*keys).agg(*(measure.alias(name) for name, measure in (_counts() | measures).items()))
 
 
 def fraud_rate(rounded: bool = False) -> Column:
@@ -26,25 +31,34 @@ def fraud_rate(rounded: bool = False) -> Column:
     return rate(F.col("fraud_cases"), F.col("total_transactions")).alias("fraud_rate")
 
 
-def rank_by_fraud_rate(rows: DataFrame, *keys: str, **measures: Column) -> DataFrame:
-    """`fraud_counts` per category with the rounded rate and a position, worst first."""
+def rank_by_fraud_rate(counts: DataFrame, *keys: str, **measures: Column) -> DataFrame:
+    """The rows of `fraud_counts` with the rounded rate, any further `measures` and a position, worst first."""
     return (
-        fraud_counts(rows, *keys, **measures)
-        .select(*keys, "total_transactions", "fraud_cases", fraud_rate(rounded=True), *measures)
+        counts.withColumns(measures)
+        .select(*keys, *_counts(), fraud_rate(rounded=True), *measures)
         .withColumn("position", position("fraud_rate", keys))
         .orderBy("position")
     )
 
 
+def _ranked_provinces(counts: DataFrame) -> DataFrame:
+    mean = rounded_ratio(F.col("fraud_amount"), F.col("fraud_cases_with_amount")).cast(MONEY)
+    return rank_by_fraud_rate(counts, "province", avg_fraud_amount=mean)
+
+
+def _ranked_networks(counts: DataFrame) -> DataFrame:
+    ranked = rank_by_fraud_rate(counts, "network")
+    return ranked.withColumnsRenamed({"total_transactions": "total", "fraud_cases": "fraud"})
+
+
 def province_rates(rows: DataFrame) -> DataFrame:
     """Provinces by fraud rate, with the mean amount of their fraud."""
-    return rank_by_fraud_rate(rows, "province", avg_fraud_amount=mean_money(F.when(F.col("is_fraud"), F.col("amount"))))
+    return _ranked_provinces(fraud_counts(rows, "province", **_fraud_amounts()))
 
 
 def network_rates(rows: DataFrame) -> DataFrame:
     """Networks by fraud rate."""
-    ranked = rank_by_fraud_rate(rows, "network")
-    return ranked.withColumnsRenamed({"total_transactions": "total", "fraud_cases": "fraud"})
+    return _ranked_networks(fraud_counts(rows, "network"))
 
 
 def hourly_rates(rows: DataFrame) -> DataFrame:
@@ -57,7 +71,7 @@ def fraud_overview(spark: SparkSession, location: str) -> DataFrame:
     """Count the analysable transactions, the fraud among them, and the transactions left out."""
     warehouse = Store(spark, location)
     stored = warehouse.read(TRANSACTIONS).agg(F.count("*")).scalar()
-    return fraud_counts(analysable_transactions(warehouse)).select(
+    return analysable_totals(warehouse, [], _counts()).select(
         "*", fraud_rate(rounded=True), (stored - F.col("total_transactions")).alias("excluded_transactions")
     )
 
@@ -65,13 +79,13 @@ def fraud_overview(spark: SparkSession, location: str) -> DataFrame:
 @job
 def fraud_by_province(spark: SparkSession, location: str) -> DataFrame:
     """Rank the senders' provinces by fraud rate, with volume and mean fraud amount."""
-    return province_rates(read_analysable(spark, location))
+    return _ranked_provinces(analysable_totals(Store(spark, location), ["province"], _counts() | _fraud_amounts()))
 
 
 @job
 def fraud_by_network(spark: SparkSession, location: str) -> DataFrame:
     """Rank mobile networks by the fraud rate of what their accounts send."""
-    return network_rates(read_analysable(spark, location))
+    return _ranked_networks(analysable_totals(Store(spark, location), ["network"], _counts()))
 
 
 @job
@@ -83,8 +97,11 @@ def fraud_by_hour(spark: SparkSession, location: str) -> DataFrame:
 @job
 def geographic_hotspots(spark: SparkSession, location: str) -> DataFrame:
     """Rank the urban and rural parts of each province by fraud rate, beside their prior risk."""
-    rows = read_analysable(spark, location)
-    return rank_by_fraud_rate(rows, "province", "urban_rural", avg_risk_score=F.avg(finite("risk_score")))
+    area, risk, rows = ("province", "urban_rural"), finite("risk_score"), F.col("total_transactions")
+    by_risk = analysable_totals(Store(spark, location), [*area, "risk_score"], _counts())
+    mean_risk = F.try_divide(F.sum(risk * rows), F.sum(F.when(risk.isNotNull(), rows)))
+    counts = by_risk.groupBy(*area).agg(*(F.sum(name).alias(name) for name in _counts()), mean_risk.alias("mean_risk"))
+    return rank_by_fraud_rate(counts, *area, avg_risk_score=F.col("mean_risk"))
 
 
 @job

@@ -11,6 +11,7 @@ FEED = "transactions_raw"
 LEDGER = "balance_ledger"
 FEED_LINES = "feed_lines"
 LEDGER_LINES = "ledger_lines"
+EXCHANGE_RATES = "exchange_rates"
 
 WAREHOUSE_TABLES = (TRANSACTIONS, LABELS, ACCOUNTS, CUSTOMERS, LOCATIONS, DEVICES, AGENTS)
 
@@ -98,6 +99,7 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
     FEED_LINES: _LINE_COLUMNS,
     LEDGER_LINES: _LINE_COLUMNS,
+    EXCHANGE_RATES: {"rate_id": "bigint", "currency": "string", "rate_date": "date", "usd_per_unit": "decimal(18,6)"},
 }
 
 
