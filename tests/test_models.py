@@ -1,18 +1,25 @@
 """The model jobs against exactly solved models, brute-force metrics and held-out accuracy."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from decimal import Decimal
+from itertools import product
 from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.brute_force import ExactLogistic
-from tests.support.compare import assert_same_rows, dicts, keyed
+from tests.support.compare import assert_same_rows, dicts, keyed, plan_of
 from tests.support.tables import read_rows, run_sql, write_tables
-from walletwatch.models import explanations, serving, thresholds, training, validation
+from walletwatch.investigations.sequences import sender_velocity
+from walletwatch.loading.ingest import ingest_ledger_csv
+from walletwatch.models import batch_scoring, explanations, serving, studies, thresholds, training, validation
 from walletwatch.models.classifiers import Forest, ForestSettings, LogisticModel, MissingClassError
 from walletwatch.models.features import (
     LEDGER_FEATURES,
@@ -21,12 +28,15 @@ from walletwatch.models.features import (
     warehouse_feature_matrix,
 )
 from walletwatch.operators.logistic_fit import fit_together
-from walletwatch.operators.sampling import ClassSizes
+from walletwatch.operators.sampling import ClassSizes, at_most
+from walletwatch.plans.frames import analysis_frame
 from walletwatch.sources.csv_files import write_csv
-from walletwatch.sources.schemas import COLUMNS, LABELS, LEDGER, TRANSACTIONS
+from walletwatch.sources.schemas import ACCOUNTS, COLUMNS, LABELS, LEDGER, LEDGER_LINES, TRANSACTIONS
 from walletwatch.sources.store import Store, read_table
 from walletwatch.sql_text import sql_of
 
+PROBABILITIES = {"logistic_regression": "logistic_probability", "random_forest": "forest_probability"}
+
 
 def complete(rows: list[dict]) -> list[dict]:
     return [row for row in rows if None not in row.values()]
@@ -70,6 +80,17 @@ def saved_model(spark, medium_dir, tmp_path_factory) -> tuple[str, dict]:
     return location, keyed(serving.warehouse_logistic_coefficients(spark, medium_dir, location), "term")
 
 
+@pytest.fixture(scope="module")
+def warehouse_models(spark, medium_dir, tmp_path_factory) -> tuple[str, list[dict]]:
+    location = str(tmp_path_factory.mktemp("models"))
+    return location, dicts(training.warehouse_model_job(spark, medium_dir, location))
+
+
+@pytest.fixture(scope="module")
+def small_scores(spark, small_dir) -> dict[int, dict]:
+    return keyed(batch_scoring.best_model_scoring_job(spark, small_dir), "transaction_id")
+
+
 @pytest.fixture
 def noisy_rows(spark):
     """Rows in which `signal` tells the label apart nine times in ten, and the other features do not."""
@@ -179,8 +200,9 @@ def test_one_class_gives_no_coefficients_and_stops_the_comparison(spark, awkward
     location = write_tables(tmp_path, balance_ledger=[{**row, "isfraud": 0} for row in awkward[LEDGER]])
     assert serving.ledger_logistic_coefficients(spark, location).collect() == []
     assert {row.importance for row in training.ledger_feature_importance(spark, location).collect()} == {0}
-    with pytest.raises(MissingClassError, match="0 fraud"):
-        training.ledger_model_job(spark, location)
+    for job in (training.ledger_model_job, batch_scoring.train_ledger_forest):
+        with pytest.raises(MissingClassError, match="0 fraud"):
+            job(spark, location)
 
 
 def test_unlabelled_transactions_are_queued_by_the_saved_model(spark, medium_dir, saved_model, examples, tmp_path):
@@ -202,8 +224,8 @@ def test_unlabelled_transactions_are_queued_by_the_saved_model(spark, medium_dir
     assert [row["review_rank"] for row in in_order] == list(range(1, 301))
 
 
-def test_warehouse_models_find_fraud_in_held_out_rows(spark, medium_dir, warehouse_matrix, output):
-    comparison = training.warehouse_model_job(spark, medium_dir, output)
+def test_warehouse_models_find_fraud_in_held_out_rows(spark, medium_dir, warehouse_matrix, warehouse_models):
+    output, comparison = warehouse_models
     assert_comparison(comparison, Store(spark, output), warehouse_matrix, least_auc=0.78)
     ranked = ranked_features(Store(spark, output).read("feature_importance"), WAREHOUSE_FEATURES)
     assert "amount" in ranked[:2] and ranked.index("hour") < ranked.index("is_weekend")
@@ -214,7 +236,86 @@ def test_warehouse_models_find_fraud_in_held_out_rows(spark, medium_dir, warehou
         assert rescored[row.row_id]["probability"] == pytest.approx(row.logistic_regression)
 
 
-def test_ledger_models_find_fraud_in_held_out_csv_rows(spark, medium_dir, empty_dir, ledger_matrix, output, tmp_path):
+def test_saved_models_score_every_transaction_without_training(
+    spark, medium_dir, warehouse_models, warehouse_matrix, split, tmp_path
+):
+    model, comparison = warehouse_models
+    tables = {table: read_rows(medium_dir, table) for table in COLUMNS if table != LABELS}
+    known = next(row for row in tables[TRANSACTIONS] if row["transaction_id"] in split)
+    tables[TRANSACTIONS] += [{**known, "transaction_id": -1}, {**known, "transaction_id": -2, "channel": "telepathy"}]
+    scores = keyed(batch_scoring.score_with_best_model(spark, write_tables(tmp_path, **tables), model), "transaction_id")
+    assert len(scores) == len(tables[TRANSACTIONS]) and not scores[-2]["scorable"]
+    assert scores[-1] == scores[known["transaction_id"]] | {"transaction_id": -1, "split": None}
+    assert all(scores[row["transaction_id"]]["scorable"] == (None not in row.values()) for row in warehouse_matrix)
+    for row in Store(spark, model).read("test_scores").collect():
+        assert scores[row.row_id]["forest_probability"] == row.random_forest
+        assert scores[row.row_id]["logistic_probability"] == pytest.approx(row.logistic_regression)
+
+    best = max(comparison, key=lambda row: row["auc"])["model"]
+    for key, row in scores.items():
+        assert (row["best_model"], row["split"]) == (best, split.get(key, {}).get("split"))
+        assert row["prediction"] == (row[PROBABILITIES[best]] > 0.5 if row["scorable"] else None)
+
+
+def test_segment_errors_equal_counts_of_the_scores(spark, small_dir, small_scores):
+    cells = defaultdict(Counter)
+    for row in run_sql(small_dir, sql_of(analysis_frame)):
+        scores = small_scores[row["transaction_id"]]
+        for model, dimension in product(PROBABILITIES, studies.SEGMENT_DIMENSIONS if scores["split"] else ()):
+            predicted = scores[PROBABILITIES[model]] > 0.5 if scores["split"] == "test" else None
+            cells[model, dimension, row[dimension]][row["is_fraud"], predicted] += 1
+    expected = {}
+    for segment, counts in cells.items():
+        tp, fp, fn, tn = counts[True, True], counts[False, True], counts[True, False], counts[False, False]
+        shares = (part / (part + rest) if part + rest else None for part, rest in ((tp, fn), (tp, fp), (fp, tn)))
+        expected[segment] = (counts.total(), tp + fn + counts[True, None], tp, fp, fn, tn, *shares)
+    assert {row[:3]: row[3:] for row in studies.model_errors_by_segment(spark, small_dir).collect()} == expected
+
+
+def test_uplift_compares_fits_with_and_without_history(spark, small_dir, empty_dir, small_scores):
+    history = keyed(run_sql(small_dir, sql_of(sender_velocity)), "transaction_id")
+    rows = complete(run_sql(small_dir, sql_of(warehouse_feature_matrix)))
+    for row in rows:
+        row |= small_scores[row["transaction_id"]]
+        row |= {name: float(history[row["transaction_id"]][name]) for name in studies.VELOCITY_FEATURES}
+    train, test = ([row for row in rows if row["split"] == side] for side in ("train", "test"))
+    results = keyed(studies.velocity_model_uplift(spark, small_dir), "model")
+    for model, result in results.items():
+        assert (result["train_rows"], result["test_rows"], result["test_fraud"]) == (len(train), *size_of(test))
+        base_auc = brute_force.auc([row["label"] for row in test], [row[PROBABILITIES[model]] for row in test])
+        assert (result["base_auc"], result["uplift"]) == pytest.approx((base_auc, result["velocity_auc"] - base_auc))
+    exact = ExactLogistic(train, [*WAREHOUSE_FEATURES, *studies.VELOCITY_FEATURES])
+    assert results["logistic_regression"]["velocity_auc"] == pytest.approx(exact.auc(test), rel=0.005)
+    assert [row[1:] for row in studies.velocity_model_uplift(spark, empty_dir).collect()] == [(0, 0, 0, *[None] * 3)] * 2
+
+
+def test_deliveries_are_scored_by_the_saved_ledger_forest(spark, medium_dir, ledger_matrix, output, tmp_path):
+    model = str(tmp_path / "model")
+    scores = dicts(batch_scoring.ledger_delivery_scoring_job(spark, medium_dir, model, output))
+    ingested = {(row.file_name, row.line_no): row for row in ingest_ledger_csv(spark, medium_dir).collect()}
+    types = sorted({row["type"] for row in read_rows(medium_dir, LEDGER)} - {None})
+    large = np.quantile([row["amount"] for row in ledger_matrix if row["amount"] is not None], 0.95)
+    assert len(scores) == len(ingested) and {row["outcome"] for row in scores} == {"rejected", "unscorable", "scored"}
+    for row in scores:
+        line = ingested[row["file_name"], row["line_no"]]
+        features = ((line.amount or 0) > large, types.index(line.type) if line.type in types else None, line.isfraud)
+        assert tuple(row.values())[3:6] == ((None,) * 3 if line.reject_reason else features)
+        assert (row["outcome"] == "rejected") == bool(line.reject_reason)
+        assert row["prediction"] == (row["probability"] > 0.5 if row["outcome"] == "scored" else None)
+
+    judged, results = complete(scores), Store(spark, output)
+    auc = brute_force.auc([row["label"] for row in judged], [row["probability"] for row in judged])
+    assert 0.75 <= results.read("delivery_auc").first().auc == pytest.approx(auc)
+    assert results.read("delivery_classification_report").tail(1)[0].support == len(judged)
+    assert results.read("rejected_ledger_lines").dropna().count() == sum(row["outcome"] == "rejected" for row in scores)
+    only_lines = write_tables(tmp_path / "lines", ledger_lines=read_rows(medium_dir, LEDGER_LINES))
+    assert_same_rows(batch_scoring.score_ledger_delivery(spark, only_lines, model), scores)
+
+
+def test_ledger_models_find_fraud_in_held_out_csv_rows(
+    spark, medium_dir, empty_dir, ledger_matrix, output, tmp_path, caplog
+):
+    caplog.set_level("INFO", "walletwatch")
     ledger = read_table(spark, medium_dir, LEDGER)
     write_csv(ledger.select(*(name.upper() for name in sorted(ledger.columns))), str(tmp_path / "csv"))
     comparison = training.ledger_model_job(spark, empty_dir, output, csv_files=str(tmp_path / "csv"))
@@ -224,6 +325,12 @@ def test_ledger_models_find_fraud_in_held_out_csv_rows(spark, medium_dir, empty_
     ranked = ranked_features(Store(spark, output).read("feature_importance"), LEDGER_FEATURES)
     assert "orig_account_drained" in ranked[:6]
 
+    ((columns, shown),) = (record.args for record in caplog.records if record.msg.startswith("ledger columns"))
+    assert columns == list(COLUMNS[LEDGER]) and [len(row) for row in shown] == [len(columns)] * 2
+    sizes = comparison.first()
+    report = f"{sizes.train_rows} training rows; {sizes.test_rows} test rows with {sizes.test_fraud} fraud cases"
+    assert report in caplog.messages
+
 
 def test_warehouse_forest_scores_use_the_same_split(spark, medium_dir, split):
     scores = keyed(training.warehouse_forest_scores(spark, medium_dir), "transaction_id")
@@ -238,17 +345,65 @@ def test_ledger_forest_scores_keep_repeated_rows(spark, medium_dir, ledger_matri
     assert_only_test_rows_are_scored(scores, least_auc=0.75)
 
 
-@pytest.mark.parametrize("job", [training.warehouse_feature_importance, training.ledger_feature_importance])
-def test_forests_do_not_depend_on_row_order(spark, awkward_dir, reordered_dir, job):
-    assert_same_rows(job(spark, reordered_dir), dicts(job(spark, awkward_dir)))
+@pytest.mark.parametrize(
+    ("job", "matrix", "features"),
+    [
+        (training.warehouse_feature_importance, warehouse_feature_matrix, WAREHOUSE_FEATURES),
+        (training.ledger_feature_importance, ledger_feature_matrix, LEDGER_FEATURES),
+    ],
+)
+def test_importances_find_a_planted_cause_whatever_the_row_order(spark, awkward, tmp_path, job, matrix, features):
+    def is_fraud(row: dict) -> bool:
+        return (row["amount"] or 0) >= 100
+
+    planted = awkward | {
+        LABELS: [{**row, "is_fraud": is_fraud(row)} for row in awkward[TRANSACTIONS]],
+        LEDGER: [{**row, "isfraud": int(is_fraud(row))} for row in awkward[LEDGER]],
+    }
+    location = write_tables(tmp_path / "planted", files=2, **planted)
+    importances = job(spark, location)
+    assert ranked_features(importances, features)[0] == "amount"
+    train_rows, _ = train_size_of(complete(run_sql(location, sql_of(matrix))))
+    assert {row.train_rows for row in importances.collect()} == {train_rows}
+    reordered = write_tables(tmp_path / "reordered", files=3, **{name: rows[::-1] for name, rows in planted.items()})
+    assert_same_rows(job(spark, reordered), dicts(importances))
+
+
+def test_trees_have_the_same_settings_at_every_size_and_a_layout_that_ignores_the_cores(noisy_rows, monkeypatch):
+    def settings_and_tasks(estimator, examples):
+        settings = {parameter.name: value for parameter, value in estimator.extractParamMap().items()}
+        return settings, re.search(r"hashpartitioning\(row_id#\w+, (\d+)\)", plan_of(examples))[1]
+
+    def planned(rows: int, cores: int) -> list[tuple]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return Forest.fit(noisy_rows, ["signal"], ClassSizes(rows - 30, 30), ForestSettings(), seed=1).groves
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", settings_and_tasks)
+    small, large = planned(1_000, cores=2), planned(10**9, cores=2)
+    assert [settings for settings, _ in small] == [settings for settings, _ in large]
+    assert {(settings["minWeightFractionPerNode"], settings["maxBins"]) for settings, _ in large} == {(0, 128)}
+    assert planned(10**9, cores=4_000) == large
 
 
-def test_trees_on_large_inputs_have_a_bounded_size(spark, noisy_rows):
+def test_a_bounded_fit_draws_its_rows_in_class_proportion(noisy_rows):
+    sizes = ClassSizes.of(noisy_rows)
+    sample, sample_sizes = at_most(noisy_rows, "row_id", sizes, 100, seed=1)
+    assert ClassSizes.of(sample) == sample_sizes and (sample_sizes.total, sample_sizes.fraud) == (100, round(sizes.fraud / 20))
+    assert_same_rows(at_most(noisy_rows.repartition(3), "row_id", sizes, 100, seed=1)[0], dicts(sample))
+
+    forest = Forest.fit(noisy_rows, ["signal", "noise"], sizes, ForestSettings(trees=3, max_fit_rows=100), seed=1)
+    assert max(tree.numNodes for grove in forest.groves for tree in grove.trees) < 200
+    assert forest.score(noisy_rows).dropna().count() == sizes.total
+
+
+def test_a_reloaded_forest_gives_equal_probabilities_in_one_pass(spark, noisy_rows, output):
     features = ["signal", "noise", "other", "constant"]
-    settings = ForestSettings(trees=7, full_growth_rows=1_000, max_leaves=8)
-    forest = Forest.fit(noisy_rows, features, ClassSizes.of(noisy_rows), settings, seed=1)
-    leaves = [(tree.numNodes + 1) // 2 for grove in forest.groves for tree in grove.trees]
-    assert len(leaves) == 7 and max(leaves) <= 8
+    forest = Forest.fit(noisy_rows, features, ClassSizes.of(noisy_rows), ForestSettings(trees=7, max_depth=6), seed=1)
+    forest.save(spark, output)
+    rows = noisy_rows.withColumn("other", F.nullif("other", F.lit(0)))
+    scored = Forest.load(spark, output).score(rows)
+    assert "Exchange" not in plan_of(scored) and scored.collect() == forest.score(rows).collect()
+    assert {(row.other is None, row.probability is None) for row in scored.collect()} == {(True, True), (False, False)}
     importances = forest.importances(spark).collect()
     assert importances[0].feature == "signal" and importances[-1].importance == 0
 
@@ -297,6 +452,24 @@ def test_network_models_match_exact_ones(spark, medium_dir, examples):
         assert result[1:] == (*size_of(train), *size_of(test), own_auc, shared_auc)
 
 
+def test_two_hundred_networks_need_no_column_each(spark, awkward, tmp_path, monkeypatch):
+    # Large amounts are fraud on every other network and small ones on the rest, so only own models can learn it.
+    transactions = [
+        {"transaction_id": 100 * network + row, "sender_account_id": network, "amount": Decimal(10 + 90 * (row % 2))}
+        | {"transaction_timestamp": datetime(2024, 11 if row < 4 else 1, 1), "is_fraud": (row + network) % 2 == 0}
+        | {"currency": "USD", "transaction_type": "cash_in", "channel": "app"}
+        for network, row in product(range(200), range(64))
+    ]
+    accounts = [{"account_id": network, "customer_id": 1, "network": f"net {network}"} for network in range(200)]
+    location = write_tables(tmp_path, **awkward | {TRANSACTIONS: transactions, LABELS: transactions, ACCOUNTS: accounts})
+    fits, fit_keyed = [], validation.fit_keyed
+    monkeypatch.setattr(validation, "MODELS_PER_FIT", 150)
+    monkeypatch.setattr(validation, "fit_keyed", lambda *given: fits.append((len(given[2]), given[3])) or fit_keyed(*given))
+    results = validation.per_network_models(spark, location).collect()
+    assert [row[1:6] for row in results] == [(60, 30, 4, 2, 1.0)] * 200 and fits == [(2, 151), (1, 50)]
+    assert fmean(row.shared_auc for row in results) == 0.5
+
+
 def test_cross_validation_shares_its_folds_and_picks_the_best_mean(spark, medium_dir, examples):
     by_penalty = defaultdict(list)
     for row in sorted(validation.cross_validated_tuning(spark, medium_dir).collect()):

@@ -1,6 +1,7 @@
 """The two class-weighted fraud classifiers, trained with MLlib."""
 
 import math
+import operator
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -12,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletwatch.functions.literals import small_table
-from walletwatch.operators.sampling import ClassSizes
-from walletwatch.session import cached, map_concurrently, materialize
+from walletwatch.operators.sampling import ClassSizes, at_most
+from walletwatch.session import cached, map_concurrently
+from walletwatch.sources import files
 
 DECISION_THRESHOLD = 0.5
 MAX_ITERATIONS = 1_000
@@ -22,8 +24,7 @@ INTERCEPT = "intercept"
 GROVES = 5
 # Every task of a forest fit sends on statistics for all open nodes, so tasks should be large.
 MIN_TASKS = 2
-MIN_ROWS_PER_TASK = 250_000
-MAX_ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 500_000
 
 
 class MissingClassError(ValueError):
@@ -43,7 +44,7 @@ def predicted_fraud(probability: str = "probability") -> Column:
     return (F.col(probability) > DECISION_THRESHOLD).cast("int")
 
 
-def _vector(features: Sequence[str]) -> Column:
+def _vector(features: Sequence[Column | str]) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
 
 
@@ -105,20 +106,22 @@ class LogisticModel:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a random forest is grown. 30 is the greatest depth that MLlib allows.
+    """How a random forest is grown, the same at every size. 30 is the greatest depth that MLlib allows.
 
-    Fully grown trees grow in step with the data, and the forest has to fit into every scoring task.
-    Beyond `full_growth_rows` training rows, a leaf must therefore hold at least 1 / `max_leaves` of
-    the total weight. All rows are still used.
+    A feature can be split at `split_points` of its quantiles. Fraud lives in the long tail of the amounts,
+    which MLlib's default of 32 would leave in a single bin.
+
+    Fully grown trees grow in step with their rows, and the forest has to fit into every scoring task.
+    `max_fit_rows` bounds the training rows that it is grown on; they are drawn in class proportion.
     """
 
     trees: int = 100
     max_depth: int = 30
     min_leaf_rows: int = 1
-    full_growth_rows: int = 250_000
-    max_leaves: int = 10_000
+    split_points: int = 128
+    max_fit_rows: int | None = None
 
-    def estimators(self, feature_count: int, train_rows: int, seed: int) -> list[RandomForestClassifier]:
+    def estimators(self, feature_count: int, seed: int) -> list[RandomForestClassifier]:
         """One estimator per grove, each with its share of the trees and a seed of its own."""
         seeds = random.Random(seed)
         return [
@@ -127,7 +130,7 @@ class ForestSettings:
                 numTrees=len(range(grove, self.trees, GROVES)),
                 maxDepth=self.max_depth,
                 minInstancesPerNode=self.min_leaf_rows,
-                minWeightFractionPerNode=1 / self.max_leaves if train_rows > self.full_growth_rows else 0.0,
+                maxBins=self.split_points,
                 featureSubsetStrategy=str(math.isqrt(feature_count)),
                 impurity="gini",
                 seed=seeds.getrandbits(31),
@@ -142,9 +145,8 @@ class ForestSettings:
 class Forest:
     """A fitted random forest, held as a few `groves` of trees, and the names of its features.
 
-    MLlib serializes all trees of a model in one thread, for every level grown and again for scoring.
-    Trees are independent, so growing and scoring several smaller models side by side gives the same
-    kind of forest in a fraction of the time.
+    MLlib serializes all trees of a model in one thread, for every level grown. Trees are independent, so
+    growing several smaller models side by side gives the same kind of forest in a fraction of the time.
     """
 
     groves: Sequence[RandomForestClassificationModel]
@@ -158,29 +160,43 @@ class Forest:
         if not sizes.total:
             raise MissingClassError("there are no complete rows to train on")
         spark = rows.sparkSession
-        affordable = min(spark.sparkContext.defaultParallelism, sizes.total // MIN_ROWS_PER_TASK)
-        tasks = max(MIN_TASKS, affordable, sizes.total // MAX_ROWS_PER_TASK)
-        # Bootstrap draws follow the order of rows in each task, so that order is fixed here.
+        if settings.max_fit_rows:
+            rows, sizes = at_most(rows, "row_id", sizes, settings.max_fit_rows, seed)
+        tasks = max(MIN_TASKS, math.ceil(sizes.total / ROWS_PER_TASK))
+        # Bootstrap draws follow the order of rows in each task, so that depends on the rows alone, not on the cluster.
         arranged = rows.repartition(tasks, "row_id").sortWithinPartitions("row_id")
         with cached(_weighted_examples(arranged, features, sizes)) as examples:
-            estimators = settings.estimators(len(features), sizes.total, seed)
+            estimators = settings.estimators(len(features), seed)
             return cls(map_concurrently(spark, lambda estimator: estimator.fit(examples), estimators), features)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Forest":
+        """The inverse of `save`."""
+        paths = [files.join(folder, name) for name in files.list_names(spark, folder, "grove-*")]
+        features = files.read_text(spark, files.join(folder, "features.txt")).split()
+        return cls(map_concurrently(spark, RandomForestClassificationModel.load, paths), features)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the forest to a new folder, each grove in MLlib's own format."""
+        paths = {files.join(folder, f"grove-{number:03d}"): grove for number, grove in enumerate(self.groves)}
+        map_concurrently(spark, lambda path: paths[path].save(path), paths)
+        files.create_text(spark, files.join(folder, "features.txt"), "\n".join(self.features))
+
     @property
     def tree_count(self) -> int:
         return sum(grove.getNumTrees for grove in self.groves)
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the fraud `probability` to stored rows that have a unique `row_id`."""
-
-        def votes_of(grove: RandomForestClassificationModel) -> DataFrame:
-            voted = grove.transform(rows.select("row_id", _vector(self.features)), {grove.rawPredictionCol: "votes"})
-            return materialize(voted.select("row_id", vector_to_array("votes")[1].alias("votes")))
-
-        votes = reduce(DataFrame.union, map_concurrently(rows.sparkSession, votes_of, self.groves))
+    def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        """Add the fraud probability as `name`, in one pass and without a shuffle. It is null where a feature is."""
+        is_complete = reduce(operator.and_, map(F.isnotnull, self.features))
+        voted, ballots = rows.select("*", _vector(list(map(F.zeroifnull, self.features)))), []
+        for number, grove in enumerate(self.groves):
+            ballots.append(f"_votes_{number}")
+            outputs = {grove.rawPredictionCol: ballots[-1], grove.probabilityCol: "", grove.predictionCol: ""}
+            voted = grove.transform(voted, outputs)
         # Adding in a fixed order gives rows with equal features exactly equal probabilities.
-        total = F.aggregate(F.sort_array(F.collect_list("votes")), F.lit(0.0), lambda so_far, more: so_far + more)
-        return rows.join(votes.groupBy("row_id").agg((total / self.tree_count).alias("probability")), "row_id")
+        votes = sum(vector_to_array(ballot)[1] for ballot in ballots)
+        return voted.withColumn(name, F.when(is_complete, votes / self.tree_count)).drop("features", *ballots)
 
     def leaves_reached(self, grove: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
         """One row per `row_id` and `tree` of a grove, with the `leaf` it ends in, counted from the left."""

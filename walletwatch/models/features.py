@@ -16,7 +16,7 @@ from walletwatch.functions import balances
 from walletwatch.functions.arithmetic import finite, indicator
 from walletwatch.functions.clock import WEEKEND_DAYS, time_parts
 from walletwatch.operators.encoding import apply_codes, fit_codes
-from walletwatch.plans.frames import analysable_transactions, with_device_flag, with_sender
+from walletwatch.plans.frames import analysable_transactions, enrich, senders, with_device_flag
 from walletwatch.registry import job
 from walletwatch.reports.ledger import large_amount_threshold
 from walletwatch.session import materialize, run_concurrently
@@ -79,11 +79,11 @@ class FeatureMatrix:
         lacking = reduce(operator.or_, map(F.isnull, columns))
         return self.rows.where(lacking).select(*([self.key] if self.key else []), *columns)
 
-    def examples(self) -> DataFrame:
-        """The features and label of the complete rows, with their key, or else a hash of them, as `row_id`."""
+    def examples(self, *carried: str) -> DataFrame:
+        """The features, label and `carried` columns of the complete rows, with their key or a hash as `row_id`."""
         columns = [*self.features, "label"]
         row_id = F.col(self.key) if self.key else F.xxhash64(*columns)
-        return self.complete().select(*columns, row_id.alias("row_id"))
+        return self.complete().select(*columns, *carried, row_id.alias("row_id"))
 
 
 def fraud_label() -> Column:
@@ -105,9 +105,16 @@ def warehouse_features(rows: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def features_of_transactions(transactions: DataFrame, warehouse: Store, codes: DataFrame) -> DataFrame:
-    """WAREHOUSE_FEATURES for any batch or stream of transactions. An unknown sender leaves nulls."""
-    return warehouse_features(with_device_flag(with_sender(transactions, warehouse, "left"), warehouse), codes)
+def features_of_transactions(
+    transactions: DataFrame, warehouse: Store, codes: DataFrame, known_senders: DataFrame | None = None
+) -> DataFrame:
+    """WAREHOUSE_FEATURES for any batch or stream of transactions. An unknown sender leaves nulls.
+
+    A stream should pass the stored `senders` as `known_senders`, or else they are put together for every batch.
+    """
+    details = senders(warehouse) if known_senders is None else known_senders
+    placed = enrich(transactions, warehouse, details, "sender_account_id", "left")
+    return warehouse_features(with_device_flag(placed, warehouse), codes)
 
 
 def ledger_features(ledger: DataFrame, codes: DataFrame, large_amount: float | None) -> DataFrame:
@@ -130,7 +137,7 @@ def ledger_features(ledger: DataFrame, codes: DataFrame, large_amount: float | N
 def warehouse_matrix(warehouse: Store) -> FeatureMatrix:
     """The feature matrix of all analysable transactions. The warehouse is joined once."""
     joined = with_device_flag(analysable_transactions(warehouse), warehouse)
-    rows = materialize(joined.select("transaction_id", *_NEEDED_INPUTS, "device_flagged", fraud_label()))
+    rows = materialize(joined.select("transaction_id", *_NEEDED_INPUTS, "province", "device_flagged", fraud_label()))
     codes = materialize(fit_codes(rows, WAREHOUSE_CATEGORIES))
     return FeatureMatrix(warehouse_features(rows, codes), WAREHOUSE_FEATURES, codes, key="transaction_id")
 

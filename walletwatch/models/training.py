@@ -1,6 +1,7 @@
 """Training both classifiers on a hold-out split, and what can be read off the forests."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,20 @@ from walletwatch.registry import job
 from walletwatch.session import materialize, run_concurrently
 from walletwatch.sources.csv_files import read_csv
 from walletwatch.sources.schemas import LEDGER
-from walletwatch.sources.store import Store, open_output, read_table
+from walletwatch.sources.store import Store, Table, open_output, read_table
 
 logger = logging.getLogger(__name__)
 
-WAREHOUSE_FOREST = ForestSettings()
+# Fully grown trees have about six nodes per row between them, so this many rows make a forest of some 300 MB.
+MAX_FIT_ROWS = 250_000
 LEDGER_FOREST = ForestSettings(max_depth=10, min_leaf_rows=10)
-MODEL_NAMES = ("logistic_regression", "random_forest")
+MODEL_NAMES = LOGISTIC, FOREST = "logistic_regression", "random_forest"
+BEST_MODEL = "best_model"
 PREVIEW_ROWS = 2
 
 INPUT_SUMMARY = "input_summary"
 REJECTED_ROWS = "rejected_rows"
+SPLIT = "split"
 TEST_SCORES = "test_scores"
 COMPARISON = "model_comparison"
 CLASS_REPORT = "classification_report"
@@ -44,8 +48,8 @@ class Experiment:
     seed: int
 
     @classmethod
-    def of(cls, matrix: FeatureMatrix, forest_settings: ForestSettings, seed: int = DEFAULT_SEED) -> "Experiment":
-        split = split_by_class(matrix.examples(), "row_id", seed=seed)
+    def of(cls, matrix: FeatureMatrix, forest_settings: ForestSettings, seed: int, *carried: str) -> "Experiment":
+        split = split_by_class(matrix.examples(*carried), "row_id", seed=seed)
         # Copies among rows without a key share their hash, but not their place in the split.
         rows = split.rows if matrix.key else split.rows.withColumn("row_id", F.col("place"))
         return cls(matrix, replace(split, rows=rows.drop("place")), forest_settings, seed)
@@ -57,6 +61,11 @@ class Experiment:
         rows, sizes = self.split.train, self.split.train_sizes
         return Forest.fit(rows, self.matrix.features, sizes, self.forest_settings, self.seed)
 
+    def fit_both(self) -> tuple[LogisticModel, Forest]:
+        """Both classifiers, trained side by side. Raises MissingClassError if the training rows lack a class."""
+        require_both_classes(self.split.train_sizes)
+        return tuple(run_concurrently(self.split.rows.sparkSession, self.fit_logistic, self.fit_forest))
+
     def forest_scores(self) -> DataFrame:
         """All rows of the split, those of the test set with the forest's probability and prediction."""
         scored = self.fit_forest().score(self.split.test).withColumn("prediction", predicted_fraud())
@@ -68,9 +77,16 @@ class Experiment:
         return importances.withColumn("train_rows", F.lit(self.split.train_sizes.total).cast("bigint"))
 
 
-def warehouse_experiment(warehouse: Store, seed: int = DEFAULT_SEED) -> Experiment:
-    """The hold-out experiment on warehouse transactions."""
-    return Experiment.of(warehouse_matrix(warehouse), WAREHOUSE_FOREST, seed)
+def with_both_scores(rows: DataFrame, logistic: LogisticModel, forest: Forest) -> DataFrame:
+    """Add each classifier's fraud probability, under its name in MODEL_NAMES."""
+    return forest.score(rows.withColumn(LOGISTIC, logistic.probability()), FOREST)
+
+
+def warehouse_experiment(
+    warehouse: Store, seed: int = DEFAULT_SEED, max_fit_rows: int = MAX_FIT_ROWS, carried: Sequence[str] = ()
+) -> Experiment:
+    """The hold-out experiment on warehouse transactions. Only the growing of the forest is bounded in rows."""
+    return Experiment.of(warehouse_matrix(warehouse), ForestSettings(max_fit_rows=max_fit_rows), seed, *carried)
 
 
 def ledger_experiment(ledger: DataFrame, seed: int = DEFAULT_SEED) -> Experiment:
@@ -82,34 +98,49 @@ def compare_models(experiment: Experiment, results: Store) -> DataFrame:
     """Train both classifiers, publish how they do on the test set, and return the comparison.
 
     `results` receives the tables input_summary, rejected_rows, test_scores, model_comparison,
-    classification_report and feature_importance in one commit, along with the logistic model.
+    classification_report and feature_importance in one commit, along with both models, the name of the one
+    with the greater ROC area and, if rows have a key, the split.
     """
     spark, matrix, split = results.spark, experiment.matrix, experiment.split
-    require_both_classes(split.train_sizes)
-    logistic, forest, tables = run_concurrently(
-        spark,
-        experiment.fit_logistic,
-        experiment.fit_forest,
-        lambda: results.write_all({INPUT_SUMMARY: _input_summary(matrix), REJECTED_ROWS: matrix.incomplete()}),
-    )
+    inputs = {INPUT_SUMMARY: _input_summary(matrix), REJECTED_ROWS: matrix.incomplete()}
+    if matrix.key:
+        inputs[SPLIT] = split.rows.select(F.col("row_id").alias(matrix.key), "split")
+    (logistic, forest), tables = run_concurrently(spark, experiment.fit_both, lambda: results.write_all(inputs))
     logger.info("loaded %d rows with %d fraud cases (%s%%)", *tables[INPUT_SUMMARY].read(spark).first())
-
-    scored = forest.score(split.test).select("row_id", "label", logistic.probability(), "probability")
-    tables[TEST_SCORES] = results.write(TEST_SCORES, scored.toDF("row_id", "label", *MODEL_NAMES))
     sizes = {
         "rejected_rows": tables[REJECTED_ROWS].row_count,
         "train_rows": split.train_sizes.total,
         "test_rows": split.test_sizes.total,
         "test_fraud": split.test_sizes.fraud,
     }
-    tables[COMPARISON] = results.write(COMPARISON, _comparison(tables[TEST_SCORES].read(spark), sizes))
-    report = classification_report(tables[COMPARISON].read(spark), by=["model"])
-    saved = SavedModel(logistic, matrix.codes, matrix.large_amount)
-    tables |= results.write_all({CLASS_REPORT: report, IMPORTANCES: forest.importances(spark), **saved.tables})
-    results.commit(replace=tables, marks=saved.marks)
+
+    def evaluate() -> dict[str, Table]:
+        scored = with_both_scores(split.test, logistic, forest).select("row_id", "label", *MODEL_NAMES)
+        scores = results.write(TEST_SCORES, scored)
+        comparison = results.write(COMPARISON, _comparison(scores.read(spark), sizes))
+        report = results.write(CLASS_REPORT, classification_report(comparison.read(spark), by=["model"]))
+        return {TEST_SCORES: scores, COMPARISON: comparison, CLASS_REPORT: report}
+
+    saved, forest_folder = SavedModel(logistic, matrix.codes, matrix.large_amount), results.fresh_folder(FOREST)
+    evaluation, models, _ = run_concurrently(
+        spark,
+        evaluate,
+        lambda: results.write_all({IMPORTANCES: forest.importances(spark), **saved.tables}),
+        lambda: forest.save(spark, forest_folder),
+    )
+    areas = dict(evaluation[COMPARISON].read(spark).select("model", F.zeroifnull("auc")).collect())
+    marks = {**saved.marks, BEST_MODEL: FOREST if areas[FOREST] > areas[LOGISTIC] else LOGISTIC}
+    results.commit(replace=tables | evaluation | models, marks=marks, attach={FOREST: forest_folder})
     return results.read(COMPARISON)
 
 
+def load_forest(models: Store) -> Forest:
+    """The forest that a training job has published in `models`."""
+    if FOREST not in models.attachments:
+        raise FileNotFoundError(f"there is no saved forest at {models.location}")
+    return Forest.load(models.spark, models.attachments[FOREST])
+
+
 def _input_summary(matrix: FeatureMatrix) -> DataFrame:
     rows, frauds = F.count("*"), F.count_if(F.col("label") == 1)
     return matrix.rows.agg(
@@ -129,10 +160,18 @@ def _comparison(scores: DataFrame, sizes: dict[str, int]) -> DataFrame:
 
 @job
 def warehouse_model_job(
-    spark: SparkSession, location: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
-    """Train logistic regression and a random forest on the warehouse, and compare them on held-out rows."""
-    return compare_models(warehouse_experiment(Store(spark, location), seed), open_output(spark, output))
+    """Train logistic regression and a random forest on the warehouse, and compare them on held-out rows.
+
+    The forest is grown on at most `max_fit_rows` of the training rows, or on all if that is 0. The split, the
+    logistic model, the counts and the scores always cover all rows.
+    """
+    return compare_models(warehouse_experiment(Store(spark, location), seed, max_fit_rows), open_output(spark, output))
 
 
 @job
@@ -161,9 +200,11 @@ def stratified_split(spark: SparkSession, location: str, seed: int = DEFAULT_SEE
 
 
 @job
-def warehouse_forest_scores(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def warehouse_forest_scores(
+    spark: SparkSession, location: str, seed: int = DEFAULT_SEED, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Score held-out warehouse transactions with the random forest."""
-    scores = warehouse_experiment(Store(spark, location), seed).forest_scores()
+    scores = warehouse_experiment(Store(spark, location), seed, max_fit_rows).forest_scores()
     return scores.select(F.col("row_id").alias("transaction_id"), "label", "split", "probability", "prediction")
 
 
@@ -174,9 +215,11 @@ def ledger_forest_scores(spark: SparkSession, location: str, seed: int = DEFAULT
 
 
 @job
-def warehouse_feature_importance(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def warehouse_feature_importance(
+    spark: SparkSession, location: str, seed: int = DEFAULT_SEED, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Rank the warehouse features by their importance in the random forest."""
-    return warehouse_experiment(Store(spark, location), seed).forest_importances()
+    return warehouse_experiment(Store(spark, location), seed, max_fit_rows).forest_importances()
 
 
 @job

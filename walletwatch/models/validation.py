@@ -5,6 +5,7 @@ single pass, and their ROC areas come from a single grouped computation.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from statistics import fmean
 from typing import Any, NamedTuple
 
@@ -16,8 +17,10 @@ from walletwatch.functions.draws import DEFAULT_SEED
 from walletwatch.functions.literals import small_table
 from walletwatch.models.classifiers import LogisticModel
 from walletwatch.models.features import WAREHOUSE_FEATURES, warehouse_matrix
-from walletwatch.operators.logistic_fit import fit_together
+from walletwatch.operators.joins import lookup
+from walletwatch.operators.logistic_fit import fit_keyed, fit_together
 from walletwatch.operators.metrics import roc_auc
+from walletwatch.operators.ranking import Numbered, number_rows
 from walletwatch.operators.sampling import ClassSizes, with_folds
 from walletwatch.registry import job
 from walletwatch.session import materialize
@@ -27,6 +30,7 @@ FOLDS = 5
 PENALTY_GRID = (0.0001, 0.01, 1.0)
 NETWORK_TEST_START = "2024-10-01"
 MIN_CLASS_ROWS_FOR_OWN_MODEL = 30
+MODELS_PER_FIT = 1_000
 
 NO_ROWS = ClassSizes(0, 0)
 _SIZE_COLUMNS = dict.fromkeys(("train_rows", "train_fraud", "test_rows", "test_fraud"), "bigint")
@@ -45,13 +49,8 @@ class Trial(NamedTuple):
         return F.when(self.train, self.c * self.train_sizes.balancing_weight()).otherwise(0.0)
 
 
-def run_trials(
-    rows: DataFrame, features: Sequence[str], trials: Mapping[Any, Trial], by: Sequence[str] = ()
-) -> dict[tuple, float | None]:
-    """The exact test ROC area of each trial per group of `by`, keyed by (trial name, *group).
-
-    Trials whose training rows lack a class are left out.
-    """
+def run_trials(rows: DataFrame, features: Sequence[str], trials: Mapping[Any, Trial]) -> dict[Any, float | None]:
+    """The exact test ROC area of each trial. Trials whose training rows lack a class are left out."""
     names = [name for name, trial in trials.items() if trial.train_sizes.smallest]
     if not names:
         return {}
@@ -60,9 +59,8 @@ def run_trials(
         F.when(trials[name].test, LogisticModel(intercept, dict(zip(features, coefficients))).log_odds())
         for name, (intercept, *coefficients) in zip(names, fitted)
     ]
-    scored = rows.select("label", *by, F.posexplode(F.array(*scores)).alias("trial", "score"))
-    areas = roc_auc(scored, "score", by=["trial", *by]).select("trial", *by, "auc").collect()
-    return {(names[trial], *group): auc for trial, *group, auc in areas}
+    scored = rows.select("label", F.posexplode(F.array(*scores)).alias("trial", "score"))
+    return {names[row.trial]: row.auc for row in roc_auc(scored, "score", by=["trial"]).collect()}
 
 
 def _class_sizes_by(rows: DataFrame, *keys: str) -> dict[tuple, ClassSizes]:
@@ -87,7 +85,7 @@ def out_of_time_backtest(spark: SparkSession, location: str) -> DataFrame:
     }
     areas = run_trials(rows, WAREHOUSE_FEATURES, trials)
     results = [
-        (start.isoformat(), *_size_cells(trial.train_sizes, sizes[start]), areas.get((start,)))
+        (start.isoformat(), *_size_cells(trial.train_sizes, sizes[start]), areas.get(start))
         for start, trial in trials.items()
     ]
     return small_table(spark, results, {"quarter_start": "date", **_SIZE_COLUMNS, "auc": "double"})
@@ -107,7 +105,7 @@ def cross_validated_tuning(
         for c in PENALTY_GRID
         for fold, size in sizes.items()
     }
-    areas = {name: auc for (name,), auc in run_trials(rows, WAREHOUSE_FEATURES, trials).items() if auc is not None}
+    areas = {name: auc for name, auc in run_trials(rows, WAREHOUSE_FEATURES, trials).items() if auc is not None}
     per_penalty = {c: [areas[c, fold] for fold in sizes if (c, fold) in areas] for c in PENALTY_GRID}
     means = {c: fmean(values) for c, values in per_penalty.items() if values}
     best = max(sorted(means), key=means.get, default=None)
@@ -132,28 +130,57 @@ def cross_validated_tuning(
 def per_network_models(spark: SparkSession, location: str, test_start: str = NETWORK_TEST_START) -> DataFrame:
     """Compare each network's own model with the shared one on that network's later transactions.
 
-    A network with too few training rows of either class gets no model of its own.
+    A network with too few training rows of either class gets no model of its own. A row carries the number of
+    its network's model, so the work per row is the same for any number of networks.
     """
-    is_train = (F.col("transaction_timestamp") < moment(test_start)).alias("is_train")
+    is_train, is_fraud = F.col("is_train"), F.col("label") == 1
+    in_training = (F.col("transaction_timestamp") < moment(test_start)).alias("is_train")
     complete = warehouse_matrix(Store(spark, location)).complete()
-    rows = materialize(complete.select(*WAREHOUSE_FEATURES, "label", "network", is_train))
-    sizes = _class_sizes_by(rows, "network", "is_train")
-    networks = sorted({network for network, _ in sizes})
-    train_sizes, test_sizes = ({name: sizes.get((name, side), NO_ROWS) for name in networks} for side in (True, False))
-
-    earlier, shared = F.col("is_train"), None
-    trials = {shared: Trial(earlier, sum(train_sizes.values(), NO_ROWS), ~earlier)}
-    for name in networks:
-        if train_sizes[name].smallest >= MIN_CLASS_ROWS_FOR_OWN_MODEL and test_sizes[name].smallest:
-            own = F.col("network") == name
-            trials[name] = Trial(earlier & own, train_sizes[name], ~earlier & own)
-    areas = run_trials(rows, WAREHOUSE_FEATURES, trials, by=["network"])
-    results = [
-        (name, *_size_cells(train_sizes[name], test_sizes[name]), areas.get((name, name)), areas.get((shared, name)))
-        for name in networks
-    ]
-    columns = {"network": "string", **_SIZE_COLUMNS, "own_auc": "double", "shared_auc": "double"}
-    return small_table(spark, results, columns)
+    rows = materialize(complete.select("transaction_id", *WAREHOUSE_FEATURES, "label", "network", in_training))
+    cells = (is_train, is_train & is_fraud, ~is_train, ~is_train & is_fraud)
+    sizes = materialize(rows.groupBy("network").agg(*(F.count_if(cell).alias(name) for name, cell in zip(_SIZE_COLUMNS, cells))))
+    areas = _network_areas(rows, sizes).groupBy("network").pivot("kind", ["own_auc", "shared_auc"]).max("auc")
+    return sizes.join(areas, "network", "left")
+
+
+def _network_areas(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each `network`'s test `auc` by each `kind` of model that there is for it."""
+
+    def smaller_class(side: str) -> Column:
+        return F.least(f"{side}_fraud", F.col(f"{side}_rows") - F.col(f"{side}_fraud"))
+
+    train, test = rows.where("is_train"), rows.where("NOT is_train")
+    train_sizes = ClassSizes.of(train)
+    if not train_sizes.smallest:
+        return small_table(rows.sparkSession, [], {"network": "string", "kind": "string", "auc": "double"})
+    eligible = sizes.where((smaller_class("train") >= MIN_CLASS_ROWS_FOR_OWN_MODEL) & (smaller_class("test") > 0))
+    shared, own = _fit_networks(train, train_sizes, number_rows(eligible, ["network"], "model", first=0))
+
+    def log_odds(terms: Column | Sequence[float]) -> Column:
+        return sum((F.col(name) * terms[place] for place, name in enumerate(WAREHOUSE_FEATURES, 1)), F.lit(terms[0]))
+
+    scores = [log_odds(F.col("terms")).alias("own_auc"), log_odds(shared).alias("shared_auc")]
+    scored = lookup(test, own, "network", "left", spread_by="transaction_id")
+    return roc_auc(scored.unpivot(["network", "label"], scores, "kind", "score"), "score", by=["network", "kind"])
+
+
+def _fit_networks(train: DataFrame, train_sizes: ClassSizes, networks: Numbered) -> tuple[list[float], DataFrame]:
+    """The terms of the shared model, and a table of each network's own `terms`, fitted a bounded number at a time."""
+    spark, model, frauds = train.sparkSession, F.col("model"), F.col("train_fraud")
+    members = materialize(lookup(train, networks.rows, "network", "left", spread_by="transaction_id"))
+    own_weight = F.col("train_rows") / 2 / F.when(F.col("label") == 1, frauds).otherwise(F.col("train_rows") - frauds)
+    shared, tables = [], []
+    for first in range(0, max(1, networks.size), MODELS_PER_FIT):
+        numbers = range(first, min(first + MODELS_PER_FIT, networks.size))
+        is_included = model.between(first, numbers.stop - 1)
+        own = (model - first, F.when(is_included, own_weight))
+        if shared:
+            fitted = fit_keyed(members.where(is_included), WAREHOUSE_FEATURES, [own], len(numbers))
+        else:
+            everyone = (F.lit(len(numbers)), train_sizes.balancing_weight())
+            *fitted, shared = fit_keyed(members, WAREHOUSE_FEATURES, [own, everyone], len(numbers) + 1)
+        tables.append(materialize(small_table(spark, zip(numbers, fitted), {"model": "bigint", "terms": "array<double>"})))
+    return shared, materialize(networks.rows.join(reduce(DataFrame.union, tables), "model").select("network", "terms"))
 
 
 def _size_cells(train: ClassSizes, test: ClassSizes) -> tuple[int, int, int, int]:

@@ -8,6 +8,7 @@ aggregate those for all models at once, and about eight scans reach the same opt
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -55,16 +56,24 @@ class _Search:
 
 
 def fit_together(rows: DataFrame, features: Sequence[str], weights: Sequence[Column]) -> list[list[float]]:
-    """Fit one model per column of `weights` to rows that have all `features` and a 0/1 `label`.
+    """Fit one model per column of `weights`, as `fit_keyed` does."""
+    return fit_keyed(rows, features, [(F.lit(model), weight) for model, weight in enumerate(weights)], len(weights))
 
-    Each minimises its weighted sum of log losses plus half its squared coefficients; a weight of 0
-    leaves a row out. Returns each model's terms, the unpenalised intercept first.
+
+def fit_keyed(
+    rows: DataFrame, features: Sequence[str], memberships: Sequence[tuple[Column, Column]], models: int
+) -> list[list[float]]:
+    """Fit `models` models to rows that have all `features` and a 0/1 `label`.
+
+    Each membership gives a row the number of a model, from 0, and its weight there; a null or 0 weight leaves
+    it out. The work follows the memberships, not the models. A model minimises its weighted sum of log losses
+    plus half its squared coefficients. Returns each model's terms, the unpenalised intercept first.
     """
-    # The columns are the model's terms, then the label, then one weight per model.
-    inputs = [F.lit(1), *map(F.col, features), F.col("label"), *weights]
+    # The columns are the model's terms, then the label, then the memberships.
+    inputs = [F.lit(1), *map(F.col, features), F.col("label"), *map(F.zeroifnull, chain(*memberships))]
     table = for_summarising(rows.select(*(column.cast("double").alias(f"_{n}") for n, column in enumerate(inputs))))
     start = np.zeros(len(features) + 1)
-    searches = [_Search(start, start) for _ in weights]
+    searches = [_Search(start, start) for _ in range(models)]
     for _ in range(MAX_SCANS):
         candidates = {model: search.candidate for model, search in enumerate(searches) if not search.converged}
         if not candidates:
@@ -80,18 +89,25 @@ def _measure(table: DataFrame, candidates: dict[int, np.ndarray], size: int) ->
     """Per model, the loss, gradient and curvature at its candidate terms, as one flat array."""
     width = 1 + size + size**2
 
+    def members_by_model(values: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for models, weights in zip(values[:, size + 1 :: 2].T, values[:, size + 2 :: 2].T):
+            used = np.flatnonzero(weights)
+            used = used[np.argsort(models[used], kind="stable")]
+            for members in np.split(used, np.flatnonzero(np.diff(models[used])) + 1):
+                if len(members) and (model := int(models[members[0]])) in candidates:
+                    yield model, values[members, : size + 1], weights[members]
+
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(candidates), width))
+        total_of = dict(zip(candidates, totals))
         for batch in batches:
-            values = np.asarray(batch.to_tensor())
-            for total, (model, terms) in zip(totals, candidates.items()):
-                used = values[values[:, size + 1 + model] > 0]
-                inputs, sign, weight = used[:, :size], 1 - 2 * used[:, size], used[:, size + 1 + model]
-                against_label = sign * (inputs @ terms)
+            for model, members, weight in members_by_model(np.asarray(batch.to_tensor())):
+                inputs, sign = members[:, :size], 1 - 2 * members[:, size]
+                against_label = sign * (inputs @ candidates[model])
                 loss = np.logaddexp(0, against_label)
                 wrong, right = np.exp(against_label - loss), np.exp(-loss)
-                curvature = (inputs.T * (weight * wrong * right)) @ inputs
-                total += np.concatenate([[weight @ loss], inputs.T @ (weight * sign * wrong), curvature.ravel()])
+                gradient, curvature = inputs.T @ (weight * sign * wrong), (inputs.T * (weight * wrong * right)) @ inputs
+                total_of[model] += np.concatenate([[weight @ loss], gradient, curvature.ravel()])
         yield pa.record_batch({"cell": np.arange(totals.size), "value": totals.ravel()})
 
     cells = table.mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell").sum("value").collect()

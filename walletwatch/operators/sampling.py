@@ -76,6 +76,26 @@ def exact_sample(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED)
     return rows.orderBy(Draws(key, seed).bits("sample"), key).limit(size)
 
 
+def at_most(rows: DataFrame, key: str, sizes: ClassSizes, limit: int, seed: int) -> tuple[DataFrame, ClassSizes]:
+    """`limit` of the rows, or all if there are no more, drawn in class proportion; and their class sizes.
+
+    A class that is present keeps at least one row. `key` must be unique.
+    """
+    if limit < 2:
+        raise ValueError("a sample needs room for a row of each class")
+    if sizes.total <= limit:
+        return rows, sizes
+    fraud = min(max(round(limit * sizes.fraud / sizes.total), min(1, sizes.fraud)), limit - min(1, sizes.legitimate))
+
+    def of_class(label: int, size: int, wanted: int) -> DataFrame:
+        # Only rows with small draws can be chosen. With this margin, too few remain less than once in 10^20 runs.
+        draw, enough = Draws(key, seed).uniform("bound"), wanted + 10 * math.sqrt(wanted) + 100
+        return rows.where((F.col("label") == label) & (draw * size < enough)).orderBy(draw, key).limit(wanted)
+
+    sample = of_class(0, sizes.legitimate, limit - fraud).union(of_class(1, sizes.fraud, fraud))
+    return sample, ClassSizes(limit - fraud, fraud)
+
+
 def split_by_class(rows: DataFrame, key: str, train_share: Fraction = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> Split:
     """Split rows with a 0/1 `label` at random, keeping the class proportions.
 
