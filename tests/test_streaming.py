@@ -1,6 +1,7 @@
 """Streams give their batch result whatever the arrival order, batch size and stops."""
 
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -13,25 +14,36 @@ from tests.support.brute_force import ExactLogistic
 from tests.support.compare import assert_same_rows, dicts, keyed
 from tests.support.tables import add_file, read_rows, run_sql, write_tables
 from walletwatch.functions.literals import small_table
+from walletwatch.loading.ingest import ingest_feed_csv
+from walletwatch.loading.loads import load_warehouse
 from walletwatch.models.features import WAREHOUSE_FEATURES, warehouse_feature_matrix
-from walletwatch.sources.schemas import COLUMNS, FEED, LABELS, LEDGER, TRANSACTIONS
+from walletwatch.session import map_concurrently
+from walletwatch.sources.schemas import COLUMNS, FEED, LABELS, LEDGER, TRANSACTIONS, WAREHOUSE_TABLES, ddl
 from walletwatch.sources.store import Store
 from walletwatch.sql_text import sql_of
 from walletwatch.streaming import compaction
 from walletwatch.streaming.alerts import stream_ledger_alerts, stream_new_device_alerts
 from walletwatch.streaming.bursts import stream_sender_bursts
 from walletwatch.streaming.keyed_table import KeyedTable
-from walletwatch.streaming.live_feed import REJECTED_FEED, stream_feed_upsert, stream_hourly_fraud_rate
+from walletwatch.streaming.live_feed import LATEST_FEED, REJECTED_FEED, stream_feed_upsert, stream_hourly_fraud_rate
 from walletwatch.streaming.live_warehouse import (
     WAITING_LABELS,
     WAITING_TRANSACTIONS,
+    still_waiting,
     stream_label_join,
     stream_province_totals,
     stream_scoring,
 )
-from walletwatch.streaming.runtime import LAST_BATCH, Pace, declare_tables
+from walletwatch.streaming.runtime import FOLLOWED, LAST_BATCH, Pace, ReplacedInputError, declare_tables
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
+TRANSACTION_STREAMS = (
+    stream_province_totals,
+    stream_label_join,
+    stream_sender_bursts,
+    stream_new_device_alerts,
+    stream_scoring,
+)
 
 
 def run_until_stopped(monkeypatch, start, batch: int, after_commit: bool) -> None:
@@ -108,16 +120,109 @@ def test_unusable_feed_rows_are_quarantined_once(spark, awkward, awkward_dir, ou
     assert quarantined.keys() == {row["transaction_index"] for row in unusable}
 
 
-def test_only_rows_without_a_partner_keep_waiting(spark, tmp_path, output):
+def test_only_rows_without_a_partner_keep_waiting(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_FOLDERS", 2)
+
     def deliver(transaction_ids, label_ids) -> list[list[int]]:
         add_file(tmp_path, TRANSACTIONS, [{"transaction_id": key} for key in transaction_ids])
         add_file(tmp_path, LABELS, [{"transaction_id": key, "is_fraud": False} for key in label_ids])
         pairs, store = stream_label_join(spark, str(tmp_path), output), Store(spark, output)
-        tables = (pairs, store.read(WAITING_TRANSACTIONS), store.read(WAITING_LABELS))
+        tables = (pairs, *(still_waiting(store, store.read(name)) for name in (WAITING_TRANSACTIONS, WAITING_LABELS)))
         return [sorted(keyed(table, "transaction_id")) for table in tables]
 
     assert deliver([1, 2], [2, 3]) == [[2], [1], [3]]
     assert deliver([3, 4], [1]) == [[1, 2, 3], [4], []]
+    assert deliver([5], []) == [[1, 2, 3], [4, 5], []]
+    assert sorted(keyed(Store(spark, output).read(WAITING_TRANSACTIONS), "transaction_id")) == [4, 5]
+
+
+@pytest.fixture(scope="module")
+def loaded_twice(spark, awkward, tmp_path_factory):
+    """Streams that have run on a warehouse before and after a load in place, and on a copy with one more load."""
+    folder = tmp_path_factory.mktemp("loads")
+    location, copy = write_tables(folder / "in place, too", **awkward), str(folder / "copy")
+
+    def run_all(source: str, name: str) -> dict:
+        def run(job):
+            return dicts(job(spark, source, str(folder / name / job.__name__)))
+
+        return dict(zip(TRANSACTION_STREAMS, map_concurrently(spark, run, TRANSACTION_STREAMS)))
+
+    run_all(location, "continued")
+    load_warehouse(spark, location, location)
+    warehouse = Store(spark, location)
+    warehouse.write(TRANSACTIONS, warehouse.read(TRANSACTIONS))
+    load_warehouse(spark, location, copy)
+    return {location: run_all(location, "continued"), copy: run_all(copy, "fresh")}
+
+
+@pytest.mark.parametrize("job", TRANSACTION_STREAMS)
+def test_streams_see_every_committed_row_and_no_other(spark, loaded_twice, tmp_path, job):
+    for number, (location, results) in enumerate(loaded_twice.items()):
+        warehouse = Store(spark, location)
+        flat = write_tables(tmp_path / str(number), **{name: dicts(warehouse.read(name)) for name in WAREHOUSE_TABLES})
+        if job is stream_scoring:
+            assert keyed(results[job], "transaction_id").keys() == keyed(read_rows(flat, TRANSACTIONS), "transaction_id").keys()
+        else:
+            assert_same_rows(results[job], run_sql(flat, sql_of(job)))
+
+
+def test_a_running_stream_takes_up_new_commits_and_stops_when_its_table_is_replaced(spark, awkward_dir, tmp_path, output):
+    source, feed = Store(spark, str(tmp_path / "source")), Store(spark, awkward_dir).read(FEED)
+    declare_tables(source, {FEED: ddl(FEED)})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_feed_upsert, spark, source.location, output, Pace(interval="1 second"))
+
+        def wait_for(mark: str) -> None:
+            deadline = time.monotonic() + 60
+            while mark not in Store(spark, output).marks and not running.done() and time.monotonic() < deadline:
+                wait([running], timeout=0.2)
+
+        try:
+            wait_for(FOLLOWED)
+            source.publish(append={FEED: feed})
+            wait_for(LAST_BATCH)
+            source.publish(replace={FEED: feed.limit(1)})
+            assert isinstance(running.exception(timeout=60), ReplacedInputError)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(LATEST_FEED.read(Store(spark, output)), run_sql(awkward_dir, sql_of(stream_feed_upsert)))
+
+
+def test_a_stream_follows_the_output_of_an_ingest_job(spark, small_dir, tmp_path, output):
+    ingest_feed_csv(spark, small_dir, output)
+    flat = write_tables(tmp_path / "flat", transactions_raw=dicts(Store(spark, output).read(FEED)))
+    assert_same_rows(stream_feed_upsert(spark, output), run_sql(flat, sql_of(stream_feed_upsert)))
+
+
+def rows_moved_by(spark, action) -> int:
+    """The rows that the stages of `action` shuffle or write."""
+    context = spark.sparkContext._jsc.sc()
+    jobs_before = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(jobs_before, context.dagScheduler().numTotalJobs()))
+    stages = map(context.statusStore().lastStageAttempt, {stage for job in jobs if job for stage in job.stageIds})
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("job", [stream_sender_bursts, stream_label_join])
+def test_equal_batches_move_equally_many_rows(spark, tmp_path, output, job):
+    # One sender never pauses and keeps finding new receivers, and every other row never gets a label.
+    location, moved = write_tables(tmp_path), []
+    for batch in range(10):
+        keys = range(200 * batch, 200 * (batch + 1))
+        payments = [
+            {"transaction_id": key, "sender_account_id": 1, "receiver_account_id": key * (key % 3)}
+            | {"transaction_timestamp": datetime(2024, 5, 1, 20) + timedelta(minutes=key)}
+            for key in keys
+        ]
+        add_file(tmp_path, TRANSACTIONS, payments)
+        add_file(tmp_path, LABELS, [{"transaction_id": key, "is_fraud": False} for key in keys[::2]])
+        moved.append(rows_moved_by(spark, lambda: job(spark, location, output)))
+    assert 200 <= min(moved[1:]) and max(moved[1:]) <= 1.05 * min(moved[1:])
+    assert_same_rows(job(spark, location, output), run_sql(location, sql_of(job)))
 
 
 def test_late_rows_create_extend_and_join_bursts(spark, tmp_path, output):
@@ -125,9 +230,9 @@ def test_late_rows_create_extend_and_join_bursts(spark, tmp_path, output):
 
     def deliver(*minutes: int) -> list[tuple[int, int, int]]:
         times = (start + timedelta(minutes=minute) for minute in minutes)
-        add_file(tmp_path, TRANSACTIONS, [{"sender_account_id": 1, "transaction_timestamp": time} for time in times])
+        add_file(tmp_path, TRANSACTIONS, [{"sender_account_id": 1, "transaction_timestamp": at} for at in times])
         return sorted(
-            (*((time - start) // timedelta(minutes=1) for time in row[1:3]), row.total_transactions)
+            (*((at - start) // timedelta(minutes=1) for at in row[1:3]), row.total_transactions)
             for row in stream_sender_bursts(spark, str(tmp_path), output).collect()
         )
 

@@ -80,11 +80,15 @@ class Store:
         else:
             self._open_plain_folder()
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def table(self, name: str) -> Table:
+        """The current schema and folders of a table."""
         if name not in self.tables:
             raise FileNotFoundError(f"there is no table {name} at {self.location}")
-        return self.tables[name].read(self.spark)
+        return self.tables[name]
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
+        return self.table(name).read(self.spark)
 
     def write(self, name: str, rows: DataFrame) -> Written:
         """Write `rows` to a fresh folder. Nobody sees them until they are committed."""

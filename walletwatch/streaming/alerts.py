@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from walletwatch.functions.arithmetic import finite
 from walletwatch.functions.balances import at_night, sender_drained
-from walletwatch.operators.joins import lookup
+from walletwatch.operators.joins import lookup, with_keys_of
 from walletwatch.operators.running import with_running
 from walletwatch.plans.frames import device_flags
 from walletwatch.registry import job
@@ -14,7 +14,7 @@ from walletwatch.session import materialize, materialize_counted
 from walletwatch.sources.schemas import LEDGER, TRANSACTIONS
 from walletwatch.sources.store import Store, Table, open_output, read_table
 from walletwatch.streaming.keyed_table import KeyedTable
-from walletwatch.streaming.runtime import CATCH_UP, Pace, append_stream, apply_batches, arrivals, declare_tables
+from walletwatch.streaming.runtime import CATCH_UP, Arrivals, Pace, append_stream, apply_batches, declare_tables
 
 LEDGER_ALERTS = "ledger_alerts"
 THRESHOLD = "threshold"
@@ -25,6 +25,7 @@ FIRST_USES = KeyedTable(
     ("sender_account_id", "device_id"),
     "sender_account_id bigint, device_id bigint, transaction_id bigint, first_used timestamp_ntz, "
     "previous_device_id bigint, device_flagged boolean",
+    is_probed=True,
 )
 
 
@@ -47,8 +48,8 @@ def stream_ledger_alerts(
     store = open_output(spark, output)
     if THRESHOLD not in store.marks:
         store.commit(marks={THRESHOLD: large_amount_threshold(read_table(spark, location, LEDGER))})
-    alerts = drain_alerts(arrivals(spark, location, LEDGER, pace), store.marks[THRESHOLD])
-    return append_stream(alerts, store, LEDGER_ALERTS, pace)
+    alerts = Arrivals(location, [LEDGER], pace, lambda ledger: drain_alerts(ledger, store.marks[THRESHOLD]))
+    return append_stream(alerts, store, LEDGER_ALERTS)
 
 
 def chain_first_uses(uses: DataFrame) -> DataFrame:
@@ -77,17 +78,19 @@ def stream_new_device_alerts(
     """
     store = open_output(spark, output)
     declare_tables(store, FIRST_USES.declaration)
-    transactions = arrivals(spark, location, TRANSACTIONS, pace)
-    uses = transactions.withColumnRenamed("transaction_timestamp", "first_used").select(*_USE_COLUMNS).dropna()
-    apply_batches(uses, store, lambda alerts, batch: _update_chains(alerts, batch, Store(spark, location)), pace)
+    uses = Arrivals(location, [TRANSACTIONS], pace, _device_uses)
+    apply_batches(uses, store, lambda alerts, batch: _update_chains(alerts, batch, Store(spark, location)))
     return FIRST_USES.read(store).where(F.col("previous_device_id").isNotNull())
 
 
-def _update_chains(store: Store, batch: DataFrame, warehouse: Store) -> dict[str, Table]:
-    def of_batch_senders(stored: DataFrame) -> DataFrame:
-        return stored.join(batch.select("sender_account_id").distinct(), "sender_account_id", "left_semi")
+def _device_uses(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumnRenamed("transaction_timestamp", "first_used").select(*_USE_COLUMNS).dropna()
+
 
-    known = FIRST_USES.read(store, of_batch_senders).drop("device_flagged")
+def _update_chains(store: Store, batch: DataFrame, warehouse: Store) -> dict[str, Table]:
+    batch = materialize(batch)
+    of_its_senders = FIRST_USES.read(store, lambda stored: with_keys_of(stored, batch, "sender_account_id"))
+    known = of_its_senders.drop("device_flagged")
     changes = materialize(chain_first_uses(known.select(*_USE_COLUMNS).union(batch)).subtract(known))
     flagged = lookup(changes, device_flags(warehouse), "device_id", "left", spread_by="transaction_id")
     return FIRST_USES.upsert(store, flagged.fillna({"device_flagged": False}))

@@ -1,8 +1,8 @@
 """Runs of rapid transactions from one wallet, kept right however late rows arrive.
 
 Spark's session windows need a watermark, which would drop late rows, and they put all of a wallet's
-rows into one task. This job keeps a narrow copy of the rows instead, and for each batch recomputes
-only the stretch of each sender's timeline that the batch can change.
+rows into one task. This job stores one summary per run and one row per distinct receiver of a run. A
+batch is merged with the summaries next to it, so a run that never ends costs no more than a new one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,111 +10,160 @@ from pyspark.sql import functions as F
 
 from walletwatch.functions.arithmetic import MONEY_TOTAL
 from walletwatch.functions.clock import SECOND, microseconds, period_start, plus_seconds
-from walletwatch.operators.joins import lookup
+from walletwatch.operators.joins import lookup, prefilter
 from walletwatch.registry import job
-from walletwatch.session import materialize
+from walletwatch.session import materialize, run_concurrently
 from walletwatch.sources.schemas import TRANSACTIONS
-from walletwatch.sources.store import Store, Table, open_output, schema_of
+from walletwatch.sources.store import Store, Table, open_output
 from walletwatch.streaming.compaction import with_appended
 from walletwatch.streaming.keyed_table import KeyedTable
-from walletwatch.streaming.runtime import CATCH_UP, Pace, apply_batches, arrivals, declare_tables
+from walletwatch.streaming.runtime import CATCH_UP, Arrivals, Pace, apply_batches, declare_tables
 
 MAX_GAP_SECONDS = 600
 MIN_BURST_ROWS = 3
-SENDER = "sender_account_id"
-
-ACTIVITY = "sender_activity"
-BURSTS = KeyedTable(
-    "sender_bursts",
-    (SENDER, "first_timestamp"),
-    "sender_account_id bigint, first_timestamp timestamp_ntz, last_timestamp timestamp_ntz, "
-    "total_transactions bigint, receiver_count bigint, total_amount decimal(28,2)",
+# So many senders with long runs are named in the scan's filter; the others set how far back it reads.
+NAMED_SENDERS = 100
+SENDER, RECEIVER = "sender_account_id", "receiver_account_id"
+FIRST, LAST = "first_timestamp", "last_timestamp"
+
+# A receiver's row belongs to whichever run covers `paid_at`, so joining runs rewrites none of them.
+RECEIVERS = "run_receivers"
+RECEIVERS_SCHEMA = f"{SENDER} bigint, {RECEIVER} bigint, paid_at timestamp_ntz, day date"
+# A run that has become part of an earlier one keeps only its times.
+RUNS = KeyedTable(
+    "sender_runs",
+    (SENDER, FIRST),
+    f"{SENDER} bigint, {FIRST} timestamp_ntz, {LAST} timestamp_ntz, total_transactions bigint, "
+    f"receiver_count bigint, total_amount {MONEY_TOTAL}, last_day date",
 )
 
 
-def find_bursts(transactions: DataFrame) -> DataFrame:
-    """One row per run of at least three of a sender's rows, each within ten minutes of the one before.
-
-    Rows in the same ten-minute slot always share a run, so they are summed up first. The window that
-    chains slots into runs then sees at most 144 rows per sender and day, however busy the sender is.
-    """
-    gap, at = MAX_GAP_SECONDS * SECOND, microseconds("transaction_timestamp")
-    slotted = transactions.withColumn("slot", at - F.pmod(at, F.lit(gap)))
-    timeline, run = Window.partitionBy(SENDER).orderBy("slot"), Window.partitionBy(SENDER, "run")
-    burst_slots = (
-        slotted.groupBy(SENDER, "slot")
-        .agg(
-            F.min("transaction_timestamp").alias("first"),
-            F.max("transaction_timestamp").alias("last"),
-            F.count("*").alias("rows"),
-            F.sum("amount").alias("amount"),
-        )
-        .withColumn("after_pause", microseconds("first") - F.lag(microseconds("last")).over(timeline) > gap)
-        .withColumn("run", F.count_if("after_pause").over(timeline))
-        .select(
-            SENDER,
-            "slot",
-            F.min("first").over(run).alias("first_timestamp"),
-            F.max("last").over(run).alias("last_timestamp"),
-            F.sum("rows").over(run).alias("total_transactions"),
-            F.zeroifnull(F.sum("amount").over(run)).cast(MONEY_TOTAL).alias("total_amount"),
-        )
-        .where(F.col("total_transactions") >= MIN_BURST_ROWS)
-    )
-    return (
-        lookup(slotted, materialize(burst_slots), [SENDER, "slot"], spread_by="transaction_id")
-        .groupBy(*burst_slots.drop("slot").columns)
-        .agg(F.count_distinct("receiver_account_id").alias("receiver_count"))
-    )
-
-
 @job
 def stream_sender_bursts(
     spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Detect runs of rapid transactions from one wallet; a late row may extend a run or join two."""
     store = open_output(spark, output)
-    rows = (
-        arrivals(spark, location, TRANSACTIONS, pace)
-        .select("transaction_id", SENDER, "receiver_account_id", "amount", "transaction_timestamp")
-        .dropna(subset=[SENDER, "transaction_timestamp"])
-        .withColumn("day", period_start("transaction_timestamp", "day"))
-    )
-    declare_tables(store, {ACTIVITY: schema_of(rows), **BURSTS.declaration})
-    apply_batches(rows, store, _update_bursts, pace)
-    return BURSTS.read(store).where(_is_current())
+    declare_tables(store, {RECEIVERS: RECEIVERS_SCHEMA, **RUNS.declaration})
+    apply_batches(Arrivals(location, [TRANSACTIONS], pace, _in_slots), store, _merge_batch)
+    return read_bursts(store)
 
 
-def _is_current() -> Column:
-    """Whether a stored burst still stands. One that became part of another has only its key left."""
-    return F.col("total_transactions").isNotNull()
+def read_bursts(store: Store) -> DataFrame:
+    """One row per stored run of at least three of a sender's rows, each within ten minutes of the one before."""
+    return RUNS.read(store).where(F.col("total_transactions") >= MIN_BURST_ROWS).drop("last_day")
 
 
-def _update_bursts(store: Store, batch: DataFrame) -> dict[str, Table]:
-    written = store.write(ACTIVITY, batch)
-    arrived = written.read(store.spark)
-    changes = _revise_bursts(store, arrived) if store.tables[ACTIVITY].folders else find_bursts(arrived)
-    return {ACTIVITY: with_appended(store, ACTIVITY, written), **BURSTS.upsert(store, changes)}
+def _in_slots(transactions: DataFrame) -> DataFrame:
+    """Rows in the same ten-minute slot always share a run, so a sender has at most 144 slots a day to chain."""
+    rows = transactions.withColumnRenamed("transaction_timestamp", "paid_at").dropna(subset=[SENDER, "paid_at"])
+    slot = microseconds("paid_at") - F.pmod(microseconds("paid_at"), F.lit(MAX_GAP_SECONDS * SECOND))
+    return rows.select(SENDER, RECEIVER, "amount", "paid_at", slot.alias("slot"))
 
 
-def _revise_bursts(store: Store, arrived: DataFrame) -> DataFrame:
-    """The bursts around newly arrived rows, and the bare keys of the stored bursts that they replace."""
-    timestamp, since, until = map(F.col, ("transaction_timestamp", "since", "until"))
-    # A new row can reach a run that is too short to be a burst, and with it all of that run's rows.
-    reach = (MIN_BURST_ROWS - 1) * MAX_GAP_SECONDS
-    spans = materialize(
-        arrived.groupBy(SENDER).agg(
-            plus_seconds(F.min(timestamp), -reach).alias("since"), plus_seconds(F.max(timestamp), reach).alias("until")
+def _merge_batch(store: Store, batch: DataFrame) -> dict[str, Table]:
+    payments = materialize(
+        batch.groupBy(SENDER, "slot", RECEIVER).agg(
+            F.min("paid_at").alias(FIRST),
+            F.max("paid_at").alias(LAST),
+            F.count("*").alias("total_transactions"),
+            F.sum("amount").alias("total_amount"),
         )
     )
-    stored = BURSTS.read(store, lambda bursts: lookup(bursts, spans, SENDER, spread_by="first_timestamp"))
-    overlaps = (F.col("last_timestamp") >= since) & (F.col("first_timestamp") <= until)
-    touched = materialize(stored.where(_is_current() & overlaps).select(SENDER, "first_timestamp", "last_timestamp"))
-    stretches = spans.union(touched).groupBy(SENDER).agg(F.min(since).alias("since"), F.max(until).alias("until"))
-
-    # The filter on the day lets the scan skip older files.
-    first_day = stretches.agg(F.min(since).cast("date")).first()[0]
-    recent = store.read(ACTIVITY).where(F.col("day") >= F.lit(first_day))
-    nearby = lookup(recent, stretches, SENDER, spread_by="transaction_id").where(timestamp.between(since, until))
-    bursts = find_bursts(arrived.union(nearby.select(*arrived.columns)))
-    return bursts.join(touched.select(*BURSTS.keys), list(BURSTS.keys), "full")
+    slots = payments.groupBy(SENDER, "slot").agg(*_summary())
+    pieces = materialize(_chained(slots.unionByName(_runs_near(store, payments), allowMissingColumns=True)))
+    added = materialize(_added_receivers(store, payments, pieces))
+
+    gained = added.groupBy(SENDER, "run").agg(F.count("*").alias("gained"))
+    runs = pieces.groupBy(SENDER, "run").agg(*_summary(), F.max("receiver_count").alias("receiver_count"))
+    counted = runs.join(gained, [SENDER, "run"], "left").withColumn(
+        "receiver_count", F.zeroifnull("receiver_count") + F.zeroifnull("gained")
+    )
+    absorbed = pieces.where(_is_stored() & (F.col(FIRST) != F.col("run"))).select(SENDER, FIRST, LAST)
+    changes = counted.drop("run", "gained").unionByName(absorbed, allowMissingColumns=True)
+    unlisted = added.where("NOT is_listed").select(SENDER, RECEIVER, "paid_at", period_start("paid_at", "day").alias("day"))
+    changed_runs, written = run_concurrently(
+        store.spark,
+        lambda: RUNS.upsert(store, changes.withColumn("last_day", period_start(LAST, "day"))),
+        lambda: store.write(RECEIVERS, unlisted.sortWithinPartitions(SENDER)),
+    )
+    return {**changed_runs, RECEIVERS: with_appended(store, RECEIVERS, written)}
+
+
+def _summary() -> list[Column]:
+    return [
+        F.min(FIRST).alias(FIRST),
+        F.max(LAST).alias(LAST),
+        F.sum("total_transactions").alias("total_transactions"),
+        F.zeroifnull(F.sum("total_amount")).cast(MONEY_TOTAL).alias("total_amount"),
+    ]
+
+
+def _is_stored() -> Column:
+    """Whether a piece is a stored run rather than a slot of the batch."""
+    return F.col("slot").isNull()
+
+
+def _runs_near(store: Store, payments: DataFrame) -> DataFrame:
+    """The stored runs within reach of the stretch of time that the batch covers for their sender."""
+    if not store.tables[RUNS.name].folders:
+        return RUNS.read(store)
+    reach = plus_seconds(F.min(FIRST), -MAX_GAP_SECONDS), plus_seconds(F.max(LAST), MAX_GAP_SECONDS)
+    stretches = materialize(payments.groupBy(SENDER).agg(*reach).toDF(SENDER, "since", "until"))
+    first_day = stretches.agg(F.min("since").cast("date")).first()[0]
+
+    # A run's end only moves forward, so if any version of it passes these filters, the latest does.
+    def within_reach(runs: DataFrame) -> DataFrame:
+        recent = lookup(runs.where(F.col("last_day") >= F.lit(first_day)), stretches, SENDER, spread_by=FIRST)
+        return recent.where((F.col(LAST) >= F.col("since")) & (F.col(FIRST) <= F.col("until"))).select(*runs.columns)
+
+    return RUNS.read(store, within_reach).where(F.col("total_transactions").isNotNull())
+
+
+def _chained(pieces: DataFrame) -> DataFrame:
+    """The pieces of the runs that the batch changes, with the start of their `run`.
+
+    Of the stored pieces of a run, the one with most receivers `is_main`: it is the one that the others join.
+    """
+    timeline, run = Window.partitionBy(SENDER).orderBy(FIRST, "slot"), Window.partitionBy(SENDER, "run")
+    reached = F.max(LAST).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col(FIRST) <= plus_seconds(reached, MAX_GAP_SECONDS)
+    main_start = F.max(F.when(_is_stored(), F.struct("receiver_count", FIRST))).over(run)[FIRST]
+    return (
+        pieces.withColumn("start", F.when(continues, None).otherwise(F.col(FIRST)))
+        .withColumn("run", F.max("start").over(timeline))
+        .withColumns({"is_main": _is_stored() & (F.col(FIRST) == main_start), "slots": F.count("slot").over(run)})
+        .where("slots > 0")
+    )
+
+
+def _added_receivers(store: Store, payments: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each run's receivers that its main piece lacks, and whether another stored piece `is_listed` with them."""
+    slot_runs = pieces.where(~_is_stored()).select(SENDER, "slot", "run")
+    paid = lookup(payments.dropna(subset=RECEIVER), slot_runs, [SENDER, "slot"], spread_by=RECEIVER)
+    met = paid.select(SENDER, "run", RECEIVER, F.col(FIRST).alias("paid_at"), F.lit(None).cast("boolean").alias("is_main"))
+    if store.tables[RECEIVERS].folders:
+        listed = _receivers_of(store, pieces.where(_is_stored())).select(*met.columns)
+        met = materialize(met.union(listed.where("NOT is_main")))
+        met = met.unionByName(prefilter(listed.where("is_main"), met, RECEIVER))
+    return (
+        met.groupBy(SENDER, "run", RECEIVER)
+        .agg(F.min("paid_at").alias("paid_at"), F.max("is_main").alias("is_main"))
+        .where("is_main IS NOT TRUE")
+        .withColumn("is_listed", F.col("is_main").isNotNull())
+    )
+
+
+def _receivers_of(store: Store, stored_pieces: DataFrame) -> DataFrame:
+    """The stored receivers of some runs. A few senders who never pause do not make the scan go back for all."""
+    starts = stored_pieces.groupBy(SENDER).agg(F.min(period_start(FIRST, "day")).alias("day"))
+    earliest = starts.orderBy("day").take(NAMED_SENDERS)
+    is_wanted = F.col(SENDER).isin([row[SENDER] for row in earliest])
+    if len(earliest) == NAMED_SENDERS:
+        is_wanted |= F.col("day") >= earliest[-1].day
+    recent = store.read(RECEIVERS).where(is_wanted & (F.col("day") >= F.lit(earliest[0].day if earliest else None)))
+
+    day = F.explode(F.sequence(F.unix_date(period_start(FIRST, "day")), F.unix_date(period_start(LAST, "day"))))
+    by_day = stored_pieces.select(SENDER, FIRST, LAST, "run", "is_main", day.alias("day"))
+    placed = lookup(recent.withColumn("day", F.unix_date("day")), by_day, [SENDER, "day"], spread_by=RECEIVER)
+    return placed.where(F.col("paid_at").between(F.col(FIRST), F.col(LAST)))

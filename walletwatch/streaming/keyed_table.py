@@ -17,13 +17,15 @@ class KeyedTable:
     """A stored table with one current row per `keys`.
 
     An upsert only adds a folder of changed rows, and reading keeps each key's row with the highest
-    `precedence`; by default that is the one written last.
+    `precedence`; by default that is the one written last. If `is_probed`, each folder is laid out in key order,
+    so that reading a few keys skips most files.
     """
 
     name: str
     keys: tuple[str, ...]
     schema: str
     precedence: str = VERSION
+    is_probed: bool = False
 
     @property
     def declaration(self) -> dict[str, str]:
@@ -43,10 +45,15 @@ class KeyedTable:
     def upsert(self, store: Store, changes: DataFrame) -> dict[str, Table]:
         """Write `changes`, which hold each key at most once, and return the table to commit."""
         stamped = changes.withColumn(VERSION, F.lit(store.version + 1).cast("bigint"))
-        return {self.name: with_appended(store, self.name, store.write(self.name, stamped), self.latest_per_key)}
+        added = store.write(self.name, self._laid_out(stamped))
+        merged = with_appended(store, self.name, added, lambda rows: self._laid_out(self.latest_per_key(rows)))
+        return {self.name: merged}
 
     def latest_per_key(self, rows: DataFrame) -> DataFrame:
         """The row of highest precedence for each key in `rows`."""
         values = F.struct(*(name for name in rows.columns if name not in self.keys))
         winners = rows.groupBy(*self.keys).agg(F.max_by(values, self.precedence).alias("winner"))
         return winners.select(*self.keys, "winner.*").select(*rows.columns)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.keys) if self.is_probed else rows

@@ -14,7 +14,7 @@ from walletwatch.session import run_concurrently
 from walletwatch.sources.schemas import FEED, ddl
 from walletwatch.sources.store import Store, Table, open_output
 from walletwatch.streaming.keyed_table import KeyedTable
-from walletwatch.streaming.runtime import CATCH_UP, Pace, apply_batches, arrivals, declare_tables
+from walletwatch.streaming.runtime import CATCH_UP, Arrivals, Pace, apply_batches, declare_tables
 
 LATEST_FEED = KeyedTable("latest_feed", ("reference_number",), ddl(FEED), precedence="transaction_index")
 REJECTED_FEED = KeyedTable("rejected_feed", ("transaction_index",), f"{ddl(FEED)}, reject_reason string")
@@ -36,7 +36,7 @@ def stream_feed_upsert(
     """
     store = open_output(spark, output)
     declare_tables(store, LATEST_FEED.declaration | REJECTED_FEED.declaration)
-    apply_batches(arrivals(spark, location, FEED, pace), store, _upsert_feed, pace)
+    apply_batches(Arrivals(location, [FEED], pace), store, _upsert_feed)
     return LATEST_FEED.read(store)
 
 
@@ -88,5 +88,5 @@ def stream_hourly_fraud_rate(
     """Keep live hourly volume and fraud rate per network from the feed."""
     store = open_output(spark, output)
     declare_tables(store, HOURLY_RATES.declaration)
-    apply_batches(hourly_fraud_rates(arrivals(spark, location, FEED, pace)), store, HOURLY_RATES.upsert, pace)
+    apply_batches(Arrivals(location, [FEED], pace, hourly_fraud_rates), store, HOURLY_RATES.upsert)
     return HOURLY_RATES.read(store)

@@ -1,18 +1,21 @@
 """Live tables fed by arriving warehouse transactions: map totals, labelled rows and model scores."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletwatch.functions.arithmetic import indicator, total_money
 from walletwatch.functions.clock import period_start
 from walletwatch.models.serving import transaction_model
-from walletwatch.operators.joins import lookup
+from walletwatch.operators.joins import fits_broadcast, in_range_of, lookup, prefilter
 from walletwatch.plans.frames import senders
 from walletwatch.registry import job
+from walletwatch.session import materialize
 from walletwatch.sources.schemas import COLUMNS, LABELS, TRANSACTIONS
 from walletwatch.sources.store import Store, Table, open_output, schema_of
 from walletwatch.streaming.compaction import with_appended
-from walletwatch.streaming.runtime import CATCH_UP, Pace, append_stream, apply_batches, arrivals, declare_tables
+from walletwatch.streaming.runtime import CATCH_UP, Arrivals, Pace, append_stream, apply_batches, declare_tables
 
 PROVINCE_TOTALS = "province_totals"
 PROVINCE_TOTALS_SCHEMA = (
@@ -41,25 +44,28 @@ def stream_province_totals(
     """Keep daily totals per sender's province and currency for the dashboard's map.
 
     A stream-static join would read all labels for every batch. Here a batch reads only the labels in its
-    own id range, and adds its counts to the small table of totals.
+    own id range, and adds its counts to the small table of totals. Senders are placed as they were at the start.
     """
     store = open_output(spark, output)
     declare_tables(store, {PROVINCE_TOTALS: PROVINCE_TOTALS_SCHEMA})
-    transactions = arrivals(spark, location, TRANSACTIONS, pace).select(*_TRANSACTION_SIDE)
+    provinces = materialize(senders(Store(spark, location)).select("sender_account_id", "province"))
+
+    def dated(transactions: DataFrame) -> DataFrame:
+        return transactions.select(*_TRANSACTION_SIDE).dropna(subset="transaction_timestamp")
 
     def add_batch(totals: Store, batch: DataFrame) -> dict[str, Table]:
-        updated = _add_to_totals(totals.read(PROVINCE_TOTALS), batch, Store(spark, location))
+        updated = _add_to_totals(totals.read(PROVINCE_TOTALS), batch, provinces, Store(spark, location).read(LABELS))
         return {PROVINCE_TOTALS: totals.write(PROVINCE_TOTALS, updated)}
 
-    apply_batches(transactions.dropna(subset="transaction_timestamp"), store, add_batch, pace)
+    apply_batches(Arrivals(location, [TRANSACTIONS], pace, dated), store, add_batch)
     return store.read(PROVINCE_TOTALS)
 
 
-def _add_to_totals(totals: DataFrame, batch: DataFrame, warehouse: Store) -> DataFrame:
+def _add_to_totals(totals: DataFrame, batch: DataFrame, provinces: DataFrame, labels: DataFrame) -> DataFrame:
     # Ids are serial, so their range lets the scan skip nearly all of the label table.
-    lowest, highest = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    labels = warehouse.read(LABELS).where(F.col("transaction_id").between(F.lit(lowest), F.lit(highest)))
-    placed = lookup(batch, senders(warehouse), "sender_account_id", spread_by="transaction_id")
+    labels = labels.where(in_range_of(batch, "transaction_id"))
+    needed = provinces if fits_broadcast(provinces) else prefilter(provinces, batch, "sender_account_id")
+    placed = lookup(batch, needed, "sender_account_id", spread_by="transaction_id")
     increments = placed.join(labels, "transaction_id", "left").select(
         period_start("transaction_timestamp", "day").alias("tx_date"),
         "province",
@@ -84,25 +90,50 @@ def stream_label_join(
     """Pair transactions with their verdicts as both arrive, however long either takes.
 
     Without a time limit, Spark's stream-stream join would hold every row of both sides for ever. Each
-    id comes once per side, so here only the rows that still wait for their partner are carried along.
+    id comes once per side, so here a row is stored only if it has to wait for its partner, and later batches
+    look for it only within their own range of ids.
     """
     store = open_output(spark, output)
-    transactions = arrivals(spark, location, TRANSACTIONS, pace).select(*_TRANSACTION_SIDE)
-    # Labels always have a verdict, which tells the two kinds of row apart.
-    both = transactions.unionByName(arrivals(spark, location, LABELS, pace), allowMissingColumns=True)
-    declare_tables(store, {name: schema_of(both.select(*columns)) for name, columns in _PAIRING_TABLES.items()})
-    apply_batches(both, store, _pair_up, pace)
+    types = COLUMNS[TRANSACTIONS] | COLUMNS[LABELS]
+    layouts = {name: ", ".join(f"{column} {types[column]}" for column in kept) for name, kept in _PAIRING_TABLES.items()}
+    declare_tables(store, layouts)
+
+    def side_by_side(transactions: DataFrame, labels: DataFrame) -> DataFrame:
+        return transactions.select(*_TRANSACTION_SIDE).unionByName(labels, allowMissingColumns=True)
+
+    apply_batches(Arrivals(location, [TRANSACTIONS, LABELS], pace, side_by_side), store, _pair_up)
     return store.read(LABELLED)
 
 
+def still_waiting(store: Store, waiting: DataFrame) -> DataFrame:
+    """The rows of a waiting table whose partner has not come. The others stay there, harmless, until compaction."""
+    paired = store.read(LABELLED).where(in_range_of(waiting, "transaction_id"))
+    return waiting.join(paired, "transaction_id", "left_anti")
+
+
 def _pair_up(store: Store, batch: DataFrame) -> dict[str, Table]:
+    def awaiting(name: str, partners: DataFrame) -> DataFrame:
+        if not store.tables[name].folders:
+            return store.read(name)
+        nearby = store.read(name).where(in_range_of(partners, "transaction_id"))
+        return nearby.join(partners.select("transaction_id"), "transaction_id", "left_semi")
+
+    # Labels always have a verdict, which tells the two kinds of row apart.
     has_label = F.col("is_fraud").isNotNull()
-    transactions = store.read(WAITING_TRANSACTIONS).union(batch.where(~has_label).select(*_TRANSACTION_SIDE))
-    labels = store.read(WAITING_LABELS).union(batch.where(has_label).select(*_LABEL_SIDE))
+    new_transactions = batch.where(~has_label).select(*_TRANSACTION_SIDE)
+    new_labels = batch.where(has_label).select(*_LABEL_SIDE)
+    transactions = awaiting(WAITING_TRANSACTIONS, new_labels).union(new_transactions)
+    labels = awaiting(WAITING_LABELS, new_transactions).union(new_labels)
     met = transactions.withColumn("has_transaction", F.lit(True)).join(labels, "transaction_id", "full")
     route = F.when(~has_label, WAITING_TRANSACTIONS).when(F.col("has_transaction"), LABELLED).otherwise(WAITING_LABELS)
-    tables = store.write_routed(met, route, _PAIRING_TABLES)
-    return {**tables, LABELLED: with_appended(store, LABELLED, tables[LABELLED])}
+
+    def compacted(waiting: DataFrame) -> DataFrame:
+        return still_waiting(store, waiting).orderBy("transaction_id")
+
+    return {
+        name: with_appended(store, name, added, None if name == LABELLED else compacted)
+        for name, added in store.write_routed(met, route, _PAIRING_TABLES).items()
+    }
 
 
 @job
@@ -116,5 +147,6 @@ def stream_scoring(
     """
     warehouse, store = Store(spark, location), open_output(spark, output)
     saved = transaction_model(warehouse, Store(spark, model) if model else store)
-    scores = saved.score_transactions(arrivals(spark, location, TRANSACTIONS, pace), warehouse)
-    return append_stream(scores, store, SCORES, pace)
+    known_senders = materialize(senders(warehouse))
+    scored = partial(saved.score_transactions, warehouse=warehouse, known_senders=known_senders)
+    return append_stream(Arrivals(location, [TRANSACTIONS], pace, scored), store, SCORES)

@@ -4,12 +4,14 @@ The stream's checkpoint lies inside its output store. Starting a job again with
 continues from where it stopped.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from walletwatch.session import discarding_intermediates
 from walletwatch.sources import files, schemas
@@ -17,6 +19,9 @@ from walletwatch.sources.store import Store, Table, schema_of
 
 CHECKPOINT_FOLDER = "_checkpoint"
 LAST_BATCH = "last_batch"
+FOLLOWED = "followed_folders"
+SECONDS_BETWEEN_LOOKS = 2
+ROOT_AND_PATH = re.compile(r"([^/]+:(?://[^/]*)?/)(.*)")
 STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -33,10 +38,12 @@ class Pace:
     interval: str | None = None
 
     @property
-    def source_options(self) -> dict[str, int]:
+    def source_options(self) -> dict[str, int | str]:
+        # By default Spark skips files that are a week older than the newest, as those of a late commit may be.
+        every_file = {"maxFileAge": "36500d"}
         if self.files_per_batch:
-            return {"maxFilesPerTrigger": self.files_per_batch}
-        return {"maxBytesPerTrigger": self.bytes_per_batch}
+            return every_file | {"maxFilesPerTrigger": self.files_per_batch}
+        return every_file | {"maxBytesPerTrigger": self.bytes_per_batch}
 
     @property
     def trigger(self) -> dict[str, str | bool]:
@@ -46,21 +53,57 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def arrivals(spark: SparkSession, location: str, table: str, pace: Pace) -> DataFrame:
-    """The Parquet files arriving in the folder `TABLE.parquet` of `location`, with the declared schema."""
-    path = files.join(location, f"{table}.parquet")
-    if files.is_file(spark, path):
-        # A file source takes a folder or a pattern, but not the path of a single file.
-        path = files.join(location, f"{{{table}}}.parquet")
-    return spark.readStream.schema(schemas.ddl(table)).options(**pace.source_options).parquet(path)
+class ReplacedInputError(RuntimeError):
+    """A table that a stream has read from has been rewritten since, so its rows would be counted twice."""
 
 
-def append_stream(stream: DataFrame, store: Store, name: str, pace: Pace) -> DataFrame:
-    """Append `stream` to the table `name` through Spark's transactional file sink, and return the table."""
+@dataclass(frozen=True)
+class Arrivals:
+    """What `shape` makes of the rows that arrive in some `tables` of a location, given one stream per table.
+
+    Rows arrive as new files in a plain folder `TABLE.parquet`, and as the folders that jobs commit to the
+    table. Folders that are not committed are never read.
+    """
+
+    location: str
+    tables: Sequence[str]
+    pace: Pace
+    shape: Callable[..., DataFrame] = lambda rows: rows
+
+    def folders(self, spark: SparkSession) -> dict[str, list[str]]:
+        """The folders of each table right now."""
+        source = Store(spark, self.location)
+        return {name: list(source.table(name).folders) for name in self.tables}
+
+    def stream(self, spark: SparkSession, folders: Mapping[str, Sequence[str]]) -> DataFrame:
+        """The shaped stream of the Parquet files in `folders`, read with the declared schemas."""
+        nowhere = [files.join(files.absolute(spark, self.location), "_no_rows_yet")]
+
+        def of_table(name: str) -> DataFrame:
+            reader = spark.readStream.schema(schemas.ddl(name)).options(**self.pace.source_options)
+            return reader.parquet(_pattern_of(folders[name] or nowhere))
+
+        return self.shape(*map(of_table, self.tables))
+
+
+def _pattern_of(paths: Sequence[str]) -> str:
+    """A file source takes one path, so several folders, or a single file, are written as a pattern."""
+    roots, rests = zip(*(ROOT_AND_PATH.fullmatch(path).groups() for path in paths))
+    if len(set(roots)) > 1:
+        raise ValueError(f"a stream cannot follow a table that lies on several file systems: {sorted(set(roots))}")
+    return roots[0] + "{" + ",".join(rest.replace(",", "\\,") for rest in rests) + "}"
+
+
+def append_stream(arrivals: Arrivals, store: Store, name: str) -> DataFrame:
+    """Append what arrives to the table `name` through Spark's transactional file sink, and return the table."""
     folder = files.join(store.location, name)
-    if name not in store.tables:
-        store.commit(replace={name: Table(schema_of(stream), (folder,))})
-    _run(stream.writeStream.format("parquet").option("path", folder), store, pace)
+
+    def writer_of(stream: DataFrame) -> DataStreamWriter:
+        if name not in store.tables:
+            store.commit(replace={name: Table(schema_of(stream), (folder,))})
+        return stream.writeStream.format("parquet").option("path", folder)
+
+    _run(arrivals, store, writer_of, Lock())
     return store.read(name)
 
 
@@ -71,32 +114,52 @@ def declare_tables(store: Store, schemas_by_name: Mapping[str, str]) -> None:
         store.commit(replace=missing)
 
 
-def apply_batches(
-    stream: DataFrame, store: Store, apply: Callable[[Store, DataFrame], Mapping[str, Table]], pace: Pace
-) -> None:
+def apply_batches(arrivals: Arrivals, store: Store, apply: Callable[[Store, DataFrame], Mapping[str, Table]]) -> None:
     """Let `apply` turn every micro-batch into new states of some tables, and commit those together.
 
     The batch number is part of the commit, so a batch that Spark replays after a stop is not applied twice.
     """
+    writing = Lock()
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.marks.get(LAST_BATCH, -1):
-            with discarding_intermediates(store.spark):
+        with writing, discarding_intermediates(store.spark):
+            if batch_id > store.marks.get(LAST_BATCH, -1):
                 store.commit(replace=apply(store, batch), marks={LAST_BATCH: batch_id})
-        else:
-            # Stateful operators save their state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-
-    _run(stream.writeStream.outputMode("update").foreachBatch(commit_once), store, pace)
-
-
-def _run(writer: DataStreamWriter, store: Store, pace: Pace) -> None:
-    with _state_off_heap(store.spark):
-        query = writer.trigger(**pace.trigger).start(checkpointLocation=files.join(store.location, CHECKPOINT_FOLDER))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+            else:
+                # Stateful operators save their state only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
+
+    _run(arrivals, store, lambda stream: stream.writeStream.outputMode("update").foreachBatch(commit_once), writing)
+
+
+def _run(arrivals: Arrivals, store: Store, writer_of: Callable[[DataFrame], DataStreamWriter], writing: Lock) -> None:
+    """Run the stream to its end. A query watches fixed folders, so it is started anew when more are committed."""
+    spark, has_ended = store.spark, False
+    while not has_ended:
+        folders = arrivals.folders(spark)
+        with writing:
+            _record_followed(store, folders)
+        writer = writer_of(arrivals.stream(spark, folders)).trigger(**arrivals.pace.trigger)
+        with _state_off_heap(spark):
+            query = writer.start(checkpointLocation=files.join(store.location, CHECKPOINT_FOLDER))
+        try:
+            while not (has_ended := query.awaitTermination(SECONDS_BETWEEN_LOOKS)):
+                if arrivals.pace.interval and _is_idle(query) and arrivals.folders(spark) != folders:
+                    break
+        finally:
+            query.stop()
+
+
+def _is_idle(query: StreamingQuery) -> bool:
+    return not query.status["isTriggerActive"]
+
+
+def _record_followed(store: Store, folders: Mapping[str, Sequence[str]]) -> None:
+    followed = store.marks.get(FOLLOWED, {})
+    if replaced := [name for name, earlier in followed.items() if not set(earlier) <= set(folders.get(name, ()))]:
+        raise ReplacedInputError(f"{replaced[0]} was replaced after this stream read it; start again with a new output")
+    if followed != folders:
+        store.commit(marks={FOLLOWED: folders})
 
 
 @contextmanager
