@@ -27,7 +27,7 @@ from walletwatch.models.features import (
     ledger_feature_matrix,
     warehouse_feature_matrix,
 )
-from walletwatch.operators.logistic_fit import fit_together
+from walletwatch.operators.logistic_fit import fit_keyed, fit_together
 from walletwatch.operators.sampling import ClassSizes, at_most
 from walletwatch.plans.frames import analysis_frame
 from walletwatch.sources.csv_files import write_csv
@@ -243,7 +243,8 @@ def test_saved_models_score_every_transaction_without_training(
     tables = {table: read_rows(medium_dir, table) for table in COLUMNS if table != LABELS}
     known = next(row for row in tables[TRANSACTIONS] if row["transaction_id"] in split)
     tables[TRANSACTIONS] += [{**known, "transaction_id": -1}, {**known, "transaction_id": -2, "channel": "telepathy"}]
-    scores = keyed(batch_scoring.score_with_best_model(spark, write_tables(tmp_path, **tables), model), "transaction_id")
+    unlabelled = write_tables(tmp_path, **tables)
+    scores = keyed(batch_scoring.score_with_best_model(spark, unlabelled, model), "transaction_id")
     assert len(scores) == len(tables[TRANSACTIONS]) and not scores[-2]["scorable"]
     assert scores[-1] == scores[known["transaction_id"]] | {"transaction_id": -1, "split": None}
     assert all(scores[row["transaction_id"]]["scorable"] == (None not in row.values()) for row in warehouse_matrix)
@@ -286,7 +287,8 @@ def test_uplift_compares_fits_with_and_without_history(spark, small_dir, empty_d
         assert (result["base_auc"], result["uplift"]) == pytest.approx((base_auc, result["velocity_auc"] - base_auc))
     exact = ExactLogistic(train, [*WAREHOUSE_FEATURES, *studies.VELOCITY_FEATURES])
     assert results["logistic_regression"]["velocity_auc"] == pytest.approx(exact.auc(test), rel=0.005)
-    assert [row[1:] for row in studies.velocity_model_uplift(spark, empty_dir).collect()] == [(0, 0, 0, *[None] * 3)] * 2
+    of_nothing = studies.velocity_model_uplift(spark, empty_dir).collect()
+    assert [row[1:] for row in of_nothing] == [(0, 0, 0, None, None, None)] * 2
 
 
 def test_deliveries_are_scored_by_the_saved_ledger_forest(spark, medium_dir, ledger_matrix, output, tmp_path):
@@ -388,7 +390,8 @@ def test_trees_have_the_same_settings_at_every_size_and_a_layout_that_ignores_th
 def test_a_bounded_fit_draws_its_rows_in_class_proportion(noisy_rows):
     sizes = ClassSizes.of(noisy_rows)
     sample, sample_sizes = at_most(noisy_rows, "row_id", sizes, 100, seed=1)
-    assert ClassSizes.of(sample) == sample_sizes and (sample_sizes.total, sample_sizes.fraud) == (100, round(sizes.fraud / 20))
+    assert ClassSizes.of(sample) == sample_sizes
+    assert (sample_sizes.total, sample_sizes.fraud) == (100, round(sizes.fraud / 20))
     assert_same_rows(at_most(noisy_rows.repartition(3), "row_id", sizes, 100, seed=1)[0], dicts(sample))
 
     forest = Forest.fit(noisy_rows, ["signal", "noise"], sizes, ForestSettings(trees=3, max_fit_rows=100), seed=1)
@@ -461,10 +464,15 @@ def test_two_hundred_networks_need_no_column_each(spark, awkward, tmp_path, monk
         for network, row in product(range(200), range(64))
     ]
     accounts = [{"account_id": network, "customer_id": 1, "network": f"net {network}"} for network in range(200)]
-    location = write_tables(tmp_path, **awkward | {TRANSACTIONS: transactions, LABELS: transactions, ACCOUNTS: accounts})
-    fits, fit_keyed = [], validation.fit_keyed
+    tables = awkward | {TRANSACTIONS: transactions, LABELS: transactions, ACCOUNTS: accounts}
+    location, fits = write_tables(tmp_path, **tables), []
+
+    def recorded_fit(rows, features, memberships, models):
+        fits.append((len(memberships), models))
+        return fit_keyed(rows, features, memberships, models)
+
     monkeypatch.setattr(validation, "MODELS_PER_FIT", 150)
-    monkeypatch.setattr(validation, "fit_keyed", lambda *given: fits.append((len(given[2]), given[3])) or fit_keyed(*given))
+    monkeypatch.setattr(validation, "fit_keyed", recorded_fit)
     results = validation.per_network_models(spark, location).collect()
     assert [row[1:6] for row in results] == [(60, 30, 4, 2, 1.0)] * 200 and fits == [(2, 151), (1, 50)]
     assert fmean(row.shared_auc for row in results) == 0.5

@@ -45,8 +45,8 @@ def test_of_many_racing_commits_exactly_one_succeeds(spark, output):
     for _ in range(20):
         with ThreadPoolExecutor(racers) as pool:
             attempts = [pool.submit(race, Store(spark, output), name) for name in range(racers)]
-        winners = [name for name, attempt in enumerate(attempts) if not isinstance(attempt.exception(), FileExistsError)]
-        assert winners == [Store(spark, output).marks["winner"]]
+        has_lost = [isinstance(attempt.exception(), FileExistsError) for attempt in attempts]
+        assert [name for name in range(racers) if not has_lost[name]] == [Store(spark, output).marks["winner"]]
 
 
 def test_a_copy_shares_the_files_of_its_source_and_leaves_it_alone(spark, awkward_dir, output):

@@ -162,12 +162,13 @@ def test_streams_see_every_committed_row_and_no_other(spark, loaded_twice, tmp_p
         warehouse = Store(spark, location)
         flat = write_tables(tmp_path / str(number), **{name: dicts(warehouse.read(name)) for name in WAREHOUSE_TABLES})
         if job is stream_scoring:
-            assert keyed(results[job], "transaction_id").keys() == keyed(read_rows(flat, TRANSACTIONS), "transaction_id").keys()
+            stored = keyed(read_rows(flat, TRANSACTIONS), "transaction_id")
+            assert keyed(results[job], "transaction_id").keys() == stored.keys()
         else:
             assert_same_rows(results[job], run_sql(flat, sql_of(job)))
 
 
-def test_a_running_stream_takes_up_new_commits_and_stops_when_its_table_is_replaced(spark, awkward_dir, tmp_path, output):
+def test_a_running_stream_follows_commits_until_its_table_is_replaced(spark, awkward_dir, tmp_path, output):
     source, feed = Store(spark, str(tmp_path / "source")), Store(spark, awkward_dir).read(FEED)
     declare_tables(source, {FEED: ddl(FEED)})
     with ThreadPoolExecutor(1) as pool:

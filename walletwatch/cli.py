@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from walletwatch.registry import all_jobs
@@ -33,11 +33,11 @@ OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="walletwatch", description="Mobile-money fraud analytics on Spark.")
+def build_parser(jobs: Mapping[str, Callable] | None = None, program: str = "walletwatch") -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of `jobs`, by default the fraud analytics jobs."""
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Spark, and show or save its result.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -72,9 +72,9 @@ def _read_database(path: str) -> Database:
         raise argparse.ArgumentTypeError(f"cannot read database settings from {path}: {error}") from error
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run the job named in `argv`, and show or save its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars((parser or build_parser()).parse_args(argv))
     function, master, save, save_format = (options.pop(name) for name in ("job", "master", "save", "save_format"))
     if "interval" in options:
         options["pace"] = Pace(files_per_batch=options.pop("files_per_batch"), interval=options.pop("interval"))

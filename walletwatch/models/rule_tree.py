@@ -20,6 +20,7 @@ from walletwatch.sources.store import Store
 
 ROOT = 1
 MAX_DEPTH = 4
+EXACT_COUNT = "decimal(17,0)"
 NODE_COLUMNS = {
     "node_id": "int",
     "depth": "int",
@@ -98,7 +99,7 @@ def _best_limits(
     left = left_legitimate, left_fraud = F.col("left_legitimate"), F.col("left_fraud")
     right = right_legitimate, right_fraud = of_node("legitimate") - left_legitimate, of_node("fraud") - left_fraud
     # Within a node, the drop in impurity is proportional to this exact imbalance squared over both sides' weights.
-    imbalance = left_fraud.cast("decimal(17,0)") * right_legitimate - right_fraud.cast("decimal(17,0)") * left_legitimate
+    imbalance = left_fraud.cast(EXACT_COUNT) * right_legitimate - right_fraud.cast(EXACT_COUNT) * left_legitimate
     gain = imbalance.cast("double") ** 2 / (weight(*left) * weight(*right))
     midpoint = (F.col("previous") + F.col("value")) / 2
     threshold = F.when(midpoint < F.col("value"), midpoint).otherwise(F.col("previous"))

@@ -137,8 +137,8 @@ def per_network_models(spark: SparkSession, location: str, test_start: str = NET
     in_training = (F.col("transaction_timestamp") < moment(test_start)).alias("is_train")
     complete = warehouse_matrix(Store(spark, location)).complete()
     rows = materialize(complete.select("transaction_id", *WAREHOUSE_FEATURES, "label", "network", in_training))
-    cells = (is_train, is_train & is_fraud, ~is_train, ~is_train & is_fraud)
-    sizes = materialize(rows.groupBy("network").agg(*(F.count_if(cell).alias(name) for name, cell in zip(_SIZE_COLUMNS, cells))))
+    counts = map(F.count_if, (is_train, is_train & is_fraud, ~is_train, ~is_train & is_fraud))
+    sizes = materialize(rows.groupBy("network").agg(*counts).toDF("network", *_SIZE_COLUMNS))
     areas = _network_areas(rows, sizes).groupBy("network").pivot("kind", ["own_auc", "shared_auc"]).max("auc")
     return sizes.join(areas, "network", "left")
 

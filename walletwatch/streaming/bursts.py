@@ -81,11 +81,12 @@ def _merge_batch(store: Store, batch: DataFrame) -> dict[str, Table]:
     )
     absorbed = pieces.where(_is_stored() & (F.col(FIRST) != F.col("run"))).select(SENDER, FIRST, LAST)
     changes = counted.drop("run", "gained").unionByName(absorbed, allowMissingColumns=True)
-    unlisted = added.where("NOT is_listed").select(SENDER, RECEIVER, "paid_at", period_start("paid_at", "day").alias("day"))
+    unlisted = added.where("NOT is_listed").select(SENDER, RECEIVER, "paid_at")
+    dated = unlisted.withColumn("day", period_start("paid_at", "day"))
     changed_runs, written = run_concurrently(
         store.spark,
         lambda: RUNS.upsert(store, changes.withColumn("last_day", period_start(LAST, "day"))),
-        lambda: store.write(RECEIVERS, unlisted.sortWithinPartitions(SENDER)),
+        lambda: store.write(RECEIVERS, dated.sortWithinPartitions(SENDER)),
     )
     return {**changed_runs, RECEIVERS: with_appended(store, RECEIVERS, written)}
 
@@ -141,7 +142,8 @@ def _added_receivers(store: Store, payments: DataFrame, pieces: DataFrame) -> Da
     """Each run's receivers that its main piece lacks, and whether another stored piece `is_listed` with them."""
     slot_runs = pieces.where(~_is_stored()).select(SENDER, "slot", "run")
     paid = lookup(payments.dropna(subset=RECEIVER), slot_runs, [SENDER, "slot"], spread_by=RECEIVER)
-    met = paid.select(SENDER, "run", RECEIVER, F.col(FIRST).alias("paid_at"), F.lit(None).cast("boolean").alias("is_main"))
+    in_no_stored_piece = F.lit(None).cast("boolean").alias("is_main")
+    met = paid.select(SENDER, "run", RECEIVER, F.col(FIRST).alias("paid_at"), in_no_stored_piece)
     if store.tables[RECEIVERS].folders:
         listed = _receivers_of(store, pieces.where(_is_stored())).select(*met.columns)
         met = materialize(met.union(listed.where("NOT is_main")))

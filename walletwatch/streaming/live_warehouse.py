@@ -94,9 +94,8 @@ def stream_label_join(
     look for it only within their own range of ids.
     """
     store = open_output(spark, output)
-    types = COLUMNS[TRANSACTIONS] | COLUMNS[LABELS]
-    layouts = {name: ", ".join(f"{column} {types[column]}" for column in kept) for name, kept in _PAIRING_TABLES.items()}
-    declare_tables(store, layouts)
+    fields = {name: f"{name} {data_type}" for name, data_type in (COLUMNS[TRANSACTIONS] | COLUMNS[LABELS]).items()}
+    declare_tables(store, {name: ", ".join(map(fields.get, columns)) for name, columns in _PAIRING_TABLES.items()})
 
     def side_by_side(transactions: DataFrame, labels: DataFrame) -> DataFrame:
         return transactions.select(*_TRANSACTION_SIDE).unionByName(labels, allowMissingColumns=True)
