@@ -44,8 +44,8 @@ def lower_words(text: str | None) -> list[bytes]:
 
 def prose(seed: int, count: int, vocabulary: int = 5000) -> str:
     """Text that passes for prose: function words between invented ones, in lines."""
-    draw = random.Random(seed)
-    words = [draw.choice(["the", "of", "and"]) if at % 4 == 0 else f"w{draw.randrange(vocabulary)}x" for at in range(count)]
+    draw, common = random.Random(seed), ["the", "of", "and"]
+    words = [draw.choice(common) if at % 4 == 0 else f"w{draw.randrange(vocabulary)}x" for at in range(count)]
     return "\n".join(" ".join(words[start : start + 17]) for start in range(0, count, 17))
 
 

@@ -1,10 +1,12 @@
+import runpy
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_TEXTS, documents, words_of
+from tests.llm.corpora import ODD_TEXTS, documents, stored_texts, words_of
 from walletwatch.llm import words
 from walletwatch.llm.corpus import one_row_per_id
 from walletwatch.llm.exchange import MESSAGE_COLUMNS, Exchange, as_keys, numbered
@@ -42,7 +44,8 @@ def test_words_are_found_and_only_equal_words_share_a_hash():
 
 def test_blocks_do_not_depend_on_how_rows_arrive():
     table = pa.table({"text": ["x" * (7 * row % 300) for row in range(200)]})
-    blocks = [[block["text"].to_pylist() for block in text_blocks(table.to_batches(rows), 2000)] for rows in (1, 9, 200)]
+    arrivals = (table.to_batches(rows) for rows in (1, 9, 200))
+    blocks = [[block["text"].to_pylist() for block in text_blocks(batches, 2000)] for batches in arrivals]
     assert blocks[0] == blocks[1] == blocks[2] and sum(blocks[0], []) == table["text"].to_pylist()
     assert all(sum(map(len, block[:-1])) < 2000 for block in blocks[0])
 
@@ -96,4 +99,11 @@ def test_answers_reach_the_rows_that_asked_with_and_without_relays(spark, fan_ou
     def count_own(shard, columns):
         return pa.table({"rows": [int((exchange.shard_of(columns[0]) == shard).sum())]})
 
-    assert sum(row.rows for row in exchange.gather(requests, count_own, "rows long").collect()) == sum(map(len, holders.values()))
+    gathered = exchange.gather(requests, count_own, "rows long").collect()
+    assert sum(row.rows for row in gathered) == sum(map(len, holders.values()))
+
+
+def test_a_job_runs_from_the_command_line(spark, small_dir, output, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["walletwatch.llm", "quality_verdicts", small_dir, "--save", output])
+    runpy.run_module("walletwatch.llm", run_name="__main__")
+    assert spark.read.parquet(output).count() == len(stored_texts(small_dir))

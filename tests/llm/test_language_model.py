@@ -35,8 +35,9 @@ class PlainModel:
         counts = np.array([self.counts[gram[-1:]] for gram in grams])
         mixed = unigram = (counts + 1) / (self.totals[()] + self.followers[()] + 1)
         for size in range(2, self.order + 1):
-            seen = ((self.counts[gram[-size:]], self.totals[gram[-size:-1]], self.followers[gram[-size:-1]]) for gram in grams)
-            count, total, followers = np.array(list(seen)).T
+            count = np.array([self.counts[gram[-size:]] for gram in grams])
+            total = np.array([self.totals[gram[-size:-1]] for gram in grams])
+            followers = np.array([self.followers[gram[-size:-1]] for gram in grams])
             own = stored(np.maximum(count - self.discount, 1e-9) / np.maximum(total, 1)) * (count > 0)
             mixed = own + stored(np.where(total, self.discount * followers / np.maximum(total, 1), 1)) * mixed
         return len(grams), (counts > 0).sum(), np.log10(unigram).sum(), np.log10(mixed).sum()
@@ -86,7 +87,8 @@ def test_scores_equal_those_of_a_plain_model(spark, small_dir, tmp_path):
     assert rows.keys() == texts.keys()
     for doc_id, row in rows.items():
         assert (row["held_out"], row["train_tokens"]) == (doc_id in held_out, plain.totals[()])
-        assert (row["n_tokens"], row["n_known"], row["base_score"], row["score"]) == pytest.approx(plain.scores(texts[doc_id]))
+        scores = row["n_tokens"], row["n_known"], row["base_score"], row["score"]
+        assert scores == pytest.approx(plain.scores(texts[doc_id]))
     assert sum(rows[doc_id]["score"] - rows[doc_id]["base_score"] for doc_id in held_out) > 0
 
 
@@ -97,9 +99,9 @@ def test_a_saved_model_with_spread_contexts_scores_a_larger_corpus(spark, output
     assert len(ngram_trie.map_arrays(model.file(2, "spread"))[0]) > 3
 
     scored = training + [(seed, prose(seed, 200, vocabulary=50)) for seed in range(100, 120)]
-    rows = sorted(score_documents(documents(spark, scored), model).collect(), key=lambda row: (row.doc_id or 0, row.score))
-    expected = sorted(((doc_id, *plain.scores(text)) for doc_id, text in scored), key=lambda row: (row[0] or 0, row[-1]))
-    assert [tuple(row) for row in rows] == [pytest.approx(row) for row in expected]
+    results = score_documents(documents(spark, scored), model).collect(), [(i, *plain.scores(t)) for i, t in scored]
+    rows, expected = (sorted(map(tuple, found), key=lambda row: (row[0] or 0, row[-1])) for found in results)
+    assert rows == [pytest.approx(row) for row in expected]
     with pytest.raises(FileExistsError):
         train_language_model(documents(spark, training), output)
 

@@ -35,7 +35,8 @@ def test_the_knapsack_finds_the_nearest_sum(histogram, longest_documents):
     budget = min(int(longest_documents * lengths[-1]), int(lengths @ counts))
     chosen = fit_budget(lengths, counts, budget, seed=1)
     sums = np.array(list(product(*(range(count + 1) for count in counts)))) @ lengths
-    assert (0 <= chosen).all() and (chosen <= counts).all() and abs(lengths @ chosen - budget) == abs(sums - budget).min()
+    assert (0 <= chosen).all() and (chosen <= counts).all()
+    assert abs(lengths @ chosen - budget) == abs(sums - budget).min()
 
 
 def test_a_huge_budget_is_met_exactly_and_keeps_the_mix_of_lengths():
@@ -48,7 +49,8 @@ def test_a_huge_budget_is_met_exactly_and_keeps_the_mix_of_lengths():
 
 def test_each_source_meets_its_target_whatever_the_order_of_rows(spark, tmp_path, as_if_large):
     rows = sorted(source_mix(spark, write_documents(tmp_path, ROWS)).collect())
-    assert [(row.doc_id, row.size, row.source) for row in rows] == [(i, len(words_of(text)), source) for i, text, source in ROWS]
+    described = [(doc_id, len(words_of(text)), source) for doc_id, text, source in ROWS]
+    assert [(row.doc_id, row.size, row.source) for row in rows] == described
     sizes, taken = Counter(), Counter()
     for row in rows:
         sizes[row.source] += row.size

@@ -27,13 +27,15 @@ BREAKS_ONE_RULE = {
 def test_each_rule_catches_its_case(spark):
     texts = {**BREAKS_ONE_RULE, "none": GOOD, "just long enough": prose(0, 50)}
     rows = sorted(judge_quality(documents(spark, enumerate(texts.values()))).collect())
-    assert [(row.broken_rules, row.kept) for row in rows] == [([name], False) for name in BREAKS_ONE_RULE] + [([], True)] * 2
+    expected = [([name], False) for name in BREAKS_ONE_RULE] + [([], True)] * 2
+    assert [(row.broken_rules, row.kept) for row in rows] == expected
 
 
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_verdicts_match_their_statement(spark, small_dir, tmp_path, is_empty):
     planted = [*BREAKS_ONE_RULE.values(), "a a a", "a a a a", "a b c a b c", "x\n \n \nx\nx \n"]
-    location = write_documents(tmp_path, {} if is_empty else sample_and_odd_texts(small_dir) | dict(enumerate(planted, -99)))
+    texts = sample_and_odd_texts(small_dir) | dict(enumerate(planted, -99))
+    location = write_documents(tmp_path, {} if is_empty else texts)
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{location}/documents.parquet'")
         expected = connection.sql(sql_of(quality_verdicts)).fetchall()

@@ -16,6 +16,8 @@ from walletwatch.llm.sentence_pieces import BacktrackingEncoder, PieceDecoder, d
 from walletwatch.llm.tasks import tokenizer_file
 
 FRAGMENTS = [*"aeinrst1.-=*é漢🙂▁ \n\r;", "    ", "the", "ing", "tion", "====", "----", "...", "<s>"]
+# Special ids, bytes, any piece, and the lone space.
+IDS = st.integers(0, 2) | st.integers(0, 300) | st.integers(0, 31_999) | st.just(28_705)
 
 
 @pytest.fixture(scope="module")
@@ -45,20 +47,21 @@ def test_backtracking_equals_the_library(library, encoder, texts):
 
 
 def test_runs_whose_merges_tie_and_glued_pieces(library, model, encoder):
-    texts = [f"{before}{unit * count}{after}" for unit in " =a" for count in range(70) for before, after in ("xy", ("", ""))]
+    texts = [f"{around}{unit * count}{around}" for unit in " =a" for count in range(70) for around in ("x", "")]
     picks = np.random.default_rng(0).integers(300, len(model.pieces), (3000, 3))
     texts += ["".join(model.pieces[number].text.strip() for number in row) for row in picks]
     assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts, add_bos=True, add_eos=True)
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.integers(0, 2) | st.integers(0, 300) | st.integers(0, 31_999) | st.just(28_705)), max_size=4))
+@given(st.lists(st.lists(IDS), max_size=4))
 def test_any_ids_decode_as_in_the_library(library, decoder, lists):
     assert decoder.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) for ids in lists]
 
 
 def test_null_ids_stand_for_nothing_and_foreign_ids_are_refused(library, decoder):
-    assert decoder.decode(pa.array([None, [None, 272]], pa.list_(pa.int32()))).to_pylist() == ["", library.decode([272])]
+    lists = pa.array([None, [None, 272]], pa.list_(pa.int32()))
+    assert decoder.decode(lists).to_pylist() == ["", library.decode([272])]
     with pytest.raises(ValueError, match="between"):
         decoder.decode(pa.array([[32_000]]))
 

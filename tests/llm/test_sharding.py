@@ -52,7 +52,8 @@ def test_odd_rows_are_all_placed(spark, output):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (None, None), (3, "one"), (99, "long " * 200_000)]
     write_shards(documents(spark, rows), output, 3, slots=64)
     read = read_shards(spark, output).collect()
-    assert Counter((row.doc_id, row.text) for row in read) == Counter(rows) and {row["a.b"] for row in read} == {"extra"}
+    assert Counter((row.doc_id, row.text) for row in read) == Counter(rows)
+    assert {row["a.b"] for row in read} == {"extra"}
     assert_gapless([(row.shard, row.position) for row in read])
 
 

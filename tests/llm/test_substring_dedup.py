@@ -26,25 +26,27 @@ def kept_by_listing_windows(texts, size):
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.text("abc", min_size=1, max_size=25), st.booleans()), min_size=1, max_size=5))
 def test_matching_statistics_are_the_longest_earlier_runs(sections):
-    references = {(place, 0): text for place, (text, chosen) in enumerate(sections) if chosen or place == len(sections) // 2}
-    automaton = SuffixAutomaton(*build_automaton(list(references), [" ".join(text).encode() for text in references.values()]))
+    references = {place: text for place, (text, chosen) in enumerate(sections) if chosen or place == len(sections) // 2}
+    as_words = [" ".join(text).encode() for text in references.values()]
+    automaton = SuffixAutomaton(*build_automaton([(place, 0) for place in references], as_words))
     for place, (text, _) in enumerate(sections):
-        expected = []
+        expected, before = [], [other for at, other in references.items() if at < place]
         for end in range(1, len(text) + 1):
-            earlier = "|".join(other if at < place else other[: end - 1] for (at, _), other in references.items() if at <= place)
+            earlier = "|".join([*before, references.get(place, "")[: end - 1]])
             expected.append(max(size for size in range(end + 1) if text[end - size : end] in earlier))
         assert automaton.matching_statistics((place, 0), " ".join(text).encode()) == expected
 
 
 def test_removals_equal_those_of_listing_all_windows(spark, small_dir, tmp_path):
     passage = words_of(prose(7, 400))
-    planted = [" ".join(passage)] + [f"x{size} {' '.join(passage[120 : 120 + size])} y{size}" for size in (19, 20, 21, 200)]
+    planted = [" ".join(passage)]
+    planted += [f"x{size} {' '.join(passage[120 : 120 + size])} y{size}" for size in (19, 20, 21, 200)]
     planted += [" ".join(passage).upper(), edited(prose(1, 20_000), 3, 100)]
     texts = sample_and_odd_texts(small_dir) | dict(enumerate(planted, -50))
-    expected = [
-        (doc_id, len(words_of(texts[doc_id])), len(words_of(texts[doc_id])) - len(kept), sha256(" ".join(kept).encode()).hexdigest())
-        for doc_id, kept in kept_by_listing_windows(texts, 20).items()
-    ]
+    expected = []
+    for doc_id, kept in kept_by_listing_windows(texts, 20).items():
+        count = len(words_of(texts[doc_id]))
+        expected.append((doc_id, count, count - len(kept), sha256(" ".join(kept).encode()).hexdigest()))
     assert sorted(map(tuple, repeated_passage_removal(spark, write_documents(tmp_path, texts)).collect())) == expected
 
 

@@ -40,7 +40,8 @@ def test_encoding_by_words_equals_the_library_on_whole_texts(library, encoder, t
 @pytest.mark.parametrize("vocabulary", [1, 256, 65_536, MAX_VOCABULARY])
 def test_the_coder_gives_back_any_ids(count, vocabulary):
     random = np.random.default_rng(count)
-    ids = np.where(random.random(count) < 0.5, random.integers(0, vocabulary, count), -random.zipf(1.5, count) % vocabulary)
+    uniform, skewed = random.integers(0, vocabulary, count), -random.zipf(1.5, count) % vocabulary
+    ids = np.where(random.random(count) < 0.5, uniform, skewed)
     assert np.array_equal(decode_ids(*encode_ids(ids, vocabulary), count, vocabulary), ids)
 
 
@@ -74,14 +75,16 @@ def test_a_damaged_block_is_noticed():
 def test_files_hold_the_ids_of_the_library_in_order(spark, small_dir, tmp_path, output, library):
     texts = sample_and_odd_texts(small_dir)
     location = write_documents(tmp_path, list(texts.items())[::-1])
-    ids = [np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4") for _, text in sorted(texts.items())]
+    encodings = (library.encode(texts[doc_id] or "", add_special_tokens=False) for doc_id in sorted(texts))
+    ids = [np.array([*encoding.ids, 2], "<u4") for encoding in encodings]
     expected = zip(sorted(texts), accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
     assert sorted(map(tuple, token_file_round_trip(spark, location, output).collect())) == list(expected)
     assert 0 < sum(path.stat().st_size for path in Path(output).rglob("*.tok")) < 1.3 * sum(map(len, ids))
 
 
 def test_null_and_repeated_ids_are_written_with_any_tokenizer(spark, output):
-    path, rows = tokenizer_file("word_bpe_49k.json"), [(None, "No id"), (-4, None), (3, "Alike"), (3, "Alike"), (3, "Other")]
+    path = tokenizer_file("word_bpe_49k.json")
+    rows = [(None, "No id"), (-4, None), (3, "Alike"), (3, "Alike"), (3, "Other")]
     write_token_files(documents(spark, rows[::-1]), output, path, end_id=60_000)
     library, read = Tokenizer.from_file(path), read_token_files(spark, output).orderBy("start").collect()
     expected = [(doc_id, [*library.encode(text or "", add_special_tokens=False).ids, 60_000]) for doc_id, text in rows]

@@ -75,6 +75,12 @@ def _unit_vectors(lists: pa.ListArray) -> np.ndarray:
     return matrix / np.where(norms > 0, norms, 1)
 
 
+def _digests(units: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Two numbers for each vector that depend only on its components."""
+    digests = (hashlib.blake2b(unit[:size], digest_size=16).digest() for unit, size in zip(units, sizes, strict=True))
+    return np.frombuffer(b"".join(digests), np.int64)
+
+
 def _deal_into_buckets(vectors: DataFrame, hashing: LatticeHash, exchange: Exchange) -> DataFrame:
     """Find the cells that hold several vectors. Only hashes of cells are shuffled for this, no vectors."""
     block_rows = max(1, CELLS_PER_BLOCK // hashing.cells_per_vector)
@@ -88,8 +94,7 @@ def _deal_into_buckets(vectors: DataFrame, hashing: LatticeHash, exchange: Excha
             order = np.argsort(cells)
             rows, (starts, holders) = usable[order // hashing.cells_per_vector], runs(cells[order])
             keys, smallest = cells[order[starts]], np.minimum.reduceat(ids[rows], starts)
-            digests = b"".join(hashlib.blake2b(unit[:size], digest_size=16).digest() for unit, size in zip(units, sizes))
-            yield exchange.note(number, (ids, sizes, np.frombuffer(digests, np.int64), holders, rows))
+            yield exchange.note(number, (ids, sizes, _digests(units, sizes), holders, rows))
             yield exchange.ask(number, exchange.shard_of(keys), (keys, holders, smallest))
 
     def choose(_: int, note: Arrays, answers: Arrays) -> pa.Table:

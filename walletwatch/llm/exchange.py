@@ -32,7 +32,7 @@ FAN_OUT = 512
 SHARD_BYTES = 10 * 2**20
 NOTE = -1
 # `span` is the number of shards behind one `address`; `first` is the place of a request's first row at its sender.
-MESSAGE = pa.schema([*((name, pa.int64()) for name in ("span", "sender", "address", "first")), ("payload", pa.binary())])
+MESSAGE = pa.schema(dict.fromkeys(("span", "sender", "address", "first"), pa.int64()) | {"payload": pa.binary()})
 MESSAGE_COLUMNS = "span long, sender long, address long, first long, payload binary"
 
 
@@ -112,6 +112,7 @@ class Exchange:
 
     @property
     def _spans(self) -> list[int]:
+        """How many shards lie behind one address at each hop; the last hop reaches single shards."""
         spans = [1]
         while spans[0] * self.fan_out < self.shards:
             spans.insert(0, spans[0] * self.fan_out)
@@ -139,7 +140,8 @@ class Exchange:
         return messages
 
     def _hand_on(self, relay: int, requests: pa.Table) -> list[pa.RecordBatch]:
-        span = requests["span"][0].as_py() // self.fan_out
+        """Ask on behalf of several senders. They are sorted, so that a retry numbers their rows the same way."""
+        requests, span = requests.sort_by("sender"), requests["span"][0].as_py() // self.fan_out
         (*columns, shards), counts = _pooled(requests)
         order = np.argsort(shards, kind="stable")
         origins = pack(requests["sender"].to_numpy(), requests["first"].to_numpy(), counts, order)
@@ -147,6 +149,7 @@ class Exchange:
         return [_messages([(span, relay, NOTE, 0, origins)]), onward]
 
     def _hand_back(self, _: int, received: pa.Table) -> list[pa.RecordBatch]:
+        """Return what a relay has received to those that it asked for."""
         (senders, firsts, counts, order), response = _note_and_answers(received)
         if not response:
             return [_messages([])]
@@ -161,6 +164,7 @@ def _messages(rows: Sequence[tuple]) -> pa.RecordBatch:
 
 
 def _requests(span: int, sender: int, shards: np.ndarray, columns: Arrays, first: int) -> pa.RecordBatch:
+    """One message per address. A relay is also told the shard of each row."""
     addresses, sent = (shards, columns) if span == 1 else (shards // span, [*columns, shards])
     return _messages(
         [
@@ -170,7 +174,10 @@ def _requests(span: int, sender: int, shards: np.ndarray, columns: Arrays, first
     )
 
 
-def _answers(span: int, senders: np.ndarray, firsts: np.ndarray, counts: Sequence[int], response: Arrays) -> pa.RecordBatch:
+def _answers(
+    span: int, senders: np.ndarray, firsts: np.ndarray, counts: Sequence[int], response: Arrays
+) -> pa.RecordBatch:
+    """Split the `response` to pooled requests of these `counts` into one message for each of their senders."""
     (rows, *columns), offsets = response, offsets_of(counts)
     cuts = np.searchsorted(rows, offsets)
     return _messages(

@@ -20,7 +20,7 @@ from walletwatch.llm.corpus import corpus_size, ids_and_texts, one_row_per_id
 from walletwatch.llm.exchange import MESSAGE_COLUMNS, Arrays, Exchange, as_keys, numbered
 from walletwatch.llm.signature_tree import SignatureJoin
 from walletwatch.llm.tasks import prepare_workers, text_blocks
-from walletwatch.llm.words import Words, hash_runs, offsets_of, places_in_groups, runs, scramble
+from walletwatch.llm.words import Words, as_lists, hash_runs, offsets_of, places_in_groups, runs, scramble
 
 # Shingles that collide in so many bits are counted as one, which can only add members to a bucket.
 COUNTED_BITS = 40
@@ -58,7 +58,8 @@ def _groups(texts: DataFrame, shingle_words: int, threshold: float, tile_members
     def with_sets(members: DataFrame) -> DataFrame:
         def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches):
-                yield block.drop_columns("text").append_column("content", Shingles.of(block["text"], shingle_words).sets())
+                sets = Shingles.of(block["text"], shingle_words).sets()
+                yield block.drop_columns("text").append_column("content", sets)
 
         joined = members.join(texts.withColumnRenamed("doc_id", "id"), "id")
         return joined.mapInArrow(shingled, f"{members.schema.toNullable().toDDL()}, content array<long>")
@@ -92,6 +93,7 @@ class Shingles(NamedTuple):
         firsts = offsets_of(lengths)[rows] + places_in_groups(counts)
 
         keys, ranks = np.unique(as_keys(hash_runs(hashes, firsts, size)), return_inverse=True)
+        # A shingle's rank and its row in one number sort several times faster than as two columns.
         postings = np.sort(ranks << 32 | rows)
         postings = postings[runs(postings)[0]]
         return cls(keys, runs(postings >> 32)[1], postings & 0xFFFFFFFF, len(texts))
@@ -99,7 +101,7 @@ class Shingles(NamedTuple):
     def sets(self) -> pa.ListArray:
         """The shingles of each text."""
         by_row = np.repeat(self.keys, self.holders)[np.argsort(self.rows)]
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(self.rows, minlength=self.texts)).astype(np.int32), by_row)
+        return as_lists(offsets_of(np.bincount(self.rows, minlength=self.texts)), by_row)
 
     def digests(self) -> np.ndarray:
         """Two numbers for each text that depend only on its set."""

@@ -3,7 +3,8 @@
 Tokens are the words of a text with A to Z in lower case, and then one end token. Smoothing is interpolated
 absolute discounting over an add-one unigram model:
 
-    P(word | context) = (count(context, word) - discount) / count(context) + backoff(context) * P(word | shorter context)
+    P(word | context) = (count(context, word) - discount) / count(context)
+                        + discount * followers(context) / count(context) * P(word | shorter context)
 
 Nothing is pruned, so the model grows with the corpus and is never broadcast or collected. Blocks of documents
 send their distinct n-grams to the task that has the right shard mapped, and get two bytes back for each.
@@ -34,7 +35,10 @@ from walletwatch.sources import files
 
 BEGIN_ID, UNKNOWN_ID, FIRST_WORD_ID = 0, 1, 2
 END_KEY = 0
+MANIFEST = "model.json"
 SHARD_BYTES = 7 * 2**20
+# A context with one occurrence in so many of a shard's bytes would fill about a fifth of it.
+SPREAD_SHARE = 32
 MAX_SPREAD_CONTEXTS = 2**22
 # What the shards of one order report: frequent n-grams with their counts, and spread contexts with their followers.
 SUMMARY_COLUMNS = "is_ngram boolean, key long, amount long"
@@ -43,20 +47,25 @@ TOKENS, DISTINCT_TOKENS = 0, 1
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Where a trained model lies, and its totals."""
+    """Where a trained model lies, how it is laid out, and its totals.
+
+    An n-gram lies in the shard of its context, unless that context occurs `spread_from` times or more:
+    then its n-grams are spread over all shards.
+    """
 
     location: str
     order: int
     discount: float
     shards: int
     shard_bytes: int
+    spread_from: int
     tokens: int = 0
     distinct_tokens: int = 0
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "LanguageModel":
         """The model that `train_language_model` has finished writing at `location`."""
-        saved = json.loads(files.read_text(spark, files.join(location, "model.json")))
+        saved = json.loads(files.read_text(spark, files.join(location, MANIFEST)))
         return cls(**saved | {"location": files.absolute(spark, location)})
 
     def file(self, order: int, name: int | str) -> str:
@@ -68,7 +77,11 @@ class LanguageModel:
 
 
 def train_language_model(
-    documents: DataFrame, output: str | None = None, order: int = 3, discount: float = 0.9, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    output: str | None = None,
+    order: int = 3,
+    discount: float = 0.9,
+    shard_bytes: int = SHARD_BYTES,
 ) -> LanguageModel:
     """Count all n-grams of all texts, and write the model to the new folder `output` or to shared scratch space.
 
@@ -80,32 +93,40 @@ def train_language_model(
     spark, texts = documents.sparkSession, ids_and_texts(documents)
     prepare_workers(spark)
     location = files.absolute(spark, output or intermediate_location(spark))
-    if files.list_names(spark, location, "model.json"):
+    if files.list_names(spark, location, MANIFEST):
         raise FileExistsError(f"{location} holds a model already")
-    rows, size = corpus_size(texts)
-    exchange = Exchange.sized(spark, size + rows, shard_bytes)
-    model = LanguageModel(location, order, discount, exchange.shards, shard_bytes)
-    # Contexts this frequent are spread over all shards. There are fewer tokens than bytes and rows, which bounds them.
-    frequent = max(shard_bytes // 32, math.ceil((size + rows) / MAX_SPREAD_CONTEXTS))
+    rows, text_bytes = corpus_size(texts)
+    exchange = Exchange.sized(spark, text_bytes + rows, shard_bytes)
+    # There are no more tokens than bytes and rows, which bounds how many contexts can be this frequent.
+    frequent = max(shard_bytes // SPREAD_SHARE, math.ceil((text_bytes + rows) / MAX_SPREAD_CONTEXTS))
+    model = LanguageModel(location, order, discount, exchange.shards, shard_bytes, frequent)
 
     with discarding_intermediates(spark):
         words = _in_stable_order(texts).mapInArrow(partial(_count_words, exchange), MESSAGE_COLUMNS)
-        contexts, totals = _summarise(exchange.gather(words, partial(_build_vocabulary, model, frequent), SUMMARY_COLUMNS))
+        contexts, totals = _summarise(exchange.gather(words, partial(_build_vocabulary, model), SUMMARY_COLUMNS))
         model = replace(model, tokens=totals[TOKENS], distinct_tokens=totals[DISTINCT_TOKENS])
         blocks = _token_blocks(texts, model, exchange)
         for size in range(2, order + 1):
-            contexts[int(_ngram_keys([np.array([BEGIN_ID])] * (size - 1))[0])] = max(rows, 1)
-            keys, counts = np.array(sorted(contexts.items())).T.copy()
-            ngram_trie.write_arrays(model.file(size, "spread"), [keys, counts])
-            ngrams = blocks.mapInArrow(partial(_send_ngrams, model, exchange, size, True), MESSAGE_COLUMNS)
-            built = exchange.gather(ngrams, partial(_build_trie, model, size, frequent), SUMMARY_COLUMNS)
-            contexts, followers = _summarise(built)
-            backoffs = discount * np.array([followers.get(key, 1 / discount) for key in keys.tolist()]) / counts
-            ngram_trie.write_arrays(model.file(size, "spread-backoffs"), [ngram_trie.quantise(backoffs)])
-    files.create_text(spark, files.join(location, "model.json"), json.dumps(asdict(model)))
+            opening = _ngram_keys([np.array([BEGIN_ID])] * (size - 1)).item()
+            contexts = _train_order(blocks, model, exchange, size, contexts | ({opening: rows} if rows else {}))
+    files.create_text(spark, files.join(location, MANIFEST), json.dumps(asdict(model)))
     return model
 
 
+def _train_order(
+    blocks: DataFrame, model: LanguageModel, exchange: Exchange, size: int, spread: dict[int, int]
+) -> dict[int, int]:
+    """Write the tries of one order, given the counts of its `spread` contexts; return those of the next order."""
+    keys, counts = np.array(sorted(spread.items()), np.int64).reshape(-1, 2).T.copy()
+    ngram_trie.write_arrays(model.file(size, "spread"), [keys, counts])
+    ngrams = blocks.mapInArrow(partial(_send_ngrams, model, exchange, size, counted=True), MESSAGE_COLUMNS)
+    frequent, followers = _summarise(exchange.gather(ngrams, partial(_build_trie, model, size), SUMMARY_COLUMNS))
+    # No single shard knows all followers of a spread context. One that ends its text has none and is never asked for.
+    backoffs = model.discount * np.array([followers.get(key, 1) for key in keys.tolist()]) / counts
+    ngram_trie.write_arrays(model.file(size, "spread-backoffs"), [ngram_trie.quantise(backoffs)])
+    return frequent
+
+
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: doc_id, n_tokens, n_known, and the log10 probabilities unigram_score and score.
 
@@ -115,10 +136,11 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     texts = ids_and_texts(documents)
     prepare_workers(texts.sparkSession)
     # A corpus larger than the training set visits each shard in several pieces.
-    exchange = Exchange(model.shards, pieces=max(1, round(sum(corpus_size(texts)) / (model.shards * model.shard_bytes))))
+    pieces = round(sum(corpus_size(texts)) / (model.shards * model.shard_bytes))
+    exchange = Exchange(model.shards, max(1, pieces))
     messages = blocks = _token_blocks(texts, model, exchange)
     for size in range(2, model.order + 1):
-        requests = blocks.mapInArrow(partial(_send_ngrams, model, exchange, size, False), MESSAGE_COLUMNS)
+        requests = blocks.mapInArrow(partial(_send_ngrams, model, exchange, size, counted=False), MESSAGE_COLUMNS)
         messages = messages.union(settle(exchange.answer(requests, partial(_look_up_ngrams, model, size))))
     columns = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
     return exchange.finish(messages, partial(_score_block, model, exchange), columns)
@@ -223,10 +245,11 @@ def _summarise(summaries: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
     return tuple({row.key: row.amount for row in rows if row.is_ngram == kind} for kind in (True, False))
 
 
-def _build_vocabulary(model: LanguageModel, frequent: int, shard: int, requests: Arrays) -> pa.Table:
+def _build_vocabulary(model: LanguageModel, shard: int, requests: Arrays) -> pa.Table:
     (keys,), counts = _added_up(requests, 1)
     ids = model.word_ids(ngram_trie.write_vocabulary(model.file(1, shard), keys, counts), shard)
-    return _summary([ids], counts, frequent, np.array([TOKENS, DISTINCT_TOKENS]), np.array([counts.sum(), len(keys)]))
+    totals = np.array([counts.sum(), len(keys)])
+    return _summary([ids], counts, model.spread_from, np.array([TOKENS, DISTINCT_TOKENS]), totals)
 
 
 def _token_blocks(texts: DataFrame, model: LanguageModel, exchange: Exchange) -> DataFrame:
@@ -249,15 +272,15 @@ def _token_blocks(texts: DataFrame, model: LanguageModel, exchange: Exchange) ->
         rows, ids, counts = answers or [np.zeros(0, np.int64)] * 3
         by_id, places = np.argsort(ids), np.full(tokens.max() + 1, UNKNOWN_ID)
         places[rows[by_id]] = FIRST_WORD_ID + np.arange(len(rows))
-        block = _TokenBlock(*documents, places[tokens], np.r_[BEGIN_ID, UNKNOWN_ID, ids[by_id]], np.r_[0, 0, counts[by_id]])
-        return pa.Table.from_batches([exchange.note(number, block)])
+        ids, counts = np.r_[BEGIN_ID, UNKNOWN_ID, ids[by_id]], np.r_[0, 0, counts[by_id]]
+        return pa.Table.from_batches([exchange.note(number, _TokenBlock(*documents, places[tokens], ids, counts))])
 
     requests = _in_stable_order(texts).mapInArrow(ask, MESSAGE_COLUMNS)
     return settle(exchange.finish(exchange.answer(requests, respond), renumber, MESSAGE_COLUMNS))
 
 
 def _send_ngrams(
-    model: LanguageModel, exchange: Exchange, size: int, counted: bool, batches: Iterator[pa.RecordBatch]
+    model: LanguageModel, exchange: Exchange, size: int, batches: Iterator[pa.RecordBatch], counted: bool
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number, payload in zip(batch["sender"].to_pylist(), batch["payload"], strict=True):
@@ -268,7 +291,7 @@ def _send_ngrams(
             yield exchange.ask(number, ngrams.shards, columns, first=(size - 2) * len(block.tokens))
 
 
-def _build_trie(model: LanguageModel, size: int, frequent: int, shard: int, requests: Arrays) -> pa.Table:
+def _build_trie(model: LanguageModel, size: int, shard: int, requests: Arrays) -> pa.Table:
     words, counts = _added_up(requests, size)
     starts, followers = runs(*words[:-1])
     totals, contexts = np.add.reduceat(counts, starts), _ngram_keys([column[starts] for column in words[:-1]])
@@ -276,7 +299,7 @@ def _build_trie(model: LanguageModel, size: int, frequent: int, shard: int, requ
     totals[spread] = ngram_trie.map_arrays(model.file(size, "spread"))[1][places]
     probabilities = (counts - model.discount) / np.repeat(totals, followers)
     ngram_trie.write_trie(model.file(size, shard), words, probabilities, model.discount * followers / totals)
-    return _summary(words, counts, frequent, contexts[spread], followers[spread])
+    return _summary(words, counts, model.spread_from, contexts[spread], followers[spread])
 
 
 def _look_up_ngrams(model: LanguageModel, size: int, shard: int, words: Arrays) -> Arrays:

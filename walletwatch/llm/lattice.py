@@ -46,7 +46,7 @@ class LatticeHash:
 
     @classmethod
     def calibrated(cls, threshold: float, recall: float, lattices: int, seed: int = 0) -> "LatticeHash":
-        """Use enough tables to find a share `recall` of pairs whose cosine is just `threshold`; closer ones fare better.
+        """Use enough tables to find a share `recall` of pairs with cosine `threshold`; closer ones fare better.
 
         Gaussian projections treat all directions and dimensions alike, so the chance per table can be
         measured on projections drawn directly, without any data.

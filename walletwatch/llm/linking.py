@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from walletwatch.llm.exchange import Arrays, per_member, rows_of_repeated_keys
 from walletwatch.llm.tasks import settle
-from walletwatch.llm.words import distinct_rows
+from walletwatch.llm.words import as_lists, distinct_rows
 from walletwatch.operators.graph import connected_components
 from walletwatch.operators.joins import lookup
 
@@ -37,10 +37,12 @@ def first_holders(_: int, requests: Arrays) -> Arrays:
     return shared, holders[shared], smallest[shared]
 
 
-def records_table(ids: np.ndarray, sizes: np.ndarray, digests: np.ndarray, rows: np.ndarray, buckets: np.ndarray) -> pa.Table:
+def records_table(
+    ids: np.ndarray, sizes: np.ndarray, digests: np.ndarray, rows: np.ndarray, buckets: np.ndarray
+) -> pa.Table:
     """A block in the form of `RECORD_COLUMNS`, from two digest numbers per record and pairs of row and bucket."""
     rows, buckets = distinct_rows(rows, buckets)
-    lists = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(ids) + 1)).astype(np.int32), buckets)
+    lists = as_lists(np.searchsorted(rows, np.arange(len(ids) + 1)), buckets)
     packed = pa.Array.from_buffers(pa.binary(16), len(ids), [None, pa.py_buffer(digests)]).cast(pa.binary())
     return pa.table({"id": ids, "size": sizes, "digest": packed, "buckets": lists})
 
@@ -66,14 +68,13 @@ def link_records(
     `content` to rows with an `id`, and `find_pairs` decides which contents link.
     """
     records = settle(records)
-    candidates = records.where(F.size("buckets") > 0)
-    classes = settle(candidates.groupBy("digest", "size", "buckets").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    classes = settle(_classes(records))
 
     def compare(key: tuple, members: pa.Table) -> pa.Table:
         return _compare_tiles(members, key[1].as_py(), key[2].as_py(), find_pairs)
 
-    meetings = _meetings(with_content(_seats(classes, tile_members)))
-    found = settle(meetings.groupBy("bucket", "low_tile", "high_tile").applyInArrow(compare, "id long, links long, root long"))
+    meetings = _meetings(with_content(_seats(classes, tile_members))).groupBy("bucket", "low_tile", "high_tile")
+    found = settle(meetings.applyInArrow(compare, "id long, links long, root long"))
 
     components = settle(connected_components(found.select(F.col("id").alias("source"), F.col("root").alias("target"))))
     smallest = components.groupBy("component").agg(F.min("vertex").alias("component_id"))
@@ -86,6 +87,12 @@ def link_records(
     return described.select("id", "size", F.zeroifnull("n_links").alias("n_links"), component_id)
 
 
+def _classes(records: DataFrame) -> DataFrame:
+    """The first of each set of equal records that may have links, with the number of its `copies`."""
+    of_first = (F.min_by(name, "id").alias(name) for name in ("id", "size", "buckets"))
+    return records.where(F.size("buckets") > 0).groupBy("digest").agg(*of_first, F.count("*").alias("copies"))
+
+
 def _seats(classes: DataFrame, tile_members: int) -> DataFrame:
     """For each class that shares a bucket with another: these buckets in order, with their numbers of tiles."""
     listed = classes.select("id", "copies", "size", F.explode("buckets").alias("bucket"))

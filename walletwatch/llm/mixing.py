@@ -78,7 +78,8 @@ def _plan(documents: DataFrame, weights: Weights, budget_share: float, max_repea
         return histogram.append_column("passes", [np.full(len(quota), passes)]).append_column("quota", [quota])
 
     histograms = lengths.join(targets, "origin")
-    quotas = histograms.groupBy("origin").applyInArrow(fit_source, f"{histograms.schema.toDDL()}, passes long, quota long")
+    columns = f"{histograms.schema.toDDL()}, passes long, quota long"
+    quotas = histograms.groupBy("origin").applyInArrow(fit_source, columns)
     drawn = sized.withColumns({"draw": F.xxhash64("doc_id", F.lit(seed)), "one": F.lit(1)})
     ranked = with_running(
         drawn, ["origin", "size"], ["draw", "doc_id"], sums={"rank": "one"}, row_count=totals["documents"]

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 # Kinds of piece, the merge model type and field numbers, as the model file format defines them.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+KINDS = NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 MERGE_TYPE = 2
 MODEL_FIELDS = {1: "piece", 2: "trainer", 3: "normalizer", 5: "denormalizer"}
 PIECE_FIELDS = {1: "text", 2: "score", 3: "kind"}
@@ -50,7 +50,7 @@ class PieceModel:
             "keep and mark all spaces": not normalizer.get("squeeze_spaces", 1) and normalizer.get("mark_spaces", 1),
             "have spaces only at the start of pieces": not trainer.get("space_as_suffix")
             and not any(" " in piece.text.lstrip(" ") for piece in pieces if piece.kind == NORMAL),
-            "have no user-defined or unused pieces": {piece.kind for piece in pieces} <= {NORMAL, UNKNOWN, CONTROL, BYTE},
+            "have no user-defined or unused pieces": all(piece.kind in KINDS for piece in pieces),
         }
         if unmet := [requirement for requirement, is_met in requirements.items() if not is_met]:
             raise ValueError(f"the SentencePiece model must {' and '.join(unmet)}")

@@ -49,7 +49,7 @@ def language_model_scores(spark: SparkSession, location: str, output: str | None
 def token_file_round_trip(
     spark: SparkSession, location: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write the token ids of all documents to range-coded files, and give each one's place and checksum as read back."""
+    """Write the token ids of all documents to range-coded files; give places and checksums as read back."""
     output, tokenizer = output or intermediate_location(spark), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     token_files.write_token_files(read_corpus_table(spark, location, "documents"), output, tokenizer, END_ID)
     stored = token_files.read_token_files(spark, output)

@@ -21,7 +21,7 @@ PAIR_MULTIPLIER = 0x9E3779B1
 CONFIDENCE_BITS = 3
 TOP_CONFIDENCE = 2**CONFIDENCE_BITS - 1
 STEPS_BETWEEN_REFRESHES = 128
-# A state is both confidences and whether the two guesses agree. An outcome has a bit for each guess that was right.
+# A state is both confidences and whether the two guesses agree. Its outcome is the highest order that was right.
 STATES, OUTCOMES = 2 << 2 * CONFIDENCE_BITS, 4
 ORDER_1_RIGHT, ORDER_2_RIGHT = 1, 2
 
@@ -80,7 +80,8 @@ class _Mixture:
         sizes[:, :-1] = _shares(2 * self._event_counts.reshape(STATES, OUTCOMES)[:, :-1] + 1, WEIGHT_BITS)
         self.event_starts, self.event_sizes = (np.cumsum(sizes, axis=1) - sizes).ravel(), sizes.ravel()
         sizes = _shares(64 * self._id_counts[1:] + 1, FREQUENCY_BITS)
-        self.symbol_starts, self.symbol_sizes = np.insert(np.cumsum(sizes) - sizes, 0, 0), np.insert(sizes, 0, 2**FREQUENCY_BITS)
+        self.symbol_starts = np.insert(np.cumsum(sizes) - sizes, 0, 0)
+        self.symbol_sizes = np.insert(sizes, 0, 2**FREQUENCY_BITS)
 
 
 def _shares(counts: np.ndarray, bits: int) -> np.ndarray:

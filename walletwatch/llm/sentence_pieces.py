@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from walletwatch.llm.corpus import text_or_empty
 from walletwatch.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
 from walletwatch.llm.tasks import prepare_workers
-from walletwatch.llm.words import WordCache, offsets_of, text_bytes
+from walletwatch.llm.words import WordCache, as_lists, offsets_of, text_bytes
 
 CACHED_PAIRS = 500_000
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -100,7 +100,7 @@ class BacktrackingEncoder:
         bounds = inner.offsets.to_numpy()
         marks = np.tile([self._model.begin_id, self._model.end_id], len(texts))
         ids = np.insert(inner.values.to_numpy(), np.repeat(bounds, 2)[1:-1], marks)
-        return pa.ListArray.from_arrays(bounds + 2 * np.arange(len(bounds), dtype=np.int32), ids)
+        return as_lists(bounds + 2 * np.arange(len(bounds)), ids)
 
     def split(self, word: str) -> list[str]:
         """The pieces of a word. A character outside the vocabulary is a piece by itself."""
@@ -135,7 +135,7 @@ class BacktrackingEncoder:
                 else:
                     ids.extend(self._byte_ids[byte] for byte in piece.encode())
             offsets.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+        return as_lists(np.array(offsets), np.array(ids, np.int32))
 
     def _merge(self, text: str) -> list[str]:
         """Merge characters by highest score, leftmost first. Only used on one piece or two."""

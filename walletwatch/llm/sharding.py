@@ -6,7 +6,6 @@ edited; the records of all other slots stay in the shard where they were.
 """
 
 import heapq
-import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,9 +15,9 @@ from pyspark.sql.types import StructType
 
 from walletwatch.functions.literals import array_literal, small_table
 from walletwatch.llm.corpus import text_or_empty
-from walletwatch.sources import files
 from walletwatch.sources.store import Store
 
+SHARDS, SLOT_MAP = "shards", "slot_map"
 VIRTUAL_SLOTS = 8192
 KEY_BYTES = 8
 MAP_COLUMNS = {"version": "int", "virtual_slot": "int", "shard": "int", "records": "bigint", "bytes": "bigint"}
@@ -48,7 +47,8 @@ def write_shards(documents: DataFrame, output: str, shards: int, slots: int = VI
     """
     spark = documents.sparkSession
     store = Store(spark, output)
-    previous = [row.shard for row in sorted(read_slot_map(spark, output).collect())] if store.version else []
+    stored_map = read_slot_map(spark, output).collect() if SLOT_MAP in store.tables else []
+    previous = [row.shard for row in sorted(stored_map)]
     if not 0 < shards <= slots or len(previous) not in (0, slots):
         raise ValueError("there must be between 1 and `slots` shards, and a stored map's number of slots is fixed")
 
@@ -58,29 +58,26 @@ def write_shards(documents: DataFrame, output: str, shards: int, slots: int = VI
         loads[slot] = SlotLoad(*load)
     shard_of = assign_slots([load.bytes for load in loads], shards, previous)
 
-    placed, folder = _place(slotted, shard_of, loads), f"shards-{uuid.uuid4().hex}"
-    placed.write.parquet(files.join(store.location, folder), partitionBy="shard")
+    placed, folder = _place(slotted, shard_of, loads), store.fresh_folder(SHARDS)
+    placed.write.parquet(folder, partitionBy="shard")
     entries = ((store.version + 1, slot, shard_of[slot], *loads[slot]) for slot in range(slots))
-    store.publish(
-        append={"slot_map": small_table(spark, entries, MAP_COLUMNS)},
-        marks={"shards": {"folder": folder, "schema": placed.schema.jsonValue()}},
-    )
+    slot_map = store.write(SLOT_MAP, small_table(spark, entries, MAP_COLUMNS))
+    latest = {"version": store.version + 1, "schema": placed.schema.jsonValue()}
+    store.commit(append={SLOT_MAP: slot_map}, marks={SHARDS: latest}, attach={SHARDS: folder})
 
 
 def read_shards(spark: SparkSession, location: str) -> DataFrame:
     """The records of the latest version. A filter on `shard` reads only that shard's files."""
     store = Store(spark, location)
-    if "shards" not in store.marks:
+    if SHARDS not in store.attachments:
         raise FileNotFoundError(f"there are no shards at {store.location}")
-    shards = store.marks["shards"]
-    reader = spark.read.schema(StructType.fromJson(shards["schema"]))
-    return reader.parquet(files.join(store.location, shards["folder"]))
+    return spark.read.schema(StructType.fromJson(store.marks[SHARDS]["schema"])).parquet(store.attachments[SHARDS])
 
 
 def read_slot_map(spark: SparkSession, location: str, version: int | None = None) -> DataFrame:
     """One row per slot with its shard and load, in the given or the latest version."""
     store = Store(spark, location)
-    return store.read("slot_map").where(F.col("version") == (version or store.version))
+    return store.read(SLOT_MAP).where(F.col("version") == (version or store.marks[SHARDS]["version"]))
 
 
 def assign_slots(sizes: Sequence[int], shards: int, previous: Sequence[int] = ()) -> list[int]:

@@ -8,6 +8,7 @@ broadcast to the sections that need it, where matching statistics on the real wo
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -71,27 +72,29 @@ def _repeated_spans(texts: DataFrame, min_words: int, shard_words: int) -> DataF
     reference_words = routes.select("earlier_id", "earlier_section").distinct().count() * (SECTION_WINDOWS + min_words)
     shards = max(1, math.ceil(reference_words / shard_words))
     sections = settle(_with_words(_roles(routes, shards), texts, min_words))
+    references, readers = sections.where("batch IS NULL").groupBy("shard"), sections.where("batch IS NOT NULL")
 
-    def build(references: pa.Table) -> pa.Table:
-        references = references.sort_by([("doc_id", "ascending"), ("section", "ascending")]).to_pydict()
-        vocabulary, states = build_automaton(list(zip(references["doc_id"], references["section"])), references["words"])
-        return pa.table({"shard": references["shard"][:1], "vocabulary": [vocabulary], "states": [states]})
-
-    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for work in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
-            automaton, found = SuffixAutomaton(work["vocabulary"], work["states"]), []
-            for doc_id, section, words in map(dict.values, work["sections"]):
-                skipped, spans = section * SECTION_WINDOWS, automaton.repeated_spans((doc_id, section), words, min_words)
-                found += [(doc_id, skipped + start, skipped + end) for start, end in spans]
-            yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 3).T), ["doc_id", "start", "end"])
-
-    references = sections.where("batch IS NULL").groupBy("shard")
-    automata = settle(references.applyInArrow(build, "shard long, vocabulary binary, states binary"))
-    readers = sections.where("batch IS NOT NULL")
-    batches = readers.groupBy("shard", "batch").agg(F.collect_list(F.struct("doc_id", "section", "words")).alias("sections"))
+    automata = settle(references.applyInArrow(_build_shard, "shard long, vocabulary binary, states binary"))
+    batched = F.collect_list(F.struct("doc_id", "section", "words")).alias("sections")
+    batches = readers.groupBy("shard", "batch").agg(batched)
     # Automata are broadcast whole if they are small enough together; else each is copied to its own batches.
-    work = lookup(batches, automata, "shard", spread_by="batch", keys_like=readers.select("shard", "batch").distinct())
-    return settle(work.mapInArrow(stream, "doc_id long, start long, end long"))
+    work = lookup(batches, automata, "shard", spread_by="batch")
+    return settle(work.mapInArrow(partial(_stream_through_automata, min_words), "doc_id long, start long, end long"))
+
+
+def _build_shard(references: pa.Table) -> pa.Table:
+    ordered = references.sort_by([("doc_id", "ascending"), ("section", "ascending")]).to_pydict()
+    vocabulary, states = build_automaton(list(zip(ordered["doc_id"], ordered["section"])), ordered["words"])
+    return pa.table({"shard": ordered["shard"][:1], "vocabulary": [vocabulary], "states": [states]})
+
+
+def _stream_through_automata(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for work in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
+        automaton, found = SuffixAutomaton(work["vocabulary"], work["states"]), []
+        for doc_id, section, words in map(dict.values, work["sections"]):
+            spans, skipped = automaton.repeated_spans((doc_id, section), words, min_words), section * SECTION_WINDOWS
+            found += [(doc_id, skipped + start, skipped + end) for start, end in spans]
+        yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 3).T), ["doc_id", "start", "end"])
 
 
 def _routes(texts: DataFrame, min_words: int) -> DataFrame:
@@ -103,9 +106,11 @@ def _routes(texts: DataFrame, min_words: int) -> DataFrame:
             words = Words.of(block["text"])
             windows = np.maximum(0, words.counts - min_words + 1)
             starts = places_in_groups(windows)
-            keys = as_keys(hash_runs(words.hashes(), np.repeat(offsets_of(words.counts)[:-1], windows) + starts, min_words))
+            words_before = np.repeat(offsets_of(words.counts)[:-1], windows)
+            keys = as_keys(hash_runs(words.hashes(), words_before + starts, min_words))
             ids, sections = np.repeat(block["doc_id"].to_numpy(), windows), starts // SECTION_WINDOWS
 
+            # Any earlier occurrence will do, so only the block's first of each window needs to ask.
             later, earlier = _later_and_earliest(keys, ids, sections)
             yield exchange.note(number, distinct_rows(ids[later], sections[later], ids[earlier], sections[earlier]))
             firsts = np.delete(np.arange(len(keys)), later)
@@ -127,7 +132,8 @@ def _routes(texts: DataFrame, min_words: int) -> DataFrame:
         return pa.table(distinct_rows(*pairs), ROUTE_COLUMNS)
 
     requests = texts.sortWithinPartitions("doc_id").mapInArrow(ask, MESSAGE_COLUMNS)
-    return exchange.finish(exchange.answer(requests, respond), merge, ", ".join(f"{name} long" for name in ROUTE_COLUMNS))
+    columns = ", ".join(f"{name} long" for name in ROUTE_COLUMNS)
+    return exchange.finish(exchange.answer(requests, respond), merge, columns)
 
 
 def _later_and_earliest(keys: np.ndarray, ids: np.ndarray, sections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

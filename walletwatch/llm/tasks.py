@@ -32,7 +32,7 @@ _prepared: WeakSet[SparkContext] = WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Send this package to the executors, and keep Arrow batches near a block's size unless the session says otherwise."""
+    """Send this package to the executors, and keep Arrow batches near a block's size unless one is set."""
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, BLOCK_BYTES)
     if spark.sparkContext not in _prepared:

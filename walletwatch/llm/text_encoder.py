@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from walletwatch.llm.words import WordCache, is_space, offsets_of, text_bytes
+from walletwatch.llm.words import WordCache, as_lists, is_space, offsets_of, text_bytes
 
 WORDS_PER_CALL = 256
 
@@ -49,7 +49,7 @@ class TextEncoder:
         cuts = [0, *(np.flatnonzero(~joins) + 1).tolist(), len(words)]
         calls = (self._ids("".join(words[start:end])) for start, end in zip(cuts, cuts[1:]))
         ids = np.fromiter(chain.from_iterable(calls), np.int32)
-        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets).astype(np.int32), ids)
+        return as_lists(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
 
 @lru_cache(maxsize=1)
@@ -63,7 +63,9 @@ def _is_word_local(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("use_regex", True), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))

@@ -6,12 +6,11 @@ A file is a series of blocks of whole documents, and each block can be checked a
     table    packed arrays: document ids, whether each has one, ids per document, words per coder lane
     code     the range coder's 32-bit words
 
-All numbers are little-endian. The table `token_blocks` beside the files lists where every block lies. It is
-committed last, so readers see a whole corpus or none.
+All numbers are little-endian, and the first CRC-32 starts from the vocabulary size. The table `token_blocks`
+beside the files lists where every block lies. It is committed last, so readers see a whole corpus or none.
 """
 
 import struct
-import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -32,6 +31,7 @@ from walletwatch.operators.running import with_running
 from walletwatch.sources import files
 from walletwatch.sources.store import Store
 
+TOKEN_FILES, BLOCK_INDEX = "token_files", "token_blocks"
 MAGIC = b"TOK1"
 BLOCK_HEADER = struct.Struct("<4sIQQII")
 BLOCKS_PER_READER = 4
@@ -45,28 +45,29 @@ def write_token_files(documents: DataFrame, output: str, tokenizer_path: str, en
     """
     spark = documents.sparkSession
     prepare_workers(spark)
-    store, folder = Store(spark, output), f"tokens-{uuid.uuid4().hex}"
-    location, definition = store.location, spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    store, definition = Store(spark, output), spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    folder = store.fresh_folder(TOKEN_FILES)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = text_blocks(batches)
         if (first := next(blocks, None)) is None:
             return
-        encoder, name = encoder_of(definition.value), f"{folder}/part-{TaskContext.get().partitionId():08d}.tok"
-        entries, offset = [], 0
-        with creating_shared_file(files.join(location, name)) as stream:
+        encoder, name = encoder_of(definition.value), f"part-{TaskContext.get().partitionId():08d}.tok"
+        vocabulary, entries, offset = max(encoder.vocabulary_size, end_id + 1), [], 0
+        with creating_shared_file(files.join(folder, name)) as stream:
             for block in chain([first], blocks):
                 lists = encoder.encode(block["text"])
                 lengths = lists.value_lengths().to_numpy()
                 ids = np.insert(lists.flatten().to_numpy(), np.cumsum(lengths), end_id)
-                size = stream.write(encode_block(block["doc_id"], lengths + 1, ids, max(encoder.vocabulary_size, end_id + 1)))
+                size = stream.write(encode_block(block["doc_id"], lengths + 1, ids, vocabulary))
                 entries.append({"file": name, "offset": offset, "size": size, "n_tokens": len(ids)})
                 offset += size
         yield pa.RecordBatch.from_pylist(entries)
 
     ordered = ids_and_texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    index = settle(ordered.mapInArrow(write_partition, "file string, offset long, size long, n_tokens long"))
-    store.publish({"token_blocks": with_running(index, [], ["file", "offset"], sums={"start": "n_tokens"}, include_current=False)})
+    written = settle(ordered.mapInArrow(write_partition, "file string, offset long, size long, n_tokens long"))
+    index = with_running(written, [], ["file", "offset"], sums={"start": "n_tokens"}, include_current=False)
+    store.commit(replace={BLOCK_INDEX: store.write(BLOCK_INDEX, index)}, attach={TOKEN_FILES: folder})
 
 
 def read_token_files(spark: SparkSession, location: str) -> DataFrame:
@@ -76,16 +77,17 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     """
     prepare_workers(spark)
     store = Store(spark, location)
-    index, location = store.read("token_blocks"), store.location
+    index, folder = store.read(BLOCK_INDEX), store.attachments[TOKEN_FILES]
 
     def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with open_shared_file(files.join(location, entry["file"])) as source:
+            with open_shared_file(files.join(folder, entry["file"])) as source:
                 doc_ids, lengths, ids = decode_block(source.read_at(entry["size"], entry["offset"]))
             offsets = offsets_of(lengths)
             buffers = [None, pa.py_buffer(ids.itemsize * offsets), pa.py_buffer(ids)]
             content = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
-            yield pa.record_batch({"doc_id": doc_ids, "start": entry["start"] + offsets[:-1], "n_tokens": lengths, "ids": content})
+            starts = entry["start"] + offsets[:-1]
+            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": lengths, "ids": content})
 
     readers = index.repartitionByRange(index.count() // BLOCKS_PER_READER + 1, "start")
     return readers.mapInArrow(read_blocks, "doc_id long, start long, n_tokens long, ids binary")
@@ -96,14 +98,15 @@ def encode_block(doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray, vocabu
     lane_words, code = encode_ids(ids, vocabulary)
     table = pack(doc_ids.fill_null(0).to_numpy(), doc_ids.is_valid().to_numpy(False), lengths, lane_words)
     body = table + code.tobytes()
-    return BLOCK_HEADER.pack(MAGIC, vocabulary, len(table), code.nbytes, zlib.crc32(body), zlib.crc32(ids.astype("<u4"))) + body
+    checksums = zlib.crc32(body, vocabulary), zlib.crc32(ids.astype("<u4"))
+    return BLOCK_HEADER.pack(MAGIC, vocabulary, len(table), code.nbytes, *checksums) + body
 
 
 def decode_block(block: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The document ids, lengths and token ids of a block. Raises ValueError if it is damaged."""
-    magic, vocabulary, table_bytes, code_bytes, body_sum, ids_sum = BLOCK_HEADER.unpack_from(block.ljust(BLOCK_HEADER.size))
-    body = block[BLOCK_HEADER.size :]
-    if magic != MAGIC or len(body) != table_bytes + code_bytes or zlib.crc32(body) != body_sum:
+    header, body = block[: BLOCK_HEADER.size].ljust(BLOCK_HEADER.size), block[BLOCK_HEADER.size :]
+    magic, vocabulary, table_bytes, code_bytes, body_sum, ids_sum = BLOCK_HEADER.unpack(header)
+    if magic != MAGIC or len(body) != table_bytes + code_bytes or zlib.crc32(body, vocabulary) != body_sum:
         raise ValueError("a block of token ids is damaged: its stored bytes fail their checksum")
     doc_ids, has_id, lengths, lane_words = unpack(body[:table_bytes])
     ids = decode_ids(lane_words, np.frombuffer(body[table_bytes:], "<u4"), int(lengths.sum()), vocabulary).astype("<u4")

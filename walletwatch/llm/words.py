@@ -75,6 +75,11 @@ def distinct_rows(*columns: np.ndarray) -> list[np.ndarray]:
     return [column[kept] for column in columns]
 
 
+def as_lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """The lists of `values` between consecutive `offsets`."""
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all `texts` in a row, and the offsets of the texts in them."""
     large = texts.cast(pa.large_binary())
