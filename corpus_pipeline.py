@@ -31,11 +31,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of 20 words that occur earlier, correct `n_chars`, and drop documents that lose all their words."""
-    cleaned = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("rest")))
-    was_cut = F.col("n_removed") > 0
-    n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("rest.n_chars"))
-    record = F.col("rest").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cleaned.where(~was_cut | (F.col("n_removed") < F.col("n_words"))).select(record.alias("record")).select("record.*")
+    # Inside a struct, the other columns are safe from the operator's own, whatever they are called.
+    others = F.struct("*").withField("text", F.lit("")).alias("others")
+    cleaned, was_cut = remove_repeated_passages(docs.select("doc_id", "text", others)), F.col("n_removed") > 0
+    kept = cleaned.where(~was_cut | (F.col("n_removed") < F.col("n_words")))
+    n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("others.n_chars"))
+    record = F.col("others").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return kept.select(record.alias("record")).select("record.*")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
