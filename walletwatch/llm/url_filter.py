@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +62,8 @@ def train_url_model(
 ) -> UrlModel:
     """Fit the classifier to a table of `url` and `verdict`.
 
+    No weight is negative: an n-gram can only speak for blocking, so padding a URL with harmless words does not help it.
+
     At most `max_examples` distinct rows are used, chosen by hash. Rows without a URL, or with a verdict
     other than allow or block, are ignored. Without examples to block the model allows everything, and
     with nothing else it blocks everything.
@@ -76,7 +79,8 @@ def train_url_model(
     if not (found["blocked"] and found["allowed"]):
         return UrlModel([0.0], float("inf") if found["blocked"] else float("-inf"))
     vectors = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=features).transform(examples)
-    fitted = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-4).fit(vectors)
+    estimator = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-4)
+    fitted = estimator.setLowerBoundsOnCoefficients(Matrices.dense(1, features, [0.0] * features)).fit(vectors)
     return UrlModel(fitted.coefficients.toArray().round(6).tolist(), fitted.intercept)
 
 
@@ -101,15 +105,13 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     )
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel | None = None) -> DataFrame:
-    """Add the columns of `apply_rules` and a `block_probability`; where no rule fits, over 0.5 blocks.
+def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> DataFrame:
+    """Add the columns of `apply_rules` and the model's `block_probability`; where no rule fits, over 0.5 blocks.
 
-    Without a `model`, one is trained on the URLs that the rules decide, which extends the rules to URLs
-    that look alike. Every row is judged by itself, repeated ones too, and no column but `url` is looked
-    at. Input columns named like the added ones are replaced.
+    Every row is judged by itself, repeated ones too, and no column but `url` is looked at. Input columns
+    named like the added ones are replaced.
     """
     ruled = apply_rules(pages, rules)
-    model = model or train_url_model(ruled)
     scored = ruled.withColumn("block_probability", model.block_probability(F.col("host"), F.col("path")))
     predicted = F.when(F.col("block_probability") > 0.5, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", predicted))
