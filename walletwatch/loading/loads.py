@@ -25,7 +25,7 @@ from walletwatch.operators.joins import lookup, prefilter
 from walletwatch.operators.ranking import Numbered, number_rows
 from walletwatch.registry import job
 from walletwatch.session import materialize, materialize_measured, run_concurrently
-from walletwatch.sources.schemas import ACCOUNTS, CUSTOMERS, DEVICES, FEED, LABELS, TRANSACTIONS
+from walletwatch.sources.schemas import ACCOUNTS, CUSTOMERS, DEVICES, LABELS, TRANSACTIONS
 from walletwatch.sources.store import RECEIPT_PREFIX, Store, open_copy, read_table
 
 FEED_QUARANTINE = "feed_quarantine"

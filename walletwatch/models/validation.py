@@ -179,7 +179,8 @@ def _fit_networks(train: DataFrame, train_sizes: ClassSizes, networks: Numbered)
         else:
             everyone = (F.lit(len(numbers)), train_sizes.balancing_weight())
             *fitted, shared = fit_keyed(members, WAREHOUSE_FEATURES, [own, everyone], len(numbers) + 1)
-        tables.append(materialize(small_table(spark, zip(numbers, fitted), {"model": "bigint", "terms": "array<double>"})))
+        terms = small_table(spark, zip(numbers, fitted), {"model": "bigint", "terms": "array<double>"})
+        tables.append(materialize(terms))
     return shared, materialize(networks.rows.join(reduce(DataFrame.union, tables), "model").select("network", "terms"))
 
 
