@@ -24,7 +24,7 @@ ORDINARY_WORDS = """
 """.split()
 SUBDOMAINS = ("", "www.", "m.", "blog.", "shop.")
 RESERVED_DOMAINS = ("example.com", "example.org", "example.net")
-EXAMPLES_PER_WORD = 12
+EXAMPLES_PER_WORD = 24
 
 
 def starter_examples(spark: SparkSession) -> DataFrame:

@@ -58,7 +58,7 @@ class UrlModel:
 
 
 def train_url_model(
-    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, features: int = FEATURES, penalty: float = 1e-3
+    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, features: int = FEATURES, penalty: float = 1e-4
 ) -> UrlModel:
     """Fit the classifier to a table of `url` and `verdict`.
 
