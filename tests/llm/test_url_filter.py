@@ -65,11 +65,12 @@ def test_an_empty_table(spark):
     assert filter_urls(urls(spark, []), URL_RULES, UrlModel([0.0], 0.0)).collect() == []
 
 
-def test_the_starter_examples_block_unseen_unwanted_sites_in_one_scan_without_python(spark, tmp_path):
-    ordinary = ["http://zebra.test/en/12", "https://www.quiet-harbour.test/boats/", "http://a.test", "no url", None]
-    unwanted = ["http://www.royal-casino24.test/de/1", "https://best-pills.test/", "http://a.test/poker/rooms"]
-    pages = enumerate([*ordinary, "http://casino.example.com/fr/", *unwanted])
-    small_table(spark, pages, {"page_id": "bigint", "url": "string"}).write.parquet(str(tmp_path / "pages.parquet"))
-    result = url_verdicts(spark, str(tmp_path))
-    assert [row.verdict for row in sorted(result.collect())] == ["allow"] * 6 + ["block"] * 3
+def test_rules_outrank_the_classifier_in_one_scan_without_python(spark, medium_dir, output):
+    labelled = [(f"http://a.org/{part}/", "block" if part == "de" else "allow") for part in ("de", "en", "es", "fr")]
+    urls(spark, labelled).write.parquet(output)
+    result = url_verdicts(spark, medium_dir, output)
+    assert {(row.rule, row.verdict) for row in result.where("path LIKE '/de/%'").collect()} == {
+        ("com/", "allow"),
+        (None, "block"),
+    }
     assert not [node for node in ("Exchange", "Python", "Arrow") if node in plan_of(result)]

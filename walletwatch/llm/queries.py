@@ -13,7 +13,6 @@ from walletwatch.llm.embedding_dedup import embedding_groups
 from walletwatch.llm.jaccard_join import jaccard_groups
 from walletwatch.llm.substring_dedup import remove_repeated_passages
 from walletwatch.llm.tasks import tokenizer_file
-from walletwatch.llm.url_examples import starter_examples
 from walletwatch.llm.url_filter import ALLOW, BLOCK, UrlRule
 from walletwatch.session import intermediate_location
 
@@ -96,16 +95,17 @@ def balanced_shards(spark: SparkSession, location: str, output: str | None = Non
     )
 
 
-def url_verdicts(spark: SparkSession, location: str, labelled: str | None = None) -> DataFrame:
-    """Allow or block every page by its URL: by the longest rule that fits, else by the classifier.
-
-    The classifier learns from the Parquet table of `url` and `verdict` at `labelled`, or from the starter examples.
-    """
-    model = url_filter.train_url_model(spark.read.parquet(labelled) if labelled else starter_examples(spark))
-    judged = url_filter.filter_urls(read_corpus_table(spark, location, "pages"), URL_RULES, model)
+def judge_pages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each page's verdict: that of the longest rule that fits, else that of a classifier trained on `labelled`."""
+    judged = url_filter.filter_urls(pages, URL_RULES, url_filter.train_url_model(labelled))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
+def url_verdicts(spark: SparkSession, location: str, labelled: str) -> DataFrame:
+    """Allow or block every page by its URL, learning from the Parquet table of `url` and `verdict` at `labelled`."""
+    return judge_pages(read_corpus_table(spark, location, "pages"), spark.read.parquet(labelled))
+
+
 def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
     return jaccard_groups(read_corpus_table(spark, location, "documents"), shingle_words=4, threshold=0.85)
