@@ -31,7 +31,7 @@ ODD_TEXTS = [
     "la " * 300,
 ]
 # Columns named like those that the operators add or use on the way.
-CLASHING = ("id", "size", "Kept", "record", "copies", "shard", "spans", "n_words", "ids", "rule", "dropped_id", "a.b")
+CLASHING = ("id", "size", "Kept", "record", "copies", "shard", "spans", "n_words", "ids", "rule", "word", "a.b")
 
 
 def words_of(text: str | None) -> list[str]:

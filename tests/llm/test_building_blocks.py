@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, stored_texts, words_of
-from walletwatch.llm import words
+from walletwatch.llm import id_filter, words
 from walletwatch.llm.corpus import one_row_per_id
 from walletwatch.llm.exchange import MESSAGE_COLUMNS, Exchange, as_keys, numbered
 from walletwatch.llm.linking import first_holders
@@ -74,6 +74,15 @@ def test_rows_without_an_id_go_and_a_repeated_id_counts_once(spark):
     assert chosen[0] == chosen[1] and [row.doc_id for row in chosen[0]] == [1, 2, 3]
 
 
+@pytest.mark.parametrize(("saturated_from", "most_passing"), [(10**6, 700), (10, 10_000)])
+def test_an_id_filter_passes_its_ids_and_splits_rows_without_loss(spark, monkeypatch, saturated_from, most_passing):
+    monkeypatch.setattr(id_filter, "SATURATED_FROM", saturated_from)
+    rows, wanted = spark.range(10_000).selectExpr("int(id) AS id"), id_filter.IdFilter(spark.range(0, 10_000, 50), "id")
+    passing, others = ([row.id for row in part(rows).collect()] for part in (wanted.passing, wanted.others))
+    assert set(range(0, 10_000, 50)) <= set(passing) and len(passing) <= most_passing
+    assert sorted(passing + others) == list(range(10_000))
+
+
 @pytest.mark.parametrize("fan_out", [512, 2])
 def test_answers_reach_the_rows_that_asked_with_and_without_relays(spark, fan_out):
     prepare_workers(spark)

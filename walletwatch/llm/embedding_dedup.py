@@ -58,7 +58,7 @@ def embedding_groups(
 
     exchange = Exchange.sized(spark, count * hashing.cells_per_vector, CELLS_PER_SHARD)
     records = _deal_into_buckets(vectors, hashing, exchange)
-    linked = linking.link_records(records, lambda members: members.join(vectors, "id"), close_pairs, tile_members)
+    linked = linking.link_records(records, vectors, close_pairs, tile_members)
     kept = (F.col("id") == F.col("component_id")).alias("kept")
     return linked.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept)
 

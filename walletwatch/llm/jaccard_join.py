@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from walletwatch.llm import linking
 from walletwatch.llm.corpus import corpus_size, ids_and_texts, one_row_per_id
 from walletwatch.llm.exchange import MESSAGE_COLUMNS, Arrays, Exchange, as_keys, numbered
+from walletwatch.llm.id_filter import IdFilter
 from walletwatch.llm.signature_tree import SignatureJoin
-from walletwatch.llm.tasks import prepare_workers, text_blocks
+from walletwatch.llm.tasks import prepare_workers, settle, text_blocks
 from walletwatch.llm.words import Words, as_lists, hash_runs, offsets_of, places_in_groups, runs, scramble
 
 # Shingles that collide in so many bits are counted as one, which can only add members to a bucket.
@@ -45,8 +46,10 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     """Keep the document with the smallest id of each group of `jaccard_groups`, with its columns unchanged."""
     documents = one_row_per_id(documents, "doc_id")
     groups = _groups(ids_and_texts(documents), shingle_words, threshold, linking.TILE_MEMBERS)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
-    return documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
+    dropped = settle(groups.where("doc_id != component_id").select("doc_id"))
+    suspects = IdFilter(dropped, "doc_id")
+    cleared = suspects.passing(documents).join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
+    return suspects.others(documents).union(cleared)
 
 
 def _groups(texts: DataFrame, shingle_words: int, threshold: float, tile_members: int) -> DataFrame:
@@ -61,14 +64,14 @@ def _groups(texts: DataFrame, shingle_words: int, threshold: float, tile_members
                 sets = Shingles.of(block["text"], shingle_words).sets()
                 yield block.drop_columns("text").append_column("content", sets)
 
-        joined = members.join(texts.withColumnRenamed("doc_id", "id"), "id")
-        return joined.mapInArrow(shingled, f"{members.schema.toNullable().toDDL()}, content array<long>")
+        return members.mapInArrow(shingled, f"{members.drop('text').schema.toNullable().toDDL()}, content array<long>")
 
     linked = linking.link_records(
         _deal_into_buckets(texts, shingle_words, exact),
-        with_sets,
+        texts.withColumnRenamed("doc_id", "id"),
         lambda sets, left, right: SignatureJoin(sets, exact).pairs(left, right),
         tile_members,
+        with_sets,
     )
     return linked.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links")
 

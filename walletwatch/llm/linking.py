@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletwatch.llm.exchange import Arrays, per_member, rows_of_repeated_keys
+from walletwatch.llm.id_filter import IdFilter
 from walletwatch.llm.tasks import settle
 from walletwatch.llm.words import as_lists, distinct_rows
 from walletwatch.operators.graph import connected_components
@@ -58,14 +59,16 @@ def shared_value_bitmaps(lists: pa.ListArray) -> np.ndarray:
 
 def link_records(
     records: DataFrame,
-    with_content: Callable[[DataFrame], DataFrame],
+    sources: DataFrame,
     find_pairs: PairFinder,
     tile_members: int = TILE_MEMBERS,
+    to_content: Callable[[DataFrame], DataFrame] = lambda members: members,
 ) -> DataFrame:
     """Give each of `records` its id, size, n_links and component_id, the smallest id that links lead to.
 
-    Records with the same digest are linked if they have any bucket. `with_content` adds the array
-    `content` to rows with an `id`, and `find_pairs` decides which contents link.
+    Records with the same digest are linked if they have any bucket. Those that share a bucket are joined
+    by `id` to `sources`, whose other columns are the array `content` or are turned into it by `to_content`.
+    `find_pairs` decides which contents link.
     """
     records = settle(records)
     classes = settle(_classes(records))
@@ -73,7 +76,9 @@ def link_records(
     def compare(key: tuple, members: pa.Table) -> pa.Table:
         return _compare_tiles(members, key[1].as_py(), key[2].as_py(), find_pairs)
 
-    meetings = _meetings(with_content(_seats(classes, tile_members))).groupBy("bucket", "low_tile", "high_tile")
+    seats = settle(_seats(classes, tile_members))
+    members = to_content(seats.join(IdFilter(seats, "id").passing(sources), "id"))
+    meetings = _meetings(members).groupBy("bucket", "low_tile", "high_tile")
     found = settle(meetings.applyInArrow(compare, "id long, links long, root long"))
 
     components = settle(connected_components(found.select(F.col("id").alias("source"), F.col("root").alias("target"))))
