@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tests.llm.corpora import documents, edited, groups_of, lower_words, prose, sample_and_odd_texts, write_documents
+from walletwatch.llm import linking
 from walletwatch.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from walletwatch.llm.queries import near_duplicate_groups
 from walletwatch.llm.signature_tree import SignatureJoin
@@ -57,6 +58,17 @@ def test_large_groups_are_tiled_without_losing_or_doubling_a_link(spark, as_if_l
     assert sorted(map(tuple, result.collect())) == by_all_pairs(texts, 2, 80)
 
 
+def test_pages_from_one_template_are_compared_as_one(spark, monkeypatch):
+    # The first template's pages link with each other, the second's only through the bare template, the third's not.
+    templates = [(prose(1, 60), "{0}"), (prose(2, 20), "{0} x {0}"), (prose(3, 20), "{0} y {0}")]
+    texts = {page: " ".join(templates[page % 3]).format(f"id{page}") for page in range(300)} | {300: templates[1][0]}
+    classes, seats = [], linking._seats
+    monkeypatch.setattr(linking, "_seats", lambda found, size: classes.append(found.count()) or seats(found, size))
+    result = sorted(map(tuple, jaccard_groups(documents(spark, texts)).collect()))
+    assert result == by_all_pairs(texts, 5, 80) and [row[2:] for row in result[3:6]] == [(0, 99), (1, 1), (5, 0)]
+    assert classes == [4]
+
+
 def test_the_first_of_each_group_stays_with_its_columns(spark):
     text = prose(2, 200)
     corpus = documents(spark, [(5, text), (5, text), (9, edited(text, 1, 1)), (None, text), (1, None), (2, None)])

@@ -103,7 +103,8 @@ def _deal_into_buckets(vectors: DataFrame, hashing: LatticeHash, exchange: Excha
         if answers:
             is_shared[answers[0]], first_holder[answers[0]] = True, answers[2]
         chosen = np.repeat(is_shared, holders)
-        return linking.records_table(ids, sizes, digests, rows[chosen], np.repeat(first_holder, holders)[chosen])
+        rows_and_buckets = rows[chosen], np.repeat(first_holder, holders)[chosen]
+        return linking.records_table(ids, sizes, digests, np.ones(len(ids), bool), rows_and_buckets)
 
     requests = vectors.sortWithinPartitions("id").mapInArrow(ask, MESSAGE_COLUMNS)
     return exchange.finish(exchange.answer(requests, linking.first_holders), choose, linking.RECORD_COLUMNS)

@@ -2,7 +2,10 @@
 
 One tree over a whole corpus would have every bit set near its root and prune nothing. So the corpus is
 first dealt into buckets without losing a pair: two similar sets must share one of the few rarest shingles
-of each. The trees are built and traversed per bucket, and they alone decide what links.
+of each. The trees are built and traversed per bucket, and decide which of its sets link.
+
+Sets of one size that differ only in shingles which no other set has are interchangeable. Only one of them
+enters the trees, so millions of pages made from one template cost no more than millions of exact copies.
 """
 
 from collections.abc import Iterator
@@ -19,11 +22,11 @@ from walletwatch.llm import linking
 from walletwatch.llm.corpus import corpus_size, ids_and_texts, one_row_per_id
 from walletwatch.llm.exchange import MESSAGE_COLUMNS, Arrays, Exchange, as_keys, numbered
 from walletwatch.llm.id_filter import IdFilter
-from walletwatch.llm.signature_tree import SignatureJoin
+from walletwatch.llm.signature_tree import SignatureJoin, is_similar
 from walletwatch.llm.tasks import prepare_workers, settle, text_blocks
-from walletwatch.llm.words import Words, as_lists, hash_runs, offsets_of, places_in_groups, runs, scramble
+from walletwatch.llm.words import GOLDEN_RATIO, Words, as_lists, hash_runs, offsets_of, places_in_groups, runs, scramble
 
-# Shingles that collide in so many bits are counted as one, which can only add members to a bucket.
+# Within a shard, shingles are counted by so many bits of their hash. A rare collision adds a member to a bucket.
 COUNTED_BITS = 40
 
 
@@ -34,7 +37,7 @@ def jaccard_groups(
 
     A document's set is its distinct runs of `shingle_words` words, with A to Z in lower case; a shorter
     text is one shingle. Documents link if their intersection is at least `threshold` times their union.
-    Shingles are compared by 62-bit hashes.
+    Shingles are compared by their hashes.
 
     A null or blank text has an empty set and links with nothing, not even its like. Null and repeated
     ids are treated as `one_row_per_id` says. Other columns are ignored.
@@ -106,14 +109,6 @@ class Shingles(NamedTuple):
         by_row = np.repeat(self.keys, self.holders)[np.argsort(self.rows)]
         return as_lists(offsets_of(np.bincount(self.rows, minlength=self.texts)), by_row)
 
-    def digests(self) -> np.ndarray:
-        """Two numbers for each text that depend only on its set."""
-        sums, mixed = np.zeros((2, self.texts), np.uint64), self.keys.view(np.uint64)
-        for total in sums:
-            mixed = scramble(mixed)
-            np.add.at(total, self.rows, np.repeat(mixed, self.holders))
-        return sums.T.ravel().view(np.int64)
-
 
 def _deal_into_buckets(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Count the holders of every shingle of the corpus, and name the buckets of each document's rarest ones."""
@@ -124,31 +119,47 @@ def _deal_into_buckets(texts: DataFrame, shingle_words: int, threshold: Fraction
             ids, shingles = block["doc_id"].to_numpy(), Shingles.of(block["text"], shingle_words)
             smallest = ids[shingles.rows[offsets_of(shingles.holders)[:-1]]]
             request = (exchange.shortened(shingles.keys, COUNTED_BITS), shingles.holders, smallest)
-            yield exchange.note(number, (ids, shingles.digests(), shingles.holders, shingles.rows))
+            yield exchange.note(number, (ids, shingles.holders, shingles.rows))
             yield exchange.ask(number, exchange.shard_of(shingles.keys), request)
 
+    def respond(shard: int, requests: Arrays) -> Arrays:
+        shared, *facts = linking.first_holders(shard, requests)
+        return shared, *facts, requests[0][shared]
+
     def choose(_: int, note: Arrays, answers: Arrays) -> pa.Table:
-        ids, digests, holders, rows = note
-        sizes = np.bincount(rows, minlength=len(ids))
-        frequency, first_holder = np.ones(len(holders), np.int64), np.zeros(len(holders), np.int64)
-        if answers:
-            frequency[answers[0]], first_holder[answers[0]] = answers[1:]
-        shingles = np.repeat(np.arange(len(holders)), holders)
-        chosen = _rarest_shared(rows, frequency[shingles], sizes, threshold)
-        return linking.records_table(ids, sizes, digests, rows[chosen], first_holder[shingles[chosen]])
+        ids, holders, rows = note
+        shared, *facts = answers or [np.zeros(0, np.int64)] * 4
+        by_key = np.argsort(shared)
+        counts = holders[shared[by_key]]
+        frequencies, first_holders, keys = (np.repeat(column[by_key], counts) for column in facts)
+        sharing_rows = rows[np.repeat(offsets_of(holders)[shared[by_key]], counts) + places_in_groups(counts)]
+
+        sizes, shared_sizes = (np.bincount(postings, minlength=len(ids)) for postings in (rows, sharing_rows))
+        chosen = _rarest_shared(sharing_rows, frequencies, sizes, shared_sizes, threshold)
+        digests, links_its_like = _digests(sharing_rows, keys, sizes), is_similar(shared_sizes, 2 * sizes, threshold)
+        return linking.records_table(ids, sizes, digests, links_its_like, (sharing_rows[chosen], first_holders[chosen]))
 
     requests = texts.sortWithinPartitions("doc_id").mapInArrow(ask, MESSAGE_COLUMNS)
-    return exchange.finish(exchange.answer(requests, linking.first_holders), choose, linking.RECORD_COLUMNS)
+    return exchange.finish(exchange.answer(requests, respond), choose, linking.RECORD_COLUMNS)
 
 
-def _rarest_shared(rows: np.ndarray, frequencies: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Of postings in ascending key order, those in the prefix of their set that another set has too.
+def _rarest_shared(
+    rows: np.ndarray, frequencies: np.ndarray, sizes: np.ndarray, shared_sizes: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """Of the shared shingles of some sets, in ascending key order, those that lie in the prefix of their set.
 
-    A set can lack only so many of a partner's shingles. Its prefix is one longer than that, in an order
-    common to all sets: rarest first, then by key.
+    A partner can lack only so many of a set's shingles. The prefix is one longer than that, in an order common
+    to all sets: rarest first, then by key. Shingles that nobody shares take its first places.
     """
     prefixes = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
-    left_for_shared = prefixes - np.bincount(rows[frequencies == 1], minlength=len(sizes))
-    shared = np.flatnonzero((frequencies > 1) & (left_for_shared[rows] > 0))
-    shared = shared[np.lexsort((frequencies[shared], rows[shared]))]
-    return shared[places_in_groups(runs(rows[shared])[1]) < left_for_shared[rows[shared]]]
+    places_left, order = prefixes - (sizes - shared_sizes), np.lexsort((frequencies, rows))
+    return order[places_in_groups(shared_sizes) < places_left[rows[order]]]
+
+
+def _digests(rows: np.ndarray, shared_keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Two numbers for each set that depend only on its size and its shared shingles."""
+    sums, mixed = np.tile(sizes.view(np.uint64), (2, 1)), shared_keys.view(np.uint64)
+    for total in sums:
+        mixed = scramble(mixed + GOLDEN_RATIO)
+        np.add.at(total, rows, mixed)
+    return sums.T.ravel().view(np.int64)

@@ -1,8 +1,8 @@
 """From keys that similar records share to link counts and groups, without ever listing all pairs.
 
 Records meet in the bucket of a key's first holder: the smallest id that has the key. Near copies share many
-keys but few first holders, so each is sent to only a few buckets. Equal records travel as one. A bucket of
-any size is cut into bounded tiles, and a task that compares two tiles returns one row per member.
+keys but few first holders, so each is sent to only a few buckets. Interchangeable records travel as one. A bucket
+of any size is cut into bounded tiles, and a task that compares two tiles returns one row per member.
 """
 
 from collections.abc import Callable
@@ -22,7 +22,7 @@ from walletwatch.operators.joins import lookup
 TILE_MEMBERS = 512
 TILE_VALUES = 2**18
 PAIR_WORDS_AT_ONCE = 2**20
-RECORD_COLUMNS = "id long, size long, digest binary, buckets array<long>"
+RECORD_COLUMNS = "id long, size long, digest binary, links_its_like boolean, buckets array<long>"
 
 # Given the contents of some records and two lists of their rows, the linked pairs with a row from each list.
 PairFinder = Callable[[pa.ListArray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -39,13 +39,13 @@ def first_holders(_: int, requests: Arrays) -> Arrays:
 
 
 def records_table(
-    ids: np.ndarray, sizes: np.ndarray, digests: np.ndarray, rows: np.ndarray, buckets: np.ndarray
+    ids: np.ndarray, sizes: np.ndarray, digests: np.ndarray, links_its_like: np.ndarray, rows_and_buckets: Arrays
 ) -> pa.Table:
     """A block in the form of `RECORD_COLUMNS`, from two digest numbers per record and pairs of row and bucket."""
-    rows, buckets = distinct_rows(rows, buckets)
+    rows, buckets = distinct_rows(*rows_and_buckets)
     lists = as_lists(np.searchsorted(rows, np.arange(len(ids) + 1)), buckets)
     packed = pa.Array.from_buffers(pa.binary(16), len(ids), [None, pa.py_buffer(digests)]).cast(pa.binary())
-    return pa.table({"id": ids, "size": sizes, "digest": packed, "buckets": lists})
+    return pa.table({"id": ids, "size": sizes, "digest": packed, "links_its_like": links_its_like, "buckets": lists})
 
 
 def shared_value_bitmaps(lists: pa.ListArray) -> np.ndarray:
@@ -66,9 +66,9 @@ def link_records(
 ) -> DataFrame:
     """Give each of `records` its id, size, n_links and component_id, the smallest id that links lead to.
 
-    Records with the same digest are linked if they have any bucket. Those that share a bucket are joined
-    by `id` to `sources`, whose other columns are the array `content` or are turned into it by `to_content`.
-    `find_pairs` decides which contents link.
+    Records with the same digest are interchangeable: they link with the same others, and with each other if
+    `links_its_like`. Only the first of them is joined by `id` to `sources`, whose other columns are the array
+    `content` or are turned into it by `to_content`. `find_pairs` decides which contents in a bucket link.
     """
     records = settle(records)
     classes = settle(_classes(records))
@@ -85,16 +85,23 @@ def link_records(
     smallest = components.groupBy("component").agg(F.min("vertex").alias("component_id"))
     named = lookup(components, smallest, "component", spread_by="vertex").withColumnRenamed("vertex", "id")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-    component_id = F.coalesce("component_id", "id").alias("component_id")
-    by_digest = classes.join(named, "id", "left").join(links, "id", "left").select("digest", n_links, component_id)
-    described = lookup(records.drop("buckets"), by_digest, "digest", "left", spread_by="id")
-    return described.select("id", "size", F.zeroifnull("n_links").alias("n_links"), component_id)
+    by_digest = (
+        classes.join(named, "id", "left")
+        .join(links, "id", "left")
+        .select(
+            "digest",
+            (F.zeroifnull("links") + F.when(F.col("links_its_like"), F.col("copies") - 1).otherwise(0)).alias("links"),
+            F.coalesce("component_id", F.when(F.col("links_its_like"), F.col("id"))).alias("component_id"),
+        )
+    )
+    return lookup(records.select("id", "size", "digest"), by_digest, "digest", "left", spread_by="id").select(
+        "id", "size", F.zeroifnull("links").alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
+    )
 
 
 def _classes(records: DataFrame) -> DataFrame:
-    """The first of each set of equal records that may have links, with the number of its `copies`."""
-    of_first = (F.min_by(name, "id").alias(name) for name in ("id", "size", "buckets"))
+    """The first of each set of interchangeable records that may have links, with the number of its `copies`."""
+    of_first = (F.min_by(name, "id").alias(name) for name in ("id", "size", "links_its_like", "buckets"))
     return records.where(F.size("buckets") > 0).groupBy("digest").agg(*of_first, F.count("*").alias("copies"))
 
 

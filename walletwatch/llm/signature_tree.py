@@ -20,6 +20,11 @@ LEAF_SETS = 16
 CHILDREN = 4
 
 
+def is_similar(overlap: int | np.ndarray, both_sizes: int | np.ndarray, threshold: Fraction) -> bool | np.ndarray:
+    """Whether two sets with this overlap and this sum of sizes reach the Jaccard `threshold`, in exact arithmetic."""
+    return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
+
+
 class Node(NamedTuple):
     """Some of the sets, by row, and what they have between them."""
 
@@ -53,7 +58,7 @@ class SignatureJoin:
     def leaves_to_compare(self, one: Node, other: Node) -> Iterator[tuple[Node, Node]]:
         """The pairs of leaves that the dual traversal cannot rule out."""
         greatest_overlap = min(int(np.bitwise_count(one.signature & other.signature).sum()), one.largest, other.largest)
-        if not self._is_enough(greatest_overlap, one.smallest + other.smallest):
+        if not is_similar(greatest_overlap, one.smallest + other.smallest, self._threshold):
             return
         if not (one.children or other.children):
             yield one, other
@@ -68,13 +73,10 @@ class SignatureJoin:
         signature = reduce(np.bitwise_or, [child.signature for child in children] or self._bitmaps[rows])
         return Node(rows, signature, int(self._sizes[rows].min()), int(self._sizes[rows].max()), children)
 
-    def _is_enough(self, overlap: int | np.ndarray, both_sizes: int | np.ndarray) -> bool | np.ndarray:
-        return overlap * self._threshold.denominator >= (both_sizes - overlap) * self._threshold.numerator
-
     def _similar(self, one: Node, other: Node) -> np.ndarray:
         words = np.flatnonzero(one.signature & other.signature)
         common = self._bitmaps[one.rows][:, None, words] & self._bitmaps[other.rows][None, :, words]
         overlaps = np.bitwise_count(common).sum(axis=2, dtype=np.int64)
-        similar = self._is_enough(overlaps, self._sizes[one.rows, None] + self._sizes[other.rows])
+        similar = is_similar(overlaps, self._sizes[one.rows, None] + self._sizes[other.rows], self._threshold)
         in_one, in_other = np.nonzero(np.triu(similar, 1) if one is other else similar)
         return np.stack([one.rows[in_one], other.rows[in_other]])
