@@ -7,13 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, stored_texts, words_of
-from walletwatch.llm import id_filter, words
+from walletwatch.llm import id_filter
 from walletwatch.llm.corpus import one_row_per_id
 from walletwatch.llm.exchange import MESSAGE_COLUMNS, Exchange, as_keys, numbered
 from walletwatch.llm.linking import first_holders
 from walletwatch.llm.packing import pack, unpack
 from walletwatch.llm.tasks import creating_shared_file, open_shared_file, prepare_workers, text_blocks
-from walletwatch.llm.words import WordCache, Words, distinct_rows, scramble, text_bytes
+from walletwatch.llm.word_cache import WordCache
+from walletwatch.llm.words import Words, distinct_rows, scramble, text_bytes
 
 LONGS = st.integers(-(2**63), 2**63 - 1)
 
@@ -50,10 +51,9 @@ def test_blocks_do_not_depend_on_how_rows_arrive():
     assert all(sum(map(len, block[:-1])) < 2000 for block in blocks[0])
 
 
-def test_the_word_cache_stays_right_when_it_forgets(monkeypatch):
-    monkeypatch.setattr(words, "CACHED_WORDS", 5)
-    cache = WordCache(lambda new: pa.array([list(word.encode()) for word in new], pa.list_(pa.int32())))
-    for text in ("abcdefgh", "hgxyz", "", "azb"):
+def test_the_word_cache_stays_right_when_it_forgets():
+    cache = WordCache(lambda new: pa.array(map(list, new.to_pylist()), pa.list_(pa.int32())), max_bytes=80)
+    for text in ("abcdefgh", "hgxyz", "", "azb", "abcdefgh"):
         content, offsets = text_bytes(pa.array([text]))
         assert cache.encode(content, offsets, content[1:] > 0).to_pylist() == [list(text.encode())]
 

@@ -31,10 +31,10 @@ class _Mixture:
 
     def __init__(self, vocabulary: int, lanes: int):
         self._vocabulary = vocabulary
-        # An entry holds a guessed id above its confidence.
-        self._tables = np.zeros(vocabulary, np.int32), np.zeros(PAIR_SLOTS, np.int32)
-        self._slots = np.zeros(lanes, np.intp), np.zeros(lanes, np.intp)
-        self._entries: list[np.ndarray] = []
+        # An entry holds a guessed id above its confidence. Those of order 2 come first, then one per id for order 1.
+        self._table = np.zeros(PAIR_SLOTS + vocabulary, np.int32)
+        self._slots = np.repeat([[PAIR_SLOTS], [0]], lanes, axis=1)
+        self._entries = self._guesses = self._confidences = self._table[self._slots]
         self._event_counts, self._id_counts = np.zeros(STATES * OUTCOMES, np.int64), np.zeros(vocabulary + 1, np.int64)
         self._unlearnt: list[tuple[np.ndarray, np.ndarray]] = []
         self._steps = 0
@@ -42,21 +42,20 @@ class _Mixture:
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per lane: the guesses of order 1 and 2, and the event that both are wrong; add an outcome for the others."""
-        one, two = self._entries = [table.take(slots) for table, slots in zip(self._tables, self._slots)]
-        guess_1, guess_2 = one >> CONFIDENCE_BITS, two >> CONFIDENCE_BITS
-        confidences = (one & TOP_CONFIDENCE) << CONFIDENCE_BITS | two & TOP_CONFIDENCE
-        return guess_1, guess_2, ((2 * confidences + (guess_1 == guess_2)) * OUTCOMES).astype(np.intp)
+        self._entries = self._table[self._slots]
+        self._guesses, self._confidences = self._entries >> CONFIDENCE_BITS, self._entries & TOP_CONFIDENCE
+        (guess_1, guess_2), (confidence_1, confidence_2) = self._guesses, self._confidences
+        states = (confidence_1 << CONFIDENCE_BITS | confidence_2) << 1 | (guess_1 == guess_2)
+        return guess_1, guess_2, (states * OUTCOMES).astype(np.intp)
 
     def learn(self, ids: np.ndarray, events: np.ndarray, symbols: np.ndarray) -> None:
         """A right guess gains confidence and a wrong one loses it; with none left, it gives way to the actual id."""
         fresh = ids << CONFIDENCE_BITS
-        for table, slots, entries in zip(self._tables, self._slots, self._entries):
-            is_right, confidence = entries >> CONFIDENCE_BITS == ids, entries & TOP_CONFIDENCE
-            if_wrong = fresh + (entries - 1 - fresh) * (confidence > 0)
-            if_right = fresh + np.minimum(confidence + 2, TOP_CONFIDENCE)
-            table.put(slots, if_wrong + (if_right - if_wrong) * is_right)
-        latest = ids.astype(np.intp)
-        self._slots = latest, (self._slots[0] * PAIR_MULTIPLIER >> 12 ^ latest) & (PAIR_SLOTS - 1)
+        if_wrong = (self._entries - (fresh + 1)) * (self._confidences > 0)
+        if_right = np.minimum(self._confidences + 2, TOP_CONFIDENCE)
+        self._table[self._slots] = fresh + if_wrong + (if_right - if_wrong) * (self._guesses == ids)
+        self._slots[1] = (self._slots[0] * PAIR_MULTIPLIER >> 12 ^ ids) & (PAIR_SLOTS - 1)
+        self._slots[0] = PAIR_SLOTS + ids
 
         self._unlearnt.append((events, symbols))
         self._steps += 1
@@ -64,7 +63,7 @@ class _Mixture:
             self._refresh()
 
     def symbol_at(self, places: np.ndarray) -> np.ndarray:
-        """The symbols whose share of the order-0 interval holds these places."""
+        """The symbols whose share of the order-0 interval holds these places; any for a place beyond all shares."""
         if self._symbols is None:
             symbols = np.arange(1, self._vocabulary + 1, dtype=np.min_scalar_type(self._vocabulary))
             self._symbols = np.repeat(symbols, self.symbol_sizes[1:].view(np.int64))
@@ -113,9 +112,9 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray
         events += outcomes
         symbols = ((actual + 1) * (outcomes == 0)).astype(np.intp)
         coarse = span >> WEIGHT_BITS
-        fine = coarse * model.event_sizes.take(events) >> FREQUENCY_BITS
-        raise_low(coarse * model.event_starts.take(events) + fine * model.symbol_starts.take(symbols))
-        span = fine * model.symbol_sizes.take(symbols)
+        fine = coarse * model.event_sizes[events] >> FREQUENCY_BITS
+        raise_low(coarse * model.event_starts[events] + fine * model.symbol_starts[symbols])
+        span = fine * model.symbol_sizes[symbols]
 
         narrow = np.flatnonzero(span <= WORD_MASK)
         at, settled = cursors[narrow], low[narrow]
@@ -145,15 +144,15 @@ def decode_ids(lengths: np.ndarray, coded: np.ndarray, count: int, vocabulary: i
     for actual in by_step:
         guess_1, guess_2, events = model.predict()
         coarse = span >> WEIGHT_BITS
-        is_guessed = above_low >= coarse * model.event_starts[ORDER_1_RIGHT:].take(events)
-        is_order_2 = above_low >= coarse * model.event_starts[ORDER_2_RIGHT:].take(events)
+        is_guessed = above_low >= coarse * model.event_starts[ORDER_1_RIGHT:][events]
+        is_order_2 = above_low >= coarse * model.event_starts[ORDER_2_RIGHT:][events]
         events += is_guessed.view(np.int8) + is_order_2.view(np.int8)
-        above_low -= coarse * model.event_starts.take(events)
-        fine = coarse * model.event_sizes.take(events) >> FREQUENCY_BITS
+        above_low -= coarse * model.event_starts[events]
+        fine = coarse * model.event_sizes[events] >> FREQUENCY_BITS
         found = model.symbol_at(above_low // fine) * ~is_guessed
         symbols = found.astype(np.intp)
-        above_low -= fine * model.symbol_starts.take(symbols)
-        span = fine * model.symbol_sizes.take(symbols)
+        above_low -= fine * model.symbol_starts[symbols]
+        span = fine * model.symbol_sizes[symbols]
         actual[:] = (guess_1 + 1) * is_guessed + (guess_2 - guess_1) * is_order_2 + found - 1
 
         narrow = np.flatnonzero(span <= WORD_MASK)

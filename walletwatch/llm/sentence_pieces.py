@@ -8,6 +8,7 @@ first, and steps back when no piece goes with the one before. No queue of merges
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 from walletwatch.llm.corpus import text_or_empty
 from walletwatch.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
 from walletwatch.llm.tasks import prepare_workers
-from walletwatch.llm.words import WordCache, as_lists, offsets_of, text_bytes
+from walletwatch.llm.word_cache import WordCache
+from walletwatch.llm.words import as_lists, offsets_of, text_bytes
 
-CACHED_PAIRS = 500_000
+CACHED_PAIRS = 250_000
+CACHED_BYTES = 32 * 2**20
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -31,7 +34,7 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     """Add `ids`: the pieces of each whole `text`, between the begin and the end id.
 
     Every row is encoded by itself, repeated ones too. A null text is empty and gets just those two ids.
-    An input column `ids` is replaced, and all others pass through.
+    Bytes that are not valid UTF-8 are read as U+FFFD. An input column `ids` is replaced; all others pass through.
     """
     model = _share_model(documents.sparkSession, model_path)
 
@@ -40,7 +43,7 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
         return map(_encoder_of(model.value).encode, batches)
 
     # The mark keeps the optimizer from repeating the encoding for each later use of the ids.
-    return documents.withColumn("ids", encode.asNondeterministic()(text_or_empty()))
+    return documents.withColumn("ids", encode.asNondeterministic()(F.make_valid_utf8(text_or_empty())))
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -87,7 +90,7 @@ class BacktrackingEncoder:
             self._shorter[text] = next((prefix for prefix in prefixes if len(prefix) == 1 or prefix in self._ids), "")
         self._matcher.make_automaton()
         self._are_compatible = lru_cache(CACHED_PAIRS)(lambda left, right: self._merge(left + right) == [left, right])
-        self._words = WordCache(self._encode_words)
+        self._words = WordCache(self._encode_words, CACHED_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, with the begin and end ids."""
@@ -126,10 +129,10 @@ class BacktrackingEncoder:
             piece = shorter.get(piece, "")
         return chosen
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         ids, offsets, known = [], [0], self._ids
-        for word in words:
-            for piece in self.split(word):
+        for word in words.to_numpy(False):
+            for piece in self.split(word.decode()):
                 if piece in known:
                     ids.append(known[piece])
                 else:
@@ -174,7 +177,7 @@ class PieceDecoder:
 
         content, offsets = text_bytes(self._surfaces.take(ids))
         cuts = offsets[bounds].tolist()
-        return pa.array([_as_text(content[start:end].tobytes()) for start, end in zip(cuts, cuts[1:])], pa.string())
+        return pa.array([_as_text(content[start:end].tobytes()) for start, end in pairwise(cuts)], pa.string())
 
 
 def _as_text(content: bytes) -> str:

@@ -3,15 +3,17 @@
 import json
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from walletwatch.llm.words import WordCache, as_lists, is_space, offsets_of, text_bytes
+from walletwatch.llm.word_cache import WordCache
+from walletwatch.llm.words import as_lists, is_space, offsets_of, text_bytes
 
 WORDS_PER_CALL = 256
+CACHED_BYTES = 64 * 2**20
 
 
 class TextEncoder:
@@ -25,7 +27,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
         self.vocabulary_size = max(vocabulary.values()) + 1
-        self._words = WordCache(self._encode_words) if _is_word_local(json.loads(definition)) else None
+        self._words = WordCache(self._encode_words, CACHED_BYTES) if _is_word_local(json.loads(definition)) else None
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
@@ -41,13 +43,13 @@ class TextEncoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words are joined wherever they would be cut apart again, and their ids told apart by counting bytes."""
-        content, offsets = text_bytes(pa.array(words, pa.large_string()))
+        content, offsets = text_bytes(words)
         joins = _word_ends(content)[offsets[1:-1] - 1]
         joins[::WORDS_PER_CALL] = False
-        cuts = [0, *(np.flatnonzero(~joins) + 1).tolist(), len(words)]
-        calls = (self._ids("".join(words[start:end])) for start, end in zip(cuts, cuts[1:]))
+        cuts = [0, *offsets[1:-1][~joins].tolist(), len(content)]
+        calls = (self._ids(content[start:end].tobytes().decode()) for start, end in pairwise(cuts))
         ids = np.fromiter(chain.from_iterable(calls), np.int32)
         return as_lists(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 

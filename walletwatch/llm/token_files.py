@@ -20,13 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletwatch.llm.corpus import ids_and_texts
 from walletwatch.llm.packing import pack, unpack
 from walletwatch.llm.range_coder import decode_ids, encode_ids
 from walletwatch.llm.tasks import creating_shared_file, open_shared_file, prepare_workers, settle, text_blocks
 from walletwatch.llm.text_encoder import encoder_of
-from walletwatch.llm.words import offsets_of
+from walletwatch.llm.words import as_packed_ids, offsets_of
 from walletwatch.operators.running import with_running
 from walletwatch.sources import files
 from walletwatch.sources.store import Store
@@ -41,7 +42,8 @@ def write_token_files(documents: DataFrame, output: str, tokenizer_path: str, en
     """Tokenize every whole `text`, append `end_id`, and publish the ids at `output` in ascending `doc_id` order.
 
     Every row is written. Rows without an id come first, and rows with the same id are ordered by text. A
-    null text is empty and has just the end id. An empty table gives no files. Other columns are ignored.
+    null text is empty and has just the end id, and bytes that are not valid UTF-8 are read as U+FFFD.
+    An empty table gives no files. Other columns are ignored.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
@@ -64,7 +66,8 @@ def write_token_files(documents: DataFrame, output: str, tokenizer_path: str, en
                 offset += size
         yield pa.RecordBatch.from_pylist(entries)
 
-    ordered = ids_and_texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    texts = ids_and_texts(documents).withColumn("text", F.make_valid_utf8("text"))
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     written = settle(ordered.mapInArrow(write_partition, "file string, offset long, size long, n_tokens long"))
     index = with_running(written, [], ["file", "offset"], sums={"start": "n_tokens"}, include_current=False)
     store.commit(replace={BLOCK_INDEX: store.write(BLOCK_INDEX, index)}, attach={TOKEN_FILES: folder})
@@ -84,9 +87,7 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
             with open_shared_file(files.join(folder, entry["file"])) as source:
                 doc_ids, lengths, ids = decode_block(source.read_at(entry["size"], entry["offset"]))
             offsets = offsets_of(lengths)
-            buffers = [None, pa.py_buffer(ids.itemsize * offsets), pa.py_buffer(ids)]
-            content = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
-            starts = entry["start"] + offsets[:-1]
+            starts, content = entry["start"] + offsets[:-1], as_packed_ids(offsets, ids)
             yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": lengths, "ids": content})
 
     readers = index.repartitionByRange(index.count() // BLOCKS_PER_READER + 1, "start")

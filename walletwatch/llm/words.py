@@ -1,18 +1,14 @@
 """Words and runs of words in a block of texts, found and hashed with array operations."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
-CACHED_WORDS = 1_000_000
-CACHED_BYTES = 48 * 2**20
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -80,6 +76,12 @@ def as_lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_packed_ids(offsets: np.ndarray, ids: np.ndarray) -> pa.Array:
+    """The `ids` between consecutive `offsets` as bytes: little-endian unsigned 32-bit integers."""
+    buffers = [None, pa.py_buffer(4 * offsets.astype(np.int64)), pa.py_buffer(ids.astype("<u4", copy=False))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all `texts` in a row, and the offsets of the texts in them."""
     large = texts.cast(pa.large_binary())
@@ -136,40 +138,3 @@ def hash_runs(word_hashes: np.ndarray, firsts: np.ndarray, size: int) -> np.ndar
         step = min(covered, size - covered)
         hashes, covered = scramble(hashes[:-step] * GOLDEN_RATIO + hashes[step:]), covered + step
     return hashes[firsts]
-
-
-class WordCache:
-    """Tokenizes texts word by word, and remembers a bounded number of words so that each is tokenized once."""
-
-    def __init__(self, tokenize: Callable[[list[str]], pa.ListArray]):
-        self._tokenize = tokenize
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-
-    def encode(self, content: np.ndarray, offsets: np.ndarray, cut_after: np.ndarray) -> pa.ListArray:
-        """The ids of each text. `cut_after` marks the bytes after which no token can continue."""
-        is_bound = np.zeros(len(content) + 1, bool)
-        is_bound[1:-1] = cut_after
-        is_bound[offsets] = True
-        bounds = np.flatnonzero(is_bound)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, offsets)), ids.values)
-
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        if len(self._words) > CACHED_WORDS or self._words.nbytes + self._ids.nbytes > CACHED_BYTES:
-            # The words met first are mostly the frequent ones.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        wanted_at = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        entries, known = np.full(len(distinct), -1), np.flatnonzero(wanted_at >= 0)
-        entries[wanted_at[known]] = known
-        missing = np.flatnonzero(entries < 0)
-        if len(missing):
-            entries[missing] = len(self._words) + np.arange(len(missing))
-            new_words = distinct.take(missing)
-            new_ids = self._tokenize([word.decode(errors="replace") for word in new_words.to_numpy(False)])
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
-        return self._ids.take(entries)
