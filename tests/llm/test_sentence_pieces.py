@@ -79,7 +79,7 @@ def test_digests_equal_those_of_the_library(spark, small_dir, tmp_path, library)
         (doc_id, len(ids), sha256(np.array(ids, "<u4")).hexdigest(), sha256(library.decode(ids).encode()).hexdigest())
         for doc_id, ids in sorted(encoded.items())
     ]
-    assert plan_of(result).count("encode(") == 1 and "Exchange" not in plan_of(result)
+    assert plan_of(result).count("EvalPython") == 1 and "Exchange" not in plan_of(result)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "twice"), (1, "twice"), (None, "no id"), (2, None)]])

@@ -1,11 +1,7 @@
 """Each corpus operator applied to a whole table of a folder, with its result reduced to columns that can be audited."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from walletwatch.llm import language_model, mixing, quality, sentence_pieces, sharding, token_files, url_filter
 from walletwatch.llm.corpus import WORD, read_corpus_table, text_or_empty
@@ -56,19 +52,12 @@ def token_file_round_trip(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-@F.arrow_udf(StringType())
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-
 def with_piece_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each text: doc_id, n_tokens, digests of the ids and of the decoded text, and the ids."""
-    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    decoded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(documents, model), model)
-    return decoded.select(
+    return sentence_pieces.encode_and_decode(documents, tokenizer_file(PIECE_MODEL, tokenizer_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _sha256_of_ids("ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )

@@ -6,7 +6,6 @@ first, and steps back when no piece goes with the one before. No queue of merges
 """
 
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -23,10 +22,11 @@ from walletwatch.llm.corpus import text_or_empty
 from walletwatch.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
 from walletwatch.llm.tasks import prepare_workers
 from walletwatch.llm.word_cache import WordCache
-from walletwatch.llm.words import as_lists, offsets_of, text_bytes
+from walletwatch.llm.words import as_lists, as_packed_ids, offsets_of, text_bytes
 
 CACHED_PAIRS = 250_000
 CACHED_BYTES = 32 * 2**20
+DECODED_AT_ONCE = 128
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -39,8 +39,8 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     model = _share_model(documents.sparkSession, model_path)
 
     @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_encoder_of(model.value).encode, batches)
+    def encode(texts: pa.Array) -> pa.Array:
+        return _encoder_of(model.value).encode(texts)
 
     # The mark keeps the optimizer from repeating the encoding for each later use of the ids.
     return documents.withColumn("ids", encode.asNondeterministic()(F.make_valid_utf8(text_or_empty())))
@@ -61,6 +61,22 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     return rows.withColumn("decoded", decode("ids"))
 
 
+def encode_and_decode(documents: DataFrame, model_path: str) -> DataFrame:
+    """`encode_pieces` and then `decode_pieces`, in one Python process per task instead of two.
+
+    Also adds `packed_ids`, the same ids as little-endian unsigned 32-bit integers.
+    """
+    model, added = _share_model(documents.sparkSession, model_path), ["ids", "packed_ids", "decoded"]
+
+    @F.arrow_udf("ids array<int>, packed_ids binary, decoded string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = _encoder_of(model.value).encode(texts)
+        packed = as_packed_ids(ids.offsets.to_numpy(), ids.values.to_numpy())
+        return pa.StructArray.from_arrays([ids, packed, _decoder_of(model.value).decode(ids)], added)
+
+    return documents.drop(*added).select("*", F.inline(F.array(round_trip(F.make_valid_utf8(text_or_empty())))))
+
+
 def _share_model(spark: SparkSession, model_path: str) -> Broadcast:
     content = Path(model_path).read_bytes()
     PieceModel.parse(content)
@@ -167,6 +183,10 @@ class PieceDecoder:
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
+        parts = (lists[start : start + DECODED_AT_ONCE] for start in range(0, len(lists) + 1, DECODED_AT_ONCE))
+        return pa.concat_arrays(list(map(self._decode_part, parts)))
+
+    def _decode_part(self, lists: pa.ListArray) -> pa.Array:
         flat, vocabulary = lists.flatten(), len(self._is_shown)
         ids = flat.fill_null(0).to_numpy()
         if len(ids) and not 0 <= ids.min() <= ids.max() < vocabulary:
