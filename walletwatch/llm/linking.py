@@ -5,7 +5,8 @@ keys but few first holders, so each is sent to only a few buckets. Interchangeab
 of any size is cut into bounded tiles, and a task that compares two tiles returns one row per member.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 from walletwatch.llm.exchange import Arrays, per_member, rows_of_repeated_keys
 from walletwatch.llm.id_filter import IdFilter
 from walletwatch.llm.tasks import settle
-from walletwatch.llm.words import as_lists, distinct_rows
+from walletwatch.llm.words import as_lists, distinct_rows, runs
 from walletwatch.operators.graph import connected_components
 from walletwatch.operators.joins import lookup
 
 TILE_MEMBERS = 512
 TILE_VALUES = 2**18
 PAIR_WORDS_AT_ONCE = 2**20
+MEETING = ("bucket", "low_tile", "high_tile")
 RECORD_COLUMNS = "id long, size long, digest binary, links_its_like boolean, buckets array<long>"
 
 # Given the contents of some records and two lists of their rows, the linked pairs with a row from each list.
@@ -72,14 +74,10 @@ def link_records(
     """
     records = settle(records)
     classes = settle(_classes(records))
-
-    def compare(key: tuple, members: pa.Table) -> pa.Table:
-        return _compare_tiles(members, key[1].as_py(), key[2].as_py(), find_pairs)
-
     seats = settle(_seats(classes, tile_members))
     members = to_content(seats.join(IdFilter(seats, "id").passing(sources), "id"))
-    meetings = _meetings(members).groupBy("bucket", "low_tile", "high_tile")
-    found = settle(meetings.applyInArrow(compare, "id long, links long, root long"))
+    meetings = _meetings(members).repartition(*MEETING).sortWithinPartitions(*MEETING)
+    found = settle(meetings.mapInArrow(partial(_hold_meetings, find_pairs), "id long, links long, root long"))
 
     components = settle(connected_components(found.select(F.col("id").alias("source"), F.col("root").alias("target"))))
     smallest = components.groupBy("component").agg(F.min("vertex").alias("component_id"))
@@ -129,26 +127,47 @@ def _meetings(members: DataFrame) -> DataFrame:
     return seated.withColumns(pair).drop("other")
 
 
-def _compare_tiles(members: pa.Table, low_tile: int, high_tile: int, find_pairs: PairFinder) -> pa.Table:
-    """For each member with links: how many records they reach, and a member that names its local group."""
-    ids, copies, tiles = (members[name].to_numpy() for name in ("id", "copies", "tile"))
-    sides = np.flatnonzero(tiles == low_tile), np.flatnonzero(tiles == high_tile)
-    left, right = sides[0][:0], sides[1][:0]
-    if len(sides[0]) and len(sides[1]):
-        left, right = find_pairs(members["content"].combine_chunks(), *sides)
-    if low_tile == high_tile:
-        left, right = left[left < right], right[left < right]
-    if len(left):
-        is_new = ~_have_met(members["earlier_buckets"].combine_chunks(), left, right)
-        left, right = left[is_new], right[is_new]
-
+def _hold_meetings(find_pairs: PairFinder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Most meetings have two or three members, so they are cut from sorted batches rather than sent one by one."""
+    for batch in _with_whole_meetings(batches):
+        ids, copies, tiles, *meeting = (batch[name].to_numpy() for name in ("id", "copies", "tile", *MEETING))
+        contents, earlier_buckets = batch["content"], batch["earlier_buckets"]
+        links, roots = np.zeros(len(ids), np.int64), ids.copy()
+        for start, size in zip(*runs(*meeting), strict=True):
+            members, (_, low_tile, high_tile) = slice(start, start + size), (column[start] for column in meeting)
+            sides = np.flatnonzero(tiles[members] == low_tile), np.flatnonzero(tiles[members] == high_tile)
+            if not all(map(len, sides)):
+                continue
+            left, right = find_pairs(contents[members], *sides)
+            if low_tile == high_tile:
+                left, right = left[left < right], right[left < right]
+            if len(left):
+                is_new = ~_have_met(earlier_buckets[members], left, right)
+                links[members], local_roots = _links_and_roots(left[is_new], right[is_new], copies[members])
+                roots[members] = ids[members][local_roots]
+        yield pa.record_batch({"id": ids, "links": links, "root": roots}).filter(links > 0)
+
+
+def _with_whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold back the last meeting of each batch, which may go on in the next."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*held, batch])
+        last = runs(*(batch[name].to_numpy() for name in MEETING))[0][-1]
+        held = [batch[last:]]
+        yield batch[:last]
+    yield from held
+
+
+def _links_and_roots(left: np.ndarray, right: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each member: how many records its links reach, and the first member that they lead to."""
     ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
-    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    links, roots = np.zeros(len(copies), np.int64), np.arange(len(copies))
     np.add.at(links, ends, copies[partners])
     while (roots[left] != roots[right]).any():
         np.minimum.at(roots, ends, roots[partners])
         roots = roots[roots]
-    return pa.table({"id": ids[links > 0], "links": links[links > 0], "root": ids[roots[links > 0]]})
+    return links, roots
 
 
 def _have_met(earlier_buckets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
