@@ -81,13 +81,14 @@ class Arrivals:
 
         def of_table(name: str) -> DataFrame:
             reader = spark.readStream.schema(schemas.ddl(name)).options(**self.pace.source_options)
-            return reader.parquet(_pattern_of(folders[name] or nowhere))
+            is_one_folder = len(folders[name]) == 1 and not files.is_file(spark, folders[name][0])
+            return reader.parquet(folders[name][0] if is_one_folder else _pattern_of(folders[name] or nowhere))
 
         return self.shape(*map(of_table, self.tables))
 
 
 def _pattern_of(paths: Sequence[str]) -> str:
-    """A file source takes one path, so several folders, or a single file, are written as a pattern."""
+    """A file source takes one folder, so several of them, or a single file, are written as a pattern."""
     roots, rests = zip(*(ROOT_AND_PATH.fullmatch(path).groups() for path in paths))
     if len(set(roots)) > 1:
         raise ValueError(f"a stream cannot follow a table that lies on several file systems: {sorted(set(roots))}")
