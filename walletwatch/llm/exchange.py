@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from walletwatch.llm.packing import pack, unpack
 from walletwatch.llm.words import offsets_of, runs
+from walletwatch.session import shuffle_partitions
 
 T = TypeVar("T")
 Arrays = Sequence[np.ndarray]
@@ -30,6 +31,7 @@ KEY_BITS = 62
 FAN_OUT = 512
 # With one key per word, a shard serves this many bytes of text.
 SHARD_BYTES = 10 * 2**20
+SMALLEST_SHARD_SHARE = 1 / 40
 NOTE = -1
 # `span` is the number of shards behind one `address`; `first` is the place of a request's first row at its sender.
 MESSAGE = pa.schema(dict.fromkeys(("span", "sender", "address", "first"), pa.int64()) | {"payload": pa.binary()})
@@ -56,8 +58,9 @@ class Exchange:
 
     @classmethod
     def sized(cls, spark: SparkSession, volume: int, per_shard: int = SHARD_BYTES) -> "Exchange":
-        """Enough shards to bound the memory of each, and to occupy the cluster."""
-        return cls(max(math.ceil(volume / per_shard), min(FAN_OUT, spark.sparkContext.defaultParallelism)))
+        """Enough shards to bound the memory of each, and to fill the session's shuffle width if there is the work."""
+        needed = max(volume, 1) / per_shard
+        return cls(math.ceil(max(needed, min(shuffle_partitions(spark), needed / SMALLEST_SHARD_SHARE))))
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         """The shard of each key. Ascending keys have ascending shards."""

@@ -25,8 +25,9 @@ from walletwatch.llm.exchange import (
     per_member,
     rows_of_repeated_keys,
 )
+from walletwatch.llm.id_filter import IdFilter
 from walletwatch.llm.suffix_automaton import SuffixAutomaton, build_automaton
-from walletwatch.llm.tasks import prepare_workers, settle, text_blocks
+from walletwatch.llm.tasks import prepare_workers, settle, settle_alone, text_blocks
 from walletwatch.llm.words import Words, distinct_rows, hash_runs, offsets_of, places_in_groups, sort_keys
 from walletwatch.operators.joins import lookup
 
@@ -34,9 +35,11 @@ SECTION_WINDOWS = 128
 # Neighbouring sections go to the same shard, so that a copy of a long passage needs few automata.
 NEIGHBOURING_SECTIONS = 16
 SHARD_WORDS = 60_000
+SHARDS_PER_TASK = 8
 SECTIONS_PER_BATCH = 4_000
 FINGERPRINT_BITS = 54
 ROUTE_COLUMNS = ("doc_id", "section", "earlier_id", "earlier_section")
+AUTOMATON_COLUMNS = "shard long, vocabulary binary, states binary"
 CUT_COLUMNS = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
 
@@ -55,31 +58,34 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 20, shard_wo
         raise ValueError("a passage has at least one word")
     prepare_workers(documents.sparkSession)
     documents = one_row_per_id(documents, "doc_id")
-    spans = _repeated_spans(ids_and_texts(documents), min_words, shard_words)
-    per_document = spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    find_spans = partial(_repeated_spans, ids_and_texts(documents), min_words, shard_words)
+    per_document = settle_alone(documents.sparkSession, find_spans)
 
-    added = ("n_words", "n_removed", "removed_spans")
+    added, affected = ("n_words", "n_removed", "removed_spans"), IdFilter(per_document, "doc_id")
     packed = documents.drop(*added).select("doc_id", F.struct("*").alias("record"))
+    marked = affected.passing(packed).join(per_document, "doc_id", "left").unionByName(affected.others(packed), True)
     cut = F.arrow_udf(_cut_spans, CUT_COLUMNS)(F.col("record.text").cast("string"), "spans")
-    result = packed.join(per_document, "doc_id", "left").select("record", F.inline(F.array(cut)))
+    result = marked.select("record", F.inline(F.array(cut)))
     rewritten = F.col("record").withField("text", F.col("text")).alias("record")
     return result.select(rewritten, *added).select("record.*", *added)
 
 
 def _repeated_spans(texts: DataFrame, min_words: int, shard_words: int) -> DataFrame:
-    """Spans of words (doc_id, start, end) that together cover what is repeated; they may overlap."""
+    """For each `doc_id` with repeats, ascending `spans` of words that together cover them; they may overlap."""
     routes = settle(_routes(texts, min_words))
     reference_words = routes.select("earlier_id", "earlier_section").distinct().count() * (SECTION_WINDOWS + min_words)
     shards = max(1, math.ceil(reference_words / shard_words))
     sections = settle(_with_words(_roles(routes, shards), texts, min_words))
-    references, readers = sections.where("batch IS NULL").groupBy("shard"), sections.where("batch IS NOT NULL")
 
-    automata = settle(references.applyInArrow(_build_shard, "shard long, vocabulary binary, states binary"))
+    # Building is slow for its few bytes, so Spark is kept from merging these tasks by size.
+    references = sections.where("batch IS NULL").repartition(math.ceil(shards / SHARDS_PER_TASK), "shard")
+    automata = settle(references.groupBy("shard").applyInArrow(_build_shard, AUTOMATON_COLUMNS))
     batched = F.collect_list(F.struct("doc_id", "section", "words")).alias("sections")
-    batches = readers.groupBy("shard", "batch").agg(batched)
+    batches = sections.where("batch IS NOT NULL").groupBy("shard", "batch").agg(batched)
     # Automata are broadcast whole if they are small enough together; else each is copied to its own batches.
     work = lookup(batches, automata, "shard", spread_by="batch")
-    return settle(work.mapInArrow(partial(_stream_through_automata, min_words), "doc_id long, start long, end long"))
+    spans = work.mapInArrow(partial(_stream_through_automata, min_words), "doc_id long, start long, end long")
+    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
 def _build_shard(references: pa.Table) -> pa.Table:
@@ -167,9 +173,9 @@ def _with_words(roles: DataFrame, texts: DataFrame, min_words: int) -> DataFrame
 
         return F.transform("roles", filled)
 
-    wanted = roles.groupBy("doc_id").agg(F.collect_set(F.struct("section", "shard", "batch")).alias("roles"))
+    wanted = settle(roles.groupBy("doc_id").agg(F.collect_set(F.struct("section", "shard", "batch")).alias("roles")))
     sections = given(F.regexp_extract_all("text", F.lit(WORD), 0), sections_of)
-    return texts.join(wanted, "doc_id").select("doc_id", F.inline(sections))
+    return IdFilter(wanted, "doc_id").passing(texts).join(wanted, "doc_id").select("doc_id", F.inline(sections))
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -4,7 +4,7 @@ import io
 import os
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from walletwatch.session import intermediate_location, materialize
+from walletwatch.session import discarding_intermediates, intermediate_location, materialize
 from walletwatch.sources import files
 
 BLOCK_BYTES = 5 * 2**20
@@ -70,6 +70,16 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def settle_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of `compute` like `settle`, and remove the tables that were stored on the way to it."""
+    folder = intermediate_location(spark)
+    with discarding_intermediates(spark):
+        rows = compute()
+        with freeing_shuffles(spark):
+            rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Regroup rows into blocks that end with the first row at which their `text` reaches `max_bytes`."""
     held, room = [], max_bytes
