@@ -57,5 +57,14 @@ def test_odd_rows_are_all_placed(spark, output):
     assert_gapless([(row.shard, row.position) for row in read])
 
 
+def test_many_rows_without_an_id_leave_the_shards_balanced(spark, output):
+    rows = [(number if number % 3 else None, prose(number, 30)) for number in range(900)]
+    write_shards(documents(spark, rows), output, 8, slots=256)
+    read = read_shards(spark, output).collect()
+    loads = np.bincount([row.shard for row in read], [len(row.text) + 8 for row in read])
+    assert len(read) == 900 and len(loads) == 8 and loads.max() < 1.05 * loads.min()
+    assert_gapless([(row.shard, row.position) for row in read])
+
+
 def test_an_empty_table(spark, tmp_path):
     assert balanced_shards(spark, write_documents(tmp_path, [])).collect() == []

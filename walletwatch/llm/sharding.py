@@ -42,8 +42,8 @@ def write_shards(documents: DataFrame, output: str, shards: int, slots: int = VI
     `shard`, `virtual_slot` and `position`, which is gapless from 0 in its shard; input columns with these
     names are replaced. Slots go by `doc_id`, so many copies of one text spread like any other records.
 
-    Every row is placed. Rows with the same or a null id share a slot and get neighbouring positions.
-    An empty table gives a map and no records.
+    Every row is placed. Rows with the same id share a slot and get neighbouring positions. Rows without an id
+    go by their text instead, so that they do not all fall into one slot. An empty table gives a map and no records.
     """
     spark = documents.sparkSession
     store = Store(spark, output)
@@ -52,7 +52,8 @@ def write_shards(documents: DataFrame, output: str, shards: int, slots: int = VI
     if not 0 < shards <= slots or len(previous) not in (0, slots):
         raise ValueError("there must be between 1 and `slots` shards, and a stored map's number of slots is fixed")
 
-    slotted = documents.withColumn("virtual_slot", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int"))
+    key_hash = F.when(F.col("doc_id").isNull(), F.xxhash64(text_or_empty())).otherwise(F.xxhash64("doc_id"))
+    slotted = documents.withColumn("virtual_slot", F.pmod(key_hash, F.lit(slots)).cast("int"))
     loads = [SlotLoad()] * slots
     for slot, *load in slotted.groupBy("virtual_slot").agg(F.count("*"), F.sum(record_bytes())).collect():
         loads[slot] = SlotLoad(*load)
