@@ -49,15 +49,25 @@ def test_groups_equal_those_of_all_pairs(spark, small_dir, tmp_path):
     assert sorted(map(tuple, result.collect())) == by_all_pairs(texts, 4, 85)
 
 
-def test_large_groups_are_tiled_without_losing_or_doubling_a_link(spark, as_if_large):
+def texts_in_large_groups():
     draw, base = random.Random(1), prose(5, 80)
     texts = [base] * 150 + [edited(base, seed % 110, seed % 4) for seed in range(150)]
     texts += [" ".join(draw.choices("abc", k=draw.randrange(1, 14))) for _ in range(150)]
-    texts = dict(zip(draw.sample(range(10**6), len(texts)), texts))
+    return dict(zip(draw.sample(range(10**6), len(texts)), texts))
+
+
+def test_large_groups_are_tiled_without_losing_or_doubling_a_link(spark, as_if_large):
+    texts = texts_in_large_groups()
     result = jaccard_groups(documents(spark, texts), shingle_words=2, threshold=0.8, tile_members=25)
     assert sorted(map(tuple, result.collect())) == by_all_pairs(texts, 2, 80)
 
 
+def test_dropping_finds_the_groups_of_all_pairs_without_counting_links(spark):
+    texts = texts_in_large_groups()
+    kept = drop_near_duplicates(documents(spark, texts), shingle_words=2, threshold=0.8, tile_members=3)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in by_all_pairs(texts, 2, 80)})
+
+
 def test_pages_from_one_template_are_compared_as_one(spark, monkeypatch):
     # The first template's pages link with each other, the second's only through the bare template, the third's not.
     templates = [(prose(1, 60), "{0}"), (prose(2, 20), "{0} x {0}"), (prose(3, 20), "{0} y {0}")]

@@ -8,7 +8,7 @@ Sets of one size that differ only in shingles which no other set has are interch
 enters the trees, so millions of pages made from one template cost no more than millions of exact copies.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -42,20 +42,28 @@ def jaccard_groups(
     A null or blank text has an empty set and links with nothing, not even its like. Null and repeated
     ids are treated as `one_row_per_id` says. Other columns are ignored.
     """
-    return _groups(one_row_per_id(ids_and_texts(documents), "doc_id"), shingle_words, threshold, tile_members)
+    texts = one_row_per_id(ids_and_texts(documents), "doc_id")
+    return _groups(texts, shingle_words, threshold, tile_members, linking.link_records)
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the document with the smallest id of each group of `jaccard_groups`, with its columns unchanged."""
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_members: int = linking.TILE_MEMBERS
+) -> DataFrame:
+    """Keep the document with the smallest id of each group of `jaccard_groups`, with its columns unchanged.
+
+    The groups are exactly the same, but links are not counted, which spares most comparisons within a large group.
+    """
     documents = one_row_per_id(documents, "doc_id")
-    groups = _groups(ids_and_texts(documents), shingle_words, threshold, linking.TILE_MEMBERS)
+    groups = _groups(ids_and_texts(documents), shingle_words, threshold, tile_members, linking.group_records)
     dropped = settle(groups.where("doc_id != component_id").select("doc_id"))
     suspects = IdFilter(dropped, "doc_id")
     cleared = suspects.passing(documents).join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
     return suspects.others(documents).union(cleared)
 
 
-def _groups(texts: DataFrame, shingle_words: int, threshold: float, tile_members: int) -> DataFrame:
+def _groups(
+    texts: DataFrame, shingle_words: int, threshold: float, tile_members: int, link: Callable[..., DataFrame]
+) -> DataFrame:
     exact = Fraction(threshold).limit_denominator(10**6)
     if shingle_words < 1 or not 0 < exact <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
@@ -69,14 +77,14 @@ def _groups(texts: DataFrame, shingle_words: int, threshold: float, tile_members
 
         return members.mapInArrow(shingled, f"{members.drop('text').schema.toNullable().toDDL()}, content array<long>")
 
-    linked = linking.link_records(
+    linked = link(
         _deal_into_buckets(texts, shingle_words, exact),
         texts.withColumnRenamed("doc_id", "id"),
         lambda sets, left, right: SignatureJoin(sets, exact).pairs(left, right),
         tile_members,
         with_sets,
     )
-    return linked.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links")
+    return linked.withColumnsRenamed({"id": "doc_id", "size": "n_shingles"})
 
 
 class Shingles(NamedTuple):

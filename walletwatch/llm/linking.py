@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletwatch.llm.exchange import Arrays, per_member, rows_of_repeated_keys
@@ -28,6 +28,7 @@ RECORD_COLUMNS = "id long, size long, digest binary, links_its_like boolean, buc
 
 # Given the contents of some records and two lists of their rows, the linked pairs with a row from each list.
 PairFinder = Callable[[pa.ListArray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+ContentMaker = Callable[[DataFrame], DataFrame]
 
 
 def first_holders(_: int, requests: Arrays) -> Arrays:
@@ -64,9 +65,9 @@ def link_records(
     sources: DataFrame,
     find_pairs: PairFinder,
     tile_members: int = TILE_MEMBERS,
-    to_content: Callable[[DataFrame], DataFrame] = lambda members: members,
+    to_content: ContentMaker = lambda members: members,
 ) -> DataFrame:
-    """Give each of `records` its id, size, n_links and component_id, the smallest id that links lead to.
+    """Give each of `records` its id, size, component_id (the smallest id that links lead to) and n_links.
 
     Records with the same digest are interchangeable: they link with the same others, and with each other if
     `links_its_like`. Only the first of them is joined by `id` to `sources`, whose other columns are the array
@@ -74,27 +75,39 @@ def link_records(
     """
     records = settle(records)
     classes = settle(_classes(records))
+    found = _compare(_seats(classes, tile_members), sources, find_pairs, to_content)
+    links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    within_class = F.when(F.col("links_its_like"), F.col("copies") - 1).otherwise(0)
+    counted = classes.join(links, "id", "left").withColumn("n_links", F.zeroifnull("links") + within_class)
+    return _for_all_records(records, counted, _smallest_ids(found), "n_links").fillna(0, "n_links")
+
+
+def group_records(
+    records: DataFrame,
+    sources: DataFrame,
+    find_pairs: PairFinder,
+    tile_members: int = TILE_MEMBERS,
+    to_content: ContentMaker = lambda members: members,
+) -> DataFrame:
+    """The result of `link_records` without n_links, at a cost that is linear in the size of a dense group.
+
+    Each tile first meets only itself and its two neighbours, which is enough to connect such a group. The members
+    of a bucket's largest group then have nothing more to learn from each other, and only the rest meet everyone.
+    """
+    compare = partial(_compare, sources=sources, find_pairs=find_pairs, to_content=to_content)
+    records = settle(records)
+    classes = settle(_classes(records))
     seats = settle(_seats(classes, tile_members))
-    members = to_content(seats.join(IdFilter(seats, "id").passing(sources), "id"))
-    meetings = _meetings(members).repartition(*MEETING).sortWithinPartitions(*MEETING)
-    found = settle(meetings.mapInArrow(partial(_hold_meetings, find_pairs), "id long, links long, root long"))
+    neighbours = {"first": F.greatest("first", F.col("tile") - 1), "last": F.least("last", F.col("tile") + 1)}
+    named = _smallest_ids(compare(seats.withColumns(neighbours)))
 
-    components = settle(connected_components(found.select(F.col("id").alias("source"), F.col("root").alias("target"))))
-    smallest = components.groupBy("component").agg(F.min("vertex").alias("component_id"))
-    named = lookup(components, smallest, "component", spread_by="vertex").withColumnRenamed("vertex", "id")
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    by_digest = (
-        classes.join(named, "id", "left")
-        .join(links, "id", "left")
-        .select(
-            "digest",
-            (F.zeroifnull("links") + F.when(F.col("links_its_like"), F.col("copies") - 1).otherwise(0)).alias("links"),
-            F.coalesce("component_id", F.when(F.col("links_its_like"), F.col("id"))).alias("component_id"),
-        )
-    )
-    return lookup(records.select("id", "size", "digest"), by_digest, "digest", "left", spread_by="id").select(
-        "id", "size", F.zeroifnull("links").alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
-    )
+    unfinished = seats.where("tiles > 2")
+    if not unfinished.isEmpty():
+        named = settle(named)
+        remaining = settle(_seats_around_strays(unfinished, named, tile_members))
+        if not remaining.isEmpty():
+            named = _after_merging(named, settle(_smallest_ids(compare(remaining))))
+    return _for_all_records(records, classes, named)
 
 
 def _classes(records: DataFrame) -> DataFrame:
@@ -103,30 +116,89 @@ def _classes(records: DataFrame) -> DataFrame:
     return records.where(F.size("buckets") > 0).groupBy("digest").agg(*of_first, F.count("*").alias("copies"))
 
 
+def _tiles_for(members: Column, values: Column, tile_members: int) -> Column:
+    return F.least(F.ceil(F.greatest(members / tile_members, values / TILE_VALUES)), members)
+
+
+def _tile_among(tiles: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), tiles)
+
+
 def _seats(classes: DataFrame, tile_members: int) -> DataFrame:
-    """For each class that shares a bucket with another: these buckets in order, with their numbers of tiles."""
+    """One row per class and shared `bucket`: its `tile`, the `first` to `last` tiles it meets, and its `name` there."""
     listed = classes.select("id", "copies", "size", F.explode("buckets").alias("bucket"))
-    tiles = F.ceil(F.greatest(F.count("*") / tile_members, F.sum("size") / TILE_VALUES))
-    loads = listed.groupBy("bucket").agg(F.count("*").alias("members"), F.least(tiles, F.count("*")).alias("tiles"))
-    shared = lookup(listed, loads.where("members > 1"), "bucket", spread_by="id")
-    return shared.groupBy("id", "copies").agg(F.sort_array(F.collect_list(F.struct("bucket", "tiles"))).alias("seats"))
+    tiles = _tiles_for(F.count("*"), F.sum("size"), tile_members).alias("tiles")
+    loads = listed.groupBy("bucket").agg(F.count("*").alias("members"), tiles).where("members > 1").drop("members")
+    return lookup(listed, loads, "bucket", spread_by="id").withColumns(
+        {"tile": _tile_among(F.col("tiles")), "first": F.lit(0), "last": F.col("tiles") - 1, "name": F.col("id")}
+    )
+
+
+def _seats_around_strays(seats: DataFrame, named: DataFrame, tile_members: int) -> DataFrame:
+    """Seats at which all members of a bucket meet those outside its largest group, under their groups' names."""
+    grouped = settle(seats.join(named, "id", "left").withColumn("name", F.coalesce("component_id", "id")))
+    groups = grouped.groupBy("bucket", "name").agg(F.count("*").alias("members"), F.sum("size").alias("values"))
+    largest = F.max(F.struct("members", "name", "values"))
+    strays = (F.sum(measure) - largest[measure] for measure in ("members", "values"))
+    loads = groups.groupBy("bucket").agg(
+        largest["name"].alias("largest"), _tiles_for(*strays, tile_members).alias("stray_tiles")
+    )
+    is_stray, stray_tiles = F.col("name") != F.col("largest"), F.col("stray_tiles")
+    return lookup(grouped, loads.where(stray_tiles > 0), "bucket", spread_by="id").withColumns(
+        {
+            "tile": F.when(is_stray, _tile_among(stray_tiles)).otherwise(stray_tiles + F.col("tile")),
+            "last": stray_tiles + F.when(is_stray, F.col("last")).otherwise(-1),
+        }
+    )
+
+
+def _compare(seats: DataFrame, sources: DataFrame, find_pairs: PairFinder, to_content: ContentMaker) -> DataFrame:
+    """For each member with links in a meeting: its name as `id`, their number, and the `root` that they lead to."""
+    in_bucket_order = F.sort_array(F.collect_list(F.struct("bucket", "tile", "first", "last")))
+    seated = settle(seats.groupBy("id", "name", "copies").agg(in_bucket_order.alias("seats")))
+    members = to_content(seated.join(IdFilter(seated, "id").passing(sources), "id"))
+    meetings = _meetings(members).repartition(*MEETING).sortWithinPartitions(*MEETING)
+    return settle(meetings.mapInArrow(partial(_hold_meetings, find_pairs), "id long, links long, root long"))
 
 
 def _meetings(members: DataFrame) -> DataFrame:
     """One row per member for each tile that its own tile must be compared with."""
     seated = members.select("*", F.posexplode("seats").alias("place", "seat")).select(
-        "id",
+        F.col("name").alias("id"),
         "copies",
         "content",
         "seat.bucket",
         F.slice("seats.bucket", 1, F.col("place")).alias("earlier_buckets"),
-        F.pmod(F.xxhash64("id"), F.col("seat.tiles")).alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.col("seat.tiles") - 1)).alias("other"),
+        "seat.tile",
+        F.explode(F.sequence("seat.first", "seat.last")).alias("other"),
     )
     pair = {"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")}
     return seated.withColumns(pair).drop("other")
 
 
+def _smallest_ids(found: DataFrame) -> DataFrame:
+    """Each `id` that is linked with another, and its `component_id`."""
+    components = settle(connected_components(found.select(F.col("id").alias("source"), F.col("root").alias("target"))))
+    smallest = components.groupBy("component").agg(F.min("vertex").alias("component_id"))
+    named = lookup(components, smallest, "component", spread_by="vertex")
+    return named.select(F.col("vertex").alias("id"), "component_id")
+
+
+def _after_merging(named: DataFrame, merged: DataFrame) -> DataFrame:
+    """Bring `named` up to date with the groups, and the classes so far alone, that have `merged`."""
+    followed = lookup(named, merged.toDF("component_id", "final"), "component_id", "left", spread_by="id")
+    return followed.select("id", F.coalesce("final", "component_id").alias("component_id")).union(merged).distinct()
+
+
+def _for_all_records(records: DataFrame, classes: DataFrame, named: DataFrame, *facts: str) -> DataFrame:
+    """Hand the group of each class, and its other `facts`, on to all its records."""
+    group = F.coalesce("component_id", F.when(F.col("links_its_like"), F.col("id"))).alias("component_id")
+    by_digest = classes.join(named, "id", "left").select("digest", group, *facts)
+    return lookup(records.select("id", "size", "digest"), by_digest, "digest", "left", spread_by="id").select(
+        "id", "size", F.coalesce("component_id", "id").alias("component_id"), *facts
+    )
+
+
 def _hold_meetings(find_pairs: PairFinder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Most meetings have two or three members, so they are cut from sorted batches rather than sent one by one."""
     for batch in _with_whole_meetings(batches):
