@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from walletwatch.llm.corpus import text_or_empty
 from walletwatch.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
-from walletwatch.llm.tasks import prepare_workers
+from walletwatch.llm.tasks import prepare_workers, text_blocks
 from walletwatch.llm.word_cache import WordCache
 from walletwatch.llm.words import as_lists, as_packed_ids, offsets_of, text_bytes
 
 CACHED_PAIRS = 250_000
 CACHED_BYTES = 32 * 2**20
+ENCODED_BYTES_AT_ONCE = 2 * 2**20
 DECODED_AT_ONCE = 128
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -110,7 +111,15 @@ class BacktrackingEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, with the begin and end ids."""
-        texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
+        parts = [pa.array([], pa.list_(pa.int32()))]
+        for block in text_blocks([pa.record_batch({"text": texts.cast(pa.string())})], ENCODED_BYTES_AT_ONCE):
+            parts.append(self._encode_part(block["text"]))
+            # Arrow's allocator would hold on to the working arrays, which are many times the size of the text.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(parts)
+
+    def _encode_part(self, texts: pa.Array) -> pa.ListArray:
+        texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self._model.leading_space:
             texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
         content, offsets = text_bytes(texts)
