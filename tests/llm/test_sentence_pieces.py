@@ -59,6 +59,12 @@ def test_any_ids_decode_as_in_the_library(library, decoder, lists):
     assert decoder.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) for ids in lists]
 
 
+def test_a_control_id_ends_a_character_made_of_byte_pieces(library, decoder):
+    lead, tail = (library.piece_to_id(f"<0x{byte:02X}>") for byte in "é".encode())
+    lists = [[lead, library.bos_id(), tail], [], [library.bos_id(), lead, tail, library.eos_id()]]
+    assert decoder.decode(pa.array(lists)).to_pylist() == ["\ufffd\ufffd", "", "é"] == list(map(library.decode, lists))
+
+
 def test_null_ids_stand_for_nothing_and_foreign_ids_are_refused(library, decoder):
     lists = pa.array([None, [None, 272]], pa.list_(pa.int32()))
     assert decoder.decode(lists).to_pylist() == ["", library.decode([272])]

@@ -200,13 +200,18 @@ class PieceDecoder:
         ids = flat.fill_null(0).to_numpy()
         if len(ids) and not 0 <= ids.min() <= ids.max() < vocabulary:
             raise ValueError(f"piece ids must lie between 0 and {vocabulary - 1}")
-        shown = np.flatnonzero(self._is_shown[ids] & flat.is_valid().to_numpy(False))
+        is_given, is_shown = flat.is_valid().to_numpy(False), self._is_shown[ids]
+        shown = np.flatnonzero(is_given & is_shown)
+        controls = np.searchsorted(shown, np.flatnonzero(is_given & ~is_shown))
         ids, bounds = ids[shown], np.searchsorted(shown, offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
         ids[bounds[:-1][np.diff(bounds) > 0]] += vocabulary
 
         content, offsets = text_bytes(self._surfaces.take(ids))
-        cuts = offsets[bounds].tolist()
-        return pa.array([_as_text(content[start:end].tobytes()) for start, end in pairwise(cuts)], pa.string())
+        # Byte pieces on either side of a control id do not join into one character.
+        cuts = np.union1d(bounds, controls)
+        stretches = [_as_text(content[start:end].tobytes()) for start, end in pairwise(offsets[cuts].tolist())]
+        by_text = pairwise(np.searchsorted(cuts, bounds).tolist())
+        return pa.array(["".join(stretches[first:last]) for first, last in by_text], pa.string())
 
 
 def _as_text(content: bytes) -> str:
