@@ -66,5 +66,21 @@ def test_many_rows_without_an_id_leave_the_shards_balanced(spark, output):
     assert_gapless([(row.shard, row.position) for row in read])
 
 
+def test_hot_keys_are_dealt_out_and_all_others_keep_their_slots(spark, tmp_path):
+    ordinary = [(number, prose(number, 30)) for number in range(300)]
+    rows = ordinary + [(-1, prose(number, 30)) for number in range(300)] + [(None, prose(0, 30))] * 300
+    placements = []
+    for name, corpus in (("ordinary", ordinary), ("hot", rows)):
+        write_shards(documents(spark, corpus), str(tmp_path / name), 8, slots=256)
+        read = read_shards(spark, str(tmp_path / name)).collect()
+        placements.append({(row.doc_id, row.virtual_slot) for row in read})
+    assert placements[0] < placements[1]
+    assert Counter((row.doc_id, row.text) for row in read) == Counter(rows)
+    assert {(row.record, row["a.b"]) for row in read} == {("extra", "extra")}
+    loads = np.bincount([row.shard for row in read], [len(row.text) + 8 for row in read])
+    assert len(loads) == 8 and loads.max() < 1.05 * loads.min()
+    assert_gapless([(row.shard, row.position) for row in read])
+
+
 def test_an_empty_table(spark, tmp_path):
     assert balanced_shards(spark, write_documents(tmp_path, [])).collect() == []

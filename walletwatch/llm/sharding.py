@@ -15,11 +15,15 @@ from pyspark.sql.types import StructType
 
 from walletwatch.functions.literals import array_literal, small_table
 from walletwatch.llm.corpus import text_or_empty
+from walletwatch.operators.ranking import number_rows
 from walletwatch.sources.store import Store
 
 SHARDS, SLOT_MAP = "shards", "slot_map"
 VIRTUAL_SLOTS = 8192
 KEY_BYTES = 8
+# A key is hot if it has more rows than so many average slots, and more than a handful.
+HOT_KEY_SLOTS = 4
+HOT_KEY_MIN_ROWS = 100
 MAP_COLUMNS = {"version": "int", "virtual_slot": "int", "shard": "int", "records": "bigint", "bytes": "bigint"}
 
 
@@ -42,8 +46,9 @@ def write_shards(documents: DataFrame, output: str, shards: int, slots: int = VI
     `shard`, `virtual_slot` and `position`, which is gapless from 0 in its shard; input columns with these
     names are replaced. Slots go by `doc_id`, so many copies of one text spread like any other records.
 
-    Every row is placed. Rows with the same id share a slot and get neighbouring positions. Rows without an id
-    go by their text instead, so that they do not all fall into one slot. An empty table gives a map and no records.
+    Every row is placed. Rows with the same id share a slot and get neighbouring positions, and rows without an id
+    go by their text instead. Only a key so frequent that it would overfill its slot has no fixed one: its rows are
+    dealt over all slots in turn. An empty table gives a map and no records.
     """
     spark = documents.sparkSession
     store = Store(spark, output)
@@ -52,11 +57,11 @@ def write_shards(documents: DataFrame, output: str, shards: int, slots: int = VI
     if not 0 < shards <= slots or len(previous) not in (0, slots):
         raise ValueError("there must be between 1 and `slots` shards, and a stored map's number of slots is fixed")
 
-    key_hash = F.when(F.col("doc_id").isNull(), F.xxhash64(text_or_empty())).otherwise(F.xxhash64("doc_id"))
-    slotted = documents.withColumn("virtual_slot", F.pmod(key_hash, F.lit(slots)).cast("int"))
-    loads = [SlotLoad()] * slots
-    for slot, *load in slotted.groupBy("virtual_slot").agg(F.count("*"), F.sum(record_bytes())).collect():
-        loads[slot] = SlotLoad(*load)
+    slotted = documents.withColumn("virtual_slot", F.pmod(_key_hash(), F.lit(slots)).cast("int"))
+    loads = _slot_loads(slotted, slots)
+    if hot_keys := _hot_keys(slotted, loads):
+        slotted = _deal_out(slotted, hot_keys, slots)
+        loads = _slot_loads(slotted, slots)
     shard_of = assign_slots([load.bytes for load in loads], shards, previous)
 
     placed, folder = _place(slotted, shard_of, loads), store.fresh_folder(SHARDS)
@@ -105,6 +110,38 @@ def assign_slots(sizes: Sequence[int], shards: int, previous: Sequence[int] = ()
     return [shard_of.get(slot, slot % shards) for slot in range(len(sizes))]
 
 
+def _key_hash() -> Column:
+    return F.when(F.col("doc_id").isNull(), F.xxhash64(text_or_empty())).otherwise(F.xxhash64("doc_id"))
+
+
+def _slot_loads(slotted: DataFrame, slots: int) -> list[SlotLoad]:
+    loads = [SlotLoad()] * slots
+    for slot, *load in slotted.groupBy("virtual_slot").agg(F.count("*"), F.sum(record_bytes())).collect():
+        loads[slot] = SlotLoad(*load)
+    return loads
+
+
+def _hot_keys(slotted: DataFrame, loads: Sequence[SlotLoad]) -> list[int]:
+    """The hashes of the hot keys, which are fewer than the slots. Keys are only counted in overfull slots."""
+    most_rows = max(HOT_KEY_MIN_ROWS, HOT_KEY_SLOTS * sum(load.records for load in loads) / len(loads))
+    overfull = [slot for slot, load in enumerate(loads) if load.records > most_rows]
+    if not overfull:
+        return []
+    counts = slotted.where(F.col("virtual_slot").isin(overfull)).groupBy(_key_hash().alias("key")).count()
+    return [row.key for row in counts.where(F.col("count") > most_rows).collect()]
+
+
+def _deal_out(slotted: DataFrame, hot_keys: Sequence[int], slots: int) -> DataFrame:
+    """Give the rows of `hot_keys` one slot after the other. Numbering them tells even equal rows apart."""
+    is_hot = _key_hash().isin(*hot_keys)
+    packed = slotted.where(is_hot).select(
+        _key_hash().alias("key"), F.xxhash64("text").alias("content"), F.struct("*").alias("record")
+    )
+    numbered = number_rows(packed, ["key", "content"], "turn").rows
+    moved = F.col("record").withField("virtual_slot", (F.col("turn") % slots).cast("int"))
+    return slotted.where(~is_hot).union(numbered.select(moved.alias("record")).select("record.*"))
+
+
 def _place(slotted: DataFrame, shard_of: Sequence[int], loads: Sequence[SlotLoad]) -> DataFrame:
     """Number the records slot by slot, so that no task has to sort a whole shard."""
     filled, first_positions = dict.fromkeys(shard_of, 0), []
