@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, sample_and_odd_texts, write_documents
@@ -14,7 +16,8 @@ from walletwatch.llm.queries import BYTE_TOKENIZER, token_file_round_trip
 from walletwatch.llm.range_coder import MAX_VOCABULARY, decode_ids, encode_ids
 from walletwatch.llm.tasks import tokenizer_file
 from walletwatch.llm.text_encoder import TextEncoder
-from walletwatch.llm.token_files import decode_block, encode_block, read_token_files, write_token_files
+from walletwatch.llm.token_files import BLOCK_INDEX, decode_block, encode_block, read_token_files, write_token_files
+from walletwatch.sources.store import Store
 
 FRAGMENTS = [*"ab1.'é漢🙂à \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
@@ -86,10 +89,23 @@ def test_null_and_repeated_ids_are_written_with_any_tokenizer(spark, output):
     path = tokenizer_file("word_bpe_49k.json")
     rows = [(None, "No id"), (-4, None), (3, "Alike"), (3, "Alike"), (3, "Other")]
     write_token_files(documents(spark, rows[::-1]), output, path, end_id=60_000)
+    rows = documents(spark, rows).select("doc_id", "text").orderBy("doc_id", F.xxhash64("text")).collect()
     library, read = Tokenizer.from_file(path), read_token_files(spark, output).orderBy("start").collect()
     expected = [(doc_id, [*library.encode(text or "", add_special_tokens=False).ids, 60_000]) for doc_id, text in rows]
     assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in read] == expected
 
 
+def test_very_frequent_ids_are_spread_over_the_files(spark, output, library, as_if_large):
+    rows = [(None, f"text {number}") for number in range(600)] + [(7, "same text")] * 600
+    write_token_files(documents(spark, rows).repartition(12), output, tokenizer_file(BYTE_TOKENIZER), end_id=2)
+    read = read_token_files(spark, output).orderBy("start").collect()
+    expected = [(doc_id, (*library.encode(text, add_special_tokens=False).ids, 2)) for doc_id, text in rows]
+    assert Counter((row.doc_id, tuple(np.frombuffer(row.ids, "<u4"))) for row in read) == Counter(expected)
+    starts = accumulate((row.n_tokens for row in read), initial=0)
+    assert [(row.doc_id, row.start) for row in read] == [(doc_id, start) for (doc_id, _), start in zip(rows, starts)]
+    per_file = dict(Store(spark, output).read(BLOCK_INDEX).groupBy("file").sum("n_tokens").collect())
+    assert max(per_file.values()) < sum(per_file.values()) / 4
+
+
 def test_an_empty_table(spark, tmp_path):
     assert token_file_round_trip(spark, write_documents(tmp_path, [])).collect() == []

@@ -41,8 +41,8 @@ BLOCKS_PER_READER = 4
 def write_token_files(documents: DataFrame, output: str, tokenizer_path: str, end_id: int) -> None:
     """Tokenize every whole `text`, append `end_id`, and publish the ids at `output` in ascending `doc_id` order.
 
-    Every row is written. Rows without an id come first, and rows with the same id are ordered by text. A
-    null text is empty and has just the end id, and bytes that are not valid UTF-8 are read as U+FFFD.
+    Every row is written. Rows without an id come first, and rows with the same id are ordered by a hash of their
+    text. A null text is empty and has just the end id, and bytes that are not valid UTF-8 are read as U+FFFD.
     An empty table gives no files. Other columns are ignored.
     """
     spark = documents.sparkSession
@@ -66,13 +66,19 @@ def write_token_files(documents: DataFrame, output: str, tokenizer_path: str, en
                 offset += size
         yield pa.RecordBatch.from_pylist(entries)
 
-    texts = ids_and_texts(documents).withColumn("text", F.make_valid_utf8("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = _in_id_order(ids_and_texts(documents).withColumn("text", F.make_valid_utf8("text")))
     written = settle(ordered.mapInArrow(write_partition, "file string, offset long, size long, n_tokens long"))
     index = with_running(written, [], ["file", "offset"], sums={"start": "n_tokens"}, include_current=False)
     store.commit(replace={BLOCK_INDEX: store.write(BLOCK_INDEX, index)}, attach={TOKEN_FILES: folder})
 
 
+def _in_id_order(texts: DataFrame) -> DataFrame:
+    """Sort across partitions. Ties go by text and input partition, so a very frequent id can span many files."""
+    ties = {"content": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    ranged = texts.withColumns(ties).repartitionByRange("doc_id", *ties)
+    return ranged.sortWithinPartitions("doc_id", "content").drop(*ties)
+
+
 def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     """One row per stored document: doc_id, start (the ids of all documents before it), n_tokens and ids.
 
