@@ -7,9 +7,10 @@ import pytest
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.tables import add_file, run_sql, write_tables
 from walletwatch.operators import joins
+from walletwatch.plans import frames
 from walletwatch.reports import rates
 from walletwatch.reports.dashboard import dashboard_refresh
-from walletwatch.sources.schemas import TRANSACTIONS
+from walletwatch.sources.schemas import LABELS, TRANSACTIONS
 from walletwatch.sources.store import Store, read_table
 from walletwatch.sql_text import sql_of
 
@@ -51,3 +52,23 @@ def test_stored_rows_are_found_by_a_list_or_a_range_of_keys(spark, monkeypatch,
     monkeypatch.setattr(joins, "MAX_LISTED_KEYS", listed_keys)
     found = joins.with_keys_of(spark.range(20), spark.range(5, 40, 5), "id")
     assert sorted(row.id for row in found.collect()) == [5, 10, 15]
+
+
+@pytest.fixture
+def many_labels_dir(spark, awkward, tmp_path):
+    """A warehouse whose labels are within the broadcast threshold as files, but not as a hash table."""
+    further = [{"transaction_id": 10**15 + key, "is_fraud": False} for key in range(20_000)]
+    location = write_tables(tmp_path, **awkward | {LABELS: awkward[LABELS] + further})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "500k")
+    yield location
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def label_joins(rows) -> list[str]:
+    return re.findall(r"(\w+Join) \[transaction_id", plan_of(rows))
+
+
+def test_labels_are_broadcast_only_while_their_rows_are_few(spark, awkward_dir, many_labels_dir):
+    assert joins.fits_broadcast(read_table(spark, many_labels_dir, LABELS))
+    assert label_joins(frames.read_analysable(spark, many_labels_dir).select("currency")) == ["SortMergeJoin"]
+    assert label_joins(frames.read_analysable(spark, awkward_dir).select("currency")) == ["BroadcastHashJoin"]

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletwatch.functions.arithmetic import MONEY_TOTAL, total_money
-from walletwatch.plans.frames import enrich, flagged_transactions, read_analysable
+from walletwatch.plans.frames import enrich, flagged_transactions, join_labels, read_analysable
 from walletwatch.registry import job
 from walletwatch.session import for_summarising
-from walletwatch.sources.schemas import ACCOUNTS, LABELS, TRANSACTIONS
+from walletwatch.sources.schemas import ACCOUNTS, TRANSACTIONS
 from walletwatch.sources.store import Store, read_table
 
 SIDES = ("sender", "receiver")
@@ -121,7 +121,7 @@ def top_fraud_receivers(spark: SparkSession, location: str, top: int = TOP_RECEI
 def network_flow_matrix(spark: SparkSession, location: str) -> DataFrame:
     """Show the volume and fraud that flow between each pair of mobile networks."""
     warehouse = Store(spark, location)
-    rows = warehouse.read(TRANSACTIONS).join(warehouse.read(LABELS), "transaction_id", "left")
+    rows = join_labels(warehouse, "left")
     networks = warehouse.read(ACCOUNTS).select("account_id", "network")
     for side in SIDES:
         key = f"{side}_account_id"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from walletwatch.loading.feed import has_reference
 from walletwatch.loading.repairs import COPY_IDENTITY
 from walletwatch.operators.running import with_running
-from walletwatch.plans.frames import labelled_transactions
+from walletwatch.plans.frames import join_labels, labelled_transactions
 from walletwatch.registry import job
 from walletwatch.session import materialize_counted
 from walletwatch.sources.schemas import ACCOUNTS, LABELS, LEDGER, LOCATIONS, TRANSACTIONS
@@ -34,7 +34,7 @@ def label_gaps(spark: SparkSession, location: str, min_rows: int = MIN_GAP_ROWS)
     """
     warehouse = Store(spark, location)
     labelled_id = F.when(F.col("is_fraud").isNotNull(), F.col("transaction_id")).alias("labelled_id")
-    joined = warehouse.read(TRANSACTIONS).join(warehouse.read(LABELS), "transaction_id", "left")
+    joined = join_labels(warehouse, "left")
     ids, row_count = materialize_counted(joined.select("transaction_id", labelled_id))
     return (
         with_running(ids, [], ["transaction_id"], maxima={"last_labelled_id": "labelled_id"}, row_count=row_count)
