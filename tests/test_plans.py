@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.tables import add_file, run_sql, write_tables
+from walletwatch.models.features import category_codes
 from walletwatch.operators import joins
 from walletwatch.plans import frames
 from walletwatch.reports import rates
@@ -72,3 +73,9 @@ def test_labels_are_broadcast_only_while_their_rows_are_few(spark, awkward_dir,
     assert joins.fits_broadcast(read_table(spark, many_labels_dir, LABELS))
     assert label_joins(frames.read_analysable(spark, many_labels_dir).select("currency")) == ["SortMergeJoin"]
     assert label_joins(frames.read_analysable(spark, awkward_dir).select("currency")) == ["BroadcastHashJoin"]
+
+
+def test_category_codes_do_not_broadcast_many_labels(spark, many_labels_dir):
+    codes = category_codes(spark, many_labels_dir)
+    assert label_joins(codes) == ["SortMergeJoin"]
+    assert_same_rows(codes, run_sql(many_labels_dir, sql_of(category_codes)))
