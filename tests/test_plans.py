@@ -79,3 +79,10 @@ def test_category_codes_do_not_broadcast_many_labels(spark, many_labels_dir):
     codes = category_codes(spark, many_labels_dir)
     assert label_joins(codes) == ["SortMergeJoin"]
     assert_same_rows(codes, run_sql(many_labels_dir, sql_of(category_codes)))
+
+
+def test_unlabelled_transactions_are_found_without_broadcasting_many_labels(spark, many_labels_dir):
+    unlabelled = frames.unlabelled_transactions(Store(spark, many_labels_dir))
+    assert label_joins(unlabelled) == ["SortMergeJoin"]
+    expected = "FROM wallet_transactions ANTI JOIN fraud_labels USING (transaction_id)"
+    assert_same_rows(unlabelled, run_sql(many_labels_dir, expected))
