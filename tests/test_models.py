@@ -1,6 +1,8 @@
 """The model jobs against exactly solved models, brute-force metrics and held-out accuracy."""
 
 import re
+import threading
+import time
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
@@ -518,3 +520,18 @@ def test_gains_match_a_sorted_list(noisy_rows):
 
 def test_reviewing_a_fifth_of_the_scores_catches_most_fraud(spark, medium_dir):
     assert keyed(thresholds.review_capacity_gains(spark, medium_dir), "reviewed_pct")[20]["recall_score"] > 0.6
+
+
+def test_groves_take_turns_once_one_of_them_fills_the_cores(noisy_rows, monkeypatch):
+    def fitting_thread(*_):
+        time.sleep(0.2)
+        return threading.get_ident()
+
+    def groves_at_once(rows: int) -> int:
+        forest = Forest.fit(noisy_rows, ["signal"], ClassSizes(rows - 30, 30), training.LEDGER_FOREST, seed=1)
+        assert len(forest.groves) == 5
+        return len(set(forest.groves))
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    monkeypatch.setattr(RandomForestClassifier, "fit", fitting_thread)
+    assert groves_at_once(1_000) > 1 and groves_at_once(40_000_000) == 1
