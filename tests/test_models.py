@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.support import brute_force
@@ -522,6 +523,23 @@ def test_reviewing_a_fifth_of_the_scores_catches_most_fraud(spark, medium_dir):
     assert keyed(thresholds.review_capacity_gains(spark, medium_dir), "reviewed_pct")[20]["recall_score"] > 0.6
 
 
+@pytest.mark.parametrize("max_depth", [0, 4, 30])
+def test_scoring_gives_the_exact_votes_of_mllib_without_packing_its_trees_into_tasks(noisy_rows, max_depth):
+    features, settings = ["signal", "noise", "other", "constant"], ForestSettings(trees=7, max_depth=max_depth)
+    forest = Forest.fit(noisy_rows, features, ClassSizes.of(noisy_rows), settings, seed=1)
+    # Thresholds lie halfway between whole numbers, so these values hit them exactly.
+    extremes = F.lit([float("nan"), float("inf"), float("-inf")])
+    signal = F.coalesce(F.get(extremes, F.col("row_id").cast("int")), F.col("row_id") % 210 / 2)
+    scored = forest.score(noisy_rows.withColumn("signal", signal))
+    assert "UDF(" not in plan_of(scored)
+
+    rows = scored.select(array_to_vector(F.array(*features).cast("array<double>")).alias("features"))
+    # A copy has no training summary, which holds the session and cannot always be sent to a task.
+    ballots = (grove.copy().transform(rows).collect() for grove in forest.groves)
+    votes = sum(np.array([row.rawPrediction[1] for row in ballot]) for ballot in ballots)
+    assert [row.probability for row in scored.collect()] == list(votes / 7)
+
+
 def test_groves_take_turns_once_one_of_them_fills_the_cores(noisy_rows, monkeypatch):
     def fitting_thread(*_):
         time.sleep(0.2)
