@@ -553,3 +553,11 @@ def test_groves_take_turns_once_one_of_them_fills_the_cores(noisy_rows, monkeypa
     monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
     monkeypatch.setattr(RandomForestClassifier, "fit", fitting_thread)
     assert groves_at_once(1_000) > 1 and groves_at_once(40_000_000) == 1
+
+
+def test_explanations_read_the_nodes_of_a_saved_forest_without_saving_it_again(spark, noisy_rows, output, monkeypatch):
+    settings = ForestSettings(trees=2, max_depth=3)
+    forest = Forest.fit(noisy_rows, ["signal"], ClassSizes.of(noisy_rows), settings, seed=1).save(spark, output)
+    monkeypatch.setattr(type(forest.groves[0]), "save", None)
+    rows = explanations.explain_alerts(forest, noisy_rows).collect()
+    assert rows and all(row.probability == pytest.approx(row.baseline + row.contribution) for row in rows)
