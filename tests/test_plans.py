@@ -8,7 +8,7 @@ from tests.support.compare import assert_same_rows, plan_of
 from tests.support.tables import add_file, run_sql, write_tables
 from walletwatch.models.features import category_codes
 from walletwatch.operators import joins
-from walletwatch.plans import frames
+from walletwatch.plans import frames, full_run
 from walletwatch.reports import rates
 from walletwatch.reports.dashboard import dashboard_refresh
 from walletwatch.sources.schemas import LABELS, TRANSACTIONS
@@ -86,3 +86,8 @@ def test_unlabelled_transactions_are_found_without_broadcasting_many_labels(spar
     assert label_joins(unlabelled) == ["SortMergeJoin"]
     expected = "FROM wallet_transactions ANTI JOIN fraud_labels USING (transaction_id)"
     assert_same_rows(unlabelled, run_sql(many_labels_dir, expected))
+
+
+def test_a_full_run_counts_verdicts_without_broadcasting_many_labels(spark, many_labels_dir):
+    counted = [stage.verdicts(Store(spark, many_labels_dir)) for stage in full_run.STAGES if stage.reads]
+    assert list(map(label_joins, counted)) == [["SortMergeJoin"]] * 3
