@@ -22,6 +22,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # Some tests add up the metrics of stages, so Spark must not forget any during a long session.
+            "spark.ui.retainedStages": "100000",
             # A zone with daylight saving shows up any step that shifts zone-less timestamps.
             "spark.sql.session.timeZone": "America/New_York",
         },

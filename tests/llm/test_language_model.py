@@ -13,6 +13,7 @@ from walletwatch.llm import elias_fano, ngram_trie
 from walletwatch.llm.language_model import LanguageModel, score_documents, train_language_model
 from walletwatch.llm.ngram_trie import PROBABILITY_OF_CODE, quantise
 from walletwatch.llm.queries import language_model_scores
+from walletwatch.llm.words import sorting_order
 
 
 class PlainModel:
@@ -110,3 +111,19 @@ def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), order=2)
     assert score_documents(documents(spark, []), model).collect() == []
     assert tuple(score_documents(documents(spark, {7: "never seen"}), model).first()) == (7, 3, 0, 0.0, 0.0)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 2**63 - 1)), st.integers(0, 63))
+def test_rows_are_ordered_whether_or_not_their_numbers_fit_beside_the_keys(values, shift):
+    keys = np.array(values, np.int64) >> shift
+    order = sorting_order(keys)
+    assert sorted(order) == list(range(len(keys))) and list(keys[order]) == sorted(keys)
+
+
+def test_coded_values_are_read_without_a_search_for_each(monkeypatch):
+    values = np.arange(5_000) ** 2
+    coded = elias_fano.EliasFano(elias_fano.encode(values))
+    monkeypatch.delattr(np, "searchsorted")
+    positions, found = coded.successor(values)
+    assert found.all() and list(coded[positions]) == list(values)

@@ -11,8 +11,6 @@ import numpy as np
 HEADER_WORDS = 3
 # With at most this many low bits, one unaligned eight-byte read always holds them all.
 MAX_LOW_BITS = 56
-# At 8 * byte + n: the place of that byte's n-th one, counting from 0.
-NTH_ONE = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").ravel()
 
 
 def encode(values: np.ndarray) -> np.ndarray:
@@ -43,14 +41,14 @@ class EliasFano:
         return self._count
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return (self._ones.place_of(positions) - positions) << self._low_bits | self._low(positions)
+        return (self._ones[positions] - positions) << self._low_bits | self._low(positions)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each target, the position of the first value that is not below it, and whether that equals it."""
         last_bucket = 8 * len(self._high) - self._count - 1
         buckets, wanted = np.minimum(targets >> self._low_bits, last_bucket), targets & ((1 << self._low_bits) - 1)
-        bucket_ends = self._zeros.place_of(buckets) - buckets
-        positions = (self._zeros.place_of(np.maximum(buckets - 1, 0)) - buckets + 1) * (buckets > 0)
+        bucket_ends = self._zeros[buckets] - buckets
+        positions = (self._zeros[np.maximum(buckets - 1, 0)] - buckets + 1) * (buckets > 0)
 
         searching = np.flatnonzero(positions < bucket_ends)
         lower, upper = positions[searching], bucket_ends[searching]
@@ -68,21 +66,14 @@ class EliasFano:
         return self._eight_low_bytes_at[places >> 3] >> (places & 7) & ((1 << self._low_bits) - 1)
 
     @cached_property
-    def _ones(self) -> "_BitIndex":
-        return _BitIndex(self._high)
+    def _ones(self) -> np.ndarray:
+        return _places_of_ones(self._high)
 
     @cached_property
-    def _zeros(self) -> "_BitIndex":
-        return _BitIndex(~self._high)
+    def _zeros(self) -> np.ndarray:
+        return _places_of_ones(~self._high)
 
 
-class _BitIndex:
-    """Finds the n-th one of a bit vector by the running count of ones per byte."""
-
-    def __init__(self, content: np.ndarray):
-        self._content = content
-        self._before = np.concatenate([[0], np.cumsum(np.bitwise_count(content), dtype=np.int64)])
-
-    def place_of(self, ranks: np.ndarray) -> np.ndarray:
-        byte = np.searchsorted(self._before, ranks, side="right") - 1
-        return 8 * byte + NTH_ONE[8 * self._content[byte].astype(np.int64) + ranks - self._before[byte]]
+def _places_of_ones(content: np.ndarray) -> np.ndarray:
+    """Where the ones of a bit vector are. Queries come in such numbers that listing them beats searching for each."""
+    return np.flatnonzero(np.unpackbits(content, bitorder="little").view(bool))

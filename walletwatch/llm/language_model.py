@@ -29,7 +29,7 @@ from walletwatch.llm.exchange import MESSAGE_COLUMNS, Arrays, Exchange, as_keys,
 from walletwatch.llm.ngram_trie import PROBABILITY_OF_CODE
 from walletwatch.llm.packing import unpack
 from walletwatch.llm.tasks import prepare_workers, settle, text_blocks
-from walletwatch.llm.words import GOLDEN_RATIO, Words, offsets_of, runs, scramble, sort_keys
+from walletwatch.llm.words import GOLDEN_RATIO, Words, offsets_of, runs, scramble, sort_keys, sorting_order
 from walletwatch.session import discarding_intermediates, intermediate_location
 from walletwatch.sources import files
 
@@ -165,28 +165,42 @@ class _TokenBlock(NamedTuple):
 
 
 class _Ngrams(NamedTuple):
-    """The distinct n-grams of a block in the order of their shards, and which of them ends at each token."""
+    """The distinct n-grams of a block in ascending order, as columns of `tokens`, with their `counts`.
 
+    `ends` lists the places where they end, n-gram by n-gram. `by_shard` puts them in the order of their `shards`.
+    """
+
+    tokens: list[np.ndarray]
+    counts: np.ndarray
+    ends: np.ndarray
+    by_shard: np.ndarray
     shards: np.ndarray
-    words: list[np.ndarray]
-    at_token: np.ndarray
 
     @classmethod
     def of(cls, block: _TokenBlock, size: int, model: LanguageModel, exchange: Exchange) -> "_Ngrams":
-        columns = [block.before(steps) for steps in reversed(range(size))]
+        columns = [*(block.before(steps) for steps in reversed(range(1, size))), block.tokens]
         keys = sort_keys(*columns)
-        order = np.argsort(keys)
-        starts, counts = runs(keys[order])
-        words = [block.ids[column[order[starts]]] for column in columns]
-
-        route = _ngram_keys(words[:-1])
-        spread = _spread_contexts(model, size, route)[0]
-        route[spread] = _ngram_keys([column[spread] for column in words])
-        placed = np.sort(exchange.shard_of(route) << 32 | np.arange(len(route)))
-        by_shard, places, at_token = placed & 0xFFFFFFFF, np.empty_like(placed), np.empty_like(order)
-        places[by_shard] = np.arange(len(placed))
-        at_token[order] = np.repeat(places, counts)
-        return cls(placed >> 32, [column[by_shard] for column in words], at_token)
+        ends = sorting_order(keys)
+        starts, counts = runs(keys[ends])
+        firsts = ends[starts]
+        tokens = [column[firsts] for column in columns]
+
+        context_starts, followers = runs(*tokens[:-1])
+        contexts = _ngram_keys([block.ids[column[context_starts]] for column in tokens[:-1]])
+        shards = exchange.shard_of(contexts)
+        shards[_spread_contexts(model, size, contexts)[0]] = -1
+        shards = np.repeat(shards, followers)
+        spread = np.flatnonzero(shards < 0)
+        shards[spread] = exchange.shard_of(_ngram_keys([block.ids[column[spread]] for column in tokens]))
+        placed = np.sort(shards << 32 | np.arange(len(shards)))
+        return cls(tokens, counts, ends, placed & 0xFFFFFFFF, placed >> 32)
+
+    def at_tokens(self, values: np.ndarray) -> np.ndarray:
+        """For each token, the value of the n-gram that ends there, given `values` in the order of the shards."""
+        ascending, at_token = np.empty_like(values, shape=len(self.counts)), np.empty_like(values, shape=len(self.ends))
+        ascending[self.by_shard] = values[: len(ascending)]
+        at_token[self.ends] = np.repeat(ascending, self.counts)
+        return at_token
 
 
 def _ngram_keys(words: Arrays) -> np.ndarray:
@@ -223,7 +237,7 @@ def _added_up(requests: Arrays, width: int) -> tuple[list[np.ndarray], np.ndarra
     """The distinct rows of the first `width` columns in ascending order, with the sums of the last column."""
     *columns, counts = requests or [np.zeros(0, np.int64)] * (width + 1)
     keys = sort_keys(*columns)
-    order = np.argsort(keys)
+    order = sorting_order(keys)
     starts = runs(keys[order])[0]
     return [column[order[starts]] for column in columns], np.add.reduceat(counts[order], starts)
 
@@ -286,7 +300,8 @@ def _send_ngrams(
         for number, payload in zip(batch["sender"].to_pylist(), batch["payload"], strict=True):
             block = _TokenBlock(*unpack(payload.as_buffer()))
             ngrams = _Ngrams.of(block, size, model, exchange)
-            columns = [*ngrams.words, np.bincount(ngrams.at_token)] if counted else ngrams.words
+            words = [block.ids[column[ngrams.by_shard]] for column in ngrams.tokens]
+            columns = [*words, ngrams.counts[ngrams.by_shard]] if counted else words
             # Each order has its own range of row numbers, so that all answers can be read together.
             yield exchange.ask(number, ngrams.shards, columns, first=(size - 2) * len(block.tokens))
 
@@ -318,8 +333,9 @@ def _score_block(model: LanguageModel, exchange: Exchange, _: int, note: Arrays,
 
     probabilities = unigram = (counts + 1) / (model.tokens + model.distinct_tokens + 1)
     for size in range(2, model.order + 1):
-        rows = _Ngrams.of(block, size, model, exchange).at_token + (size - 2) * len(counts)
-        probabilities = PROBABILITY_OF_CODE[own_codes[rows]] + PROBABILITY_OF_CODE[backoff_codes[rows]] * probabilities
+        ngrams, first = _Ngrams.of(block, size, model, exchange), (size - 2) * len(counts)
+        own, backoff = (PROBABILITY_OF_CODE[ngrams.at_tokens(codes[first:])] for codes in (own_codes, backoff_codes))
+        probabilities = own + backoff * probabilities
     return pa.table(
         {
             "doc_id": pa.array(block.doc_ids, mask=block.has_id == 0),

@@ -13,7 +13,7 @@ import pyarrow as pa
 from walletwatch.llm import elias_fano
 from walletwatch.llm.elias_fano import EliasFano
 from walletwatch.llm.tasks import creating_shared_file, open_shared_file
-from walletwatch.llm.words import offsets_of, runs, sort_keys
+from walletwatch.llm.words import offsets_of, runs, sort_keys, sorting_order
 
 # One byte per probability. Steps are finest near 1 and reach down 16 decades; the last code stands for 0.
 DECADES = 16
@@ -81,7 +81,7 @@ def look_up_ngrams(uri: str, words: Sequence[np.ndarray]) -> tuple[np.ndarray, n
     if not len(probabilities):
         return probability, backoff
 
-    rows = np.argsort(sort_keys(*words))
+    rows = sorting_order(sort_keys(*words))
     nodes = np.zeros(len(rows), np.int64)
     for depth, (pointers, values) in enumerate(zip(levels[::2], levels[1::2], strict=True)):
         if depth == len(words) - 1:

@@ -53,6 +53,21 @@ def sort_keys(*columns: np.ndarray) -> np.ndarray:
     return keys
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """The rows in ascending order of their non-negative `keys`.
+
+    Where a row's number fits beside its key, both are sorted as one value, which is several times quicker.
+    """
+    row_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + row_bits > 63:
+        return np.argsort(keys)
+    rows = keys << row_bits
+    rows |= np.arange(len(keys))
+    rows.sort()
+    rows &= (1 << row_bits) - 1
+    return rows
+
+
 def _narrowed(values: np.ndarray, most_bits: int) -> tuple[np.ndarray, int]:
     """Non-negative numbers in the same order, and their bits: offsets from the least value, or else ranks."""
     least = int(values.min()) if len(values) else 0
