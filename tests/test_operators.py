@@ -53,6 +53,13 @@ def test_lookup_broadcasts_a_small_dimension(spark):
     assert "BroadcastHashJoin" in plan_of(lookup(spark.range(10**9), spark.range(10), "id", spread_by="id"))
 
 
+def test_lookup_spreads_a_hot_key_over_a_dimension_of_few_bytes_but_many_rows(spark):
+    facts, names = one_hot_key(spark, 40_000), spark.range(250_000).toDF("key")
+    joined = lookup(facts, names, "key", spread_by="id", rows_of=names)
+    assert sorted(joined.collect()) == sorted(facts.join(names, "key").collect())
+    assert "Broadcast" not in plan_of(joined) and SALT in plan_of(joined)
+
+
 def test_prefilter_uses_only_partners_of_a_checked_size(spark):
     facts = spark.range(100)
     assert prefilter(facts, spark.range(10), "id").count() == 10

@@ -11,7 +11,7 @@ from walletwatch.operators import joins
 from walletwatch.plans import frames, full_run
 from walletwatch.reports import rates
 from walletwatch.reports.dashboard import dashboard_refresh
-from walletwatch.sources.schemas import LABELS, TRANSACTIONS
+from walletwatch.sources.schemas import ACCOUNTS, CUSTOMERS, DEVICES, LABELS, TRANSACTIONS, key_of
 from walletwatch.sources.store import Store, read_table
 from walletwatch.sql_text import sql_of
 
@@ -91,3 +91,26 @@ def test_unlabelled_transactions_are_found_without_broadcasting_many_labels(spar
 def test_a_full_run_counts_verdicts_without_broadcasting_many_labels(spark, many_labels_dir):
     counted = [stage.verdicts(Store(spark, many_labels_dir)) for stage in full_run.STAGES if stage.reads]
     assert list(map(label_joins, counted)) == [["SortMergeJoin"]] * 3
+
+
+@pytest.fixture
+def many_parties_dir(spark, awkward, tmp_path):
+    """A warehouse whose accounts, customers and devices are within the broadcast threshold only as files."""
+    grown = {
+        table: awkward[table] + [{key_of(table): 10**9 + key} for key in range(12_000)]
+        for table in (ACCOUNTS, CUSTOMERS, DEVICES)
+    }
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "500k")
+    yield write_tables(tmp_path, **awkward | grown)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("job", [category_codes, frames.model_frame, rates.fraud_by_network])
+def test_many_senders_and_devices_are_not_broadcast(spark, awkward_dir, many_parties_dir, job):
+    def broadcast_keys(location: str) -> set[str]:
+        return set(re.findall(r"BroadcastHashJoin \[(\w+)", plan_of(job(spark, location))))
+
+    assert joins.fits_broadcast(frames.senders(Store(spark, many_parties_dir)))
+    assert broadcast_keys(many_parties_dir) == {"transaction_id", "location_id"}
+    assert broadcast_keys(awkward_dir) >= {"location_id", "customer_id", "sender_account_id"}
+    assert_same_rows(job(spark, many_parties_dir), run_sql(many_parties_dir, sql_of(job)))

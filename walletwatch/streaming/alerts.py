@@ -92,5 +92,6 @@ def _update_chains(store: Store, batch: DataFrame, warehouse: Store) -> dict[str
     of_its_senders = FIRST_USES.read(store, lambda stored: with_keys_of(stored, batch, "sender_account_id"))
     known = of_its_senders.drop("device_flagged")
     changes = materialize(chain_first_uses(known.select(*_USE_COLUMNS).union(batch)).subtract(known))
-    flagged = lookup(changes, device_flags(warehouse), "device_id", "left", spread_by="transaction_id")
+    flags = device_flags(warehouse)
+    flagged = lookup(changes, flags, "device_id", "left", spread_by="transaction_id", rows_of=flags)
     return FIRST_USES.upsert(store, flagged.fillna({"device_flagged": False}))

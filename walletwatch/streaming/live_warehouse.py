@@ -65,7 +65,7 @@ def _add_to_totals(totals: DataFrame, batch: DataFrame, provinces: DataFrame, la
     # Ids are serial, so their range lets the scan skip nearly all of the label table.
     labels = labels.where(in_range_of(batch, "transaction_id"))
     needed = provinces if fits_broadcast(provinces) else prefilter(provinces, batch, "sender_account_id")
-    placed = lookup(batch, needed, "sender_account_id", spread_by="transaction_id")
+    placed = lookup(batch, needed, "sender_account_id", spread_by="transaction_id", rows_of=provinces)
     increments = placed.join(labels, "transaction_id", "left").select(
         period_start("transaction_timestamp", "day").alias("tx_date"),
         "province",
