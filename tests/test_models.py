@@ -33,6 +33,7 @@ from walletwatch.models.features import (
 from walletwatch.operators.logistic_fit import fit_keyed, fit_together
 from walletwatch.operators.sampling import ClassSizes, at_most
 from walletwatch.plans.frames import analysis_frame
+from walletwatch.session import materialize
 from walletwatch.sources.csv_files import write_csv
 from walletwatch.sources.schemas import ACCOUNTS, COLUMNS, LABELS, LEDGER, LEDGER_LINES, TRANSACTIONS
 from walletwatch.sources.store import Store, read_table
@@ -561,3 +562,24 @@ def test_explanations_read_the_nodes_of_a_saved_forest_without_saving_it_again(s
     monkeypatch.setattr(type(forest.groves[0]), "save", None)
     rows = explanations.explain_alerts(forest, noisy_rows).collect()
     assert rows and all(row.probability == pytest.approx(row.baseline + row.contribution) for row in rows)
+
+
+def test_the_ledger_forest_grows_the_same_trees_without_a_checkpoint(spark, noisy_rows):
+    context = spark.sparkContext
+    vector = array_to_vector(F.array("signal", "noise", "other").cast("array<double>")).alias("features")
+    # Random labels make the trees reach their full depth.
+    label = F.pmod(F.hash("row_id"), F.lit(2)).alias("label")
+    examples = materialize(noisy_rows.select(vector, label, F.lit(1.0).alias("weight")).coalesce(1))
+
+    def grown(estimator, group: str) -> tuple[list[str], int]:
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            trees = estimator.fit(examples).toDebugString.splitlines()[1:]
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return trees, len(context.statusTracker().getJobIdsForGroup(group))
+
+    estimator = training.LEDGER_FOREST.estimators(3, seed=1)[0]
+    trees, jobs = grown(estimator, "without checkpoint")
+    assert grown(estimator.setCheckpointInterval(10), "with checkpoint") == (trees, jobs + 1)
