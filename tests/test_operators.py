@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_binomial, assert_same_rows, dicts, plan_of
+from walletwatch.functions.draws import Draws
 from walletwatch.functions.literals import small_table
+from walletwatch.operators import sampling
 from walletwatch.operators.encoding import apply_codes, fit_codes
 from walletwatch.operators.joins import SALT, HotKeys, lookup, prefilter
 from walletwatch.operators.quantiles import exact_quantile
@@ -164,6 +166,19 @@ def test_many_copies_of_one_row_are_split_in_proportion(spark):
     assert split_by_class(rows, "key").test.where("key = 0").count() == 100
 
 
+def test_split_orders_by_class_and_draw_with_a_first_sort_key_that_tells_rows_apart(spark, monkeypatch):
+    rows, first_keys = labelled(spark, 1_000, 100), []
+
+    def recorded_numbering(rows, order, name, first):
+        first_keys.append(order[0])
+        return number_rows(rows, order, name, first)
+
+    monkeypatch.setattr(sampling, "number_rows", recorded_numbering)
+    placed = split_by_class(rows, "id").rows.select("label", Draws("id").bits("split"), "id", "place").collect()
+    assert [row.place for row in sorted(placed)] == list(range(1_000))
+    assert rows.select(*first_keys).distinct().count() == 1_000
+
+
 def test_folds_are_even_within_each_class(spark):
     sizes = Counter((row.label, row.fold) for row in with_folds(labelled(spark, 103, 12), "id", 5).collect())
     assert sorted(sizes[1, fold] for fold in range(1, 6)) == [2, 2, 2, 3, 3]
